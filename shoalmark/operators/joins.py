@@ -11,7 +11,7 @@ from shoalmark.functions.rules import all_of
 from shoalmark.sources import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.shoalmark.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -127,5 +127,5 @@ def locate(
 
 
 def polygon_attributes(vertices: DataFrame, *attributes: str) -> DataFrame:
-    """One row per polygon with the columns that are constant within it."""
-    return vertices.select("polygon_id", *attributes).distinct()
+    """One row per polygon with the columns that are constant within it, ignoring vertices that leave them empty."""
+    return vertices.groupBy("polygon_id").agg(*(F.max(name).alias(name) for name in attributes))

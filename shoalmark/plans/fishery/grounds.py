@@ -81,13 +81,13 @@ def fleet_footprint(catch: DataFrame, precision_bits: int = 13) -> DataFrame:
             *(F.hll_sketch_agg(unit, precision_bits).alias(name) for name, unit in units.items()),
         )
     )
+    # A sketch that was never merged estimates from the order of its updates. Merging it with itself
+    # makes it use its registers alone, so that row order and repeats cannot move the estimate.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in units}
     return (
         years.groupingSets([["species_code", "year"], ["species_code"]], "species_code", "year")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in units),
-        )
-        .withColumn("year", or_zero("year"))
+        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in units))
+        .withColumns({"year": or_zero("year"), **estimates})
     )
 
 

@@ -31,9 +31,9 @@ class KeyedTable:
     locality: Column
     buckets: int = 16
 
-    def last_load(self) -> int | None:
-        """The number of the last load applied. Loads are applied in ascending order."""
-        return self._state().get("last_load")
+    def applied_loads(self) -> list[int]:
+        """The numbers of the loads applied so far. Loads must be applied in ascending order."""
+        return sorted(manifest["last_load"] for _, manifest in self.workspace.versions(self.name))
 
     def read(self) -> DataFrame | None:
         """The current table, or None before the first load."""

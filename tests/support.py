@@ -74,6 +74,11 @@ def report_rows(out: Path, name: str, section: str = "**") -> list[dict]:
     return rows
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def query(folder: Path | str, statement: str) -> list[dict]:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
