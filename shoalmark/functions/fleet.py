@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoalmark.functions.numbers import ColumnOrName, column
+from shoalmark.functions.numbers import ColumnOrName, column, or_zero
 from shoalmark.functions.rules import by_member, classify, look_up
 from shoalmark.functions.text import keyword
 
@@ -65,13 +65,16 @@ def gear_number(gear: ColumnOrName = "gear") -> Column:
 
 
 def fishery_number(sector: ColumnOrName = "fishery_sector", gear: ColumnOrName = "gear") -> Column:
-    """The fishery number of a sector text. For combined licences the gear decides."""
-    with_hooks = look_up(keyword(sector), MIXED_SECTORS)
-    gear_no = gear_number(gear)
-    by_gear = F.when(gear_no == TRAP, SABLEFISH).when(gear_no.isin(HOOK_AND_LINE, LONGLINE), with_hooks)
-    return F.coalesce(
-        look_up(keyword(sector), by_member(FISHERY_SECTORS)), F.when(with_hooks.isNotNull(), by_gear), F.lit(0)
-    )
+    """The fishery number of a sector text. For combined licences the gear decides.
+
+    Both rules form one table of sectors by gear numbers, so that each text is cleaned only once.
+    """
+    gears = (0, *GEAR_NAMES)
+    by_gear = {name: [fid] * len(gears) for name, fid in by_member(FISHERY_SECTORS).items()}
+    for name, with_hooks in MIXED_SECTORS.items():
+        fisheries = {TRAP: SABLEFISH, HOOK_AND_LINE: with_hooks, LONGLINE: with_hooks}
+        by_gear[name] = [fisheries.get(number, 0) for number in gears]
+    return or_zero(F.get(look_up(keyword(sector), by_gear), gear_number(gear)))
 
 
 def domestic_fishery(fid: ColumnOrName = "fid", gear_no: ColumnOrName = "gear_no") -> Column:

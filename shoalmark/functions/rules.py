@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
@@ -27,9 +28,15 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def constants(values: Iterable[object]) -> Column:
+    """A constant array of numbers, of texts or of lists of them, sent to the JVM at once instead of value by value."""
+    values = list(values)
+    return F.from_json(F.lit(json.dumps(values)), _type_of(values))
+
+
 def each_of(values: Iterable[object]) -> Column:
     """Repeat a row once for each of the constant ``values``."""
-    return F.explode(F.lit(list(values)))
+    return F.explode(constants(values))
 
 
 def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
@@ -48,7 +55,7 @@ def classify(code: ColumnOrName, classes: Mapping[object, Sequence[object]], def
 
 def look_up(key: ColumnOrName, table: Mapping[object, object], default: object = None) -> Column:
     """The table's entry for a key. Unlike ``classify``, this evaluates a costly key only once."""
-    entry = F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), column(key))
+    entry = F.try_element_at(F.map_from_arrays(constants(table), constants(table.values())), column(key))
     return entry if default is None else or_else(entry, default)
 
 
@@ -74,5 +81,11 @@ def field_group_label(groups_by_field: Mapping[str, Sequence[Sequence[object]]])
     )
 
 
+def _type_of(value: object) -> str:
+    if isinstance(value, (list, tuple)):
+        return f"array<{_type_of(value[0])}>"
+    return {int: "int", float: "double", str: "string"}[type(value)]
+
+
 def _joined(group: Sequence[object]) -> str:
     return "+".join(map(str, group))

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoalmark.functions.geometry import easting_km, northing_km
 from shoalmark.operators.regression import keyed_schema
@@ -16,8 +16,8 @@ from shoalmark.operators.shapes import convex_hull, signed_area
 COORDINATES = ["east_km", "north_km", "x", "y"]
 HULL = "n_points bigint, area_km2 double, " + ", ".join(f"{name} array<double>" for name in COORDINATES)
 
-# A task passes its hulls on when it holds this many, so that its memory does not grow with the groups.
-OPEN_HULLS = 10_000
+# How many Arrow batches a task holds in memory and reduces together.
+BATCHES_PER_HULL = 100
 
 
 def convex_hulls(points: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
@@ -30,27 +30,19 @@ def convex_hulls(points: DataFrame, keys: Sequence[str], x: str = "x", y: str =
     keys = list(keys)
     schema = keyed_schema(points, keys, HULL)
 
-    def as_frame(hulls: dict[tuple, tuple[int, np.ndarray]]) -> pd.DataFrame:
-        rows = [[*key, count, signed_area(corners), *corners.T] for key, (count, corners) in hulls.items()]
-        return pd.DataFrame(rows, columns=schema.names)
+    def hull_row(key: tuple, count: int, coordinates: np.ndarray) -> list:
+        corners = convex_hull(coordinates)
+        return [*key, count, signed_area(corners), *corners.T]
 
     def partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hulls = {}
-        for batch in batches:
-            coordinates = batch[COORDINATES].to_numpy()
-            for key, places in batch.groupby(keys, dropna=False, sort=False).indices.items():
-                key = key if isinstance(key, tuple) else (key,)
-                count, corners = hulls.get(key, (0, coordinates[:0]))
-                hulls[key] = count + len(places), convex_hull(np.vstack([corners, coordinates[places]]))
-            if len(hulls) >= OPEN_HULLS:
-                yield as_frame(hulls)
-                hulls = {}
-        if hulls:
-            yield as_frame(hulls)
+        while chunk := list(islice(batches, BATCHES_PER_HULL)):
+            groups = pd.concat(chunk).groupby(keys, dropna=False, sort=False)
+            rows = [hull_row(key, len(group), group[COORDINATES].to_numpy()) for key, group in groups]
+            yield pd.DataFrame(rows, columns=schema.names)
 
     def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         corners = np.column_stack([np.concatenate(parts[name].to_numpy()) for name in COORDINATES])
-        return as_frame({key: (parts["n_points"].sum(), convex_hull(corners))})
+        return pd.DataFrame([hull_row(key, parts["n_points"].sum(), corners)], columns=schema.names)
 
     mapped = points.dropna(subset=[x, y]).select(*keys, easting_km(x), northing_km(y), x, y).toDF(*keys, *COORDINATES)
     return mapped.mapInPandas(partial_hulls, schema).groupBy(*keys).applyInPandas(merge, schema)

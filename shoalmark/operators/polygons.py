@@ -17,7 +17,10 @@ from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.sources import materialize
 
 RING_KEY = ("polygon_id", "ring_no")
-CELLS_PER_DEGREE = 8
+CELLS_PER_DEGREE = 16
+
+# Rounding can put a point just outside its grid row. This fraction of a row is more than enough.
+ROW_MARGIN = 1e-6
 
 
 def layer(polygons: DataFrame, name: str) -> DataFrame:
@@ -75,22 +78,25 @@ def banded_edges(vertices: DataFrame, cells_per_degree: float) -> DataFrame:
 def edge_index(vertices: DataFrame, cells_per_degree: float = CELLS_PER_DEGREE) -> DataFrame:
     """For each grid cell, the ``solids`` and ``holes`` that may hold a point of it, with the edges that decide.
 
-    Those are the few edges that a ray running east from the cell can meet, not the whole ring.
+    Those are the edges that reach the cell, and a summary of all that lie east of it. A cell within
+    a ring is left with a single edge, however many vertices the ring has.
     """
-    edge = F.col("edge")
-
-    def west(edge: Column) -> Column:
-        return grid_cell(F.least(edge["x1"], edge["x2"]), cells_per_degree)
-
-    def east(edge: Column) -> Column:
-        return grid_cell(F.greatest(edge["x1"], edge["x2"]), cells_per_degree)
-
-    ring = F.struct("polygon_id", F.filter("edges", lambda edge: east(edge) >= F.col("cell_x")).alias("edges"))
+    column, edge = F.col("cell_x"), F.col("edge")
+    reach = {
+        "west": grid_cell(F.least(edge["x1"], edge["x2"]), cells_per_degree),
+        "east": grid_cell(F.greatest(edge["x1"], edge["x2"]), cells_per_degree),
+    }
+    near = F.filter("band", lambda each: column.between(each["west"], each["east"]))["edge"]
+    beyond = F.filter("band", lambda each: each["west"] > column)["edge"]
+    ring = F.when(F.size("edges") > 0, F.struct("polygon_id", "edges"))
     return (
         banded_edges(vertices, cells_per_degree)
+        .withColumns(reach)
         .groupBy(*RING_KEY, "is_hole", "cell_y")
-        .agg(F.collect_list(edge).alias("edges"), F.sequence(F.min(west(edge)), F.max(east(edge))).alias("columns"))
-        .withColumn("cell_x", F.explode("columns"))
+        .agg(F.collect_list(F.struct(edge, *reach)).alias("band"), F.min("west").alias("west"), F.max("east").alias("east"))
+        .withColumn("cell_x", F.explode(F.sequence("west", "east")))
+        .withColumn("beyond", beyond)
+        .withColumn("edges", F.concat(near, _summarise_edges(F.col("beyond"), cells_per_degree)))
         .groupBy("cell_x", "cell_y")
         .agg(
             F.collect_list(F.when(~F.col("is_hole"), ring)).alias("solids"),
@@ -129,3 +135,20 @@ def locate(
 def polygon_attributes(vertices: DataFrame, *attributes: str) -> DataFrame:
     """One row per polygon with the columns that are constant within it, ignoring vertices that leave them empty."""
     return vertices.groupBy("polygon_id").agg(*(F.max(name).alias(name) for name in attributes))
+
+
+def _summarise_edges(edges: Column, cells_per_degree: float) -> Column:
+    """Replace the edges east of a cell by the fewest upright ones that every ray from it crosses with equal parity.
+
+    Moving north, the parity flips at each end of an edge, so two ends at the same height cancel.
+    """
+    bottom, top = ((F.col("cell_y") + offset) / cells_per_degree for offset in (-ROW_MARGIN, 1 + ROW_MARGIN))
+    x = (F.col("cell_x") + 2) / cells_per_degree
+
+    def toggle(flips: Column, end: Column) -> Column:
+        height = F.greatest(end, bottom)
+        return F.when(F.array_contains(flips, height), F.array_remove(flips, height)).otherwise(F.array_append(flips, height))
+
+    ends = F.sort_array(F.filter(F.concat(edges["y1"], edges["y2"]), lambda end: end < top))
+    flips = F.aggregate(ends, F.array().cast("array<double>"), toggle)
+    return F.transform(flips, lambda y: F.struct(x.alias("x1"), y.alias("y1"), x.alias("x2"), top.alias("y2")))

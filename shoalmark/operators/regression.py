@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoalmark.functions.numbers import ColumnOrName, column, or_else, positive, ratio
+from shoalmark.functions.numbers import ColumnOrName, column, positive, ratio
 
 # A predictor is redundant when the others explain all but this fraction of its variance.
 COLLINEAR = 1e-11

@@ -33,8 +33,9 @@ def surface_km2(ring: np.ndarray) -> float:
 
 def convex_hull(points: np.ndarray) -> np.ndarray:
     """The corners of the points' convex hull, anticlockwise from the leftmost. Further columns ride along."""
-    points = points[np.lexsort((points[:, 1], points[:, 0]))]
-    first, last = points[0], points[-1]
+    # Complex numbers compare by x and then by y, which finds both ends without sorting.
+    order = points[:, 0] + 1j * points[:, 1]
+    first, last = points[order.argmin()], points[order.argmax()]
     if (first[:2] == last[:2]).all():
         return points[:1]
     corners, chords = [], [(last, first, points), (first, last, points)]
@@ -69,11 +70,12 @@ def clip(ring: np.ndarray, level: np.ndarray) -> np.ndarray:
     Further columns are interpolated. A cut is always measured from its kept end, so two rings that
     share an edge cut it at exactly the same point.
     """
-    here = np.arange(len(ring))
-    following = np.roll(here, -1)
-    cut = np.sign(level) * np.sign(level[following]) < 0
-    kept_end, lost_end = np.where(level > 0, here, following)[cut], np.where(level > 0, following, here)[cut]
-    reach = level[kept_end] / (level[kept_end] - level[lost_end])
-    candidates = np.stack([ring, ring], axis=1)
-    candidates[cut, 1] = ring[kept_end] + reach[:, None] * (ring[lost_end] - ring[kept_end])
-    return candidates[np.column_stack([level >= 0, cut])]
+    vertices, kept = list(zip(ring, level.tolist())), []
+    for (here, height), (following, next_height) in zip(vertices, vertices[1:] + vertices[:1]):
+        if height >= 0:
+            kept.append(here)
+        if height > 0 > next_height:
+            kept.append(here + height / (height - next_height) * (following - here))
+        elif next_height > 0 > height:
+            kept.append(following + next_height / (next_height - height) * (here - following))
+    return np.array(kept).reshape(-1, ring.shape[1])

@@ -44,25 +44,20 @@ def overlong(catch: DataFrame, limit_min: int = MINUTES_PER_DAY) -> DataFrame:
 
 
 def without_repeats(catch: DataFrame) -> DataFrame:
-    """The catch table with one row per event and species: the first loaded, and of those the heaviest."""
-    return keep_first(_keyed(catch), CATCH_KEY, ["loaded_at", -caught_kg()])
-
-
-def repeats(catch: DataFrame) -> DataFrame:
-    """For each event and species with several rows: what ``without_repeats`` keeps, and what it removes."""
-    rows = _keyed(catch).select(*CATCH_KEY, "loaded_at", caught_kg().alias("kg"))
-    summaries = (F.count("*") - 1).alias("n_removed"), F.sum("kg").alias("all_kg")
-    return (
-        keep_first(rows, CATCH_KEY, ["loaded_at", -F.col("kg")], *summaries)
-        .where("n_removed > 0")
-        .select(
-            *CATCH_KEY,
-            "n_removed",
-            (F.col("all_kg") - F.col("kg")).alias("removed_kg"),
-            F.col("kg").alias("kept_kg"),
-            F.col("loaded_at").alias("kept_loaded_at"),
-        )
-    )
+    """The catch table with one row per event and species: the first loaded, and of those the heaviest.
+
+    Each row also says, in ``n_removed`` and ``removed_kg``, what it replaced.
+    """
+    keyed = catch.drop("n_removed", "removed_kg").withColumn("species_code", or_else("species_code", MISSING_TEXT))
+    summaries = (F.count("*") - 1).alias("n_removed"), F.sum(caught_kg()).alias("all_kg")
+    kept = keep_first(keyed, CATCH_KEY, ["loaded_at", -caught_kg()], *summaries)
+    return kept.withColumn("removed_kg", F.col("all_kg") - caught_kg()).drop("all_kg")
+
+
+def repeats(cleaned: DataFrame) -> DataFrame:
+    """The keys for which ``without_repeats`` removed rows, with what it removed and what it kept."""
+    kept = caught_kg().alias("kept_kg"), F.col("loaded_at").alias("kept_loaded_at")
+    return cleaned.where("n_removed > 0").select(*CATCH_KEY, "n_removed", "removed_kg", *kept)
 
 
 @job
@@ -80,10 +75,5 @@ def overlong_events(spark: SparkSession, source: str, limit_min: int = MINUTES_P
 @job
 def repeated_catch_keys(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Save the catch table with one row per event and species, and report the keys that had more."""
-    catch = load(spark, source, "merged_catch")
-    Workspace(spark, out).save("cleaned_catch", without_repeats(catch), {"source": source})
-    return repeats(catch)
-
-
-def _keyed(catch: DataFrame) -> DataFrame:
-    return catch.withColumn("species_code", or_else("species_code", MISSING_TEXT))
+    cleaned = without_repeats(load(spark, source, "merged_catch"))
+    return repeats(Workspace(spark, out).save("cleaned_catch", cleaned, {"source": source}))

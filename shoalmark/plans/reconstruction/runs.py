@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoalmark.functions.areas import AREA_LEVELS, MAJOR_NAMES
+from shoalmark.functions.areas import MAJOR_NAMES
 from shoalmark.functions.fleet import BOTTOM_TRAWL, TRAWL
 from shoalmark.functions.numbers import ratio
 from shoalmark.functions.rules import look_up

@@ -14,7 +14,7 @@ from shoalmark.functions.weights import caught_kg
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.medoids import cluster_around_medoids
 from shoalmark.operators.ordering import top_rows
-from shoalmark.operators.reshape import spread
+from shoalmark.operators.reshape import gather
 from shoalmark.plans.catch.events import EVENT_KEY
 from shoalmark.plans.catch.extracts import TAXA
 from shoalmark.registry import job
@@ -71,25 +71,26 @@ def taxa_by_position(catch: DataFrame, species_codes: DataFrame) -> DataFrame:
     )
 
 
-def species_by_event(catch: DataFrame, species: str = DEFAULT_SPECIES, gear_no: int = BOTTOM_TRAWL, top: int = 20) -> DataFrame:
-    """For each positioned event of a gear that caught the species: the kilograms of the leading species of such events.
-
-    The table is long, and has no rows for what an event did not catch.
-    """
-    rows = catch.where(_is_positioned() & F.col("species_code").isNotNull() & (gear_number() == gear_no) & (caught_kg() > 0))
-    cells = materialize(
-        rows.groupBy(*EVENT_KEY, "species_code")
-        .agg(F.sum(caught_kg()).alias("kg"))
-        .join(
-            rows.where(F.col("species_code") == species)
-            .groupBy(*EVENT_KEY)
-            .agg(F.avg("longitude").alias("x"), F.avg("latitude").alias("y"), F.avg(nonzero("depth_m")).alias("depth_m")),
-            list(EVENT_KEY),
+def species_by_event(
+    catch: DataFrame, species: str = DEFAULT_SPECIES, gear_no: int = BOTTOM_TRAWL, top: int = 20
+) -> DataFrame:
+    """The positioned events of a gear that caught the species, with a column of kilograms for each leading species."""
+    code = F.col("species_code")
+    rows = catch.where(_is_positioned() & code.isNotNull() & (caught_kg() > 0) & (gear_number() == gear_no))
+    ranking = rows.groupBy(code).agg(F.sum(caught_kg()).alias("kg")).orderBy(F.desc("kg"), code)
+    leading = [row["species_code"] for row in ranking.take(top)]
+    return (
+        rows.withColumn("kg", caught_kg())
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.bool_or(code == species).alias("has_species"),
+            F.avg("longitude").alias("x"),
+            F.avg("latitude").alias("y"),
+            F.avg(nonzero("depth_m")).alias("depth_m"),
+            *(total("kg", code == each).alias(each) for each in leading or [species]),
         )
-    )
-    leading = cells.groupBy("species_code").agg(F.sum("kg").alias("kg")).orderBy(F.desc("kg"), "species_code").limit(top)
-    return cells.join(F.broadcast(leading), "species_code", "left_semi").select(
-        *EVENT_KEY, "x", "y", "depth_m", "species_code", "kg"
+        .where("has_species")
+        .drop("has_species")
     )
 
 
@@ -147,11 +148,12 @@ def event_species_matrix(
     gear_no: int = BOTTOM_TRAWL,
     top: int = 20,
 ) -> DataFrame:
-    """List, event by event, the leading companions of the species, and save them as a matrix with a column for each."""
-    cells = species_by_event(load(spark, source, "merged_catch"), species, gear_no, top)
-    wide = spread(cells, [*EVENT_KEY, "x", "y", "depth_m"], "species_code", "kg")
-    Workspace(spark, out).save("event_species", wide, {"source": source, "species": species, "gear_no": gear_no})
-    return cells
+    """Save a matrix of the gear's leading species in the events that caught the species, and list its filled cells."""
+    matrix = species_by_event(load(spark, source, "merged_catch"), species, gear_no, top)
+    settings = {"source": source, "species": species, "gear_no": gear_no, "top": top}
+    matrix = Workspace(spark, out).save("event_species", matrix, settings)
+    codes = matrix.drop(*EVENT_KEY, "x", "y", "depth_m").columns
+    return gather(matrix, codes, "species_code", "kg").where("kg > 0")
 
 
 @job

@@ -1,14 +1,15 @@
--- The twenty leading species of the positioned bottom tows that caught the species, tow by tow.
+-- The twenty leading species of bottom trawling, in each positioned tow that caught the species.
 -- uses: coded_catch
 WITH used AS (
-    SELECT * FROM coded_catch WHERE longitude < 0 AND latitude > 0 AND species_code IS NOT NULL AND gear_no = 1 AND kg > 0
-), cells AS (
-    SELECT database_name, trip_id, event_id, x, y, depth AS depth_m, species_code, sum(kg) AS kg
-    FROM used JOIN (
-        SELECT database_name, trip_id, event_id, avg(longitude) AS x, avg(latitude) AS y, avg(nullif(depth_m, 0)) AS depth
-        FROM used WHERE species_code = '396' GROUP BY ALL
-    ) USING (database_name, trip_id, event_id)
+    SELECT * FROM coded_catch
+    WHERE longitude < 0 AND latitude > 0 AND species_code IS NOT NULL AND gear_no = 1 AND kg > 0
+), tows AS (
+    SELECT database_name, trip_id, event_id, avg(longitude) AS x, avg(latitude) AS y, avg(nullif(depth_m, 0)) AS depth
+    FROM used
     GROUP BY ALL
+    HAVING bool_or(species_code = '396')
 )
-SELECT * FROM cells
-WHERE species_code IN (SELECT species_code FROM cells GROUP BY species_code ORDER BY sum(kg) DESC, species_code LIMIT 20)
+SELECT database_name, trip_id, event_id, x, y, depth AS depth_m, species_code, sum(kg) AS kg
+FROM used JOIN tows USING (database_name, trip_id, event_id)
+WHERE species_code IN (SELECT species_code FROM used GROUP BY species_code ORDER BY sum(kg) DESC, species_code LIMIT 20)
+GROUP BY ALL

@@ -14,6 +14,7 @@ from shoalmark.functions.numbers import or_else, positive, ratio
 from shoalmark.functions.rules import all_of, first_match
 from shoalmark.functions.weights import METRES_PER_FATHOM
 from shoalmark.operators.joins import broadcast_if_small
+from shoalmark.operators.reshape import stack
 from shoalmark.plans.survey.biomass import biomass_index, stratum_summary
 from shoalmark.plans.survey.sets import tow_depth
 from shoalmark.plans.survey.tows import saved_tows, with_waters
@@ -123,19 +124,17 @@ HISTORICAL_SERIES = {
 
 def judge_tows(tows: DataFrame, rules: Mapping[str, SeriesRule]) -> DataFrame:
     """Repeat each prepared tow for every rule on its series, with the redrawn stratum and any ``drop_reason``."""
-    verdicts = [
-        F.when(
-            F.col("series_code") == rule.series_code,
-            F.struct(
-                F.lit(name).alias("preparation"),
-                rule.stratum().alias("stratum"),
-                rule.covers().alias("covered"),
-                rule.drop_reason().alias("drop_reason"),
-            ),
+    return stack(
+        tows.where(F.col("series_code") == rule.series_code).withColumns(
+            {
+                "preparation": F.lit(name),
+                "stratum": rule.stratum(),
+                "covered": rule.covers(),
+                "drop_reason": rule.drop_reason(),
+            }
         )
         for name, rule in rules.items()
-    ]
-    return tows.select(F.inline(F.array(*verdicts)), "*").where(F.col("preparation").isNotNull())
+    )
 
 
 def redrawn_areas(judged: DataFrame, strata: DataFrame, rules: Mapping[str, SeriesRule]) -> DataFrame:

@@ -30,7 +30,7 @@ def vertices(spark):
     return table(spark, "area_polygons", [row for key, rings in POLYGONS.items() for row in polygon(key, *rings)][::-1])
 
 
-@pytest.mark.parametrize("cells_per_degree", [0.25, 8])
+@pytest.mark.parametrize("cells_per_degree", [0.25, 3, 8, 16])
 def test_points_are_located_exactly_even_on_borders(spark, vertices, cells_per_degree):
     steps = [step / 8 for step in range(-10, 27)]
     points = table(spark, "x double, y double", [*product(steps, steps), (None, 1.0)])
