@@ -39,7 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("source", help="a folder of tables, or catalog:DATABASE")
     run.add_argument("--out", help="the folder for the result and the job's other tables and reports")
-    run.add_argument("--set", dest="parameters", action="append", default=[], type=parse_parameter, metavar="NAME=VALUE")
+    run.add_argument(
+        "--set", dest="parameters", action="append", default=[], type=parse_parameter, metavar="NAME=VALUE"
+    )
     run.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     return parser

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.functions.geometry import grid_cell
+from shoalmark.functions.rules import constants
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.polygons import banded_edges
 from shoalmark.operators.shapes import clip, side_of, signed_area, surface_km2
 
 PIECE_COLUMNS = ["cell_x", "cell_y", "x", "y", "inner_x", "inner_y", "area_km2"]
-PIECE = "cell_x bigint, cell_y bigint, x array<double>, y array<double>, inner_x double, inner_y double, area_km2 double"
+PIECE = """
+    cell_x bigint, cell_y bigint, x array<double>, y array<double>, inner_x double, inner_y double, area_km2 double
+"""
 CHAIN = "x array<double>, y array<double>, closed boolean, is_hole boolean"
 
 # The corners of a grid square, anticlockwise from the south-west.
@@ -38,7 +41,7 @@ def band_pieces(nodes: DataFrame, value: str, low: float, high: float, cells_per
 
     A square with three known corners is a single triangle; one with fewer is unknown.
     """
-    uses = nodes.select(value, "cell_x", "cell_y", F.posexplode(F.lit([list(c) for c in CORNERS])).alias("corner", "at"))
+    uses = nodes.select(value, "cell_x", "cell_y", F.posexplode(constants(CORNERS)).alias("corner", "at"))
     squares = uses.groupBy(
         (F.col("cell_x") - F.col("at")[0]).alias("cell_x"), (F.col("cell_y") - F.col("at")[1]).alias("cell_y")
     ).agg(
@@ -162,5 +165,6 @@ def _link(tile: pd.DataFrame) -> pd.DataFrame:
             following.clear()
         if chain[-1] != chain[0]:
             starting_at[chain[0]].append(chain)
-    linked = [(*np.array(chain).T, chain[-1] == chain[0], signed_area(np.array(chain)) < 0) for chain in chains if chain]
+    lines = [np.array(chain) for chain in chains if chain]
+    linked = [(*line.T, (line[-1] == line[0]).all(), signed_area(line) < 0) for line in lines]
     return pd.DataFrame(linked, columns=["x", "y", "closed", "is_hole"])

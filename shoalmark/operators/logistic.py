@@ -58,8 +58,9 @@ def logistic_fits(
 
     best = F.col("best")
     intercept = best[0] - sum(best[i + 1] * F.col("_centre")[i] for i in range(len(predictors)))
+    slopes = F.slice(best, 2, len(predictors))
     return join_null_safe(searches, broadcast_if_small(groups), keys).select(
-        *keys, "n", "n_true", intercept.alias("intercept"), F.slice(best, 2, len(predictors)).alias("slopes"), "deviance"
+        *keys, "n", "n_true", intercept.alias("intercept"), slopes.alias("slopes"), "deviance"
     )
 
 
@@ -114,8 +115,8 @@ def _search_by_aggregation(design: DataFrame, groups: DataFrame, size: int) -> D
             .agg(*derivatives)
         )
         state = advance(F.lit(step), "trial", "best", "deviance", "found", "score", "information")
-        advanced = join_null_safe(evaluated, active, keys).select(*keys, state.alias("_state")).select(*keys, "_state.*")
-        searches = materialize(advanced.unionByName(searches.where("done")))
+        advanced = join_null_safe(evaluated, active, keys).withColumn("_state", state)
+        searches = materialize(advanced.select(*keys, "_state.*").unionByName(searches.where("done")))
     return searches
 
 

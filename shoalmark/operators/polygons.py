@@ -93,8 +93,8 @@ def edge_index(vertices: DataFrame, cells_per_degree: float = CELLS_PER_DEGREE)
         banded_edges(vertices, cells_per_degree)
         .withColumns(reach)
         .groupBy(*RING_KEY, "is_hole", "cell_y")
-        .agg(F.collect_list(F.struct(edge, *reach)).alias("band"), F.min("west").alias("west"), F.max("east").alias("east"))
-        .withColumn("cell_x", F.explode(F.sequence("west", "east")))
+        .agg(F.collect_list(F.struct(edge, *reach)).alias("band"))
+        .withColumn("cell_x", F.explode(F.sequence(F.array_min("band.west"), F.array_max("band.east"))))
         .withColumn("beyond", beyond)
         .withColumn("edges", F.concat(near, _summarise_edges(F.col("beyond"), cells_per_degree)))
         .groupBy("cell_x", "cell_y")
@@ -147,7 +147,8 @@ def _summarise_edges(edges: Column, cells_per_degree: float) -> Column:
 
     def toggle(flips: Column, end: Column) -> Column:
         height = F.greatest(end, bottom)
-        return F.when(F.array_contains(flips, height), F.array_remove(flips, height)).otherwise(F.array_append(flips, height))
+        cancelled = F.array_remove(flips, height)
+        return F.when(F.array_contains(flips, height), cancelled).otherwise(F.array_append(flips, height))
 
     ends = F.sort_array(F.filter(F.concat(edges["y1"], edges["y2"]), lambda end: end < top))
     flips = F.aggregate(ends, F.array().cast("array<double>"), toggle)

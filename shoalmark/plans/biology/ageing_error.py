@@ -22,6 +22,9 @@ SPECIES_AGE = ["species_code", "age"]
 OLDEST_CV_AGE = 50
 OLDEST_MATRIX_AGE = 45
 
+# A reader who cannot set an upper limit records an age of this or more.
+OPEN_ENDED_AGE = 1000
+
 # Young fish are read too seldom to show their error, so their coefficient of variation has a floor.
 YOUNG_AGES = 6
 YOUNG_CV = 0.25
@@ -54,8 +57,8 @@ def reader_variation(readers: DataFrame, oldest: int = OLDEST_CV_AGE) -> DataFra
     reading, age = positive("reading"), F.col("age")
     observed = (
         readers.where("read1 > 0")
-        .select("species_code", plus_group("read1", oldest).alias("age"), F.array("read2", "read3", "read4").alias("all"))
-        .withColumn("reading", F.explode_outer("all"))
+        .withColumn("age", plus_group("read1", oldest))
+        .withColumn("reading", F.explode(F.array("read2", "read3", "read4")))
         .groupBy(*SPECIES_AGE)
         .agg(F.count(reading).alias("n"), F.avg(reading).alias("mean_read"), spread_of(reading).alias("sd"))
     )
@@ -75,15 +78,16 @@ def reader_variation(readers: DataFrame, oldest: int = OLDEST_CV_AGE) -> DataFra
         or_zero(F.when(distance == nearest, F.col(side)["cv"] / F.pow(2.0, distance)))
         for side, distance in distances.items()
     )
-    cv = F.when(settled, F.col("cv")).otherwise(inherited)
-    return ages.withColumns(neighbours).select(*SPECIES_AGE, "n", "mean_read", cv.alias("cv"), (age * cv).alias("sd_age"))
+    filled = ages.withColumns(neighbours).withColumn("cv", F.when(settled, F.col("cv")).otherwise(inherited))
+    return filled.select(*SPECIES_AGE, "n", "mean_read", "cv", (age * F.col("cv")).alias("sd_age"))
 
 
 def observed_error(specimens: DataFrame, samples: DataFrame, oldest: int = OLDEST_MATRIX_AGE) -> DataFrame:
     """For each read age, the share of votes for each possible age: a reading votes for its whole plausible range."""
     low, high, possible = F.col("min_age"), F.col("max_age"), F.col("possible_age")
+    has_range = low.between(1, high) & (high < OPEN_ENDED_AGE)
     readings = specimens.select("sample_id", F.inline("readings")).where(
-        F.col("reading_type").isin(*RANGED_READINGS) & F.col("age").between(1, oldest) & low.between(1, high) & (high < 1000)
+        F.col("reading_type").isin(*RANGED_READINGS) & F.col("age").between(1, oldest) & has_range
     )
     years_pooled = F.when(possible == oldest, high - F.greatest(low, F.lit(oldest)) + 1).otherwise(1)
     votes = (

@@ -83,7 +83,7 @@ def two_stage_proportions(counts: DataFrame, group: Sequence[str], stratum: str)
 def commercial_ages(
     specimens: DataFrame, samples: DataFrame, catch: DataFrame, plus_age: int = PLUS_AGE
 ) -> tuple[DataFrame, DataFrame]:
-    """Yearly proportions at age weighted by trip catch and then by quarterly fishery catch, and a summary by quarter."""
+    """Yearly proportions at age, weighted by trip catch and then by quarterly catch, and a summary by quarter."""
     context = ("bio_trip_id", "set_id", "sample_date", "catch_kg")
     counts = materialize(
         _age_counts(specimens, samples, COMMERCIAL_TRIPS, context, plus_age).where(F.col("sample_date").isNotNull())
@@ -141,8 +141,10 @@ def survey_ages(
     return two_stage_proportions(weighted, SPECIES_SURVEY, "stratum_id"), summary
 
 
-def sample_mean_ages(specimens: DataFrame, samples: DataFrame, plus_age: int = PLUS_AGE, by_catch: bool = False) -> DataFrame:
-    """Yearly proportions at age as the mean of the samples' own: all counting equally, or in proportion to their catch."""
+def sample_mean_ages(
+    specimens: DataFrame, samples: DataFrame, plus_age: int = PLUS_AGE, by_catch: bool = False
+) -> DataFrame:
+    """Yearly proportions at age as the mean of the samples' own, counting equally or in proportion to their catch."""
     sample, year = Window.partitionBy("sample_id"), Window.partitionBy(*SPECIES_YEAR)
     shares = (
         specimens.where("age > 0")

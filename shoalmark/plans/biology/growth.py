@@ -132,7 +132,7 @@ def growth_curve_fit(
     lengths_cm: Range | None = None,
     predict_to_age: int = 100,
 ) -> DataFrame:
-    """Fit the three-parameter von Bertalanffy curve by species and sex, and write the length it predicts at each age."""
+    """Fit the three-parameter von Bertalanffy curve by species and sex, and write its length at each age."""
     workspace = Workspace(spark, out)
     fits = fit_growth(growth_fish(*load_fish(spark, source), ages, lengths_cm), VON_BERTALANFFY)
     settings = {"source": source, "ages": ages, "lengths_cm": lengths_cm}

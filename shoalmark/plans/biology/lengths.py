@@ -67,7 +67,7 @@ def bootstrap_mean_lengths(fish: DataFrame, replicates: int = 10, seed: int = 42
 
 
 def length_histograms(specimens: DataFrame, samples: DataFrame, min_fish: int = 50) -> DataFrame:
-    """Unweighted frequencies, cumulative shares and tail counts for each species, year and trip type with enough fish."""
+    """Frequencies, cumulative shares and tail counts for each species, year and trip type with enough fish."""
     keys = ["species_code", "year", "trip_type"]
     group = Window.partitionBy(*keys)
     used = samples.where(F.col("sample_date").isNotNull() & F.col("trip_type").between(1, 4))

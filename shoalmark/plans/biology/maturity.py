@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoalmark.functions.aggregates import total
 from shoalmark.functions.areas import OFFSHORE_MAJORS
 from shoalmark.functions.numbers import band_number
 from shoalmark.functions.rules import first_match, span
@@ -79,7 +80,8 @@ def observed_ogive(specimens: DataFrame, samples: DataFrame) -> DataFrame:
         fish.where(is_staged() & _is_representative() & (F.col("category_code") == UNSORTED))
         .groupBy(*SPECIES_SEX, "age")
         .agg(F.count("*").alias("n"), F.count_if(is_mature()).alias("n_mature"))
-        .withColumns({"proportion": F.col("n_mature") / F.col("n"), "nearest_half": F.row_number().over(nearest_first) == 1})
+        .withColumn("proportion", F.col("n_mature") / F.col("n"))
+        .withColumn("nearest_half", F.row_number().over(nearest_first) == 1)
     )
 
 
@@ -92,9 +94,8 @@ def fit_ogives(ogive: DataFrame) -> DataFrame:
     )
     p1, p2 = F.col("p1"), F.col("p2")
     age50 = F.when(F.col("model") == "logistic", p1).otherwise(p1 - F.sqrt(p2 * math.log(2)))
-    return fits.select(
-        *SPECIES_SEX, "model", F.col("n_points").alias("n_ages"), p1, p2, age50.alias("age50"), F.col("sse").alias("ssq")
-    )
+    named = fits.withColumnsRenamed({"n_points": "n_ages", "sse": "ssq"})
+    return named.select(*SPECIES_SEX, "model", "n_ages", p1, p2, age50.alias("age50"), "ssq")
 
 
 def predicted_maturity() -> Column:
@@ -124,18 +125,19 @@ def maturity_odds(specimens: DataFrame, samples: DataFrame, min_each: int = 20)
         fish.groupBy(*SPECIES_SEX, mature, "age")
         .agg(F.count("*").alias("n"), F.array("age", F.min("length_mm"), "age", F.max("length_mm")).alias("extremes"))
         .groupBy(*SPECIES_SEX)
-        .agg(F.sum("n").alias("n"), F.sum(F.when(mature, F.col("n"))).alias("n_mature"), overlap(*outlines).alias("mixed"))
+        .agg(F.sum("n").alias("n"), total("n", mature).alias("n_mature"), overlap(*outlines).alias("mixed"))
         .where((F.col("n_mature") >= min_each) & (F.col("n") - F.col("n_mature") >= min_each))
     )
     fittable = fish.join(broadcast_if_small(groups.where("mixed")), SPECIES_SEX, "left_semi")
     fits = logistic_fits(fittable, SPECIES_SEX, "mature", ["age", "length_cm"]).drop("n")
     effects = (F.col("slopes")[place].alias(name) for place, name in enumerate(["age_effect", "length_effect"]))
-    return groups.join(fits, SPECIES_SEX, "left").select(*SPECIES_SEX, "n", "n_mature", "intercept", *effects, "deviance")
+    fitted = groups.join(fits, SPECIES_SEX, "left")
+    return fitted.select(*SPECIES_SEX, "n", "n_mature", "intercept", *effects, "deviance")
 
 
 def stages_by_month(specimens: DataFrame, samples: DataFrame, by_catch: bool = False) -> DataFrame:
     """The share of every maturity stage in each calendar month, over all years, optionally weighted by catch."""
-    used = samples.where(F.col("sample_date").isNotNull() & _is_representative() & F.col("major").isin(*OFFSHORE_MAJORS))
+    used = samples.dropna(subset="sample_date").where(_is_representative() & F.col("major").isin(*OFFSHORE_MAJORS))
     weight = F.when(F.lit(by_catch) & (F.col("catch_kg") > 0), F.col("catch_kg")).otherwise(1.0).alias("weight")
     fish = with_sample(specimens.where(is_sexed() & is_staged()), used, F.month("sample_date").alias("month"), weight)
 

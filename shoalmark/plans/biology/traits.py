@@ -59,7 +59,8 @@ def discriminate_forms(specimens: DataFrame, samples: DataFrame) -> DataFrame:
 def dry_concentrations(specimens: DataFrame, amount_unit: str = "mg", per_unit: str = "kg") -> DataFrame:
     """Each assay in common units of dry tissue."""
     standard = dry_concentration("assay", amount_unit, per_unit).alias("standard")
-    return specimens.where(F.col("assay").isNotNull()).select("specimen_id", standard).select("specimen_id", "standard.*")
+    assayed = specimens.where(F.col("assay").isNotNull())
+    return assayed.select("specimen_id", standard).select("specimen_id", "standard.*")
 
 
 @job

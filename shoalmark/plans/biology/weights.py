@@ -47,7 +47,11 @@ def length_weight_relations(
         fish.join(broadcast_if_small(first_fits), SPECIES_SEX)
         .withColumn("kg", F.when(~is_outlier, kg))
         .groupBy(*SPECIES_SEX)
-        .agg(line_fit(F.log(kg), x).alias("fit"), F.count_if(kg.isNull()).alias("n_removed"), F.avg(kg).alias("mean_kg"))
+        .agg(
+            line_fit(F.log(kg), x).alias("fit"),
+            F.count_if(kg.isNull()).alias("n_removed"),
+            F.avg(kg).alias("mean_kg"),
+        )
         .withColumns(line_errors(fit))
         .select(*SPECIES_SEX, "fit.n", "n_removed", "fit.a", "fit.b", "se_a", "se_b", "mean_kg")
     )

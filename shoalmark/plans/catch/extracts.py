@@ -102,7 +102,7 @@ def group_totals(catch: DataFrame, species_codes: DataFrame, parameters: Extract
 
 
 def trip_totals(catch: DataFrame, species_codes: DataFrame, parameters: ExtractParameters) -> DataFrame:
-    """For each trip that caught the species: its dates, and the kilograms of the species, of rockfish and of all fish."""
+    """For each trip that caught the species: its dates, and its kilograms of the species, rockfish and all fish."""
     groups = species_codes.select("species_code", *(in_group(group).alias(group) for group in ("rockfish", "fish")))
     return (
         selected_rows(catch, parameters)

@@ -53,8 +53,9 @@ def solve_accounts(entries: DataFrame) -> DataFrame:
             (F.datediff(closed_on, day["entry_date"]) / DAYS_PER_YEAR).alias("years"),
         ),
     )
-    solved = accounts.select("account_id", "n_contributions", F.col("closing.value").alias("final_value"), ledger.alias("ledger"))
-    return solved.withColumn("rate", F.pandas_udf(_bisect_rates, "double")("ledger.amount", "ledger.years", "final_value"))
+    rate = F.pandas_udf(_bisect_rates, "double")("ledger.amount", "ledger.years", "final_value")
+    valued = accounts.withColumns({"final_value": F.col("closing.value"), "ledger": ledger})
+    return valued.select("account_id", "n_contributions", "final_value", "ledger", rate.alias("rate"))
 
 
 def imputed_rates(entries: DataFrame) -> DataFrame:
@@ -63,11 +64,11 @@ def imputed_rates(entries: DataFrame) -> DataFrame:
 
 
 def value_trajectory(solved: DataFrame) -> DataFrame:
-    """For each day of a solved account: what its amount grows to, and the running total, which ends at the final value."""
+    """For each day of a solved account: what its amount grows to, and the running total up to the final value."""
     days = solved.where(F.col("rate").isNotNull()).select("account_id", "rate", F.inline("ledger"))
     grown = F.col("amount") * (1 + F.col("rate")) ** F.col("years")
     so_far = Window.partitionBy("account_id").orderBy("entry_date")
-    return days.select("account_id", "entry_date", "amount", grown.alias("grown"), F.sum(grown).over(so_far).alias("accrued"))
+    return days.withColumns({"grown": grown, "accrued": F.sum(grown).over(so_far)}).drop("rate", "years")
 
 
 @job

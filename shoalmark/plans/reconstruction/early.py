@@ -39,10 +39,8 @@ def gear_shares(history: DataFrame) -> DataFrame:
     )
     observed = {gear: ratio(gear, sum(map(F.col, BOOK_GEARS)), 0.0) for gear in BOOK_GEARS}
     least_trawl = PREWAR_SHARES["trawl"]
-    later = {
-        gear: F.when(observed["trawl"] != 0, part).otherwise(least_trawl if gear == "trawl" else part * (1 - least_trawl))
-        for gear, part in observed.items()
-    }
+    floored = {**{gear: part * (1 - least_trawl) for gear, part in observed.items()}, "trawl": least_trawl}
+    later = {gear: F.when(observed["trawl"] != 0, part).otherwise(floored[gear]) for gear, part in observed.items()}
     eras = _era(FIRST_YEAR, LAST_PREWAR_YEAR, PREWAR_SHARES), _era(LAST_PREWAR_YEAR + 1, LAST_GEARLESS_YEAR, later)
     return landings.select("major", F.inline(F.array(*eras)))
 
@@ -56,16 +54,16 @@ def split_early_landings(history: DataFrame, shares: DataFrame, ratios: DataFram
     """Divide each early year's rockfish among the fisheries by lambda and beta, and take the species' part by gamma."""
     combined = history.where((F.col("nation") == DOMESTIC) & (F.col("fishery") == "combined"))
     fid = F.col("fid")
-    part = (
-        F.when(fid == TRAWL, F.col("trawl")).when(fid == SABLEFISH, F.col("trap")).otherwise(F.col("line") * F.col("beta"))
-    )
-    rockfish = part * or_zero("trf")
+    by_hook = F.col("line") * F.col("beta")
+    part = F.when(fid == TRAWL, F.col("trawl")).when(fid == SABLEFISH, F.col("trap")).otherwise(by_hook)
     # The ratios have forty rows: eight areas by five fisheries.
     return (
         shares.join(F.broadcast(ratios), "major")
         .withColumn("year", F.explode(F.sequence("first_year", "last_year")))
         .join(combined.select("year", "major", "trf"), ["year", "major"], "left")
-        .select(*CELL, part.alias("share"), rockfish.alias("rockfish_tonnes"), (rockfish * F.col("gamma")).alias("tonnes"))
+        .select(*CELL, part.alias("share"), (part * or_zero("trf")).alias("rockfish_tonnes"), "gamma")
+        .withColumn("tonnes", F.col("rockfish_tonnes") * F.col("gamma"))
+        .drop("gamma")
     )
 
 

@@ -58,16 +58,17 @@ class Extracts:
 
 def extract_sources(workspace: Workspace, source: str, species: str) -> Extracts:
     """Check the sources, then extract and save each of them unless that has been done."""
-    spark, settings = workspace.spark, {"source": source, "species": species}
-    for table, columns in REQUIRED_COLUMNS.items():
-        require_columns(load(spark, source, table), columns, table)
+    settings = {"source": source, "species": species}
+    tables = {name: load(workspace.spark, source, name) for name in REQUIRED_COLUMNS}
+    for name, columns in REQUIRED_COLUMNS.items():
+        require_columns(tables[name], columns, name)
 
     def logbooks() -> tuple[DataFrame, DataFrame]:
         events = saved_event_weights(workspace, source, species)
         return modern.with_year(events), workspace.stage("log_summary", partial(modern.log_summary, events), settings)
 
     def books() -> DataFrame:
-        return workspace.stage("history", lambda: merge_history(load(spark, source, "catch_history"), species), settings)
+        return workspace.stage("history", partial(merge_history, tables["catch_history"], species), settings)
 
     (events, logs), slips, history = workspace.concurrently(
         [logbooks, partial(saved_slip_catch, workspace, source, species), books]
@@ -111,7 +112,9 @@ def scenario_rates(extracts: Extracts, source: str, scenario: Scenario) -> DataF
     return rates.fillna(0.0, ["gamma"])
 
 
-def reconstruct(workspace: Workspace, extracts: Extracts, source: str, scenario: Scenario) -> tuple[DataFrame, DataFrame]:
+def reconstruct(
+    workspace: Workspace, extracts: Extracts, source: str, scenario: Scenario
+) -> tuple[DataFrame, DataFrame]:
     """The reconstructed series of one scenario, and its rates. Stages that were saved before are reused."""
     settings = {"source": source, **asdict(scenario)}
     catch_settings = {"source": source, **scenario.catch_settings()}
@@ -180,7 +183,8 @@ def reconstruction_sensitivity_runs(
         return series.select(F.lit(name).alias("scenario"), F.lit(scenario.species).alias("species_code"), "*")
 
     results = stack(workspace.concurrently(partial(run, *each) for each in runs.items()))
-    base = F.max(F.when(F.col("scenario") == BASE, F.col("total"))).over(Window.partitionBy("species_code", *modern.CELL))
+    same_cell = Window.partitionBy("species_code", *modern.CELL)
+    base = F.max(F.when(F.col("scenario") == BASE, F.col("total"))).over(same_cell)
     totals = results.groupBy("scenario", "species_code", "fid").agg(
         *(F.sum(name).alias(name) for name in ("landed", "discard", "total"))
     )

@@ -40,8 +40,9 @@ def splice(
 
     ``rates`` has beta, gamma and delta for each of the forty areas and fisheries.
     """
-    years = modern.agg(F.max("year").alias("last")).where(F.col("last") >= FIRST_YEAR)
-    grid = expand(years.select(F.explode(F.sequence(F.lit(FIRST_YEAR), "last")).alias("year")), major=MAJORS, fid=FISHERIES)
+    span = modern.agg(F.max("year").alias("last")).where(F.col("last") >= FIRST_YEAR)
+    years = span.select(F.explode(F.sequence(F.lit(FIRST_YEAR), "last")).alias("year"))
+    grid = expand(years, major=MAJORS, fid=FISHERIES)
     inputs = [
         grid.withColumn("in_series", F.lit(1)),
         modern.select(*CELL, F.col("landed").alias("reported"), "discard", "target", "trf"),

@@ -55,7 +55,7 @@ class MapGrid:
 
 
 def taxa_by_position(catch: DataFrame, species_codes: DataFrame) -> DataFrame:
-    """One row per position with a column of kilograms per taxon, and its place in a rockfish-flatfish-other triangle."""
+    """Each position's kilograms of every taxon, and its place in a triangle of rockfish, flatfish and the rest."""
     taxa = species_codes.where(F.col("taxon").isin(*TAXA)).select("species_code", "taxon")
     taxon = or_else("taxon", "other")
     rockfish, flatfish, *others = map(F.col, TAXA)
@@ -114,7 +114,8 @@ def assemblages(shares: DataFrame, clusters: int = 8, seed: int = 42, label_spec
         shares.groupBy(*CELL)
         .agg(F.map_from_entries(F.collect_list(F.struct("species_code", "share"))).alias("shares"))
         .withColumn("codes", codes)
-        .select(*CELL, "codes", F.transform("codes", lambda code: or_zero(F.try_element_at("shares", code))).alias("vector"))
+        .withColumn("vector", F.transform("codes", lambda code: or_zero(F.try_element_at("shares", code))))
+        .drop("shares")
     )
     clustered = materialize(cluster_around_medoids(cells, CELL, "vector", clusters, seed))
     means = (

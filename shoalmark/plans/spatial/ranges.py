@@ -74,13 +74,17 @@ def subtract_land(hulls: DataFrame, land: DataFrame) -> DataFrame:
 
 @job
 def extent_of_occurrence(
-    spark: SparkSession, source: str, out: str | None = None, longitudes: Range = LONGITUDES, latitudes: Range = LATITUDES
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    longitudes: Range = LONGITUDES,
+    latitudes: Range = LATITUDES,
 ) -> DataFrame:
     """Measure each species' geographic range as the area of the convex hull around its catch positions at sea."""
     workspace = Workspace(spark, out)
     catch, polygons = load_all(spark, source, "merged_catch", "area_polygons")
-    settings = {"source": source, "longitudes": longitudes, "latitudes": latitudes}
-    hulls = workspace.save("species_hulls", species_hulls(catch, layer(polygons, "land"), longitudes, latitudes), settings)
+    hulls = species_hulls(catch, layer(polygons, "land"), longitudes, latitudes)
+    hulls = workspace.save("species_hulls", hulls, {"source": source, "longitudes": longitudes, "latitudes": latitudes})
     workspace.report(Report("hull_vertices", hull_vertices(hulls), ["species_code", "pos"]))
     return hulls.select("species_code", F.col("n_points").alias("n_positions"), F.col("area_km2").alias("hull_km2"))
 

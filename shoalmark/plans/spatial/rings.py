@@ -13,7 +13,7 @@ from shoalmark.sources import Workspace, load, materialize
 
 
 def measure_rings(polygons: DataFrame, tolerance: float = 0.00001) -> DataFrame:
-    """Every ring's size and centroid, marking as ``redundant`` a hole that shares its centroid with a solid of its layer.
+    """Every ring's size and centroid. A hole is ``redundant`` if a solid of its layer has the same centroid.
 
     Centroids are compared only within neighbouring buckets of the tolerance's size.
     """
@@ -25,15 +25,17 @@ def measure_rings(polygons: DataFrame, tolerance: float = 0.00001) -> DataFrame:
         holes = holes.withColumn(name, F.explode(F.sequence(bucket - 1, bucket + 1)))
     twins = solids.select("layer", *buckets, F.col("centre_x").alias("solid_x"), F.col("centre_y").alias("solid_y"))
     offset = F.greatest(*(F.abs(F.col(f"centre_{axis}") - F.col(f"solid_{axis}")) for axis in "xy"))
-    redundant = holes.join(twins.distinct(), ["layer", *buckets]).where(offset <= tolerance).select(*RING_KEY).distinct()
+    matches = holes.join(twins.distinct(), ["layer", *buckets]).where(offset <= tolerance)
+    redundant = matches.select(*RING_KEY).distinct()
     return rings.join(redundant.withColumn("redundant", F.lit(True)), list(RING_KEY), "left").select(
         *RING_KEY, "n_vertices", "area_km2", "centre_x", "centre_y", or_else("redundant", False).alias("redundant")
     )
 
 
 def nest_contours(contours: DataFrame, min_vertices: int = 25) -> DataFrame:
-    """For each loose ring: how many others hold all of its vertices, the innermost of them, and whether it is a hole."""
-    rings = contours.groupBy("polygon_id").agg(F.count("*").alias("n_vertices")).where(F.col("n_vertices") >= min_vertices)
+    """For each loose ring: how many others hold all its vertices, the innermost of them, and whether it is a hole."""
+    sizes = contours.groupBy("polygon_id").agg(F.count("*").alias("n_vertices"))
+    rings = sizes.where(F.col("n_vertices") >= min_vertices)
     used = contours.join(broadcast_if_small(rings), "polygon_id").withColumn("is_hole", F.lit(False))
     within = materialize(
         locate(used, used)
@@ -57,10 +59,14 @@ def attach_holes(contours: DataFrame, nesting: DataFrame) -> DataFrame:
     owner = F.when(F.col("is_hole"), F.col("parent_id")).otherwise(F.col("polygon_id"))
     holes_so_far = F.count_if("is_hole").over(Window.partitionBy(owner).orderBy("is_hole", "polygon_id"))
     places = nesting.select(
-        F.col("polygon_id").alias("source_id"), owner.alias("owner_id"), (holes_so_far + 1).cast("int").alias("ring_no"), "is_hole"
+        F.col("polygon_id").alias("source_id"),
+        owner.alias("owner_id"),
+        (holes_so_far + 1).cast("int").alias("ring_no"),
+        "is_hole",
     )
     vertices = contours.drop("ring_no", "is_hole").withColumnRenamed("polygon_id", "source_id")
-    return vertices.join(places, "source_id").withColumnRenamed("owner_id", "polygon_id").select(*contours.columns, "source_id")
+    rebuilt = vertices.join(places, "source_id").withColumnRenamed("owner_id", "polygon_id")
+    return rebuilt.select(*contours.columns, "source_id")
 
 
 @job

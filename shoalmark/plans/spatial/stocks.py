@@ -56,8 +56,9 @@ def allocate_inshore(events: DataFrame) -> DataFrame:
     A stock's quota is its share of the year's located catch. The earliest events fill the first quota.
     """
     inshore_stock, allocated = areas.MAJOR_NAMES[INSHORE_MAJOR], F.col("allocated")
+    successful = events.where(F.col("event_date").isNotNull() & (F.col("catch_kg") > 0))
     inshore = materialize(
-        events.where((F.col("major") == INSHORE_MAJOR) & F.col("event_date").isNotNull() & (F.col("catch_kg") > 0)).select(
+        successful.where(F.col("major") == INSHORE_MAJOR).select(
             *EVENT_KEY,
             "event_date",
             "catch_kg",
@@ -72,7 +73,9 @@ def allocate_inshore(events: DataFrame) -> DataFrame:
         filled = filled + F.bround(ratio(owed, total("catch_kg", ~allocated), 0.0))
         last_turns.append(filled)
     quotas = inshore.groupBy("year").agg(F.array(*last_turns).alias("last_turns"))
-    dealt = ((F.col("turn") <= F.col("last_turns")[place], stock) for place, stock in enumerate(areas.INSHORE_MINOR_STOCKS))
+    dealt = (
+        (F.col("turn") <= F.col("last_turns")[place], stock) for place, stock in enumerate(areas.INSHORE_MINOR_STOCKS)
+    )
     unknown = (
         number_rows(inshore.where(allocated), ["year"], ["event_date", *EVENT_KEY], "turn")
         .join(broadcast_if_small(quotas), "year")

@@ -142,7 +142,8 @@ def survey_biomass_index(
     """Expand the tow densities of each series and year to a stratified swept-area estimate of biomass."""
     workspace = Workspace(spark, out, refresh)
     tows = _tows_with_area(workspace, source, species, series)
-    index = workspace.save("biomass_index", biomass_index(stratum_summary(tows)), {"source": source, "species": species})
+    settings = {"source": source, "species": species, "series": series}
+    index = workspace.save("biomass_index", biomass_index(stratum_summary(tows)), settings)
     dropped = tows.dropna(subset="drop_reason").groupBy(*SURVEY_YEAR, "drop_reason").agg(F.count("*").alias("n_tows"))
     totals = index.groupBy("series_code").agg(*(F.sum(name).alias(name) for name in ("n_tows", "n_positive")))
     workspace.report(

@@ -25,13 +25,12 @@ WATER_PROPERTIES = {
 
 def depth_profiles(readings: DataFrame) -> DataFrame:
     """The mean of each water property at each metre of depth, per set and file. Zeros are dropouts and are skipped."""
+    code = F.col("attribute_code")
     attributes = {"depth": DEPTH_ATTRIBUTE, **WATER_PROPERTIES}
     moments = (
         readings.where(F.col("set_id").isNotNull() & F.col("reading").isNotNull())
         .groupBy("set_id", "datafile", "read_at")
-        .agg(
-            *(F.avg(F.when(F.col("attribute_code") == code, F.col("reading"))).alias(name) for name, code in attributes.items())
-        )
+        .agg(*(F.avg(F.when(code == each, F.col("reading"))).alias(name) for name, each in attributes.items()))
     )
     return moments.groupBy("set_id", "datafile", or_zero(F.ceil("depth")).cast("int").alias("depth_m")).agg(
         F.count("*").alias("n_moments"), *(F.avg(nonzero(name)).alias(name) for name in WATER_PROPERTIES)

@@ -109,9 +109,8 @@ def restratify(sets: DataFrame, strata: DataFrame, rules: Sequence[str] = DEPTH_
         .join(broadcast_if_small(bands.drop("low", "high")), "stratum_id")
     )
     candidates = bands.withColumnRenamed("stratum_id", "new_stratum_id")
-    placed = join_interval(
-        gather(tows, rules, "strategy", "depth_m"), candidates, ["survey_id", "name"], "depth_m", "new_stratum_id", "left"
-    )
+    depths = gather(tows, rules, "strategy", "depth_m")
+    placed = join_interval(depths, candidates, ["survey_id", "name"], "depth_m", "new_stratum_id", closed="left")
     return placed.select("set_id", "strategy", "depth_m", F.col("stratum_id").alias("old_stratum_id"), "new_stratum_id")
 
 

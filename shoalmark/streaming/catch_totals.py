@@ -21,7 +21,8 @@ def season_totals(catch: DataFrame) -> DataFrame:
     """Rows and tonnes by fishing year, major area and species, of a table or of a stream."""
     return (
         catch.where(F.col("best_date").isNotNull() & F.col("species_code").isNotNull())
-        .groupBy(fishing_year("best_date").alias("fishing_year"), or_else("major_code", "00").alias("major_code"), "species_code")
+        .withColumns({"fishing_year": fishing_year("best_date"), "major_code": or_else("major_code", "00")})
+        .groupBy("fishing_year", "major_code", "species_code")
         .agg(
             F.count("*").alias("n_rows"),
             (total("landed_kg") / 1000).alias("landed_t"),

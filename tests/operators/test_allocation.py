@@ -25,7 +25,8 @@ def test_capped_allocation_equals_repeated_redistribution(spark):
     ]
     shared = allocate_capped(table(spark, "k int, id int, w double, cap bigint", rows), ["k"], "w", "cap", 100, 10)
     for members in grouped(records(whole_units(shared, ["k"], "id", "allocated", 100)), "k").values():
-        weights, caps, allocated, units = np.array([[m[c] for c in ("w", "cap", "allocated", "units")] for m in members]).T
+        columns = ("w", "cap", "allocated", "units")
+        weights, caps, allocated, units = (np.array([row[name] for row in members]) for name in columns)
         takers = (weights > 0) & (caps >= 10)
         assert allocated[takers] == pytest.approx(redistribute(weights[takers], caps[takers], 100))
         assert not allocated[~takers].any()

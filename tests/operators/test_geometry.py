@@ -40,7 +40,8 @@ def test_points_are_located_exactly_even_on_borders(spark, vertices, cells_per_d
 
 
 def test_points_are_not_shuffled(spark, vertices):
-    assert "Exchange hashpartitioning" not in physical_plan(locate(table(spark, "x double, y double", [(1, 1)]), vertices))
+    points = table(spark, "x double, y double", [(1, 1)])
+    assert "Exchange hashpartitioning" not in physical_plan(locate(points, vertices))
 
 
 def test_a_large_index_is_joined_by_a_shuffle(spark, vertices, as_if_large):
@@ -107,8 +108,8 @@ def test_the_band_of_a_cone_dissolves_into_a_ring_and_its_holes(spark):
     pieces = materialize(band_pieces(cone, "z", 10, 20, 1))
     rings = grouped(sorted(records(outline(pieces)), key=lambda vertex: vertex["pos"]), "polygon_id").values()
     areas = sorted((ring_area([(v["x"], v["y"]) for v in ring]), ring[0]["is_hole"]) for ring in rings)
-    expected = [(pytest.approx(-math.pi * 100, rel=0.01), True), (-2, True), (pytest.approx(math.pi * 400, rel=0.01), False)]
-    assert areas == expected
+    inner, outer = pytest.approx(-math.pi * 100, rel=0.01), pytest.approx(math.pi * 400, rel=0.01)
+    assert areas == [(inner, True), (-2, True), (outer, False)]
     tiled = sum(ring_area(list(zip(piece["x"], piece["y"]))) for piece in records(pieces))
     assert sum(area for area, _ in areas) == pytest.approx(tiled)
 

@@ -10,7 +10,8 @@ def draw(number, b=(4.0, 8.0), u=(0.1, 0.2), bmsy=8.0, umsy=0.1):
 
 
 def test_a_draw_with_any_bad_value_is_dropped_whole(spark):
-    bad = [*draw(200), *draw(202, b=(4.0, math.nan)), *draw(203, u=(0.1,)), *draw(204, bmsy=0.0), *draw(205, umsy=math.inf)]
+    bad = draw(200) + draw(202, b=(4.0, math.nan)) + draw(203, u=(0.1,))
+    bad += draw(204, bmsy=0.0) + draw(205, umsy=math.inf)
     ratios = posteriors.status_ratios(table(spark, "posterior_draws", [*draw(201), *bad]))
     status = keyed(posteriors.status_quantiles(ratios), "model_year", "n", "b_q50", "u_q95", value="zone")
     assert status == {(2020, 1, 0.5, 1): "cautious", (2021, 1, 1, 2): "healthy"}
@@ -20,4 +21,5 @@ def test_kept_draws_are_exported_with_years_as_columns(spark, tmp_path):
     source = write_source(tmp_path, posterior_draws=[*draw(200), *draw(1200, b=(5.0, None)), *draw(201), *draw(1201)])
     posteriors.posterior_extract(spark, source, tmp_path)
     lines = report_rows(tmp_path, "posterior_draws", "stock=north/quantity=B")
-    assert [(line["draw_no"], line["2020"], line["2021"]) for line in lines] == [("201", "4.0", "8.0"), ("1200", "5.0", "")]
+    cells = [(line["draw_no"], line["2020"], line["2021"]) for line in lines]
+    assert cells == [("201", "4.0", "8.0"), ("1200", "5.0", "")]

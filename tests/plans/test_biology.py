@@ -43,7 +43,7 @@ def test_samples_can_be_weighted_by_their_catch(spark):
 def test_resampled_mean_lengths_spread_like_a_plain_bootstrap(spark, tmp_path):
     random = np.random.default_rng(13)
     sets = [tow_row(), tow_row(), tow_row(stratum_id=2)]
-    samples = [sample_row(n, set_id=tow["set_id"], catch_kg=kg) for n, (tow, kg) in enumerate(zip(sets, (10.0, 30.0, 5.0)))]
+    samples = [sample_row(n, set_id=sets[n]["set_id"], catch_kg=kg) for n, kg in enumerate([10.0, 30.0, 5.0])]
     sizes = [random.integers(low, low + 12, 30) for low in (20, 30, 40)]
     fish = [fish_row(number, length_mm=10.0 * cm - 3) for number, sample in enumerate(sizes) for cm in sample]
     fish += [fish_row(0, sex=1, length_mm=333.0), fish_row(1, sex=1, length_mm=333.0), fish_row(0, length_mm=0.0)]
@@ -66,7 +66,8 @@ def test_backfill_keeps_other_columns_and_can_be_repeated(spark, tmp_path):
     source = write_source(tmp_path, bio_samples=samples, survey_sets=[tow])
     for _ in range(2):
         updated = linkage.sample_stratum_backfill(spark, source, tmp_path)
-        assert keyed(updated, "sample_id", "origin", value="stratum_id") == {(1, "sample"): 3, (2, "set"): 7, (3, "none"): None}
+        strata = keyed(updated, "sample_id", "origin", value="stratum_id")
+        assert strata == {(1, "sample"): 3, (2, "set"): 7, (3, "none"): None}
     saved = Workspace(spark, tmp_path).saved("bio_samples").drop("origin", "stratum_id")
     assert keyed(saved, "sample_id") == keyed(table(spark, "bio_samples", samples).drop("stratum_id"), "sample_id")
 
@@ -80,13 +81,15 @@ def test_the_request_is_written_in_whole_otoliths_with_shortfalls(spark, tmp_pat
     assert keyed(request, "sample_id", value="allocated") == pytest.approx({1: 10, 2: 20.5, 3: 20.5, 4: 0, 5: 12})
     sheet = [(row["sample_id"], row["n_requested"], row["trays"]) for row in report_rows(tmp_path, "otolith_request")]
     assert sheet == [("1", "10", "T0"), ("2", "21", "T0+T1"), ("3", "20", "T0+T1"), ("5", "12", "T0")]
-    assert [(row["year"], row["shortfall"]) for row in report_rows(tmp_path, "otolith_shortfalls")] == [("2001", "39.0")]
+    [short] = report_rows(tmp_path, "otolith_shortfalls")
+    assert (short["year"], short["shortfall"]) == ("2001", "39.0")
 
 
 def test_only_unread_otoliths_are_picked(spark, tmp_path):
     unread = [fish_row(1, serial_no=place, tray="T1") for place in range(25)] + [fish_row(2, age=0, serial_no=7)]
     others = [fish_row(1, age=4), fish_row(1, sex=0), fish_row(2, has_otolith=None), fish_row(3, has_otolith=False)]
-    found = keyed(otoliths.otolith_random_pick(spark, write_source(tmp_path, specimens=unread + others), tmp_path), "sample_id")
+    source = write_source(tmp_path, specimens=unread + others)
+    found = keyed(otoliths.otolith_random_pick(spark, source, tmp_path), "sample_id")
     assert {key: (row["n_free"], row["n_picked"]) for key, row in found.items()} == {1: (25, 10), 2: (1, 1)}
     serials = {row["specimen_id"]: str(row["serial_no"]) for row in unread}
     assert found[1]["picked"] == sorted(set(found[1]["picked"]))
@@ -104,7 +107,8 @@ def test_gaps_in_reader_variation_equal_repeated_neighbour_means(spark):
     for _ in range(50):
         padded = np.pad(cv, 1, mode="edge")
         cv = np.where(fillable & (cv == 0), (padded[:-2] + padded[2:]) / 2, cv)
-    assert keyed(ageing_error.reader_variation(readers), "age", value="cv") == pytest.approx(dict(enumerate(cv, start=1)))
+    found = keyed(ageing_error.reader_variation(readers), "age", value="cv")
+    assert found == pytest.approx(dict(enumerate(cv, start=1)))
 
 
 def test_error_matrices_are_written_whole(spark, tmp_path):
@@ -113,7 +117,8 @@ def test_error_matrices_are_written_whole(spark, tmp_path):
     ageing_error.age_error_observed(spark, source, tmp_path)
     ageing_error.age_error_normal(spark, source, tmp_path, reach=2)
     for name in ("observed_age_error", "normal_age_error", "band_age_error"):
-        matrix = np.array([list(row.values())[1:] for row in report_rows(tmp_path, name, "species_code=396")], dtype=float)
+        lines = report_rows(tmp_path, name, "species_code=396")
+        matrix = np.array([list(line.values())[1:] for line in lines], dtype=float)
         assert matrix.shape == (45, 45) and matrix.sum(axis=1) == pytest.approx(np.ones(45))
     differences = report_rows(tmp_path, "age_differences")[43]
     assert [float(differences[name]) for name in ("-5", "0", "1", "2")] == pytest.approx([4 / 12, 1 / 12, 3 / 12, 0])
@@ -122,7 +127,8 @@ def test_error_matrices_are_written_whole(spark, tmp_path):
 def test_oldest_fish_leave_unused_methods_empty(spark, tmp_path):
     fish = [fish_row(1, age=80), fish_row(2, age=12, ageing_method=17)]
     samples = [sample_row(1), sample_row(2, species_code="418")]
-    sampling.max_age_by_method(spark, write_source(tmp_path, specimens=fish, bio_samples=samples, species_codes=SPECIES), tmp_path)
+    source = write_source(tmp_path, specimens=fish, bio_samples=samples, species_codes=SPECIES)
+    sampling.max_age_by_method(spark, source, tmp_path)
     assert [(row["3"], row["17"]) for row in report_rows(tmp_path, "max_ages")] == [("80", ""), ("", "12")]
 
 

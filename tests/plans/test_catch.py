@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -81,7 +81,8 @@ def test_inventory_counts_nulls_even_of_an_empty_table(spark, tmp_path):
 
 def test_the_cleaned_catch_has_no_repeats_left(spark, tmp_path):
     early, late = datetime(2000, 6, 2), datetime(2001, 1, 1)
-    rows = [catch_row(event_id=1, species_code=None, loaded_at=at, landed_kg=kg) for at, kg in [(early, 1), (early, 2), (late, 9)]]
+    copies = [(early, 1.0), (early, 2.0), (late, 9.0)]
+    rows = [catch_row(event_id=1, species_code=None, loaded_at=at, landed_kg=kg) for at, kg in copies]
     [repeat] = records(audits.repeated_catch_keys(spark, write_source(tmp_path, merged_catch=rows), tmp_path))
     assert (repeat["species_code"], repeat["n_removed"], repeat["removed_kg"], repeat["kept_kg"]) == ("NA", 2, 10, 2)
     cleaned = Workspace(spark, tmp_path).saved("cleaned_catch")
@@ -92,11 +93,9 @@ def test_the_cleaned_catch_has_no_repeats_left(spark, tmp_path):
 
 def test_slips_survive_a_trip_through_text(spark, tmp_path):
     # Made up for the test: remarks that are hard on a CSV reader.
-    remarks = ['a, "b"', "ends in \\", '\\"', " padded ", "two\nlines", "dos\r\nline", "old\rmac", "\n", "é 🐟", "#x", None]
-    rows = [
-        {"slip_id": place, "slip_year": 1990, "species_code": "042", "weight": 2.0, "weight_unit": "MET", "remark": text}
-        for place, text in enumerate(remarks)
-    ]
+    remarks = ['a, "b"', "ends in \\", '\\"', " padded ", "a\nb", "a\r\nb", "a\rb", "\n", "é 🐟", "#x", None]
+    slip = {"slip_year": 1990, "species_code": "042", "weight": 2.0, "weight_unit": "MET"}
+    rows = [{**slip, "slip_id": place, "remark": text} for place, text in enumerate(remarks)]
     faults = [{"species_code": None, "weight": None}, {"weight": -1.0, "weight_unit": None}, {"weight_unit": "TON"}]
     faulty = [{**rows[0], "slip_id": 100 + place, **fault} for place, fault in enumerate(faults)]
     table(spark, "landing_slips", rows + faulty).write.options(**CSV_OPTIONS).csv(str(tmp_path / "landing_slips.csv"))
@@ -111,10 +110,11 @@ def test_slips_survive_a_trip_through_text(spark, tmp_path):
 
 
 def test_event_totals_resume_between_loads(spark, tmp_path):
-    rows = [catch_row(event_id=1, loaded_at=datetime(year, 1, 1), best_date=date(1999, 1, 1)) for year in (1999, 2000, 2020)]
+    rows = [catch_row(event_id=1, loaded_at=datetime(year, 1, 1)) for year in (1999, 2000, 2020)]
     source = write_source(tmp_path, merged_catch=[*rows, catch_row(trip_id=99_999, loaded_at=datetime(2010, 1, 1))])
     partial = loads.event_totals_upsert(spark, source, tmp_path, loads.LOAD_STARTS[:1], until=loads.LOAD_STARTS[1])
     assert keyed(partial, "trip_id", value="n_rows") == {1: 2}
     resumed = loads.event_totals_upsert(spark, source, tmp_path)
-    assert keyed(resumed, "trip_id", "first_load", "last_load", value="landed_kg") == {(1, 1, 4): 300, (99_999, 3, 3): 100}
+    landed = keyed(resumed, "trip_id", "first_load", "last_load", value="landed_kg")
+    assert landed == {(1, 1, 4): 300, (99_999, 3, 3): 100}
     assert_same_rows(records(loads.event_totals_upsert(spark, source, tmp_path)), records(resumed))

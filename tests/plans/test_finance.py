@@ -22,7 +22,8 @@ def test_known_rates_are_recovered(spark, tmp_path):
         days, amounts = random.integers(0, 40, 60) * 50, random.uniform(1, 1000, 60)
         values[account] = float(amounts @ (1 + rate) ** (days / 365))
         entries += [(account, before(day), amount, None) for day, amount in zip(days, amounts)]
-        entries += [(account, CLOSE, None, values[account]), (account, None, 5.0, None), (account, before(9), math.nan, None)]
+        entries += [(account, None, 5.0, None), (account, before(9), math.nan, None)]
+        entries.append((account, CLOSE, None, values[account]))
     solved = account_returns(spark, write_source(tmp_path, account_entries=entries), tmp_path)
     assert keyed(solved, "account_id", value="rate") == pytest.approx(rates, abs=1e-12)
     closing = Workspace(spark, tmp_path).saved("account_trajectories").where(f"entry_date = '{CLOSE}'")
@@ -31,9 +32,14 @@ def test_known_rates_are_recovered(spark, tmp_path):
 
 def test_opening_balances_withdrawals_and_accounts_without_a_rate(spark):
     entries = [
-        *[(1, before(730), 10.0, 100.0), (1, before(365), -60.0, None), (1, CLOSE, None, 55.0), (1, before(-5), 9.0, None)],
-        *[(2, CLOSE, 100.0, None), (2, CLOSE, None, 95.0)],
-        *[(3, before(1), 100.0, None), (3, CLOSE, None, 150.0)],
+        (1, before(730), 10.0, 100.0),
+        (1, before(365), -60.0, None),
+        (1, CLOSE, None, 55.0),
+        (1, before(-5), 9.0, None),
+        (2, CLOSE, 100.0, None),
+        (2, CLOSE, None, 95.0),
+        (3, before(1), 100.0, None),
+        (3, CLOSE, None, 150.0),
         (4, CLOSE, 100.0, None),
     ]
     rates = keyed(imputed_rates(table(spark, "account_entries", entries)), "account_id", value="rate")

@@ -16,6 +16,8 @@ START = datetime(2000, 6, 1, 8)
 def tows():
     """Events of one row each, with a minor vessel, a rare year, and missing or impossible values."""
     random = np.random.default_rng(10)
+    years = [1990, 1998, 1999, 2003, 2004], [0.05, 0.3, 0.3, 0.345, 0.005]
+    durations = [0.85, 0.1, 0.03, 0.02]
 
     def pick(values, chances):
         return values[random.choice(len(values), p=chances)]
@@ -24,8 +26,8 @@ def tows():
         catch_row(
             trip_id=int(random.integers(400)),
             vessel_id=pick([11, 12, 19, 14, None], [0.4, 0.3, 0.27, 0.01, 0.02]),
-            best_date=date(pick([1990, 1998, 1999, 2003, 2004], [0.05, 0.3, 0.3, 0.345, 0.005]), int(random.integers(1, 4)), 9),
-            end_time=START + timedelta(minutes=pick([int(random.integers(20, 300)), 0, -5, 2000], [0.85, 0.1, 0.03, 0.02])),
+            best_date=date(pick(*years), int(random.integers(1, 4)), 9),
+            end_time=START + timedelta(minutes=pick([int(random.integers(20, 300)), 0, -5, 2000], durations)),
             major_code=pick(["05", "06", "07", "00"], [0.5, 0.475, 0.005, 0.02]),
             locality_code=int(random.integers(6)),
             depth_m=pick([float(random.integers(2, 11) * 50), None], [0.95, 0.05]),
@@ -74,7 +76,8 @@ def test_standardised_index_equals_a_fit_on_the_full_design(spark, tows, tmp_pat
     found = keyed(catch_rates.cpue_standardised_index(spark, source, tmp_path), "factor", "level")
     assert len(found) == len(counts) and ("vessel", "14") not in found and ("year", "2004") not in found
     for ((factor, level), n), effect, error in zip(counts.items(), beta[1:], errors[1:]):
-        assert list(found[factor, str(level)].values())[2:] == pytest.approx([n, effect, error, 2 ** (beta[0] + effect)])
+        expected = [n, effect, error, 2 ** (beta[0] + effect)]
+        assert list(found[factor, str(level)].values())[2:] == pytest.approx(expected)
     assert Workspace(spark, tmp_path).saved("qualified_events").count() == len(events)
     years = report_rows(tmp_path, "cpue_index")
     assert [row["year"] for row in years] == ["1998", "1999", "2003"]
@@ -91,12 +94,14 @@ def test_imputed_effort_equals_a_fit_per_group(spark, tows, tmp_path):
         return [1, np.log10(row["landed_kg"]), depth_zone, row["locality_code"], row["vessel_id"] or 0]
 
     expected = {lone["event_id"]: (0, None)}
-    for rows in grouped([row for row in tows if row["landed_kg"] > 0 and row["major_code"] != "00"], "major_code").values():
+    successful = [row for row in tows if row["landed_kg"] > 0 and row["major_code"] != "00"]
+    for rows in grouped(successful, "major_code").values():
         train = [row for row in rows if minutes(row) > 0]
         beta, _, rank, _ = np.linalg.lstsq(np.array(list(map(predictors, train))), np.log10(list(map(minutes, train))))
         for row in rows:
             if minutes(row) <= 0:
-                expected[row["event_id"]] = len(train), pytest.approx(10 ** (beta @ predictors(row))) if rank == 5 else None
+                predicted = pytest.approx(10 ** (beta @ predictors(row))) if rank == 5 else None
+                expected[row["event_id"]] = len(train), predicted
     assert {key: (row["n_train"], row["predicted_min"]) for key, row in found.items()} == expected
 
     filled = keyed(Workspace(spark, tmp_path).saved("filled_events"), "event_id", value="filled_min")
@@ -117,7 +122,8 @@ def test_sketched_depths_have_nearly_the_right_rank(spark):
 def test_sketched_fleet_counts_are_close_and_ignore_repeats(spark, tows):
     rows = [*tows, catch_row(species_code="042", vessel_id=None), catch_row(best_date=None)]
     once = keyed(grounds.fleet_footprint(table(spark, "merged_catch", rows)), "species_code", "year")
-    twice = keyed(grounds.fleet_footprint(table(spark, "merged_catch", rows * 2).repartition(5)), "species_code", "year")
+    doubled = table(spark, "merged_catch", rows * 2).repartition(5)
+    twice = keyed(grounds.fleet_footprint(doubled), "species_code", "year")
     assert twice == {key: {**row, "n_rows": 2 * row["n_rows"]} for key, row in once.items()}
     assert once["042", 0]["n_vessels"] == 0
     for year in (0, 1998, 2004):

@@ -65,9 +65,11 @@ def test_awkward_samples_still_reach_the_best_fit(seed):
     random = np.random.default_rng(seed)
     age = np.sort(random.choice(np.arange(1.0, random.choice([12, 40, 100])), random.integers(5, 11), replace=False))
     weight = random.integers(1, 5, len(age)).astype(float)
-    length = (von_bertalanffy(age, 50, 0.2, -1) + random.normal(0, 3, len(age))) * random.choice([1, 1, 1, 1, 10, 0.1], len(age))
+    slips_of_the_pen = random.choice([1, 1, 1, 1, 10, 0.1], len(age))
+    length = (von_bertalanffy(age, 50, 0.2, -1) + random.normal(0, 3, len(age))) * slips_of_the_pen
     for model, curve in [(von_bertalanffy, growth.VON_BERTALANFFY), (schnute, growth.SCHNUTE)]:
-        assert least_squares(curve, age, length, weight)[1] <= 1.001 * searched_minimum(model, curve.bounds, age, length, weight)
+        best = searched_minimum(model, curve.bounds, age, length, weight)
+        assert least_squares(curve, age, length, weight)[1] <= 1.001 * best
     mature = random.binomial(2, logistic(age, 10, 12)) / 2
     for model, curve in zip((double_normal, logistic), maturity.MATURITY_CURVES.values()):
         best = searched_minimum(model, curve.bounds, age, mature)
@@ -81,7 +83,8 @@ def test_growth_curve_minimises_the_error_over_all_fish(spark, grown, source, tm
     n, *parameters, sigma = list(fits["396", 2].values())[2:]
     assert n == 300 and sigma == pytest.approx(np.sqrt(np.mean((von_bertalanffy(age, *parameters) - length) ** 2)))
     assert n * sigma**2 <= 1.00001 * searched_minimum(von_bertalanffy, growth.VON_BERTALANFFY.bounds, age, length)
-    assert float(report_rows(tmp_path, "length_at_age")[9]["length_cm"]) == pytest.approx(von_bertalanffy(10, *parameters))
+    at_ten = report_rows(tmp_path, "length_at_age")[9]
+    assert float(at_ten["length_cm"]) == pytest.approx(von_bertalanffy(10, *parameters))
 
     windowed = keyed(growth.growth_curve_fit(spark, source, lengths_cm=(5, 60)), "species_code")["396"]
     assert [windowed[name] for name in ("n", "linf", "k", "sigma")] == pytest.approx([299, 45, 0.15, 2], rel=0.1)
@@ -100,7 +103,8 @@ def test_general_growth_and_its_landmarks(spark, grown, source):
     steepest = ages[np.argmax(np.diff(schnute(ages, *sigmoid)))]
     assert marks["asymptotic_cm"] == pytest.approx(schnute(1e4, *sigmoid))
     assert schnute(ages[0], *sigmoid) == pytest.approx(0, abs=1e-9)
-    assert (marks["inflection_age"], marks["inflection_cm"]) == pytest.approx((steepest, schnute(steepest, *sigmoid)), abs=0.01)
+    assert marks["inflection_age"] == pytest.approx(steepest, abs=0.01)
+    assert marks["inflection_cm"] == pytest.approx(schnute(steepest, *sigmoid), abs=0.01)
     assert (flat["zero_size_age"], flat["inflection_age"]) == (None, None)
 
 
@@ -150,8 +154,10 @@ def test_maturity_odds_exist_only_where_the_classes_overlap(spark):
         for number, outcome in enumerate(outcomes.values())
         for years, length, mature in zip(age, mm, outcome)
     ]
-    fits = keyed(maturity.maturity_odds(table(spark, "specimens", fish), table(spark, "bio_samples", samples)), "species_code")
-    assert {name: row["deviance"] is None for name, row in fits.items()} == {"overlap": False, "separated": True, "touching": True}
+    odds = maturity.maturity_odds(table(spark, "specimens", fish), table(spark, "bio_samples", samples))
+    fits = keyed(odds, "species_code")
+    has_fit = {name: row["deviance"] is not None for name, row in fits.items()}
+    assert has_fit == {"overlap": True, "separated": False, "touching": False}
     n, n_mature, *beta, _ = list(fits["overlap"].values())[2:]
     design = np.column_stack([np.ones(n), age, mm / 10])
     assert n_mature == outcomes["overlap"].sum()

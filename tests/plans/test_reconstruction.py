@@ -13,7 +13,8 @@ from tests.support import keyed, report_rows, table, write_source
 
 
 def tow(year, species_t, other_t, discard_t=0.0, **changes):
-    own = catch_row(best_date=date(year, 6, 1), landed_kg=1000.0 * species_t, discarded_kg=1000.0 * discard_t, **changes)
+    weights = {"landed_kg": 1000.0 * species_t, "discarded_kg": 1000.0 * discard_t}
+    own = catch_row(best_date=date(year, 6, 1), **weights, **changes)
     return [own, {**own, "species_code": "418", "landed_kg": 1000.0 * other_t, "discarded_kg": None}]
 
 

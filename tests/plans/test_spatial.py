@@ -25,7 +25,8 @@ def test_extent_is_the_hull_of_the_positions_at_sea(spark, tmp_path):
 
     at_sea = {point for point in points if not contains(ISLAND, point)}
     area = hull_area(map(equal_area, at_sea))
-    assert {key: list(row.values())[1:] for key, row in found.items()} == {"396": [len(at_sea), pytest.approx(area)], "lake": [1, 0]}
+    extents = {key: (row["n_positions"], row["hull_km2"]) for key, row in found.items()}
+    assert extents == {"396": (len(at_sea), pytest.approx(area)), "lake": (1, 0)}
     corners = grouped(report_rows(tmp_path, "hull_vertices"), "species_code")["396"]
     assert ring_area([equal_area((float(row["x"]), float(row["y"]))) for row in corners]) == pytest.approx(area)
 
@@ -85,7 +86,8 @@ def test_contours_are_rebuilt_with_holes_and_islands(spark, tmp_path):
     loose = {5: box(0, 0, 9, 9), 2: box(0, 1, 5, 5), 3: box(2, 2, 3, 3), 4: box(8, 8, 10, 10), 1: box(6, 6, 7, 7)}
     polygons = [row for key, ring in loose.items() for row in polygon(key, ring, layer="contour")]
     polygons += polygon(6, [(-9, -9), (40, -9), (-9, 40)], layer="contour")
-    nesting = rings.contour_hole_nesting(spark, write_source(tmp_path, area_polygons=polygons), tmp_path, min_vertices=4)
+    source = write_source(tmp_path, area_polygons=polygons)
+    nesting = rings.contour_hole_nesting(spark, source, tmp_path, min_vertices=4)
     assert keyed(nesting, "polygon_id", value="parent_id") == {1: 5, 2: 5, 3: 2, 4: None, 5: None}
     saved = records(Workspace(spark, tmp_path).saved("contour_polygons"))
     assert set(grouped(saved, "polygon_id", "ring_no", "is_hole", "source_id")) == {
@@ -99,7 +101,11 @@ def test_contours_are_rebuilt_with_holes_and_islands(spark, tmp_path):
 
 def test_planted_communities_are_found_and_named(spark):
     random = np.random.default_rng(18)
-    planted = {"A-B-C": (range(0, 12), (70, 25, 5)), "C-B-A": (range(12, 20), (0, 20, 80)), "B-A-C": (range(20, 25), (0, 9, 0))}
+    planted = {
+        (1, "A-B-C"): (range(0, 12), (70, 25, 5)),
+        (2, "C-B-A"): (range(12, 20), (0, 20, 80)),
+        (3, "B-A-C"): (range(20, 25), (0, 9, 0)),
+    }
     rows = [
         at(-134.2 + column / 10, 50, species_code=code, landed_kg=kg * random.uniform(0.9, 1.1))
         for columns, weights in planted.values()
@@ -109,5 +115,5 @@ def test_planted_communities_are_found_and_named(spark):
     catch = table(spark, "merged_catch", [*rows, at(-134.2, 50, species_code="rare", landed_kg=1.0), at(-120, 50)])
     cells = keyed(communities.assemblages(communities.cell_shares(catch), clusters=3), "cell_x")
     assert {column: (row["cluster"], row["label"]) for column, row in cells.items()} == {
-        column: (number, label) for number, (label, (columns, _)) in enumerate(planted.items(), start=1) for column in columns
+        column: community for community, (columns, _) in planted.items() for column in columns
     }

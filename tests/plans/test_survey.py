@@ -18,7 +18,7 @@ def test_tow_preparation_reports_what_looks_wrong(spark, tmp_path):
     assert keyed(prepared, "set_id", value="density") == {fast["set_id"]: 100, deep["set_id"]: 100}
     assert [row["set_id"] for row in report_rows(tmp_path, "implausible_distances")] == [str(fast["set_id"])]
     assert [row["set_id"] for row in report_rows(tmp_path, "depths_outside_stratum")] == [str(deep["set_id"])]
-    assert [(row["usability"], row["n_tows"]) for row in report_rows(tmp_path, "tow_usability")] == [("1", "2"), ("9", "1")]
+    assert {row["usability"]: row["n_tows"] for row in report_rows(tmp_path, "tow_usability")} == {"1": "2", "9": "1"}
 
     tows.tow_restratification(spark, source, tmp_path, rules=["begin"])
     assert [row["set_id"] for row in report_rows(tmp_path, "tows_without_stratum")] == [str(deep["set_id"])]
@@ -27,7 +27,8 @@ def test_tow_preparation_reports_what_looks_wrong(spark, tmp_path):
 def test_biomass_reports_dropped_tows_and_empty_series(spark, tmp_path):
     strata = [stratum_row(1), stratum_row(2, area_km2=None, grouping_code=1), stratum_row(3, area_km2=None)]
     sets = [tow_row(stratum_id=number) for number in (1, 2, 3, 4)] + [tow_row(0, series_code=2)]
-    index = biomass.survey_biomass_index(spark, write_source(tmp_path, survey_sets=sets, survey_strata=strata), tmp_path)
+    source = write_source(tmp_path, survey_sets=sets, survey_strata=strata)
+    index = biomass.survey_biomass_index(spark, source, tmp_path)
     assert keyed(index, "series_code", value="biomass_t") == {1: 200, 2: 0}
     assert [row["drop_reason"] for row in report_rows(tmp_path, "dropped_tows")] == ["no area", "no stratum"]
     assert [row["series_code"] for row in report_rows(tmp_path, "series_without_catch")] == ["2"]
@@ -82,7 +83,10 @@ def test_historical_rules_filter_redraw_and_borrow(spark, tmp_path):
         area_polygons=polygon(1, box(-135, 49, -125, 55), layer="zone"),
     )
     common = {"series_code": 1, "depth_breaks_m": (100, 200, 300), "skip_years": [1999], "waters": "national"}
-    rules = {"borrowed": {**common, "known_vessel_only": True}, "given": {**common, "vessels": [1], "areas_km2": (7, 8)}}
+    rules = {
+        "borrowed": {**common, "known_vessel_only": True},
+        "given": {**common, "vessels": [1], "areas_km2": (7, 8)},
+    }
     result = historical.historical_survey_preps(spark, source, tmp_path, preparations=rules)
 
     # Each band gets half of the recorded stratum, and three of the four shallow tows are national.
@@ -124,5 +128,6 @@ def test_longline_trend_spread_equals_that_of_all_possible_draws(spark):
     draws = product(*(np.log2([n / 2 for n in hauls if n]) for hauls in counts.values()))
     slopes = np.array([np.polyfit(list(counts), draw, 1)[0] for draw in draws])
     assert (found["species_code"], found["n_years"]) == ("442", 3)
-    assert (found["slope_mean"], found["slope_sd"]) == pytest.approx((slopes.mean(), slopes.std()), abs=0.07 * slopes.std())
+    assert found["slope_mean"] == pytest.approx(slopes.mean(), abs=0.07 * slopes.std())
+    assert found["slope_sd"] == pytest.approx(slopes.std(), rel=0.07)
     assert (found["change_low"], found["change_high"]) == pytest.approx((2 ** slopes.min() - 1, 2 ** slopes.max() - 1))

@@ -113,7 +113,8 @@ def sample_row(sample_id: int, **changes) -> dict:
 
 def fish_row(sample_id: int = 1, **changes) -> dict:
     """A female with an otolith, to be aged by a trusted method."""
-    return {"specimen_id": next(_ids), "sample_id": sample_id, "sex": 2, "ageing_method": 3, "has_otolith": True, **changes}
+    fish = {"specimen_id": next(_ids), "sample_id": sample_id, "sex": 2, "ageing_method": 3, "has_otolith": True}
+    return {**fish, **changes}
 
 
 SPECIES = [

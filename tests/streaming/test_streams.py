@@ -66,7 +66,7 @@ def test_retransmitted_readings_count_once_across_a_restart(spark, arrivals, tmp
         return "net.log", None, datetime(2020, 6, day, 8, 0, second), 1, value
 
     assert records(follow()) == []
-    deliver(arrivals, "sensor_readings", [reading(9, 1, 4.0), reading(9, 1, 4.0), reading(9, 2, 0.0), reading(9, 3, None)])
+    deliver(arrivals, "sensor_readings", [reading(9, 1, 4.0)] * 2 + [reading(9, 2, 0.0), reading(9, 3, None)])
     follow()
     deliver(arrivals, "sensor_readings", [reading(9, 1, 4.0), reading(9, 1, 6.0), reading(1, 59, 7.0)])
     crash(follow)
