@@ -17,6 +17,7 @@ LINE_AND_TRAP = (HALIBUT, SABLEFISH, DOGFISH_LINGCOD, LINE_ROCKFISH)
 UNASSIGNED_LONGLINE = 8
 FOREIGN = 9
 ALL_FISHERIES = 10
+FISHERY_NAMES = dict(zip(FISHERIES, ("trawl", "halibut", "sablefish", "dogfish_lingcod", "line_rockfish")))
 
 # The licence sectors of each fishery.
 FISHERY_SECTORS = {

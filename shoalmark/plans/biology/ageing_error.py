@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,23 @@ def reader_table(specimens: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def reader_agreement(readers: DataFrame) -> DataFrame:
+    """How closely each species' precision tests repeat the primary readings, and whether they lean one way."""
+    primary, repeated = F.col("read2"), F.col("read3")
+    gap = repeated - primary
+    return (
+        readers.where((primary > 0) & (repeated > 0))
+        .groupBy("species_code")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.avg((gap == 0).cast("int")).alias("share_equal"),
+            F.avg((F.abs(gap) <= 1).cast("int")).alias("share_within_1"),
+            F.avg(gap).alias("mean_difference"),
+            F.avg(math.sqrt(2) * F.abs(gap) / (primary + repeated)).alias("mean_cv"),
+        )
+    )
+
+
 def reader_variation(readers: DataFrame, oldest: int = OLDEST_CV_AGE) -> DataFrame:
     """The coefficient of variation of the other readings at each final age, with gaps filled from their neighbours.
 
@@ -139,6 +158,12 @@ def age_reader_table(spark: SparkSession, source: str) -> DataFrame:
     return reader_table(*load_fish(spark, source))
 
 
+@job
+def age_reading_precision(spark: SparkSession, source: str) -> DataFrame:
+    """Measure, for each species, how well a second reader reproduces the primary age."""
+    return reader_agreement(reader_table(*load_fish(spark, source)))
+
+
 @job
 def age_cv_smoothing(spark: SparkSession, source: str, oldest: int = OLDEST_CV_AGE) -> DataFrame:
     """Estimate the readers' disagreement at each age, filling the ages without data from their neighbours."""

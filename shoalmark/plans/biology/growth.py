@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from shoalmark.functions.numbers import finite, positive, ratio
 from shoalmark.operators.curves import Curve, curve_points, fit_curves, parameter_grid
 from shoalmark.operators.quantiles import INTERVAL, exact_quantiles
 from shoalmark.operators.reshape import expand
-from shoalmark.plans.biology.specimens import SPECIES_SEX, load_fish, reliably_aged
+from shoalmark.plans.biology.specimens import SPECIES_SEX, load_fish, reliably_aged, subdivided
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, materialize
 
@@ -59,20 +61,26 @@ SCHNUTE = Curve({"a": (0.001, 1), "b": (0.1, 10), "y1": (1, 500), "y2": (1, 500)
 
 
 def growth_fish(
-    specimens: DataFrame, samples: DataFrame, ages: Range | None = None, lengths_cm: Range | None = None
+    specimens: DataFrame,
+    samples: DataFrame,
+    ages: Range | None = None,
+    lengths_cm: Range | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The reliably aged fish that were measured, within optional windows that exclude outliers."""
-    fish = reliably_aged(specimens, samples).where("length_mm > 0").select(*SPECIES_SEX, "age", "length_cm")
+    aged = reliably_aged(specimens, subdivided(samples, by), *by)
+    fish = aged.where("length_mm > 0").select(*SPECIES_SEX, *by, "age", "length_cm")
     for name, window in {"age": ages, "length_cm": lengths_cm}.items():
         if window is not None:
             fish = fish.where(F.col(name).between(*window))
     return fish
 
 
-def fit_growth(fish: DataFrame, curve: Curve) -> DataFrame:
+def fit_growth(fish: DataFrame, curve: Curve, by: Sequence[str] = ()) -> DataFrame:
     """The least-squares parameters of a growth curve per species and sex, with the root mean squared error."""
-    fits = fit_curves(curve_points(fish, SPECIES_SEX, "age", "length_cm"), SPECIES_SEX, curve, MIN_FISH, MIN_AGES)
-    return fits.select(*SPECIES_SEX, "n", *curve.bounds, F.sqrt(F.col("sse") / F.col("n")).alias("rmse"))
+    keys = [*SPECIES_SEX, *by]
+    fits = fit_curves(curve_points(fish, keys, "age", "length_cm"), keys, curve, MIN_FISH, MIN_AGES)
+    return fits.select(*keys, "n", *curve.bounds, F.sqrt(F.col("sse") / F.col("n")).alias("rmse"))
 
 
 def length_at_age() -> Column:
@@ -130,17 +138,18 @@ def growth_curve_fit(
     out: str | None = None,
     ages: Range | None = None,
     lengths_cm: Range | None = None,
+    by: Sequence[str] = (),
     predict_to_age: int = 100,
 ) -> DataFrame:
     """Fit the three-parameter von Bertalanffy curve by species and sex, and write its length at each age."""
-    workspace = Workspace(spark, out)
-    fits = fit_growth(growth_fish(*load_fish(spark, source), ages, lengths_cm), VON_BERTALANFFY)
-    settings = {"source": source, "ages": ages, "lengths_cm": lengths_cm}
+    workspace, keys = Workspace(spark, out), [*SPECIES_SEX, *by]
+    fits = fit_growth(growth_fish(*load_fish(spark, source), ages, lengths_cm, by), VON_BERTALANFFY, by)
+    settings = {"source": source, "ages": ages, "lengths_cm": lengths_cm, "by": by}
     fits = workspace.save("growth_curves", fits.withColumnRenamed("rmse", "sigma"), settings)
     predicted = expand(fits, age=range(1, predict_to_age + 1)).withColumn("length_cm", length_at_age())
     workspace.report(
-        Report("growth_curves", fits, SPECIES_SEX),
-        Report("length_at_age", predicted.select(*SPECIES_SEX, "age", "length_cm"), [*SPECIES_SEX, "age"]),
+        Report("growth_curves", fits, keys),
+        Report("length_at_age", predicted.select(*keys, "age", "length_cm"), [*keys, "age"]),
     )
     return fits
 
@@ -152,10 +161,12 @@ def general_growth_fit(
     out: str | None = None,
     ages: Range | None = None,
     lengths_cm: Range | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Fit Schnute's flexible four-parameter growth curve, anchored at ages 5 and 80, by species and sex."""
-    fits = fit_growth(growth_fish(*load_fish(spark, source), ages, lengths_cm), SCHNUTE)
-    return Workspace(spark, out).publish("general_growth", with_landmarks(fits), SPECIES_SEX).select(*fits.columns)
+    fits = fit_growth(growth_fish(*load_fish(spark, source), ages, lengths_cm, by), SCHNUTE, by)
+    published = Workspace(spark, out).publish("general_growth", with_landmarks(fits), [*SPECIES_SEX, *by])
+    return published.select(*fits.columns)
 
 
 @job

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.functions.aggregates import total
 from shoalmark.functions.areas import OFFSHORE_MAJORS
-from shoalmark.functions.numbers import band_number
+from shoalmark.functions.numbers import band_number, bin_number
 from shoalmark.functions.rules import first_match, span
 from shoalmark.operators.curves import Curve, fit_curves, parameter_grid
 from shoalmark.operators.joins import broadcast_if_small
@@ -33,6 +33,7 @@ from shoalmark.sources import Report, Workspace, materialize
 STAGES = span(1, 7)
 FIRST_MATURE_STAGE = 3
 MIN_AGES = 5
+SAMPLE_DESIGN = ("trip_type", "sample_type", "category_code")
 
 # The upper limits of the classes in which stage shares are shaded.
 SHARE_CLASSES = (0, 0.05, 0.1, 0.25, 0.5)
@@ -72,17 +73,14 @@ def is_mature() -> Column:
 
 def observed_ogive(specimens: DataFrame, samples: DataFrame) -> DataFrame:
     """The share of mature fish at each age in unsorted, unbiased samples, marking the age nearest to one half."""
-    fish = reliably_aged(specimens, samples, "trip_type", "sample_type", "category_code")
-    # Decimal division tells apart fractions that differ beyond the reach of a double.
-    distance = F.abs(2 * F.col("n_mature") - F.col("n")).cast("decimal(38,24)") / F.col("n").cast("decimal(14,0)")
-    nearest_first = Window.partitionBy(*SPECIES_SEX).orderBy(distance, "age")
-    return (
-        fish.where(is_staged() & _is_representative() & (F.col("category_code") == UNSORTED))
-        .groupBy(*SPECIES_SEX, "age")
-        .agg(F.count("*").alias("n"), F.count_if(is_mature()).alias("n_mature"))
-        .withColumn("proportion", F.col("n_mature") / F.col("n"))
-        .withColumn("nearest_half", F.row_number().over(nearest_first) == 1)
-    )
+    return _ogive(reliably_aged(specimens, samples, *SAMPLE_DESIGN), "age")
+
+
+def length_ogive(specimens: DataFrame, samples: DataFrame, bin_cm: int = 2) -> DataFrame:
+    """The same by length class, named for its upper limit. It can use the many fish that were never aged."""
+    fish = with_sample(specimens.where(is_sexed() & (F.col("length_mm") > 0)), samples, *SAMPLE_DESIGN)
+    length_class = (bin_cm * bin_number("length_mm", 10 * bin_cm)).cast("int")
+    return _ogive(fish.withColumn("length_cm", length_class), "length_cm")
 
 
 def fit_ogives(ogive: DataFrame) -> DataFrame:
@@ -160,6 +158,12 @@ def maturity_ogive(spark: SparkSession, source: str) -> DataFrame:
     return observed_ogive(*load_fish(spark, source))
 
 
+@job
+def maturity_at_length(spark: SparkSession, source: str, bin_cm: int = 2) -> DataFrame:
+    """Give the observed share of mature fish in each length class, and the class nearest half mature."""
+    return length_ogive(*load_fish(spark, source), bin_cm)
+
+
 @job
 def maturity_curve_fits(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Fit half-normal and logistic curves to the observed maturity at age, and report the age at 50% maturity."""
@@ -188,5 +192,18 @@ def maturity_by_month(spark: SparkSession, source: str, by_catch: bool = False)
     return stages_by_month(*load_fish(spark, source), by_catch)
 
 
+def _ogive(fish: DataFrame, measure: str) -> DataFrame:
+    # Decimal division tells apart fractions that differ beyond the reach of a double.
+    distance = F.abs(2 * F.col("n_mature") - F.col("n")).cast("decimal(38,24)") / F.col("n").cast("decimal(14,0)")
+    nearest_first = Window.partitionBy(*SPECIES_SEX).orderBy(distance, measure)
+    return (
+        fish.where(is_staged() & _is_representative() & (F.col("category_code") == UNSORTED))
+        .groupBy(*SPECIES_SEX, measure)
+        .agg(F.count("*").alias("n"), F.count_if(is_mature()).alias("n_mature"))
+        .withColumn("proportion", F.col("n_mature") / F.col("n"))
+        .withColumn("nearest_half", F.row_number().over(nearest_first) == 1)
+    )
+
+
 def _is_representative() -> Column:
     return F.col("trip_type").between(1, 5) & F.col("sample_type").isin(*UNBIASED_SAMPLES)

@@ -11,7 +11,7 @@ from shoalmark.functions.numbers import positive
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.quantiles import quantile_boxes
 from shoalmark.operators.reshape import by_each_factor, gather, mark_missing, spread
-from shoalmark.plans.biology.specimens import SURVEY_TRIPS, is_sexed, load_fish, sample_year, sort_code, with_sample
+from shoalmark.plans.biology.specimens import is_sexed, load_fish, sample_origin, sample_year, sort_code, with_sample
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, load_all
 
@@ -58,7 +58,7 @@ def ageing_effort(specimens: DataFrame, samples: DataFrame) -> DataFrame:
 def size_boxes(specimens: DataFrame, samples: DataFrame) -> DataFrame:
     """Exact quantile boxes of age, length and weight by species, origin of the sample, year and sex."""
     offshore = samples.where(F.col("sample_date").isNotNull() & F.col("major").isin(*OFFSHORE_MAJORS))
-    origin = F.when(F.col("trip_type").isin(*SURVEY_TRIPS), "survey").otherwise("commercial").alias("origin")
+    origin = sample_origin().alias("origin")
     keys = ["species_code", "origin", "year", "sex"]
     fish = with_sample(specimens.where(is_sexed()), offshore, origin, F.year("sample_date").alias("year"))
     sizes = fish.select(*keys, *(positive(name).cast("double").alias(name) for name in SIZE_METRICS))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.functions.areas import AREA_LEVELS, on_seamount, seamount_name, stock
+from shoalmark.functions.areas import AREA_LEVELS, on_seamount, seamount_name, species_stock, stock
 from shoalmark.functions.numbers import or_zero, positive
 from shoalmark.functions.rules import any_of, first_match
 from shoalmark.operators.joins import broadcast_if_small
+from shoalmark.operators.reshape import mark_missing
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, load_all, require_columns
 
@@ -74,6 +75,17 @@ def sort_code() -> Column:
     return first_match(rules, "Z")
 
 
+def sample_origin() -> Column:
+    """``survey`` for a sample from a research or charter trip, else ``commercial``."""
+    return F.when(F.col("trip_type").isin(*SURVEY_TRIPS), "survey").otherwise("commercial")
+
+
+def subdivided(samples: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Ready the samples for a separate fit ``by`` any of their columns, or by stock, origin or sort_code."""
+    derived = {"stock": species_stock, "origin": sample_origin, "sort_code": sort_code}
+    return mark_missing(samples.withColumns({name: derived[name]() for name in by if name in derived}), by)
+
+
 def specimen_table(specimens: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per coastal fish, in centimetres and kilograms, with its year, sorting status and stock."""
     require_columns(specimens, SPECIMEN_COLUMNS, "specimens")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from shoalmark.plans.biology.specimens import (
     UNSORTED,
     is_sexed,
     load_fish,
+    subdivided,
     with_sample,
 )
 from shoalmark.registry import job
@@ -30,30 +32,38 @@ COMMERCIAL_GEARS = (1, 2, 4, 5, 6)
 
 
 def length_weight_relations(
-    specimens: DataFrame, samples: DataFrame, max_residual: float = 3.0, min_fish: int = 10
+    specimens: DataFrame,
+    samples: DataFrame,
+    max_residual: float = 3.0,
+    trip_types: Sequence[int] = SURVEY_TRIPS,
+    by: Sequence[str] = (),
+    min_fish: int = 10,
 ) -> DataFrame:
-    """Fit ln(kg) = a + b ln(cm) to research fish by species and sex, drop the outliers once, and fit again."""
-    research = samples.where(F.col("trip_type").isin(*SURVEY_TRIPS) & F.col("major").isin(*OFFSHORE_MAJORS))
-    fish = with_sample(specimens.where(is_sexed() & (F.col("length_mm") > 0) & (F.col("weight_g") > 0)), research)
-    fish = fish.select(*SPECIES_SEX, (F.col("weight_g") / 1000).alias("kg"), F.log(F.col("length_mm") / 10).alias("x"))
+    """Fit ln(kg) = a + b ln(cm) to offshore fish by species and sex, drop the outliers once, and fit again."""
+    keys = [*SPECIES_SEX, *by]
+    used = samples.where(F.col("trip_type").isin(*trip_types) & F.col("major").isin(*OFFSHORE_MAJORS))
+    weighed = specimens.where(is_sexed() & (F.col("length_mm") > 0) & (F.col("weight_g") > 0))
+    fish = with_sample(weighed, subdivided(used, by), *by).select(
+        *keys, (F.col("weight_g") / 1000).alias("kg"), F.log(F.col("length_mm") / 10).alias("x")
+    )
     kg, x, fit = F.col("kg"), F.col("x"), F.col("fit")
     first_fits = (
-        fish.groupBy(*SPECIES_SEX)
+        fish.groupBy(*keys)
         .agg(line_fit(F.log(kg), x).alias("fit"))
         .where((fit["n"] >= min_fish) & fit["b"].isNotNull())
     )
     is_outlier = or_else(F.abs(studentised_residual(fit, F.log(kg), x)) > max_residual, False)
     return (
-        fish.join(broadcast_if_small(first_fits), SPECIES_SEX)
+        fish.join(broadcast_if_small(first_fits), keys)
         .withColumn("kg", F.when(~is_outlier, kg))
-        .groupBy(*SPECIES_SEX)
+        .groupBy(*keys)
         .agg(
             line_fit(F.log(kg), x).alias("fit"),
             F.count_if(kg.isNull()).alias("n_removed"),
             F.avg(kg).alias("mean_kg"),
         )
         .withColumns(line_errors(fit))
-        .select(*SPECIES_SEX, "fit.n", "n_removed", "fit.a", "fit.b", "se_a", "se_b", "mean_kg")
+        .select(*keys, "fit.n", "n_removed", "fit.a", "fit.b", "se_a", "se_b", "mean_kg")
     )
 
 
@@ -95,10 +105,17 @@ def commercial_mean_weights(specimens: DataFrame, samples: DataFrame, since_year
 
 
 @job
-def length_weight_fit(spark: SparkSession, source: str, out: str | None = None, max_residual: float = 3.0) -> DataFrame:
+def length_weight_fit(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    max_residual: float = 3.0,
+    trip_types: Sequence[int] = SURVEY_TRIPS,
+    by: Sequence[str] = (),
+) -> DataFrame:
     """Fit length-weight relations by species and sex on research samples, removing outliers and refitting."""
-    relations = length_weight_relations(*load_fish(spark, source), max_residual)
-    return Workspace(spark, out).publish("length_weight", relations, SPECIES_SEX)
+    relations = length_weight_relations(*load_fish(spark, source), max_residual, trip_types, by)
+    return Workspace(spark, out).publish("length_weight", relations, [*SPECIES_SEX, *by])
 
 
 @job

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from shoalmark.functions.aggregates import total
 from shoalmark.functions.areas import MAJORS, major_codes
 from shoalmark.functions.dates import year_or
-from shoalmark.functions.fleet import DEFAULT_SPECIES, fishery_number, gear_number
+from shoalmark.functions.fleet import DEFAULT_SPECIES, FISHERY_NAMES, TARGET_SPECIES, fishery_number, gear_number
 from shoalmark.functions.numbers import nonzero, or_else, or_zero
-from shoalmark.functions.weights import caught_kg
+from shoalmark.functions.weights import booked_kg, caught_kg
 from shoalmark.operators.filters import keep_values
 from shoalmark.operators.joins import broadcast_if_small
+from shoalmark.plans.catch.events import EVENT_KEY
 from shoalmark.registry import job
 from shoalmark.sources import Workspace, load_all
 
@@ -120,8 +121,44 @@ def trip_totals(catch: DataFrame, species_codes: DataFrame, parameters: ExtractP
     )
 
 
+def target_totals(catch: DataFrame, species_codes: DataFrame, parameters: ExtractParameters) -> DataFrame:
+    """Each fishery's yearly landed tonnes of the species, of other rockfish, and of every fishery's target species."""
+    code = F.col("species_code")
+    others = species_codes.select(code, in_group("other_rockfish", parameters.species).alias("other_rockfish"))
+    classes = {
+        "species": code == parameters.species,
+        "other_rockfish": F.col("other_rockfish"),
+        **{FISHERY_NAMES[fid]: code.isin(*codes) for fid, codes in TARGET_SPECIES.items()},
+    }
+    return (
+        selected_rows(catch, parameters)
+        .groupBy("fid", year_or("best_date").alias("year"), code)
+        .agg(F.sum("landed_kg").alias("kg"))
+        .join(broadcast_if_small(others), "species_code", "left")
+        .groupBy("fid", "year")
+        .agg(*((total("kg", members) / 1000).alias(f"{name}_t") for name, members in classes.items()))
+    )
+
+
+def companion_totals(catch: DataFrame, species_codes: DataFrame, parameters: ExtractParameters) -> DataFrame:
+    """The yearly landed and discarded tonnes of every listed species, in the events that recorded the species."""
+    rows = selected_rows(catch, parameters)
+    with_species = rows.where(F.col("species_code") == parameters.species).select(*EVENT_KEY).distinct()
+    piece_kg = or_else("mean_kg", 1.0) if parameters.piece_kg is None else F.lit(float(parameters.piece_kg))
+    return (
+        rows.join(broadcast_if_small(species_codes), "species_code")
+        .groupBy(*EVENT_KEY, "species_code", year_or("best_date").alias("year"))
+        .agg(*(F.sum(booked_kg(each, piece_kg)).alias(each) for each in DISPOSITIONS))
+        .join(with_species, list(EVENT_KEY), "left_semi")
+        .groupBy("species_code", "year")
+        .agg(F.count("*").alias("n_events"), *((F.sum(each) / 1000).alias(f"{each}_t") for each in DISPOSITIONS))
+    )
+
+
 EXTRACTS: dict[str, Callable[[DataFrame, DataFrame, ExtractParameters], DataFrame]] = {
+    "companion_totals": companion_totals,
     "group_totals": group_totals,
+    "target_totals": target_totals,
     "trip_totals": trip_totals,
 }
 
@@ -151,3 +188,17 @@ def species_group_extract(spark: SparkSession, source: str, out: str | None = No
 def trip_catch_totals(spark: SparkSession, source: str, out: str | None = None, **parameters: object) -> DataFrame:
     """Set each trip's catch of the species beside its rockfish and total catch. Takes any of ``ExtractParameters``."""
     return run_extract(spark, source, "trip_totals", out, **parameters)
+
+
+@job
+def fishery_target_totals(spark: SparkSession, source: str, out: str | None = None, **parameters: object) -> DataFrame:
+    """Show how much of each other's target species the fisheries land. Takes any of ``ExtractParameters``."""
+    return run_extract(spark, source, "target_totals", out, **parameters)
+
+
+@job
+def companion_species_catch(
+    spark: SparkSession, source: str, out: str | None = None, **parameters: object
+) -> DataFrame:
+    """List what is landed and discarded along with the species, by year. Takes any of ``ExtractParameters``."""
+    return run_extract(spark, source, "companion_totals", out, **parameters)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shoalmark.functions.aggregates import total
 from shoalmark.functions.areas import (
+    GULLIES,
     MAJOR_NAMES,
     OFFSHORE_MAJORS,
     area_numbers,
+    gully,
     major_codes,
     on_seamount,
     seamount_name,
@@ -84,6 +86,19 @@ def fishing_year_areas(catch: DataFrame, start_month: int = 4) -> DataFrame:
     )
 
 
+def gully_years(catch: DataFrame, species: str = DEFAULT_SPECIES, start_month: int = 4) -> DataFrame:
+    """A species' tonnes by fishing year with a column per gully, which is null where nothing was recorded."""
+    season = or_else(fishing_year("best_date", start_month), UNKNOWN_YEAR).alias("fishing_year")
+    columns = {**{name: f"gully_{name.lower()}" for name in GULLIES}, "": "elsewhere"}
+    return (
+        catch.where(F.col("species_code") == species)
+        .withColumns(area_numbers())
+        .withColumn("gully", gully())
+        .groupBy(season)
+        .agg(*(tonnes(F.when(F.col("gully") == name, caught_kg())).alias(column) for name, column in columns.items()))
+    )
+
+
 def monthly_series(catch: DataFrame, species: str = DEFAULT_SPECIES) -> DataFrame:
     """A species' tonnes in every month of its record, area and fishery, beside the total of the fishing year."""
     rows = catch.where((F.col("species_code") == species) & F.col("major_code").isin(major_codes()))
@@ -168,6 +183,14 @@ def fishing_year_area_table(
     return Workspace(spark, out).publish("fishing_year_areas", table, ["fishing_year"], sections=["species_code"])
 
 
+@job
+def gully_catch_table(
+    spark: SparkSession, source: str, species: str = DEFAULT_SPECIES, start_month: int = 4
+) -> DataFrame:
+    """Tabulate the species' catch in the three gullies by fishing year, or by calendar year from month 1."""
+    return gully_years(load(spark, source, "merged_catch"), species, start_month)
+
+
 @job
 def monthly_catch_series(spark: SparkSession, source: str, species: str = DEFAULT_SPECIES) -> DataFrame:
     """Build a species' monthly catch series by area and fishery, without gaps, rolled up to fishing years."""

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.functions.aggregates import total
+from shoalmark.functions.numbers import or_zero
 from shoalmark.functions.rules import first_match
 from shoalmark.functions.text import nonempty
 from shoalmark.functions.weights import slip_kg
 from shoalmark.registry import job
-from shoalmark.sources import Workspace, materialize, require_columns
+from shoalmark.sources import Workspace, load, materialize, require_columns
 from shoalmark.sources.schemas import LANDING_SLIPS
 from shoalmark.sources.tables import resolve
 
@@ -36,6 +37,22 @@ def intake_summary(validated: DataFrame) -> DataFrame:
     )
 
 
+def period_totals(validated: DataFrame) -> DataFrame:
+    """The valid slips and their tonnes by year, period, area, gear and species, with 0 for missing codes."""
+    codes = (or_zero(name).alias(name) for name in ("period_code", "area_code", "gear_code"))
+    return (
+        validated.where(F.col("status") == VALID)
+        .groupBy("slip_year", *codes, "species_code")
+        .agg(F.count("*").alias("n_slips"), (F.sum("kg") / 1000).alias("tonnes"))
+    )
+
+
+@job
+def slip_period_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Total the landing slips at the finest level that they record, as the base for tables of the older catch."""
+    return period_totals(validate_slips(load(spark, source, "landing_slips")))
+
+
 @job
 def ingest_slips(spark: SparkSession, source: str, out: str | None = None, table: str = "landing_slips") -> DataFrame:
     """Load slips from a registered table, a binary table or text files; save the valid and the rejected apart."""

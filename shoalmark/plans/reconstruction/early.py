@@ -50,7 +50,9 @@ def unbalanced_shares(shares: DataFrame) -> DataFrame:
     return shares.withColumn("total", sum(map(F.col, BOOK_GEARS))).where(F.abs(F.col("total") - 1) > 1e-9)
 
 
-def split_early_landings(history: DataFrame, shares: DataFrame, ratios: DataFrame) -> DataFrame:
+def split_early_landings(
+    history: DataFrame, shares: DataFrame, ratios: DataFrame, rockfish_total: str = "trf"
+) -> DataFrame:
     """Divide each early year's rockfish among the fisheries by lambda and beta, and take the species' part by gamma."""
     combined = history.where((F.col("nation") == DOMESTIC) & (F.col("fishery") == "combined"))
     fid = F.col("fid")
@@ -60,8 +62,8 @@ def split_early_landings(history: DataFrame, shares: DataFrame, ratios: DataFram
     return (
         shares.join(F.broadcast(ratios), "major")
         .withColumn("year", F.explode(F.sequence("first_year", "last_year")))
-        .join(combined.select("year", "major", "trf"), ["year", "major"], "left")
-        .select(*CELL, part.alias("share"), (part * or_zero("trf")).alias("rockfish_tonnes"), "gamma")
+        .join(combined.select("year", "major", rockfish_total), ["year", "major"], "left")
+        .select(*CELL, part.alias("share"), (part * or_zero(rockfish_total)).alias("rockfish_tonnes"), "gamma")
         .withColumn("tonnes", F.col("rockfish_tonnes") * F.col("gamma"))
         .drop("gamma")
     )

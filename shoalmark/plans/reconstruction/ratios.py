@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from shoalmark.functions.fleet import (
 from shoalmark.functions.numbers import bin_number, or_zero, positive, share
 from shoalmark.functions.rules import look_up
 from shoalmark.operators.joins import broadcast_if_small
-from shoalmark.operators.reshape import constant_grid, spread, stack
+from shoalmark.operators.reshape import constant_grid, spread, stack, sum_by
 from shoalmark.plans.reconstruction.modern import allocate_unknown, merge_sources, source_logs, source_tabulation
 from shoalmark.plans.reconstruction.scenario import OBSERVER_YEARS, FisheryYears, Scenario, within
 from shoalmark.registry import job
@@ -55,11 +57,15 @@ def discard_base() -> Column:
     return F.when(F.col("fid").isin(TRAWL, LINE_ROCKFISH), F.col("landed")).otherwise(F.col("target"))
 
 
-def catch_ratios(reference: DataFrame) -> DataFrame:
-    """Alpha, beta, and gamma as the arithmetic and the geometric mean of the positive yearly ratios."""
-    years = reference.groupBy(*AREA_FISHERY, "year").agg(F.sum("landed").alias("landed"), F.sum("trf").alias("trf"))
-    landed, trf = F.col("landed"), F.col("trf")
-    yearly = F.when(trf != 0, F.least(landed / trf, F.lit(1.0))).when(landed != 0, 1.0)
+def catch_ratios(reference: DataFrame, rockfish_total: str = "trf") -> DataFrame:
+    """Alpha, beta, and gamma as the arithmetic and the geometric mean of the positive yearly ratios.
+
+    A ratio to a total that includes the species is at most 1.
+    """
+    landed, rockfish = F.col("landed"), F.col(rockfish_total)
+    years = sum_by(reference.select(*AREA_FISHERY, "year", landed, rockfish), [*AREA_FISHERY, "year"])
+    limit = F.lit(1.0 if rockfish_total == "trf" else math.inf)
+    yearly = F.when(rockfish != 0, F.least(landed / rockfish, limit)).when(landed != 0, 1.0)
     by_hook = F.col("fid").isin(*HOOK_FISHERIES)
     return (
         _by_area_and_fishery(years)
@@ -115,9 +121,9 @@ def depth_stratified_ratio(
     )
 
 
-def event_ratio(events: DataFrame) -> DataFrame:
+def event_ratio(events: DataFrame, rockfish_total: str = "trf") -> DataFrame:
     """Gamma as the expectation of a binomial-gamma variable: the chance of any of the species times its mean share."""
-    shares = events.where("trf > 0").withColumn("part", F.try_divide("landed", "trf"))
+    shares = events.where(F.col(rockfish_total) > 0).withColumn("part", F.try_divide("landed", rockfish_total))
     moments = shares.groupBy(*AREA_FISHERY).agg(*delta_moments("part").named())
     return moments.withColumn("gamma", or_zero((1 - F.col("p")) * F.col("mu")))
 

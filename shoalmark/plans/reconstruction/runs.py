@@ -90,16 +90,16 @@ def scenario_rates(extracts: Extracts, source: str, scenario: Scenario) -> DataF
     """Alpha, beta, gamma and delta for every area and fishery, by the scenario's methods."""
     logs, events = (modern.coastal_logs(each, scenario) for each in (extracts.logs, extracts.events))
     grounds = _reference_grounds(logs, source, scenario)
-    table = ratios.catch_ratios(ratios.reference_logs(logs, scenario, grounds))
+    table = ratios.catch_ratios(ratios.reference_logs(logs, scenario, grounds), scenario.rockfish_total)
 
     if scenario.gamma_method == "geometric":
         table = table.withColumn("gamma", F.col("gamma_geometric"))
     elif scenario.gamma_method != "arithmetic":
         reference = ratios.reference_logs(events, scenario, grounds)
         if scenario.gamma_method == "event_ratio":
-            gamma = ratios.event_ratio(reference)
+            gamma = ratios.event_ratio(reference, scenario.rockfish_total)
         else:
-            gamma = ratios.depth_stratified_ratio(reference, "landed", "trf", "gamma")
+            gamma = ratios.depth_stratified_ratio(reference, "landed", scenario.rockfish_total, "gamma")
         table = table.drop("gamma").join(gamma.select(*ratios.AREA_FISHERY, "gamma"), ratios.AREA_FISHERY, "left")
 
     if scenario.delta_method == "depth_stratified":
@@ -129,7 +129,7 @@ def reconstruct(
         recent = series
         if scenario.supplemental_targets:
             recent = supplement_targets(series, load(workspace.spark, source, scenario.supplemental_targets))
-        early = split_early_landings(extracts.history, gear_shares(extracts.history), rates)
+        early = split_early_landings(extracts.history, gear_shares(extracts.history), rates, scenario.rockfish_total)
         return splice(recent, extracts.history, early, rates, scenario)
 
     return workspace.stage("reconstruction", spliced, settings), rates

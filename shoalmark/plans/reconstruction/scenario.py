@@ -36,6 +36,7 @@ METHODS = {
     "gamma_method": ("arithmetic", "geometric", "depth_stratified", "event_ratio"),
     "delta_method": ("arithmetic", "geometric", "depth_stratified"),
     "database_overlap": ("add", "largest"),
+    "rockfish_total": ("trf", "orf"),
 }
 
 
@@ -52,7 +53,8 @@ class Scenario:
         discard_years: The years whose discards are estimated. Earlier ones have none, later ones report theirs.
         observer_years: The years from which delta is estimated.
         reported_from: By fid, the first year of trusted landings. None finds it in the data, area by area.
-        gamma_method: How the species' share of rockfish is averaged.
+        rockfish_total: Whether gamma relates the species to all rockfish or to the other rockfish.
+        gamma_method: How that ratio is averaged.
         delta_method: How the discard rate is averaged.
         database_overlap: Whether logbook databases that cover the same year are added, or the largest is taken.
         foreign_nations: The other nations whose fleets are counted. None counts all.
@@ -71,6 +73,7 @@ class Scenario:
     discard_years: FisheryYears = field(default_factory=DISCARD_YEARS.copy)
     observer_years: FisheryYears = field(default_factory=OBSERVER_YEARS.copy)
     reported_from: Mapping[int, int] | None = field(default_factory=REPORTED_FROM.copy)
+    rockfish_total: str = "trf"
     gamma_method: str = "arithmetic"
     delta_method: str = "arithmetic"
     database_overlap: str = "add"

@@ -45,14 +45,14 @@ def splice(
     grid = expand(years, major=MAJORS, fid=FISHERIES)
     inputs = [
         grid.withColumn("in_series", F.lit(1)),
-        modern.select(*CELL, F.col("landed").alias("reported"), "discard", "target", "trf"),
+        modern.select(*CELL, F.col("landed").alias("reported"), "discard", "target", scenario.rockfish_total),
         _book_rockfish(history, scenario),
         early.select(*CELL, F.col("tonnes").alias("early")),
     ]
     cells = sum_by(stack(inputs), CELL).where("in_series > 0").join(F.broadcast(rates), AREA_FISHERY)
 
-    year, beta, gamma = F.col("year"), F.col("beta"), F.col("gamma")
-    rockfish = F.when(within(DATABASE_ONLY_YEARS), F.col("trf")).otherwise(F.greatest("trf", beta * F.col("domestic")))
+    year, beta, gamma, logged = F.col("year"), F.col("beta"), F.col("gamma"), F.col(scenario.rockfish_total)
+    rockfish = F.when(within(DATABASE_ONLY_YEARS), logged).otherwise(F.greatest(logged, beta * F.col("domestic")))
     domestic = F.when(year >= F.col("reported_from"), F.col("reported")).otherwise(gamma * rockfish)
     first_rated, last_rated = year_limits(scenario.discard_years)
     regimes = [(year < first_rated, 0.0), (year <= last_rated, F.col("delta") * discard_base())]
@@ -101,8 +101,8 @@ def _book_rockfish(history: DataFrame, scenario: Scenario) -> DataFrame:
         "year",
         "major",
         F.explode(fisheries).alias("fid"),
-        F.when(nation == DOMESTIC, F.col("trf")).alias("domestic"),
-        F.when(counted, F.col("trf")).alias("foreign"),
+        F.when(nation == DOMESTIC, F.col(scenario.rockfish_total)).alias("domestic"),
+        F.when(counted, F.col(scenario.rockfish_total)).alias("foreign"),
     )
 
 

@@ -61,11 +61,14 @@ def biomass_index(strata: DataFrame, keys: Sequence[str] = SURVEY_YEAR) -> DataF
     )
 
 
-def bootstrap_biomass(tows: DataFrame, replicates: int = 1000, seed: int = 42, confidence: float = 0.95) -> DataFrame:
+def bootstrap_biomass(
+    tows: DataFrame, replicates: int = 1000, seed: int = 42, confidence: float = 0.95, corrected: bool = True
+) -> DataFrame:
     """Each positive estimate with its bootstrap mean, spread and bias-corrected, accelerated limits (Efron 1987).
 
     What is resampled is each tow's influence: how far it pulls the estimate from its stratum's mean.
-    A stratum whose tows are all equal has none and is left out.
+    A stratum whose tows are all equal has none and is left out. Unless ``corrected``, the limits are
+    plain percentiles.
     """
     strata = materialize(stratum_summary(tows))
     influence = (_implied_tonnes() - F.col("biomass_t")) / F.col("n_tows")
@@ -79,7 +82,9 @@ def bootstrap_biomass(tows: DataFrame, replicates: int = 1000, seed: int = 42, c
 
     @F.pandas_udf("array<double>")
     def limits(shifts: pd.Series, skew: pd.Series) -> pd.Series:
-        return pd.Series([bca_limits(*each, confidence) for each in zip(shifts, skew)])
+        if corrected:
+            return pd.Series([bca_limits(*each, confidence) for each in zip(shifts, skew)])
+        return pd.Series([np.quantile(each, [(1 - confidence) / 2, (1 + confidence) / 2]) for each in shifts])
 
     spreads = (
         resample_sums(pulls, SURVEY_YEAR, ["stratum_id"], "set_id", ["shift"], replicates, seed)
@@ -163,13 +168,15 @@ def survey_biomass_bootstrap(
     series: Sequence[int] | None = None,
     replicates: int = 1000,
     seed: int = 42,
+    confidence: float = 0.95,
+    corrected: bool = True,
     refresh: bool = False,
 ) -> DataFrame:
-    """Put 95% confidence limits on each biomass estimate by resampling tows within their strata."""
+    """Put confidence limits on each biomass estimate by resampling tows within their strata."""
     workspace = Workspace(spark, out, refresh)
-    limits = bootstrap_biomass(_tows_with_area(workspace, source, species, series), replicates, seed)
-    settings = {"source": source, "species": species, "replicates": replicates, "seed": seed}
-    limits = workspace.save("biomass_limits", limits, settings)
+    method = {"replicates": replicates, "seed": seed, "confidence": confidence, "corrected": corrected}
+    limits = bootstrap_biomass(_tows_with_area(workspace, source, species, series), **method)
+    limits = workspace.save("biomass_limits", limits, {"source": source, "species": species, **method})
     workspace.report(Report("biomass_limits", limits.withColumn("boot_cv", ratio("boot_sd", "boot_mean")), SURVEY_YEAR))
     return limits
 

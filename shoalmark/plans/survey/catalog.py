@@ -1,4 +1,4 @@
-"""Name the survey series."""
+"""What surveys there are: the names of the series, and the activity of each survey."""
 
 from __future__ import annotations
 
@@ -44,6 +44,30 @@ def series_names(strata: DataFrame) -> DataFrame:
     )
 
 
+def activity(sets: DataFrame) -> DataFrame:
+    """Each survey's dates, and the numbers of its trips, vessels and sets."""
+    day = F.coalesce("start_time", "end_time").cast("date")
+    survey = ["series_code", "survey_id", "survey_year"]
+    return (
+        sets.groupBy(*survey, "bio_trip_id", "vessel_id")
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count("*").alias("n_sets"))
+        .groupBy(*survey)
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.count_distinct("bio_trip_id").alias("n_trips"),
+            F.count_distinct("vessel_id").alias("n_vessels"),
+            F.sum("n_sets").alias("n_sets"),
+        )
+    )
+
+
+@job
+def survey_activity(spark: SparkSession, source: str) -> DataFrame:
+    """List the surveys that were fished, with their dates and effort, to choose which of them to analyse."""
+    return activity(load(spark, source, "survey_sets"))
+
+
 @job
 def survey_series_catalog(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Build and save the lookup that names each survey series and gives its span of years."""

@@ -100,17 +100,20 @@ def allocate_tows(moments: DataFrame, budget: int = 100) -> DataFrame:
     return (
         moments.where("n > 0 AND area_km2 > 0")
         .withColumns({"n_proportional": whole_tows(F.col("n")), "n_optimal": whole_tows(stake)})
-        .select(
-            "stratum_id",
-            "survey_id",
-            sigma.alias("sigma"),
-            "n_proportional",
-            "n_optimal",
-            ratio(stake / F.sqrt("n_optimal"), "biomass_t").alias("cv_optimal"),
-        )
+        .withColumns({"sigma": sigma, "cv_optimal": ratio(stake / F.sqrt("n_optimal"), "biomass_t")})
     )
 
 
+def design_precision(allocation: DataFrame) -> DataFrame:
+    """Each survey's tows, and the CV that its total biomass has with them: as fished, and under both allocations."""
+    designs = {"fished": "n", "proportional": "n_proportional", "optimal": "n_optimal"}
+    biomass, summaries = F.sum("biomass_t"), []
+    for design, tows in designs.items():
+        error = F.sqrt(F.sum((F.col("area_km2") * F.col("sigma")) ** 2 / F.col(tows)))
+        summaries += [F.sum(tows).alias(f"n_{design}"), ratio(error, biomass).alias(f"cv_{design}")]
+    return allocation.groupBy("survey_id").agg(biomass.alias("biomass_t"), *summaries)
+
+
 def survey_removals(sets: DataFrame, species: str = DEFAULT_SPECIES) -> DataFrame:
     """The tonnes of a species that each series took in each year, usable tow or not, and the sets that caught it."""
     catches = sets.withColumn("kg", positive(caught(species)))
@@ -144,9 +147,16 @@ def survey_tow_allocation(
     spark: SparkSession, source: str, species: str = DEFAULT_SPECIES, budget: int = 100, group: str = "rockfish"
 ) -> DataFrame:
     """Allocate a budget of tows among each survey's strata, for one species of a group, and predict the precision."""
-    sets, strata, species_codes = load_all(spark, source, "survey_sets", "survey_strata", "species_codes")
-    wanted = species_codes.where(in_group(group) & (F.col("species_code") == species))
-    return allocate_tows(stratum_moments(sets, strata, wanted), budget)
+    allocation = allocate_tows(_species_moments(spark, source, species, group), budget)
+    return allocation.select("stratum_id", "survey_id", "sigma", "n_proportional", "n_optimal", "cv_optimal")
+
+
+@job
+def survey_design_precision(
+    spark: SparkSession, source: str, species: str = DEFAULT_SPECIES, budget: int = 100, group: str = "rockfish"
+) -> DataFrame:
+    """Compare each survey's precision as it was fished with what a budget of tows would give if better spread."""
+    return design_precision(allocate_tows(_species_moments(spark, source, species, group), budget))
 
 
 @job
@@ -163,6 +173,11 @@ def survey_bycatch_composition(spark: SparkSession, source: str, species: str =
     return accompanying_catch(entries.withColumn("kg", or_zero("weight_kg")), ["set_id"], species_codes, species)
 
 
+def _species_moments(spark: SparkSession, source: str, species: str, group: str) -> DataFrame:
+    sets, strata, species_codes = load_all(spark, source, "survey_sets", "survey_strata", "species_codes")
+    return stratum_moments(sets, strata, species_codes.where(in_group(group) & (F.col("species_code") == species)))
+
+
 def _swept_tows(sets: DataFrame) -> DataFrame:
     steamed = or_else(positive("speed_kmh"), STANDARD_SPEED_KMH) * minutes_crossed("start_time", "end_time") / 60
     return sets.where(is_usable_tow(CONFIRMED_USABLE)).select(

@@ -79,13 +79,13 @@ def set_catch_rates(sets: DataFrame, zeros: bool = True) -> DataFrame:
     return rows.withColumns({"n_fish": n_fish, "rate": n_fish / F.col("effective_skates")}).drop("fish")
 
 
-def station_trend(rates: DataFrame) -> DataFrame:
-    """Each species' yearly index, the median log2 of its positive rates, and the trend of that index."""
-    medians = exact_quantiles(_log_rates(rates), SPECIES_YEAR, "log_rate", {"log_index": 0.5})
+def station_trend(rates: DataFrame, summary: str = "median") -> DataFrame:
+    """Each species' yearly index, the ``median`` or ``mean`` log2 of its positive rates, and the index's trend."""
+    centres = exact_quantiles(_log_rates(rates), SPECIES_YEAR, "log_rate", {"median": 0.5})
     years = (
         rates.groupBy(*SPECIES_YEAR)
         .agg(F.count("*").alias("n_sets"), F.avg((F.col("n_fish") == 0).cast("int")).alias("zero_share"))
-        .join(medians.select(*SPECIES_YEAR, "log_index"), SPECIES_YEAR, "left")
+        .join(centres.select(*SPECIES_YEAR, F.col(summary).alias("log_index")), SPECIES_YEAR, "left")
     )
     species = Window.partitionBy("species_code")
     span = F.max("survey_year").over(species) - F.min("survey_year").over(species)
@@ -119,10 +119,12 @@ def skate_hook_counts(spark: SparkSession, source: str, leading: int = 20) -> Da
 
 
 @job
-def longline_station_trend(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+def longline_station_trend(
+    spark: SparkSession, source: str, out: str | None = None, summary: str = "median"
+) -> DataFrame:
     """Derive a yearly abundance index, and its trend, for each species from the fixed longline stations."""
     rates = set_catch_rates(load(spark, source, "survey_sets"))
-    return station_trend(Workspace(spark, out).save("longline_catch_rates", rates, {"source": source}))
+    return station_trend(Workspace(spark, out).save("longline_catch_rates", rates, {"source": source}), summary)
 
 
 @job

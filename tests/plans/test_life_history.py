@@ -86,7 +86,8 @@ def test_growth_curve_minimises_the_error_over_all_fish(spark, grown, source, tm
     at_ten = report_rows(tmp_path, "length_at_age")[9]
     assert float(at_ten["length_cm"]) == pytest.approx(von_bertalanffy(10, *parameters))
 
-    windowed = keyed(growth.growth_curve_fit(spark, source, lengths_cm=(5, 60)), "species_code")["396"]
+    by_stock = growth.growth_curve_fit(spark, source, lengths_cm=(5, 60), by=["stock", "minor"])
+    windowed = keyed(by_stock, "species_code", "stock", "minor")["396", "5AB", 999]
     assert [windowed[name] for name in ("n", "linf", "k", "sigma")] == pytest.approx([299, 45, 0.15, 2], rel=0.1)
 
 

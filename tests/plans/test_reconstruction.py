@@ -50,6 +50,7 @@ SCENARIOS = {
     "experiment": ({"keep_experiment": False}, (1990, 9), 1),
     "boundary": ({"move_boundary_grounds": True}, (2008, 7), 3),
     "other": ({"species": "418"}, (1960, 5), 75),
+    "against_others": ({"rockfish_total": "orf"}, (1960, 5), 100 / 3),
 }
 
 

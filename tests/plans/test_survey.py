@@ -53,6 +53,10 @@ def test_bootstrap_limits_agree_with_a_long_plain_bootstrap(spark, tmp_path):
     assert (row["boot_mean"], row["boot_sd"]) == pytest.approx((estimate, spread), abs=0.06 * spread)
     assert [row["lower_t"], row["upper_t"]] == pytest.approx(np.quantile(replicates, levels), abs=0.3 * spread)
 
+    plain = biomass.survey_biomass_bootstrap(spark, source, tmp_path, confidence=0.8, corrected=False)
+    row = keyed(plain, "survey_year")[2005]
+    assert [row["lower_t"], row["upper_t"]] == pytest.approx(np.quantile(replicates, [0.1, 0.9]), abs=0.2 * spread)
+
     certain = found[2006]
     assert certain["boot_sd"] == 0 and certain["lower_t"] == certain["upper_t"] == certain["biomass_t"]
     assert set(found) == {2005, 2006} and len(report_rows(tmp_path, "biomass_limits")) == 2

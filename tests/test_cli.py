@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from shoalmark.cli import main, parse_parameter
@@ -7,7 +9,8 @@ from tests.support import keyed, write_source
 
 
 def test_every_job_explains_itself():
-    assert [name for name, job in all_jobs().items() if not job.__doc__] == []
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, job in all_jobs().items() if not job.__doc__ or f"`{name}`" not in readme] == []
 
 
 def test_unknown_job_is_rejected_with_a_suggestion(spark):
