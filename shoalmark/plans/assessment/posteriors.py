@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoalmark.functions.numbers import finite, nonzero, or_zero
@@ -47,20 +47,19 @@ def status_ratios(draws: DataFrame, burn_in: int = BURN_IN) -> DataFrame:
 
     A draw with any unusable value is dropped whole, so that every year rests on the same draws.
     """
-    quantities = [quantity for pair in STATUS_RATIOS.values() for quantity in pair]
-    draw, undated = Window.partitionBy(*DRAW), F.col("model_year").isNull()
-
-    def relative(yearly: str, level: str) -> Column:
-        return F.col(yearly) / F.max(F.when(undated, nonzero(level))).over(draw)
-
+    yearly, levels = zip(*STATUS_RATIOS.values())
+    draw, undated, quantity = Window.partitionBy(*DRAW), F.col("model_year").isNull(), F.col("quantity")
+    needed = (quantity.isin(*yearly) & ~undated) | (quantity.isin(*levels) & undated)
     unusable = F.col("b").isNull() | F.col("u").isNull()
+    estimate = finite("estimate")
+    values = (F.max(F.when(quantity.isin(*pair), estimate)).alias(name) for name, pair in STATUS_RATIOS.items())
     return (
-        draws.where((F.col("draw_no") > burn_in) & F.col("quantity").isin(*quantities))
-        # A draw has a few rows per model year, and this one exchange serves the pivot and both windows.
+        draws.where((F.col("draw_no") > burn_in) & needed)
+        # A draw has two rows per model year, and this one exchange serves the pivot and both windows.
         .repartition(*DRAW)
         .groupBy(*DRAW, "model_year")
-        .agg(*(F.max(F.when(F.col("quantity") == name, finite("estimate"))).alias(f"_{name}") for name in quantities))
-        .withColumns({name: relative(f"_{yearly}", f"_{level}") for name, (yearly, level) in STATUS_RATIOS.items()})
+        .agg(*values)
+        .withColumns({name: F.col(name) / F.max(F.when(undated, nonzero(name))).over(draw) for name in STATUS_RATIOS})
         .where(~undated)
         .withColumn("n_unusable", F.count_if(unusable).over(draw))
         .where("n_unusable = 0")

@@ -1,4 +1,4 @@
-"""Growth curves of length on age, by species and sex: von Bertalanffy's, and Schnute's (1981) more general one."""
+"""Growth curves of length on age, by species and sex: von Bertalanffy's, and a more general one that includes it."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ Range = tuple[float, float]
 MIN_FISH = 10
 MIN_AGES = 5
 
-# The two ages at which Schnute's curve takes the lengths y1 and y2.
+# The two ages at which the general curve takes the lengths y1 and y2.
 YOUNG_AGE, OLD_AGE = 5, 80
 
 # A curve that spans no more than this, or misses by less than that, has no residuals worth reading.
@@ -33,7 +33,7 @@ def _von_bertalanffy(age, linf, k, t0):
     return -linf * np.expm1(-k * (age - t0))
 
 
-def _schnute(age, a, b, y1, y2):
+def _general_curve(age, a, b, y1, y2):
     progress = np.expm1(-a * (age - YOUNG_AGE)) / np.expm1(-a * (OLD_AGE - YOUNG_AGE))
     return np.maximum(1e-8, y1**b + (y2**b - y1**b) * progress) ** (1 / b)
 
@@ -49,15 +49,17 @@ def _von_bertalanffy_starts(age, length, weight):
     return np.column_stack([linf, k, t0])
 
 
-def _schnute_starts(age, length, weight):
+def _general_curve_starts(age, length, weight):
     young_share = np.concatenate([np.linspace(0.025, 1, 40), np.geomspace(1.1, 50, 10)])
     a, b, part = parameter_grid(np.geomspace(0.001, 1, 14), np.geomspace(0.1, 10, 12), young_share).T
-    y2 = _best_scale(_schnute(age, a[:, None], b[:, None], 50 * part[:, None], 50.0) / 50, length, weight)
+    y2 = _best_scale(_general_curve(age, a[:, None], b[:, None], 50 * part[:, None], 50.0) / 50, length, weight)
     return np.column_stack([a, b, part * y2, y2])
 
 
 VON_BERTALANFFY = Curve({"linf": (1, 500), "k": (0.01, 2), "t0": (-20, 10)}, _von_bertalanffy, _von_bertalanffy_starts)
-SCHNUTE = Curve({"a": (0.001, 1), "b": (0.1, 10), "y1": (1, 500), "y2": (1, 500)}, _schnute, _schnute_starts)
+GENERAL_CURVE = Curve(
+    {"a": (0.001, 1), "b": (0.1, 10), "y1": (1, 500), "y2": (1, 500)}, _general_curve, _general_curve_starts
+)
 
 
 def growth_fish(
@@ -89,7 +91,7 @@ def length_at_age() -> Column:
 
 
 def with_landmarks(fits: DataFrame) -> DataFrame:
-    """Add to Schnute fits the asymptotic size, the age of size zero and the inflection point, where they exist."""
+    """Add to fits of the general curve its asymptotic size, age of size zero and inflection point, where they exist."""
     a, b = F.col("a"), F.col("b")
     young, old = F.col("y1") ** b, F.col("y2") ** b
     # In terms of length ** b the curve is limit - gap * exp(-a * (age - YOUNG_AGE)).
@@ -163,8 +165,8 @@ def general_growth_fit(
     lengths_cm: Range | None = None,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Fit Schnute's flexible four-parameter growth curve, anchored at ages 5 and 80, by species and sex."""
-    fits = fit_growth(growth_fish(*load_fish(spark, source), ages, lengths_cm, by), SCHNUTE, by)
+    """Fit a flexible four-parameter growth curve, anchored at ages 5 and 80, by species and sex."""
+    fits = fit_growth(growth_fish(*load_fish(spark, source), ages, lengths_cm, by), GENERAL_CURVE, by)
     published = Workspace(spark, out).publish("general_growth", with_landmarks(fits), [*SPECIES_SEX, *by])
     return published.select(*fits.columns)
 

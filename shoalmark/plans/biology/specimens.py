@@ -155,7 +155,8 @@ def specimen_extract(spark: SparkSession, source: str, out: str | None = None) -
             ),
         ]
     )
-    return saved
+    # A folder name cannot tell an empty code from a null one, and a sample's code is never null.
+    return saved.fillna({"species_code": ""})
 
 
 @job

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when an aggregation on the same key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share many stages, whose generated code is worth keeping compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # The sensor stream remembers every reading, which must not live on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (

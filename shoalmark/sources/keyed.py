@@ -40,6 +40,12 @@ class KeyedTable:
         state = self._state()
         return self._read(state, state["folders"]) if state else None
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that later loads have replaced. They can be removed once no reader is using them."""
+        versions = list(self.workspace.versions(self.name))
+        held = [set(self._paths(manifest, manifest["folders"])) for _, manifest in versions]
+        return sorted(set().union(*held) - held[0]) if held else []
+
     def merge(self, load: int, rows: DataFrame) -> None:
         """Insert the load's new keys and update its known ones. A load that was applied before is skipped."""
         state = self._state()
@@ -67,8 +73,10 @@ class KeyedTable:
     def _state(self) -> dict:
         return next((manifest for _, manifest in self.workspace.versions(self.name)), {})
 
+    def _paths(self, state: dict, buckets: Sequence[str]) -> list[str]:
+        root, folders = self.workspace.root / self.name, state["folders"]
+        return [(root / folders[bucket] / f"{BUCKET}={bucket}").path for bucket in buckets if bucket in folders]
+
     def _read(self, state: dict, buckets: Sequence[str]) -> DataFrame:
-        spark, root, folders = self.workspace.spark, self.workspace.root / self.name, state["folders"]
-        paths = [(root / folders[bucket] / f"{BUCKET}={bucket}").path for bucket in buckets if bucket in folders]
-        schema = StructType.fromJson(state["schema"])
+        spark, paths, schema = self.workspace.spark, self._paths(state, buckets), StructType.fromJson(state["schema"])
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -11,6 +11,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # The tables are too small for the JVM's optimising compiler to earn back its time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "2000",
     }

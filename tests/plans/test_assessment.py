@@ -12,7 +12,8 @@ def draw(number, b=(4.0, 8.0), u=(0.1, 0.2), bmsy=8.0, umsy=0.1):
 def test_a_draw_with_any_bad_value_is_dropped_whole(spark):
     bad = draw(200) + draw(202, b=(4.0, math.nan)) + draw(203, u=(0.1,))
     bad += draw(204, bmsy=0.0) + draw(205, umsy=math.inf)
-    ratios = posteriors.status_ratios(table(spark, "posterior_draws", [*draw(201), *bad]))
+    misplaced = [(1, "north", 201, "Bmsy", 1999, 1.0), (1, "north", 201, "B", None, 99.0)]
+    ratios = posteriors.status_ratios(table(spark, "posterior_draws", [*draw(201), *misplaced, *bad]))
     status = keyed(posteriors.status_quantiles(ratios), "model_year", "n", "b_q50", "u_q95", value="zone")
     assert status == {(2020, 1, 0.5, 1): "cautious", (2021, 1, 1, 2): "healthy"}
 

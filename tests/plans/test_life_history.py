@@ -13,7 +13,7 @@ def von_bertalanffy(age, linf, k, t0):
     return linf * (1 - np.exp(-k * (age - t0)))
 
 
-def schnute(age, a, b, y1, y2):
+def general_curve(age, a, b, y1, y2):
     f = (1 - np.exp(-a * (age - 5))) / (1 - np.exp(-75 * a))
     return np.maximum(1e-8, y1**b + (y2**b - y1**b) * f) ** (1 / b)
 
@@ -67,7 +67,7 @@ def test_awkward_samples_still_reach_the_best_fit(seed):
     weight = random.integers(1, 5, len(age)).astype(float)
     slips_of_the_pen = random.choice([1, 1, 1, 1, 10, 0.1], len(age))
     length = (von_bertalanffy(age, 50, 0.2, -1) + random.normal(0, 3, len(age))) * slips_of_the_pen
-    for model, curve in [(von_bertalanffy, growth.VON_BERTALANFFY), (schnute, growth.SCHNUTE)]:
+    for model, curve in [(von_bertalanffy, growth.VON_BERTALANFFY), (general_curve, growth.GENERAL_CURVE)]:
         best = searched_minimum(model, curve.bounds, age, length, weight)
         assert least_squares(curve, age, length, weight)[1] <= 1.001 * best
     mature = random.binomial(2, logistic(age, 10, 12)) / 2
@@ -94,18 +94,18 @@ def test_growth_curve_minimises_the_error_over_all_fish(spark, grown, source, tm
 def test_general_growth_and_its_landmarks(spark, grown, source):
     age, length = grown
     n, *parameters, rmse = list(keyed(growth.general_growth_fit(spark, source), "species_code")["396"].values())[2:]
-    assert rmse == pytest.approx(np.sqrt(np.mean((schnute(age, *parameters) - length) ** 2)))
-    assert n * rmse**2 <= 1.0001 * searched_minimum(schnute, growth.SCHNUTE.bounds, age, length)
+    assert rmse == pytest.approx(np.sqrt(np.mean((general_curve(age, *parameters) - length) ** 2)))
+    assert n * rmse**2 <= 1.0001 * searched_minimum(general_curve, growth.GENERAL_CURVE.bounds, age, length)
 
     sigmoid = (0.2, 0.4, 20.0, 50.0)
     fits = table(spark, "a double, b double, y1 double, y2 double", [sigmoid, (0.2, 2.0, 30.0, 30.0)])
     marks, flat = records(growth.with_landmarks(fits))
     ages = np.linspace(marks["zero_size_age"], 40, 40_001)
-    steepest = ages[np.argmax(np.diff(schnute(ages, *sigmoid)))]
-    assert marks["asymptotic_cm"] == pytest.approx(schnute(1e4, *sigmoid))
-    assert schnute(ages[0], *sigmoid) == pytest.approx(0, abs=1e-9)
+    steepest = ages[np.argmax(np.diff(general_curve(ages, *sigmoid)))]
+    assert marks["asymptotic_cm"] == pytest.approx(general_curve(1e4, *sigmoid))
+    assert general_curve(ages[0], *sigmoid) == pytest.approx(0, abs=1e-9)
     assert marks["inflection_age"] == pytest.approx(steepest, abs=0.01)
-    assert marks["inflection_cm"] == pytest.approx(schnute(steepest, *sigmoid), abs=0.01)
+    assert marks["inflection_cm"] == pytest.approx(general_curve(steepest, *sigmoid), abs=0.01)
     assert (flat["zero_size_age"], flat["inflection_age"]) == (None, None)
 
 
