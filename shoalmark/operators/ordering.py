@@ -26,6 +26,7 @@ def running_total(
     """
     # Range boundaries come from a sample. Writing the slices fixes them, should a task be run again.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    # This window sees one subtotal per slice, even when the whole table is one group.
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, "_slice")

@@ -2,7 +2,8 @@
 WITH kept AS (
     SELECT *, CASE WHEN isfinite(estimate) THEN estimate END AS value FROM posterior_draws WHERE draw_no > 200
 ), levels AS (
-    SELECT stock, run_id, draw_no, max(value) FILTER (quantity = 'Bmsy') AS bmsy, max(value) FILTER (quantity = 'Umsy') AS umsy
+    SELECT stock, run_id, draw_no, max(value) FILTER (quantity = 'Bmsy') AS bmsy,
+           max(value) FILTER (quantity = 'Umsy') AS umsy
     FROM kept WHERE model_year IS NULL GROUP BY ALL
 ), years AS (
     SELECT stock, run_id, draw_no, model_year, max(value) FILTER (quantity = 'B') AS biomass,

@@ -17,25 +17,25 @@ from shoalmark.sources import load_all, materialize
 SURVEY_SEX = [*SPECIES_SURVEY, "sex"]
 SURVEY_TABLES = ("specimens", "bio_samples", "survey_sets", "survey_strata")
 
+# The column and the bin width of each measure.
+HISTOGRAM_BINS = {"length": ("length_mm", 10), "age": ("age", 1), "weight": ("weight_g", 100)}
+
 
 def length_bin() -> Column:
     """A fish's length in whole centimetres, counting a part of one as whole."""
-    return bin_number("length_mm", 10).cast("int").alias("length_bin")
+    return bin_number(*HISTOGRAM_BINS["length"]).cast("int").alias("length_bin")
 
 
 def weighted_survey_fish(specimens: DataFrame, samples: DataFrame, sets: DataFrame, strata: DataFrame) -> DataFrame:
     """The measured survey fish, each with a ``weight``: its stratum's area times its sample's share of the density."""
     tows = sampled_tows(samples, sets, strata).where("density > 0")
     measured = specimens.where(is_sexed() & (F.col("length_mm") > 0))
-    fish = with_sample(measured, tows, "series_code", "survey_year", "stratum_id", "area_km2", "density")
-    stratum = [*SURVEY_SEX, "stratum_id"]
-    densities = (
-        fish.select(*stratum, "sample_id", "density").distinct().groupBy(*stratum).agg(F.sum("density").alias("summed"))
-    )
+    stratum, unit = [*SURVEY_SEX, "stratum_id"], ["sample_id", "sex"]
+    units = materialize(measured.select(*unit).distinct().join(tows, "sample_id"))
+    densities = units.groupBy(*stratum).agg(F.sum("density").alias("summed"))
     weight = F.col("area_km2") * F.col("density") / F.col("summed")
-    return fish.join(broadcast_if_small(densities), stratum).select(
-        *stratum, "specimen_id", length_bin(), weight.alias("weight")
-    )
+    weights = units.join(broadcast_if_small(densities), stratum).select("sample_id", *stratum, weight.alias("weight"))
+    return measured.join(broadcast_if_small(weights), unit).select(*stratum, "specimen_id", length_bin(), "weight")
 
 
 def weighted_lengths(fish: DataFrame) -> DataFrame:
@@ -66,17 +66,20 @@ def bootstrap_mean_lengths(fish: DataFrame, replicates: int = 10, seed: int = 42
     )
 
 
-def length_histograms(specimens: DataFrame, samples: DataFrame, min_fish: int = 50) -> DataFrame:
+def histograms(specimens: DataFrame, samples: DataFrame, measure: str = "length", min_fish: int = 50) -> DataFrame:
     """Frequencies, cumulative shares and tail counts for each species, year and trip type with enough fish."""
+    (column, width), bin_name = HISTOGRAM_BINS[measure], f"{measure}_bin"
     keys = ["species_code", "year", "trip_type"]
     group = Window.partitionBy(*keys)
     used = samples.where(F.col("sample_date").isNotNull() & F.col("trip_type").between(1, 4))
     n, whole, so_far = F.col("n"), F.col("whole"), F.col("so_far")
+    binned = specimens.where(F.col(column) > 0).withColumn(bin_name, bin_number(column, width).cast("int"))
+    by_sample = binned.groupBy("sample_id", bin_name).count()
     return (
-        with_sample(specimens.where("length_mm > 0"), used, F.year("sample_date").alias("year"), "trip_type")
-        .groupBy(*keys, length_bin())
-        .agg(F.count("*").alias("n"))
-        .withColumns({"whole": F.sum(n).over(group), "so_far": F.sum(n).over(group.orderBy("length_bin"))})
+        with_sample(by_sample, used, F.year("sample_date").alias("year"), "trip_type")
+        .groupBy(*keys, bin_name)
+        .agg(F.sum("count").alias("n"))
+        .withColumns({"whole": F.sum(n).over(group), "so_far": F.sum(n).over(group.orderBy(bin_name))})
         .where(whole >= min_fish)
         .withColumns({"frequency": n / whole, "cumulative": so_far / whole, "n_tail": whole - so_far + n})
         .drop("whole", "so_far")
@@ -96,6 +99,9 @@ def stratified_length_bootstrap(spark: SparkSession, source: str, replicates: in
 
 
 @job
-def length_frequencies(spark: SparkSession, source: str, min_fish: int = 50) -> DataFrame:
-    """Give plain length histograms, with cumulative curves and tail counts, by species, year and trip type."""
-    return length_histograms(*load_fish(spark, source), min_fish)
+def length_frequencies(spark: SparkSession, source: str, measure: str = "length", min_fish: int = 50) -> DataFrame:
+    """Give plain length histograms, with cumulative curves and tail counts, by species, year and trip type.
+
+    A ``measure`` of age or weight gives the same for that instead.
+    """
+    return histograms(*load_fish(spark, source), measure, min_fish)

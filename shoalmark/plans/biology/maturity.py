@@ -137,15 +137,17 @@ def stages_by_month(specimens: DataFrame, samples: DataFrame, by_catch: bool = F
     """The share of every maturity stage in each calendar month, over all years, optionally weighted by catch."""
     used = samples.dropna(subset="sample_date").where(_is_representative() & F.col("major").isin(*OFFSHORE_MAJORS))
     weight = F.when(F.lit(by_catch) & (F.col("catch_kg") > 0), F.col("catch_kg")).otherwise(1.0).alias("weight")
-    fish = with_sample(specimens.where(is_sexed() & is_staged()), used, F.month("sample_date").alias("month"), weight)
+    by_sample = specimens.where(is_sexed() & is_staged()).groupBy("sample_id", "sex", "maturity").count()
+    weighted = F.col("count") * F.col("weight")
 
     def summary(stage: int) -> Column:
         at_stage = F.col("maturity") == stage
-        part = F.sum(F.when(at_stage, F.col("weight")).otherwise(0.0)) / F.sum("weight")
-        return F.struct(F.lit(stage).alias("maturity"), F.count_if(at_stage).alias("n"), part.alias("share"))
+        part = total(weighted, at_stage) / F.sum(weighted)
+        return F.struct(F.lit(stage).alias("maturity"), total("count", at_stage).alias("n"), part.alias("share"))
 
     return (
-        fish.groupBy(*SPECIES_SEX, "month")
+        with_sample(by_sample, used, F.month("sample_date").alias("month"), weight)
+        .groupBy(*SPECIES_SEX, "month")
         .agg(F.array(*map(summary, STAGES)).alias("stages"))
         .select(*SPECIES_SEX, "month", F.inline("stages"))
         .withColumn("share_class", band_number("share", SHARE_CLASSES) - 1)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.functions.aggregates import count_positive
+from shoalmark.functions.aggregates import count_positive, weighted_mean
 from shoalmark.functions.areas import OFFSHORE_MAJORS, POLLOCK
 from shoalmark.functions.numbers import positive
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.quantiles import quantile_boxes
 from shoalmark.operators.reshape import by_each_factor, gather, mark_missing, spread
-from shoalmark.plans.biology.specimens import is_sexed, load_fish, sample_origin, sample_year, sort_code, with_sample
+from shoalmark.plans.biology.specimens import is_sexed, load_fish, sample_origin, sample_year, subdivided, with_sample
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, load_all
 
@@ -23,8 +23,9 @@ def oldest_fish(specimens: DataFrame, samples: DataFrame, species_codes: DataFra
     """The greatest age of each rockfish species, and of pollock, under each ageing method."""
     wanted = species_codes.where((F.col("taxon") == "rockfish") | (F.col("species_code") == POLLOCK))
     aged = specimens.where(F.col("age").isNotNull() & F.col("ageing_method").isNotNull())
+    by_sample = aged.groupBy("sample_id", "ageing_method").agg(F.max("age").alias("age"))
     return (
-        with_sample(aged, samples)
+        with_sample(by_sample, samples)
         .groupBy("species_code", "ageing_method")
         .agg(F.max("age").alias("max_age"))
         .join(broadcast_if_small(wanted), "species_code")
@@ -48,10 +49,12 @@ def sampling_counts(specimens: DataFrame, samples: DataFrame) -> DataFrame:
 def ageing_effort(specimens: DataFrame, samples: DataFrame) -> DataFrame:
     """The aged fish, and the samples that they come from, by species, trip type, ageing method and sex."""
     keys = ["species_code", "trip_type", "ageing_method", "sex"]
+    unit = ["ageing_method", "sex"]
+    by_sample = mark_missing(specimens.where("age > 0"), unit).groupBy("sample_id", *unit).count()
     return (
-        mark_missing(with_sample(specimens.where("age > 0"), samples, "trip_type"), keys)
+        mark_missing(with_sample(by_sample, samples, "trip_type"), ["trip_type"])
         .groupBy(*keys)
-        .agg(F.count("*").alias("n_fish"), F.count_distinct("sample_id").alias("n_samples"))
+        .agg(F.sum("count").alias("n_fish"), F.count("*").alias("n_samples"))
     )
 
 
@@ -67,14 +70,14 @@ def size_boxes(specimens: DataFrame, samples: DataFrame) -> DataFrame:
 
 def mean_sizes(specimens: DataFrame, samples: DataFrame) -> DataFrame:
     """The count and mean of age, length and weight by species, major area, gear and sorting status."""
-    keys = ["species_code", "major", "gear_code", "sort_code"]
-    fish = mark_missing(with_sample(specimens, samples, "major", "gear_code", sort_code().alias("sort_code")), keys)
-    summaries = [
-        summary
-        for name in SIZE_METRICS
-        for summary in (count_positive(name).alias(f"n_{name}"), F.avg(positive(name)).alias(f"mean_{name}"))
-    ]
-    return fish.groupBy(*keys).agg(*summaries)
+    factors = ["major", "gear_code", "sort_code"]
+    of_sample, pooled = [], []
+    for name in SIZE_METRICS:
+        n, mean = f"n_{name}", f"mean_{name}"
+        of_sample += [count_positive(name).alias(n), F.avg(positive(name)).alias(mean)]
+        pooled += [F.sum(n).alias(n), weighted_mean(mean, n).alias(mean)]
+    by_sample = specimens.groupBy("sample_id").agg(*of_sample)
+    return with_sample(by_sample, subdivided(samples, factors), *factors).groupBy("species_code", *factors).agg(*pooled)
 
 
 @job

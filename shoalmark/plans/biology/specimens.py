@@ -15,7 +15,7 @@ from shoalmark.operators.reshape import mark_missing
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, load_all, require_columns
 
-MALE, FEMALE = SEXES = (1, 2)
+MALE, FEMALE = 1, 2
 SPECIES_SEX = ["species_code", "sex"]
 
 # Trip types, the sample types that take the whole catch or a random part, and the category of an unsorted catch.
@@ -52,7 +52,7 @@ def load_fish(spark: SparkSession, source: str) -> list[DataFrame]:
 
 def is_sexed() -> Column:
     """Whether a fish is known to be male or female."""
-    return F.col("sex").isin(*SEXES)
+    return F.col("sex").isin(MALE, FEMALE)
 
 
 def sample_year() -> Column:
@@ -61,7 +61,11 @@ def sample_year() -> Column:
 
 
 def with_sample(fish: DataFrame, samples: DataFrame, *context: Column | str) -> DataFrame:
-    """Keep the fish of the given samples, and add their species and the named columns of their sample."""
+    """Keep the fish of the given samples, and add their species and the named columns of their sample.
+
+    Samples grow with the fish and are broadcast only while they are few. Where a job allows it,
+    summarise the fish by sample first, which shrinks the shuffle and removes its skew.
+    """
     return fish.join(broadcast_if_small(samples.select("sample_id", "species_code", *context)), "sample_id")
 
 
@@ -127,14 +131,20 @@ def reliably_aged(
     method, age = or_zero("ageing_method"), F.col("age")
     aged = specimens.where((age > 0) & ~F.col("resolution_code").eqNullSafe(UNRESOLVED))
     dated = samples.withColumn("year", sample_year()).where(F.col("year").isNotNull() & ~on_seamount())
-    trusted = with_sample(aged, dated, "year", *context).where(
+    is_trusted = (
         method.isin(*methods)
         | (method.isin(*SURFACE_READINGS) & (age <= OLDEST_SURFACE_AGE))
         | ((method == 0) & F.col("has_otolith") & (F.col("year") >= BREAK_AND_BURN_SINCE))
     )
-    full_years = trusted.where(age > OLDEST_SURFACE_AGE).select("species_code", "year").distinct()
+    adults = (
+        aged.where(age > OLDEST_SURFACE_AGE)
+        .groupBy("sample_id", "ageing_method", "has_otolith")
+        .agg(F.max(age).alias("age"))
+    )
+    full_years = with_sample(adults, dated, "year").where(is_trusted).select("species_code", "year").distinct()
     return (
-        trusted.where(is_sexed())
+        with_sample(aged, dated, "year", *context)
+        .where(is_trusted & is_sexed())
         .join(broadcast_if_small(full_years), ["species_code", "year"], "left_semi")
         .withColumn("length_cm", positive("length_mm") / 10)
     )

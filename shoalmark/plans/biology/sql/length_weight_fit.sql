@@ -15,7 +15,8 @@ WITH fish AS (
     QUALIFY NOT (variance > 1e-14 AND e * e > 9 * variance)
 ), fits AS (
     SELECT species_code, sex, count(*) AS n, max(size) - count(*) AS n_removed, avg(kg) AS mean_kg, avg(x) AS mean_x,
-           avg(y) AS mean_y, CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS b, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy
+           avg(y) AS mean_y, CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS b, regr_sxx(y, x) AS sxx,
+           regr_syy(y, x) AS syy
     FROM kept
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 -- The share of each maturity stage by species, sex and month.
 WITH counts AS (
-    SELECT species_code, sex, month(sample_date)::INT AS month, stage::INT AS maturity, count(*) FILTER (maturity = stage) AS n,
+    SELECT species_code, sex, month(sample_date)::INT AS month, stage::INT AS maturity,
+           count(*) FILTER (maturity = stage) AS n,
            count(*) FILTER (maturity = stage) / count(*) AS share
     FROM specimens JOIN bio_samples USING (sample_id), range(1, 8) AS stages (stage)
     WHERE sex IN (1, 2) AND maturity BETWEEN 1 AND 7 AND sample_date IS NOT NULL AND trip_type BETWEEN 1 AND 5

@@ -1,9 +1,11 @@
 -- The discriminant score of the fully measured look-alike rockfish.
 WITH entries AS (
     SELECT specimen_id, entry.attribute,
-           max(entry.amount * CASE WHEN entry.attribute IN ('raker_count', 'dorsal_ray_count') OR entry.unit = 'mm' THEN 1
+           max(entry.amount * CASE
+               WHEN entry.attribute IN ('raker_count', 'dorsal_ray_count') OR entry.unit = 'mm' THEN 1
                                    WHEN entry.unit = 'cm' THEN 10 END) AS amount
-    FROM (SELECT specimen_id, unnest(measures) AS entry FROM specimens JOIN bio_samples USING (sample_id) WHERE species_code = '394')
+    FROM (SELECT specimen_id, unnest(measures) AS entry FROM specimens JOIN bio_samples USING (sample_id)
+        WHERE species_code = '394')
     WHERE entry.amount > 0 AND entry.attribute IS NOT NULL
     GROUP BY 1, 2
 ), scored AS (

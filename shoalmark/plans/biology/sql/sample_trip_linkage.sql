@@ -12,7 +12,8 @@ WITH sampled AS (
     WHERE regexp_full_match(text, '[0-9]+')
     QUALIFY row_number() OVER (PARTITION BY hail ORDER BY trip_id) = 1
 )
-SELECT bio_trip_id, trip_id, CASE WHEN trip_id IS NULL THEN 'none' WHEN day = sailed THEN 'day' ELSE 'month' END AS match_level,
+SELECT bio_trip_id, trip_id,
+       CASE WHEN trip_id IS NULL THEN 'none' WHEN day = sailed THEN 'day' ELSE 'month' END AS match_level,
        CASE WHEN trip_id IS NOT NULL THEN coalesce(kg, 0) END AS catch_kg
 FROM sampled
 LEFT JOIN register ON sampled.hail = register.hail AND vessel = vessel_id AND last_day(day) = last_day(sailed)

@@ -1,7 +1,8 @@
 -- The catch that each sampled quarter stands for.
 -- uses: coded_catch
 WITH sampled AS (
-    SELECT DISTINCT species_code, year(sample_date)::INT AS year, ceil((dayofyear(sample_date) - 0.5) / 91.5)::INT AS quarter
+    SELECT DISTINCT species_code, year(sample_date)::INT AS year,
+           ceil((dayofyear(sample_date) - 0.5) / 91.5)::INT AS quarter
     FROM bio_samples
     WHERE sample_date IS NOT NULL AND trip_type IN (1, 4) AND gear_code = 1 AND major BETWEEN 3 AND 9
 ), caught AS (

@@ -1,10 +1,12 @@
 -- Each predator's prey, counted, ranked and tidily named.
 WITH meals AS (
-    SELECT species_code AS predator_code, unnest(prey_codes) AS prey_code FROM specimens JOIN bio_samples USING (sample_id)
+    SELECT species_code AS predator_code, unnest(prey_codes) AS prey_code FROM specimens
+    JOIN bio_samples USING (sample_id)
 ), names AS (
     SELECT species_code AS prey_code,
            array_to_string([
-               CASE WHEN word IN ('and', 'or', 'in', 'on', 'sp.', 'spp.', 'unidentified', 'crabs', 'worms', 'matter') THEN word
+               CASE WHEN word IN ('and', 'or', 'in', 'on', 'sp.', 'spp.', 'unidentified', 'crabs', 'worms',
+                   'matter') THEN word
                     ELSE upper(word[1]) || word[2:] END
                FOR word IN string_split(lower(common_name), ' ') IF word <> ''], ' ') AS prey_name
     FROM species_codes

@@ -11,6 +11,7 @@ WITH factors AS (
     FROM specimens
     WHERE assay IS NOT NULL
 )
-SELECT specimen_id, assay.amount * coalesce(to_mg, 1) / nullif(assay.per_amount * to_kg * (1 - water), 0) AS concentration,
+SELECT specimen_id,
+       assay.amount * coalesce(to_mg, 1) / nullif(assay.per_amount * to_kg * (1 - water), 0) AS concentration,
        CASE WHEN to_mg IS NULL THEN assay.amount_unit ELSE 'mg' END || '/kg' AS unit
 FROM factors

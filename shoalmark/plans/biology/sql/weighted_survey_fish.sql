@@ -6,7 +6,8 @@ WITH fish AS (
     WHERE sex IN (1, 2) AND length_mm > 0 AND density IS NOT NULL
 ), samples AS (
     SELECT sample_id, sex,
-           area_km2 * density / sum(density) OVER (PARTITION BY species_code, series_code, survey_year, sex, stratum_id) AS part
+           area_km2 * density / sum(density) OVER (PARTITION BY species_code, series_code, survey_year, sex, stratum_id)
+               AS part
     FROM (SELECT DISTINCT * EXCLUDE (length_bin) FROM fish)
 )
 SELECT species_code, series_code, survey_year, sex, length_bin,

@@ -21,6 +21,7 @@ from shoalmark.registry import job
 from shoalmark.sources import Workspace, load, load_all, require_columns
 
 EVENT_KEY = ("database_name", "trip_id", "event_id")
+EVENT_STAGE = "catch_event_extract"
 MINUTES_PER_DAY = 1440
 
 DESCRIPTION_COLUMNS = (
@@ -120,7 +121,7 @@ def map_points(
 def saved_event_weights(workspace: Workspace, source: str, species: str) -> DataFrame:
     """The ``event_weights`` of a source, extracted only if the workspace does not hold them yet."""
     return workspace.stage(
-        "catch_event_extract",
+        EVENT_STAGE,
         lambda: event_weights(*load_all(workspace.spark, source, "merged_catch", "species_codes"), species),
         {"source": source, "species": species},
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def event_totals_table(workspace: Workspace, buckets: int = 64) -> KeyedTable:
     return KeyedTable(workspace, "event_totals", EVENT_KEY, combine, F.expr(f"trip_id div {TRIPS_PER_RUN}"), buckets)
 
 
-def apply_load(totals: KeyedTable, number: int, catch: DataFrame) -> None:
+def apply_load(totals: KeyedTable, number: int, catch: DataFrame, note: object = None) -> None:
     """Merge one load of catch rows into the totals, unless it has been merged before."""
     contributions = catch.withColumns(
         {
@@ -45,7 +46,7 @@ def apply_load(totals: KeyedTable, number: int, catch: DataFrame) -> None:
             "last_load": F.lit(number),
         }
     )
-    totals.merge(number, contributions)
+    totals.merge(number, contributions, note)
 
 
 def loaded_between(catch: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -69,10 +70,15 @@ def event_totals_upsert(
     """Merge the catch rows into a saved table of event totals, load by load, resuming after the last one applied.
 
     ``load_starts`` divides the rows into loads by ``loaded_at`` and ``until`` closes the last of them.
-    To go on later, add that moment to ``load_starts``.
+    To go on later, add that moment to ``load_starts``. Moving the limits of an applied load is refused,
+    as rows would be lost or counted twice.
     """
     catch = load(spark, source, "merged_catch")
     totals = event_totals_table(Workspace(spark, out), buckets)
-    for number, (start, end) in enumerate(zip([None, *load_starts], [*load_starts, until]), start=1):
-        apply_load(totals, number, loaded_between(catch, start, end))
+    applied = totals.applied_loads()
+    for number, (start, end) in enumerate(pairwise([None, *load_starts, until]), start=1):
+        period = f"{start or 'the beginning'} to {end or 'the end'}"
+        if applied.get(number, period) != period:
+            raise ValueError(f"Load {number} was applied from {applied[number]}, not from {period}")
+        apply_load(totals, number, loaded_between(catch, start, end), period)
     return totals.read()

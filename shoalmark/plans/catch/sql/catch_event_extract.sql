@@ -3,7 +3,8 @@
 WITH weighed AS (
     SELECT database_name, trip_id, event_id, species_code, taxon, log_type,
            CASE WHEN is_fish THEN coalesce(nullif(landed_kg, 0), landed_pcs * coalesce(mean_kg, 1), 0) END AS kept,
-           CASE WHEN is_fish THEN coalesce(nullif(discarded_kg, 0), discarded_pcs * coalesce(mean_kg, 1), 0) END AS dumped
+           CASE WHEN is_fish THEN coalesce(nullif(discarded_kg, 0), discarded_pcs * coalesce(mean_kg, 1), 0) END
+               AS dumped
     FROM merged_catch LEFT JOIN species_codes USING (species_code)
 ), summed AS (
     SELECT database_name, trip_id, event_id, fid, gear_no, event_date, major, minor, locality, depth_m,

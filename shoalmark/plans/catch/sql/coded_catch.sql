@@ -1,7 +1,8 @@
 -- The catch rows with numeric area codes, fishery and gear numbers, and landed plus discarded kilograms.
 WITH cleaned AS (
     SELECT *,
-           translate(trim(fishery_sector, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS sector_name,
+           translate(trim(fishery_sector, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+               AS sector_name,
            translate(trim(gear, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS gear_name
     FROM merged_catch
 )

@@ -14,5 +14,6 @@ WITH cells AS (
 )
 SELECT major_code, fid, strftime(month, '%Y-%m') AS year_month, year(month - INTERVAL 3 MONTH)::INT AS fishing_year,
        coalesce(tonnes, 0) AS tonnes,
-       sum(coalesce(tonnes, 0)) OVER (PARTITION BY major_code, fid, year(month - INTERVAL 3 MONTH)) AS fishing_year_tonnes
+       sum(coalesce(tonnes, 0)) OVER (PARTITION BY major_code, fid, year(month - INTERVAL 3 MONTH))
+           AS fishing_year_tonnes
 FROM grid LEFT JOIN cells USING (major_code, fid, month)

@@ -6,7 +6,8 @@ WITH numbered AS (
                               ORDER BY loaded_at, kg DESC) AS place
     FROM coded_catch
 )
-SELECT database_name, trip_id, event_id, species_code, count(*) - 1 AS n_removed, sum(kg) FILTER (place > 1) AS removed_kg,
+SELECT database_name, trip_id, event_id, species_code, count(*) - 1 AS n_removed,
+       sum(kg) FILTER (place > 1) AS removed_kg,
        max(kg) FILTER (place = 1) AS kept_kg, max(loaded_at) FILTER (place = 1) AS kept_loaded_at
 FROM numbered
 GROUP BY ALL

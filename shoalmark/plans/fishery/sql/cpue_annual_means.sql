@@ -12,6 +12,7 @@ WITH rates AS (
     FROM rates
     GROUP BY ALL
 )
-SELECT *, (geometric - min(geometric) OVER area) / nullif(max(geometric) OVER area - min(geometric) OVER area, 0) AS scaled
+SELECT *, (geometric - min(geometric) OVER area)
+    / nullif(max(geometric) OVER area - min(geometric) OVER area, 0) AS scaled
 FROM means
 WINDOW area AS (PARTITION BY major)

@@ -7,7 +7,8 @@ WITH days AS (
     GROUP BY ALL
 ), windows AS (
     SELECT major,
-           max(event_date) - 10 * unnest(range(ceil((max(event_date) - min(event_date) - 270) / 10)::INT))::INT AS window_end
+           max(event_date) - 10
+               * unnest(range(ceil((max(event_date) - min(event_date) - 270) / 10)::INT))::INT AS window_end
     FROM days
     GROUP BY major
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -15,17 +15,18 @@ from shoalmark.functions.numbers import ratio
 from shoalmark.functions.rules import look_up
 from shoalmark.operators.filters import keep_values
 from shoalmark.operators.reshape import spread, stack
-from shoalmark.plans.catch.events import EXTRACT_COLUMNS, SPECIES_COLUMNS, saved_event_weights
+from shoalmark.plans.catch.events import EVENT_STAGE, EXTRACT_COLUMNS, SPECIES_COLUMNS, saved_event_weights
 from shoalmark.plans.fishery.grounds import rank_grounds
 from shoalmark.plans.reconstruction import modern, ratios
 from shoalmark.plans.reconstruction.early import gear_share_reports, gear_shares, split_early_landings
 from shoalmark.plans.reconstruction.history import HISTORY_COLUMNS, merge_history
 from shoalmark.plans.reconstruction.scenario import REPORTED_FROM, Scenario
 from shoalmark.plans.reconstruction.series import splice, supplement_targets
-from shoalmark.plans.reconstruction.slips import SLIP_COLUMNS, saved_slip_catch
+from shoalmark.plans.reconstruction.slips import SLIP_COLUMNS, SLIP_STAGE, saved_slip_catch
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, load, require_columns
 
+HISTORY_STAGE = "history"
 REQUIRED_COLUMNS = {
     "merged_catch": EXTRACT_COLUMNS,
     "species_codes": SPECIES_COLUMNS,
@@ -54,6 +55,7 @@ class Extracts:
     logs: DataFrame
     slips: DataFrame
     history: DataFrame
+    editions: Sequence[str]
 
 
 def extract_sources(workspace: Workspace, source: str, species: str) -> Extracts:
@@ -65,15 +67,17 @@ def extract_sources(workspace: Workspace, source: str, species: str) -> Extracts
 
     def logbooks() -> tuple[DataFrame, DataFrame]:
         events = saved_event_weights(workspace, source, species)
-        return modern.with_year(events), workspace.stage("log_summary", partial(modern.log_summary, events), settings)
+        basis = {"events": workspace.edition(EVENT_STAGE, settings)}
+        return modern.with_year(events), workspace.stage("log_summary", partial(modern.log_summary, events), basis)
 
     def books() -> DataFrame:
-        return workspace.stage("history", partial(merge_history, tables["catch_history"], species), settings)
+        return workspace.stage(HISTORY_STAGE, partial(merge_history, tables["catch_history"], species), settings)
 
     (events, logs), slips, history = workspace.concurrently(
         [logbooks, partial(saved_slip_catch, workspace, source, species), books]
     )
-    return Extracts(events, logs, slips, history)
+    editions = [workspace.edition(name, settings) for name in (EVENT_STAGE, SLIP_STAGE, HISTORY_STAGE)]
+    return Extracts(events, logs, slips, history, editions)
 
 
 def modern_catch(extracts: Extracts, source: str, scenario: Scenario) -> DataFrame:
@@ -115,9 +119,9 @@ def scenario_rates(extracts: Extracts, source: str, scenario: Scenario) -> DataF
 def reconstruct(
     workspace: Workspace, extracts: Extracts, source: str, scenario: Scenario
 ) -> tuple[DataFrame, DataFrame]:
-    """The reconstructed series of one scenario, and its rates. Stages that were saved before are reused."""
-    settings = {"source": source, **asdict(scenario)}
-    catch_settings = {"source": source, **scenario.catch_settings()}
+    """The reconstructed series of one scenario, and its rates. Stages saved from the same extracts are reused."""
+    basis = {"source": source, "extracts": extracts.editions}
+    settings, catch_settings = {**basis, **asdict(scenario)}, {**basis, **scenario.catch_settings()}
     series, rates = workspace.concurrently(
         [
             lambda: workspace.stage("modern_catch", partial(modern_catch, extracts, source, scenario), catch_settings),

@@ -27,6 +27,7 @@ from shoalmark.sources import Workspace, load, load_all, require_columns
 
 SLIP_CELL = ("slip_year", "period_code", "area_code", "subarea_code", "gear_code")
 SLIP_COLUMNS = (*SLIP_CELL, "species_code", "utilization_code", "weight", "weight_unit")
+SLIP_STAGE = "slip_catch_extract"
 LAST_SLIP_YEAR = 2005
 
 # The utilization codes of fish that were dumped or otherwise not landed.
@@ -139,7 +140,7 @@ def district_shares(slips: DataFrame, years: Sequence[int] = (1951, 1952)) -> Da
 def saved_slip_catch(workspace: Workspace, source: str, species: str) -> DataFrame:
     """The ``slip_catch`` of a source, extracted only if the workspace does not hold it yet."""
     return workspace.stage(
-        "slip_catch_extract",
+        SLIP_STAGE,
         lambda: slip_catch(*load_all(workspace.spark, source, "landing_slips", "species_codes"), species),
         {"source": source, "species": species},
     )

@@ -1,7 +1,8 @@
 -- The species' landings and discards since 1918 by year, major area and fishery.
 -- uses: modern_source_merge, reference_catch_ratios, observer_discard_rates, history_source_merge, early_gear_split
 WITH grid AS (
-    SELECT unnest(range(1918, (SELECT max(year) + 1 FROM modern_source_merge)))::INT AS year, major, fid, beta, gamma, delta,
+    SELECT unnest(range(1918, (SELECT max(year) + 1 FROM modern_source_merge)))::INT AS year, major, fid, beta, gamma,
+           delta,
            CASE fid WHEN 1 THEN 'trawl' WHEN 3 THEN 'trap' ELSE 'h&l' END AS fishery
     FROM reference_catch_ratios JOIN observer_discard_rates USING (major, fid)
 ), books AS (

@@ -11,7 +11,8 @@ WITH recorded AS (
     SELECT year, major, fid, gamma,
            CASE WHEN year <= 1938 THEN CASE fid WHEN 1 THEN 0.1 WHEN 3 THEN 0 ELSE 0.9 * beta END
                 WHEN fid = 1 THEN coalesce(nullif(trawl, 0), 0.1)
-                ELSE coalesce(CASE fid WHEN 3 THEN trap ELSE line * beta END, 0) * CASE WHEN trawl <> 0 THEN 1 ELSE 0.9 END
+                ELSE coalesce(CASE fid WHEN 3 THEN trap ELSE line * beta END, 0) * CASE
+                    WHEN trawl <> 0 THEN 1 ELSE 0.9 END
            END AS share
     FROM (SELECT unnest(range(1918, 1951))::INT AS year, * FROM reference_catch_ratios) LEFT JOIN recorded USING (major)
 )

@@ -21,6 +21,7 @@ WITH cells AS (
                 THEN least(trf_kg / 1000, pow(2, a + b * log2(trf_kg / 1000))) END AS estimate
     FROM cells JOIN years USING (nation, year) LEFT JOIN fits USING (nation)
 )
-SELECT nation, year, major, a, b, coalesce(trf - estimate, pop_kg / 1000) AS pop, coalesce(estimate, orf_kg / 1000) AS orf,
+SELECT nation, year, major, a, b, coalesce(trf - estimate, pop_kg / 1000) AS pop,
+       coalesce(estimate, orf_kg / 1000) AS orf,
        trf, estimate IS NOT NULL AS estimated
 FROM predicted

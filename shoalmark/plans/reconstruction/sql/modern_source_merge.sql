@@ -13,7 +13,8 @@ WITH sources AS (
            coalesce(sum(tonnes) FILTER (category = 'target'), 0) AS target,
            greatest(coalesce(sum(tonnes) FILTER (category = 'trf'), 0),
                     coalesce(sum(tonnes) FILTER (category IN ('landed', 'orf')), 0)) AS trf
-    FROM (SELECT *, CASE fid WHEN 1 THEN logs WHEN 5 THEN greatest(logs, slips) ELSE logs + slips END AS tonnes FROM sources)
+    FROM (SELECT *, CASE fid WHEN 1 THEN logs WHEN 5 THEN greatest(logs, slips) ELSE logs + slips END AS tonnes
+        FROM sources)
     GROUP BY ALL
 )
 SELECT *, CASE WHEN abs(trf - orf) < 1e-9 THEN 0 ELSE trf - orf END AS pop FROM wide

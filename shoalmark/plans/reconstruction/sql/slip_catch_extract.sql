@@ -17,7 +17,8 @@ WITH slips AS (
     GROUP BY year, major, class_no
     QUALIFY row_number() OVER (PARTITION BY year, major ORDER BY round(sum(kg), 6) DESC, class_no) = 1
 ), assigned AS (
-    SELECT * REPLACE (CASE WHEN fid = 0 THEN suggested ELSE fid END AS fid) FROM slips LEFT JOIN heaviest USING (year, major)
+    SELECT * REPLACE (CASE WHEN fid = 0 THEN suggested ELSE fid END AS fid) FROM slips
+    LEFT JOIN heaviest USING (year, major)
 )
 SELECT year, major, fid,
        coalesce(sum(kg) FILTER (is_landed AND class_no = 1), 0) AS landed,

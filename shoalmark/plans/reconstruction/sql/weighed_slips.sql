@@ -1,7 +1,8 @@
 -- The landing slips with a positive weight in kilograms, their major area, and 0 for missing codes.
 SELECT * FROM (
     SELECT slip_year, coalesce(period_code, 0) AS period_code, coalesce(area_code, 0) AS area_code,
-           coalesce(subarea_code, 0) AS subarea_code, coalesce(gear_code, 0) AS gear_code, species_code, utilization_code,
+           coalesce(subarea_code, 0) AS subarea_code, coalesce(gear_code, 0) AS gear_code, species_code,
+           utilization_code,
            CASE upper(trim(weight_unit, ' ')) WHEN 'PND' THEN weight / 2.20459::DOUBLE WHEN 'KGM' THEN weight
                 WHEN 'MET' THEN weight * 1000 END AS kg,
            CASE WHEN area_code BETWEEN 12 AND 20 OR area_code IN (28, 29) THEN 1 WHEN area_code BETWEEN 21 AND 24 THEN 3

@@ -44,14 +44,16 @@ def occurrence(events: DataFrame, polygons: DataFrame) -> DataFrame:
         .groupBy("polygon_id")
         .agg(F.count("*").alias("n_events"), F.sum("catch_kg").alias("catch_kg"))
     )
-    is_seabed = ~F.col("label").isin(*NOT_SEABED)
+    is_seabed = F.col("is_seabed")
     percents = {"event_percent": "n_events", "catch_percent": "catch_kg"}
     return (
         polygon_attributes(polygons, "label")
         .join(by_polygon, "polygon_id", "left")
         .groupBy("label")
         .agg(*(total(name).alias(name) for name in percents.values()))
-        .withColumns({name: 100 * share(F.when(is_seabed, F.col(of)), []) for name, of in percents.items()})
+        .withColumn("is_seabed", ~F.col("label").isin(*NOT_SEABED))
+        .withColumns({name: F.when(is_seabed, 100 * share(of, ["is_seabed"])) for name, of in percents.items()})
+        .drop("is_seabed")
     )
 
 

@@ -10,7 +10,8 @@ WITH edges AS (
     JOIN edges ON y BETWEEN south AND north
     GROUP BY inner_id, size, vertex, polygon_id
 ), nested AS (
-    SELECT inner_id, outer_id FROM tests WHERE covered AND inner_id <> outer_id GROUP BY inner_id, outer_id, size HAVING count(*) = size
+    SELECT inner_id, outer_id FROM tests WHERE covered AND inner_id <> outer_id GROUP BY inner_id, outer_id, size
+    HAVING count(*) = size
 ), depths AS (
     SELECT polygon_id, count(outer_id)::INT AS n_containers
     FROM (SELECT DISTINCT polygon_id FROM edges) LEFT JOIN nested ON inner_id = polygon_id

@@ -1,7 +1,8 @@
 -- Each ring's area and centroid, and whether it is a hole that repeats a solid.
 -- uses: polygon_edges
 WITH shifted AS (
-    SELECT *, min(x1) OVER ring AS x0, min(y1) OVER ring AS y0 FROM polygon_edges WINDOW ring AS (PARTITION BY polygon_id, ring_no)
+    SELECT *, min(x1) OVER ring AS x0, min(y1) OVER ring AS y0
+    FROM polygon_edges WINDOW ring AS (PARTITION BY polygon_id, ring_no)
 ), rings AS (
     SELECT layer, polygon_id, ring_no, is_hole, count(*)::INT AS n_vertices,
            abs(sum(radians(x2 - x1) * (sin(radians(y1)) + sin(radians(y2))))) * 6371 * 6371 / 2 AS area,

@@ -7,7 +7,8 @@ WITH positions AS (
            coalesce(sum(kg) FILTER (taxon = 'roundfish'), 0) AS roundfish,
            coalesce(sum(kg) FILTER (taxon = 'shark'), 0) AS shark,
            coalesce(sum(kg) FILTER (taxon = 'invertebrate'), 0) AS invertebrate,
-           coalesce(sum(kg) FILTER (coalesce(taxon, '') NOT IN ('rockfish', 'flatfish', 'roundfish', 'shark', 'invertebrate')), 0) AS other,
+           coalesce(sum(kg) FILTER (coalesce(taxon, '') NOT IN ('rockfish', 'flatfish', 'roundfish', 'shark',
+               'invertebrate')), 0) AS other,
            sum(kg) AS kg
     FROM coded_catch LEFT JOIN species_codes USING (species_code)
     WHERE longitude < 0 AND latitude > 0 AND kg > 0

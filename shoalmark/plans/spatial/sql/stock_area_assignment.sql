@@ -17,7 +17,8 @@ WITH corners (place, x1, y1) AS (
            CASE WHEN major = 3 OR minor = 25 THEN '3C' WHEN minor IN (26, 27) THEN '3D'
                 WHEN major = 5 OR minor = 8 AND locality IN (0, 1, 2, 3, 4, 5, 7, 8, 9, 10, 13) THEN '5AB'
                 WHEN major IN (7, 8) OR minor = 8 AND locality IN (6, 11, 12, 14, 15) THEN '5CD'
-                WHEN minor IN (31, 34) THEN '5ES' WHEN minor = 35 THEN '5EN' WHEN major = 1 THEN 'SG' ELSE '' END AS assessment_area,
+                WHEN minor IN (31, 34) THEN '5ES' WHEN minor = 35 THEN '5EN'
+                    WHEN major = 1 THEN 'SG' ELSE '' END AS assessment_area,
            CASE WHEN major = 5 OR minor = 8 AND locality IN (0, 1, 2, 7, 8, 9, 10, 13) THEN 'GS'
                 WHEN minor = 8 AND locality IN (3, 4, 5) THEN 'MI'
                 WHEN major IN (7, 8) OR minor = 8 AND locality IN (6, 11, 12, 14, 15) THEN 'MR' ELSE '' END AS gully,
@@ -26,7 +27,8 @@ WITH corners (place, x1, y1) AS (
     FROM fishing_event_records LEFT JOIN moved USING (x, y)
 )
 SELECT database_name, trip_id, event_id, assessment_area, gully,
-       CASE WHEN major IN (3, 4) THEN 'major-3+4' WHEN major IN (7, 8) THEN 'major-7+8' WHEN gully <> '' THEN 'gully-' || gully
+       CASE WHEN major IN (3, 4) THEN 'major-3+4' WHEN major IN (7, 8) THEN 'major-7+8'
+           WHEN gully <> '' THEN 'gully-' || gully
             ELSE '' END AS area_group,
        major_adj,
        CASE WHEN major_adj = 1 THEN '4B' WHEN major_adj IN (3, 4) THEN '3CD' WHEN major_adj IN (5, 6) THEN '5AB'

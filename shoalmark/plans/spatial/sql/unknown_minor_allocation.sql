@@ -17,6 +17,7 @@ SELECT database_name, trip_id, event_id,
        CASE WHEN minor = 12 OR allocated AND turn <= northern THEN '5AB'
             WHEN minor = 20 OR allocated AND turn <= northern + southern THEN '3CD' ELSE '4B' END AS stock,
        allocated
-FROM (SELECT *, row_number() OVER (PARTITION BY year, allocated ORDER BY event_date, database_name, trip_id, event_id) AS turn
+FROM (SELECT *, row_number() OVER (PARTITION BY year, allocated ORDER BY event_date, database_name, trip_id, event_id)
+    AS turn
       FROM inshore)
 JOIN quotas USING (year)

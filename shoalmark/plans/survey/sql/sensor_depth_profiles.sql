@@ -6,7 +6,8 @@ WITH averages AS (
     GROUP BY ALL
 ), placed AS (
     SELECT *, nullif(reading, 0) AS value,
-           coalesce(ceil(max(reading) FILTER (attribute_code = 2) OVER (PARTITION BY set_id, datafile, read_at)), 0)::INT AS depth_m
+           coalesce(ceil(max(reading) FILTER (attribute_code = 2) OVER (PARTITION BY set_id, datafile, read_at)),
+               0)::INT AS depth_m
     FROM averages
 )
 SELECT set_id, datafile, depth_m, count(DISTINCT read_at) AS n_moments,

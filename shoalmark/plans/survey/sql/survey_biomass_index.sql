@@ -9,7 +9,8 @@ WITH areas AS (
     WHERE area IS NOT NULL
     GROUP BY series_code, survey_year, stratum_id, area
 )
-SELECT series_code, survey_year, sum(n)::BIGINT AS n_tows, sum(positives)::BIGINT AS n_positive, count(*)::INT AS n_strata,
+SELECT series_code, survey_year, sum(n)::BIGINT AS n_tows, sum(positives)::BIGINT AS n_positive,
+       count(*)::INT AS n_strata,
        sum(biomass) AS biomass_t, sqrt(sum(variance)) / 1000 AS se_t,
        coalesce(sqrt(sum(variance)) / 1000 / nullif(sum(biomass), 0), 0) AS cv
 FROM strata

@@ -2,7 +2,8 @@
 WITH tows AS (
     SELECT set_id, stratum_id, CASE WHEN door_m > 0 THEN door_m ELSE 72 END AS width,
            CASE WHEN distance_km > 0 THEN distance_km
-                ELSE CASE WHEN speed_kmh > 0 THEN speed_kmh ELSE 5.7 END * date_diff('minute', start_time, end_time) / 60
+                ELSE CASE WHEN speed_kmh > 0 THEN speed_kmh
+                    ELSE 5.7 END * date_diff('minute', start_time, end_time) / 60
            END AS length
     FROM survey_sets
     WHERE gear_code = 1 AND coalesce(usability, 1) IN (1, 2, 6)

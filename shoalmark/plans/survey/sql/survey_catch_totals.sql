@@ -1,6 +1,7 @@
 -- The species' tonnes, and the sets that caught it, for every series and year.
 WITH hauls AS (
-    SELECT series_code, survey_year, list_sum([entry.weight_kg FOR entry IN catches IF entry.species_code = '396']) AS kg
+    SELECT series_code, survey_year,
+           list_sum([entry.weight_kg FOR entry IN catches IF entry.species_code = '396']) AS kg
     FROM survey_sets
 )
 SELECT series_code, survey_year, count(kg) AS n_sets, coalesce(sum(kg), 0) / 1000 AS tonnes

@@ -5,9 +5,11 @@ WITH surveys AS (
     FROM survey_strata
     QUALIFY row_number() OVER (PARTITION BY survey_id ORDER BY stratum_id) = 1
 ), gathered AS (
-    SELECT series, count(*)::INT AS n_surveys, min(text) AS text, list(words ORDER BY survey_id) AS texts FROM surveys GROUP BY series
+    SELECT series, count(*)::INT AS n_surveys, min(text) AS text, list(words ORDER BY survey_id) AS texts FROM surveys
+    GROUP BY series
 ), parts AS (
-    SELECT *, [word FOR word IN flatten(texts) IF regexp_full_match(word, '(19|20)[0-9]{2}|2100')] AS years FROM gathered
+    SELECT *, [word FOR word IN flatten(texts) IF regexp_full_match(word, '(19|20)[0-9]{2}|2100')] AS years
+    FROM gathered
 )
 SELECT series, n_surveys,
        CASE WHEN n_surveys = 1 THEN text ELSE trim(concat(

@@ -6,7 +6,8 @@ WITH strata AS (
     WHERE species_code = '396' AND n > 0 AND area_km2 > 0
 ), shared AS (
     SELECT *, greatest(round_even(100 * n / sum(n) OVER survey, 0), 1)::INT AS n_proportional,
-           greatest(round_even(100 * area_km2 * sigma / nullif(sum(area_km2 * sigma) OVER survey, 0), 0), 1)::INT AS n_optimal
+           greatest(round_even(100 * area_km2 * sigma / nullif(sum(area_km2 * sigma) OVER survey, 0), 0), 1)::INT
+               AS n_optimal
     FROM strata
     WINDOW survey AS (PARTITION BY survey_id)
 )

@@ -31,9 +31,9 @@ class KeyedTable:
     locality: Column
     buckets: int = 16
 
-    def applied_loads(self) -> list[int]:
-        """The numbers of the loads applied so far. Loads must be applied in ascending order."""
-        return sorted(manifest["last_load"] for _, manifest in self.workspace.versions(self.name))
+    def applied_loads(self) -> dict[int, object]:
+        """The loads applied so far, each with the note that came with it."""
+        return {manifest["last_load"]: manifest["note"] for _, manifest in self.workspace.versions(self.name)}
 
     def read(self) -> DataFrame | None:
         """The current table, or None before the first load."""
@@ -46,8 +46,8 @@ class KeyedTable:
         held = [set(self._paths(manifest, manifest["folders"])) for _, manifest in versions]
         return sorted(set().union(*held) - held[0]) if held else []
 
-    def merge(self, load: int, rows: DataFrame) -> None:
-        """Insert the load's new keys and update its known ones. A load that was applied before is skipped."""
+    def merge(self, load: int, rows: DataFrame, note: object = None) -> None:
+        """Insert the load's new keys and update its known ones. Numbers must ascend: an earlier one is skipped."""
         state = self._state()
         if state and load <= state["last_load"]:
             return
@@ -65,10 +65,8 @@ class KeyedTable:
         merged.select("*", bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(version.path)
         written = [entry.removeprefix(f"{BUCKET}=") for entry in version.names() if entry.startswith(f"{BUCKET}=")]
         folders = {**state.get("folders", {}), **dict.fromkeys(written, version.path.rpartition("/")[2])}
-        version.write_json(
-            MANIFEST,
-            {"last_load": load, "buckets": self.buckets, "folders": folders, "schema": merged.schema.jsonValue()},
-        )
+        layout = {"buckets": self.buckets, "folders": folders, "schema": merged.schema.jsonValue()}
+        version.write_json(MANIFEST, {"last_load": load, "note": note, **layout})
 
     def _state(self) -> dict:
         return next((manifest for _, manifest in self.workspace.versions(self.name)), {})

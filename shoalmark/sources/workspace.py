@@ -72,10 +72,13 @@ class Workspace:
 
     def saved(self, name: str, settings: Mapping | None = None) -> DataFrame | None:
         """The newest complete table of that name, made with ``settings`` if they are given."""
-        for version, manifest in self.versions(name):
-            if settings is None or manifest["settings"] == _plain(settings):
-                return self._read(version, manifest)
-        return None
+        found = self._newest(name, settings)
+        return None if found is None else self._read(*found)
+
+    def edition(self, name: str, settings: Mapping) -> str:
+        """Name a saved stage's version. A stage that builds on it lists this in its settings, to notice a refresh."""
+        version, _ = self._newest(name, settings)
+        return version.path.removeprefix(f"{self.root.path}/")
 
     def stage(self, name: str, build: Callable[[], DataFrame], settings: Mapping) -> DataFrame:
         """Reuse the table that was saved with these settings, or else build and save it."""
@@ -125,6 +128,12 @@ class Workspace:
         """The folder for an output's next version. One run at a time may write a given output."""
         return self.root / name / f"v{max(self._version_numbers(name), default=0) + 1:05d}"
 
+    def _newest(self, name: str, settings: Mapping | None) -> tuple[Folder, dict] | None:
+        for version, manifest in self.versions(name):
+            if settings is None or manifest["settings"] == _plain(settings):
+                return version, manifest
+        return None
+
     def _version_numbers(self, name: str) -> list[int]:
         return [int(entry[1:]) for entry in (self.root / name).names() if re.fullmatch(r"v\d+", entry)]
 

@@ -60,6 +60,12 @@ def test_resampled_mean_lengths_spread_like_a_plain_bootstrap(spark, tmp_path):
     assert {row["boot_length_cm"] for row in by_sex[1]} == {34}
 
 
+def test_histograms_of_another_measure(spark):
+    fish = table(spark, "specimens", [fish_row(weight_g=grams) for grams in (1.0, 100.0, 101.0, 350.0, 0.0, None)])
+    bins = lengths.histograms(fish, table(spark, "bio_samples", [sample_row(1)]), "weight", min_fish=4)
+    assert keyed(bins, "weight_bin", "n_tail", value="cumulative") == {(1, 4): 0.5, (2, 2): 0.75, (4, 1): 1}
+
+
 def test_backfill_keeps_other_columns_and_can_be_repeated(spark, tmp_path):
     tow = tow_row(stratum_id=7)
     samples = [sample_row(1, set_id=tow["set_id"], stratum_id=3), sample_row(2, set_id=tow["set_id"]), sample_row(3)]

@@ -118,3 +118,5 @@ def test_event_totals_resume_between_loads(spark, tmp_path):
     landed = keyed(resumed, "trip_id", "first_load", "last_load", value="landed_kg")
     assert landed == {(1, 1, 4): 300, (99_999, 3, 3): 100}
     assert_same_rows(records(loads.event_totals_upsert(spark, source, tmp_path)), records(resumed))
+    with pytest.raises(ValueError, match="Load 4 was applied from 2016-07-01 to the end"):
+        loads.event_totals_upsert(spark, source, tmp_path, [*loads.LOAD_STARTS, "2019-01-01"])

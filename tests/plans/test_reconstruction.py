@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from shoalmark.plans.catch.events import catch_event_extract
 from shoalmark.plans.reconstruction import modern, runs
 from shoalmark.plans.reconstruction.scenario import REPORTED_FROM, Scenario
 from shoalmark.plans.reconstruction.series import supplement_targets
@@ -85,6 +86,15 @@ def test_a_stopped_run_resumes_from_its_saved_stages(spark, source, tmp_path, mo
     assert note["settings"]["reference_years"] == [1997, 2005]
 
 
+def test_later_stages_follow_a_refreshed_extract(spark, source, tmp_path):
+    runs.catch_reconstruction(spark, source, tmp_path)
+    write_source(tmp_path / "in", merged_catch=[*CATCH, *tow(2009, 4, 0)])
+    catch_event_extract(spark, source, tmp_path, refresh=True)
+    series = keyed(runs.catch_reconstruction(spark, source, tmp_path), "year", "major", "fid", value="landed")
+    assert series[2009, 5, 1] == 4
+    assert len(list(Workspace(spark, tmp_path).versions("history"))) == 1
+
+
 def test_each_scenario_changes_what_it_should(spark, source, tmp_path):
     scenarios = {name: settings for name, (settings, *_) in SCENARIOS.items()}
     results = runs.reconstruction_sensitivity_runs(spark, source, tmp_path, scenarios)

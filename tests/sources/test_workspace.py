@@ -94,6 +94,6 @@ def test_loads_are_merged_exactly_once(spark, tmp_path, stop_before_manifest):
     for load in (2, 2, 1):
         merge(load, (2, 100), (6, 60))
     assert keyed(totals.read(), "key", value="n") == {1: 10, 2: 121, 6: 60, None: 7}
-    assert totals.applied_loads() == [0, 1, 2]
+    assert sorted(totals.applied_loads()) == [0, 1, 2]
     assert [folder.name for folder in max((tmp_path / "totals").iterdir()).glob("bucket=*")] == ["bucket=2"]
     assert totals.superseded_folders() == [f"{tmp_path}/totals/v00002/bucket=2"]
