@@ -15,6 +15,7 @@ from shoalmark.sources.schemas import MERGED_CATCH
 from shoalmark.streaming.feeds import arriving_files, start
 
 TABLE = "season_totals"
+STATE_PARTITIONS = 4
 
 
 def season_totals(catch: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def start_catch_totals(
         workspace.save(TABLE, totals, {"source": arrivals, "batch": batch})
 
     catch = arriving_files(workspace.spark, arrivals, MERGED_CATCH, files_per_batch)
-    return start(season_totals(catch), workspace, TABLE, "complete", save, every)
+    return start(season_totals(catch), workspace, TABLE, "complete", save, STATE_PARTITIONS, every)
 
 
 @job

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoalmark.sources import Workspace
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the files that appear in a folder, under a declared schema."""
@@ -25,17 +27,27 @@ def start(
     name: str,
     output_mode: str,
     write_batch: Callable[[DataFrame, int], None],
+    state_partitions: int,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream. It looks for files ``every`` so often, or else stops when it has caught up.
 
     After a failure Spark repeats the last batch under the same number, which ``write_batch`` must tolerate.
+    Every batch commits every state partition, and adaptive execution cannot merge them, so their number
+    is chosen here and not taken from the batch jobs. It is fixed when the checkpoint is first written.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (workspace.root / f"{name}.checkpoint").path)
         .foreachBatch(write_batch)
         .trigger(**trigger)
-        .start()
     )
+    # A stream copies the session's settings as it starts, so the change is needed for that moment only.
+    settings = stream.sparkSession.conf
+    batch_partitions = settings.get(SHUFFLE_PARTITIONS)
+    settings.set(SHUFFLE_PARTITIONS, state_partitions)
+    try:
+        return writer.start()
+    finally:
+        settings.set(SHUFFLE_PARTITIONS, batch_partitions)

@@ -45,12 +45,17 @@ def minutes_table(workspace: Workspace, buckets: int = 16) -> KeyedTable:
 
 
 def start_sensor_minutes(
-    table: KeyedTable, arrivals: str, files_per_batch: int | None = None, every: str | None = None
+    table: KeyedTable,
+    arrivals: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start the stream that merges each batch's new readings into the table.
 
     A retransmission may come at any time, so the state store keeps every distinct reading. It is
-    spread over the executors by the whole reading, not by file, and should be held in RocksDB.
+    spread by the whole reading, not by file, over ``state_partitions`` (by default one per core),
+    and should be held in RocksDB.
     """
 
     def merge(readings: DataFrame, batch: int) -> None:
@@ -62,16 +67,23 @@ def start_sensor_minutes(
         finally:
             sums.unpersist()
 
-    readings = arriving_files(table.workspace.spark, arrivals, SENSOR_READINGS, files_per_batch)
-    return start(first_arrivals(readings), table.workspace, table.name, "append", merge, every)
+    spark = table.workspace.spark
+    readings = arriving_files(spark, arrivals, SENSOR_READINGS, files_per_batch)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    return start(first_arrivals(readings), table.workspace, table.name, "append", merge, partitions, every)
 
 
 @job
 def follow_sensor_minutes(
-    spark: SparkSession, source: str, out: str | None = None, files_per_batch: int | None = None, buckets: int = 16
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Bring the per-minute sensor summaries up to date with the files that have arrived in the ``source`` folder."""
     table = minutes_table(Workspace(spark, out), buckets)
-    start_sensor_minutes(table, source, files_per_batch).awaitTermination()
+    start_sensor_minutes(table, source, files_per_batch, state_partitions).awaitTermination()
     sums = table.read()
     return minute_summaries(minute_sums(spark.createDataFrame([], SENSOR_READINGS)) if sums is None else sums)

@@ -60,7 +60,7 @@ def test_catch_rows_count_once_across_a_restart(spark, arrivals, tmp_path, crash
 
 def test_retransmitted_readings_count_once_across_a_restart(spark, arrivals, tmp_path, crash):
     def follow():
-        return follow_sensor_minutes(spark, arrivals, tmp_path / "out", files_per_batch=1)
+        return follow_sensor_minutes(spark, arrivals, tmp_path / "out", files_per_batch=1, state_partitions=3)
 
     def reading(day, second, value):
         return "net.log", None, datetime(2020, 6, day, 8, 0, second), 1, value
@@ -73,3 +73,5 @@ def test_retransmitted_readings_count_once_across_a_restart(spark, arrivals, tmp
     deliver(arrivals, "sensor_readings", [reading(9, 1, 6.0)])
     minutes = {start.day: list(row.values())[3:] for start, row in keyed(follow(), "minute_start").items()}
     assert minutes == {9: [2, 5, 4, 6], 1: [1, 7, 7, 7]}
+    assert len(list((tmp_path / "out" / "sensor_minutes.checkpoint").glob("state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
