@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.operators.regression import keyed_schema
 
-POLISHED_STARTS = 48
+POLISHED_STARTS = 24
 MAX_STEPS = 400
 MAX_DAMPING = 1e9
 
@@ -74,8 +74,8 @@ def parameter_grid(*axes: np.ndarray) -> np.ndarray:
 def least_squares(curve: Curve, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
     """The best parameters within bounds and their weighted sum of squares.
 
-    The most promising starts are polished together by Levenberg-Marquardt steps, in which a
-    parameter that presses against a bound is held there.
+    The best starts overall, and the best of each stretch of the list, are polished together by
+    Levenberg-Marquardt steps, in which a parameter that presses against a bound is held there.
     """
     low, high = np.array(list(curve.bounds.values()), dtype=float).T
     identity = np.eye(len(low))
@@ -89,7 +89,9 @@ def least_squares(curve: Curve, x: np.ndarray, y: np.ndarray, weight: np.ndarray
         return np.square(residuals(parameters)).sum(axis=-1)
 
     proposed = np.clip(np.nan_to_num(curve.starts(x, y, weight)), low, high)
-    best = proposed[np.argsort(cost(proposed), kind="stable")[:POLISHED_STARTS]]
+    ranked = np.argsort(cost(proposed), kind="stable")
+    _, leaders = np.unique(ranked * POLISHED_STARTS // len(proposed), return_index=True)
+    best = proposed[np.union1d(ranked[:POLISHED_STARTS], ranked[leaders])]
     best_cost, damping = cost(best), np.full(len(best), 1e-3)
     for _ in range(MAX_STEPS):
         errors, nudge = residuals(best), 1e-7 * (np.abs(best) + 1e-3)

@@ -24,6 +24,10 @@ MIN_AGES = 5
 # The two ages at which the general curve takes the lengths y1 and y2.
 YOUNG_AGE, OLD_AGE = 5, 80
 
+# The values of its parameters a and b from which a search starts.
+GENERAL_RATES = np.geomspace(0.001, 1, 14)
+GENERAL_POWERS = np.geomspace(0.1, 10, 12)
+
 # A curve that spans no more than this, or misses by less than that, has no residuals worth reading.
 FLAT_CURVE_CM = 2.0
 PERFECT_FIT_CM = 1e-5
@@ -33,9 +37,12 @@ def _von_bertalanffy(age, linf, k, t0):
     return -linf * np.expm1(-k * (age - t0))
 
 
+def _progress(age, a):
+    return np.expm1(-a * (age - YOUNG_AGE)) / np.expm1(-a * (OLD_AGE - YOUNG_AGE))
+
+
 def _general_curve(age, a, b, y1, y2):
-    progress = np.expm1(-a * (age - YOUNG_AGE)) / np.expm1(-a * (OLD_AGE - YOUNG_AGE))
-    return np.maximum(1e-8, y1**b + (y2**b - y1**b) * progress) ** (1 / b)
+    return np.maximum(1e-8, y1**b + (y2**b - y1**b) * _progress(age, a)) ** (1 / b)
 
 
 def _best_scale(shapes: np.ndarray, length: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -51,9 +58,20 @@ def _von_bertalanffy_starts(age, length, weight):
 
 def _general_curve_starts(age, length, weight):
     young_share = np.concatenate([np.linspace(0.025, 1, 40), np.geomspace(1.1, 50, 10)])
-    a, b, part = parameter_grid(np.geomspace(0.001, 1, 14), np.geomspace(0.1, 10, 12), young_share).T
+    a, b, part = parameter_grid(GENERAL_RATES, GENERAL_POWERS, young_share).T
     y2 = _best_scale(_general_curve(age, a[:, None], b[:, None], 50 * part[:, None], 50.0) / 50, length, weight)
-    return np.column_stack([a, b, part * y2, y2])
+    pinned = (_through_first_point(age[::step], length[::step]) for step in (1, -1))
+    return np.vstack([np.column_stack([a, b, part * y2, y2]), *pinned])
+
+
+def _through_first_point(age, length):
+    """A very short fish at either end is met by a plunge so steep that no plain grid would find it."""
+    a, b, far_end = parameter_grid(GENERAL_RATES, GENERAL_POWERS, np.linspace(length.min(), length.max(), 40)).T
+    near, far = _progress(age[0], a), _progress(age[-1], a)
+    with np.errstate(all="ignore"):
+        rise = (far_end**b - length[0] ** b) / (far - near)
+        young = length[0] ** b - rise * near
+        return np.column_stack([a, b, young ** (1 / b), (young + rise) ** (1 / b)])
 
 
 VON_BERTALANFFY = Curve({"linf": (1, 500), "k": (0.01, 2), "t0": (-20, 10)}, _von_bertalanffy, _von_bertalanffy_starts)

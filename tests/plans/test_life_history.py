@@ -76,6 +76,12 @@ def test_awkward_samples_still_reach_the_best_fit(seed):
         assert least_squares(curve, age, mature, np.ones(len(age)))[1] <= 1.001 * best + 1e-6
 
 
+def test_the_general_curve_can_plunge_to_a_mistyped_last_length():
+    age, length = np.array([12.0, 30, 41, 77, 106]), np.array([90.3, 99.7, 87.3, 96.4, 9.6])
+    best = searched_minimum(general_curve, growth.GENERAL_CURVE.bounds, age, length)
+    assert least_squares(growth.GENERAL_CURVE, age, length, np.ones(5))[1] <= 1.005 * best
+
+
 def test_growth_curve_minimises_the_error_over_all_fish(spark, grown, source, tmp_path):
     age, length = grown
     fits = keyed(growth.growth_curve_fit(spark, source, tmp_path), "species_code", "sex")
