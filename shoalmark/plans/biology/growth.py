@@ -34,14 +34,17 @@ PERFECT_FIT_CM = 1e-5
 
 
 def _von_bertalanffy(age, linf, k, t0):
+    """Length that closes on ``linf`` at the rate ``k``, from zero at the age ``t0``."""
     return -linf * np.expm1(-k * (age - t0))
 
 
 def _progress(age, a):
+    """How far growth at the rate ``a`` has come: 0 at the young anchor age and 1 at the old one."""
     return np.expm1(-a * (age - YOUNG_AGE)) / np.expm1(-a * (OLD_AGE - YOUNG_AGE))
 
 
 def _general_curve(age, a, b, y1, y2):
+    """Length whose power ``b`` grows as von Bertalanffy's does."""
     return np.maximum(1e-8, y1**b + (y2**b - y1**b) * _progress(age, a)) ** (1 / b)
 
 
@@ -51,12 +54,14 @@ def _best_scale(shapes: np.ndarray, length: np.ndarray, weight: np.ndarray) -> n
 
 
 def _von_bertalanffy_starts(age, length, weight):
+    """A grid of shapes, each at its best size."""
     k, t0 = parameter_grid(np.geomspace(0.01, 2, 60), np.linspace(-20, 10, 61)).T
     linf = _best_scale(_von_bertalanffy(age, 1.0, k[:, None], t0[:, None]), length, weight)
     return np.column_stack([linf, k, t0])
 
 
 def _general_curve_starts(age, length, weight):
+    """A grid of shapes, drawn at a typical 50 cm and then resized, and of curves through either end point."""
     young_share = np.concatenate([np.linspace(0.025, 1, 40), np.geomspace(1.1, 50, 10)])
     a, b, part = parameter_grid(GENERAL_RATES, GENERAL_POWERS, young_share).T
     y2 = _best_scale(_general_curve(age, a[:, None], b[:, None], 50 * part[:, None], 50.0) / 50, length, weight)

@@ -40,10 +40,12 @@ SHARE_CLASSES = (0, 0.05, 0.1, 0.25, 0.5)
 
 
 def _double_normal(age, full_age, width):
+    """The left half of a bell curve, and 1 from its peak onward."""
     return np.exp(-np.square(np.minimum(age - full_age, 0)) / width)
 
 
 def _logistic(age, age50, years_to_95):
+    """A logistic curve given by its ages at 50% and at 95%."""
     return 1 / (1 + 19.0 ** ((age50 - age) / years_to_95))
 
 

@@ -40,7 +40,13 @@ SORT_CODES = {
 
 SPECIMEN_COLUMNS = ("specimen_id", "sample_id", "sex", "age", "length_mm", "weight_g")
 SAMPLE_COLUMNS = (
-    *("sample_id", "species_code", "sample_date", "trip_start", "trip_type", "category_code", "source_code"),
+    "sample_id",
+    "species_code",
+    "sample_date",
+    "trip_start",
+    "trip_type",
+    "category_code",
+    "source_code",
     *AREA_LEVELS,
 )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -69,15 +69,26 @@ def merge_databases(extracts: Sequence[DataFrame]) -> DataFrame:
 
 @job
 def commercial_catch_merge(
-    spark: SparkSession, source: str, out: str | None = None, species: str = DEFAULT_SPECIES, refresh: bool = False
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    species: str = DEFAULT_SPECIES,
+    database_sources: Mapping[str, str] | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
-    """Merge a species' catch from the overlapping databases into one numbered event table, without double counts."""
+    """Merge a species' catch from the overlapping databases into one numbered event table, without double counts.
+
+    ``database_sources`` gives the source of any database whose catch table is kept apart from the others.
+    """
     workspace = Workspace(spark, out, refresh)
-    catch = load(spark, source, "merged_catch")
 
     def extract(database: str) -> DataFrame:
-        build = partial(database_extract, catch, database, species)
-        return workspace.stage(f"{database.lower()}_catch", build, {"source": source, "species": species})
+        own_source = (database_sources or {}).get(database, source)
+        return workspace.stage(
+            f"{database.lower()}_catch",
+            lambda: database_extract(load(spark, own_source, "merged_catch"), database, species),
+            {"source": own_source, "species": species},
+        )
 
     extracts = workspace.concurrently(partial(extract, database) for database in DATABASES)
     return workspace.save("commercial_catch", merge_databases(extracts), {"source": source, "species": species})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shoalmark.functions.aggregates import DeltaMoments, spread_of
 from shoalmark.functions.dates import minutes_crossed
 from shoalmark.functions.fleet import DEFAULT_SPECIES
 from shoalmark.functions.numbers import or_else, or_zero, positive, ratio
+from shoalmark.functions.rules import first_match
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.reshape import crosstab
 from shoalmark.plans.catch.composition import accompanying_catch
@@ -85,21 +88,23 @@ def with_survey_totals(moments: DataFrame) -> DataFrame:
     return rows.select(or_else(F.col("stratum_id").cast("string"), "Total").alias("stratum"), "*").drop("stratum_id")
 
 
-def allocate_tows(moments: DataFrame, budget: int = 100) -> DataFrame:
+def allocate_tows(moments: DataFrame, budget: int = 100, preference: Mapping[int, float] | None = None) -> DataFrame:
     """Share each survey's tows among its strata as in the past, and for least variance (Neyman allocation).
 
-    ``moments`` are those of one species. Every stratum keeps at least one tow.
+    ``moments`` are those of one species. Every stratum keeps at least one tow. ``preference`` makes
+    the variance of some strata, by id, count for more or for less than that of the others.
     """
     p, survey = F.col("p"), Window.partitionBy("survey_id")
     sigma = or_zero(F.sqrt((1 - p) * (F.col("rho") ** 2 + p) * F.col("mu") ** 2))
     stake = F.col("area_km2") * sigma
+    favour = first_match(((F.col("stratum_id") == key, weight) for key, weight in (preference or {}).items()), 1.0)
 
     def whole_tows(weight: Column) -> Column:
         return F.greatest(F.bround(ratio(budget * weight, F.sum(weight).over(survey), 0.0)), F.lit(1)).cast("int")
 
     return (
         moments.where("n > 0 AND area_km2 > 0")
-        .withColumns({"n_proportional": whole_tows(F.col("n")), "n_optimal": whole_tows(stake)})
+        .withColumns({"n_proportional": whole_tows(F.col("n")), "n_optimal": whole_tows(stake * F.sqrt(favour))})
         .withColumns({"sigma": sigma, "cv_optimal": ratio(stake / F.sqrt("n_optimal"), "biomass_t")})
     )
 
@@ -144,10 +149,15 @@ def stratum_density_moments(
 
 @job
 def survey_tow_allocation(
-    spark: SparkSession, source: str, species: str = DEFAULT_SPECIES, budget: int = 100, group: str = "rockfish"
+    spark: SparkSession,
+    source: str,
+    species: str = DEFAULT_SPECIES,
+    budget: int = 100,
+    group: str = "rockfish",
+    preference: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """Allocate a budget of tows among each survey's strata, for one species of a group, and predict the precision."""
-    allocation = allocate_tows(_species_moments(spark, source, species, group), budget)
+    allocation = allocate_tows(_species_moments(spark, source, species, group), budget, preference)
     return allocation.select("stratum_id", "survey_id", "sigma", "n_proportional", "n_optimal", "cv_optimal")
 
 

@@ -186,13 +186,11 @@ def historical_survey_preps(
     strata, polygons = load_all(spark, source, "survey_strata", "area_polygons")
     tows = saved_tows(workspace, source, species, sorted({rule.series_code for rule in rules.values()}))
     judged = materialize(judge_tows(with_waters(tows, polygons), rules))
+    identity = ("preparation", "set_id", "series_code", "survey_year", "vessel_id", "waters")
     kept = (
         judged.where(F.col("drop_reason").isNull())
         .join(broadcast_if_small(materialize(redrawn_areas(judged, strata, rules))), BAND)
-        .select(
-            *("preparation", "set_id", "series_code", "survey_year", "vessel_id", "waters"),
-            *("stratum", "area_km2", "borrowed", "door_m", "distance_km", "weight_kg", "density"),
-        )
+        .select(*identity, "stratum", "area_km2", "borrowed", "door_m", "distance_km", "weight_kg", "density")
     )
     settings = {"source": source, "species": species, **{name: asdict(rule) for name, rule in rules.items()}}
     kept = workspace.save("historical_tows", kept, settings)

@@ -6,15 +6,20 @@ import pytest
 from shoalmark.plans.biology import ageing_error, ages, lengths, linkage, maturity, otoliths, sampling, specimens
 from shoalmark.sources import Workspace
 from tests.rows import SPECIES, catch_row, fish_row, sample_row, stratum_row, tow_row
-from tests.support import grouped, keyed, physical_plan, records, report_rows, table, write_source
+from tests.support import grouped, keyed, records, report_rows, table, write_source
 
 
 def test_one_species_of_the_specimen_table_can_be_read_alone(spark, tmp_path):
     samples = [sample_row(1), sample_row(2, species_code="042"), sample_row(3, minor=11, locality=8)]
-    source = write_source(tmp_path, bio_samples=samples, specimens=[fish_row(number) for number in (1, 2, 3, 3, 4)])
-    sharks = specimens.specimen_extract(spark, source, tmp_path).where("species_code = '042'")
-    assert list(keyed(sharks, "sample_id")) == [2]
-    assert "PartitionFilters: [isnotnull(species_code" in physical_plan(sharks)
+    samples.append(sample_row(5, species_code=""))
+    source = write_source(tmp_path, bio_samples=samples, specimens=[fish_row(number) for number in (1, 2, 3, 3, 4, 5)])
+    extract = specimens.specimen_extract(spark, source, tmp_path)
+    assert keyed(extract, "sample_id", value="species_code") == {1: "396", 2: "042", 5: ""}
+
+    [other_species] = tmp_path.glob("specimens/*/species_code=396/*.parquet")
+    # Made up for the test: opening this file would fail.
+    other_species.write_bytes(b"not parquet")
+    assert list(keyed(extract.where("species_code = '042'"), "sample_id")) == [2]
     removed = {"year": "2000", "seamount": "Dellwood", "n_samples": "1", "n_fish": "2"}
     assert report_rows(tmp_path, "seamount_specimens") == [removed]
 

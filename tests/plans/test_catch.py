@@ -26,6 +26,13 @@ def test_events_take_one_shuffle_and_read_only_what_is_used(spark, tmp_path):
         events.event_records(catch.drop("depth_m"))
 
 
+def test_filters_reach_the_scan_and_code_tables_are_constants(spark, tmp_path):
+    catch = load(spark, write_source(tmp_path, merged_catch=[catch_row()]), "merged_catch")
+    plan = physical_plan(databases.database_extract(catch, "ARCHIVE", "042"))
+    assert "EqualTo(database_name,ARCHIVE)" in plan and "EqualTo(species_code,042)" in plan
+    assert "from_json" not in plan
+
+
 def test_saved_extracts_are_reused_until_refreshed(spark, tmp_path):
     source, out = write_source(tmp_path / "in", merged_catch=[catch_row()], species_codes=SPECIES), tmp_path / "out"
     jobs = events.catch_event_extract, events.density_map_points, databases.commercial_catch_merge
@@ -35,6 +42,14 @@ def test_saved_extracts_are_reused_until_refreshed(spark, tmp_path):
     assert [job(spark, source, out, refresh=True).count() for job in jobs] == [2, 2, 2]
 
 
+def test_a_database_can_have_a_source_of_its_own(spark, tmp_path):
+    shared = [catch_row(event_id=1), catch_row(database_name="ARCHIVE"), catch_row(database_name="FLEETOPS")]
+    source = write_source(tmp_path / "shared", merged_catch=shared)
+    archive = write_source(tmp_path / "archive", merged_catch=[catch_row(database_name="ARCHIVE", event_id=2)])
+    merged = databases.commercial_catch_merge(spark, source, tmp_path, database_sources={"ARCHIVE": archive})
+    assert keyed(merged, "database_name", "event_id", value="eid") == {("ARCHIVE", 2): 1, ("TRAWLLOG", 1): 2}
+
+
 def test_named_extracts_take_parameters_and_record_them(spark, tmp_path):
     rows = [catch_row(landed_kg=None, landed_pcs=1000), catch_row(depth_m=900.0)]
     source = write_source(tmp_path, merged_catch=rows, species_codes=SPECIES)

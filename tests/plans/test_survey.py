@@ -72,6 +72,14 @@ def test_each_survey_table_ends_in_a_total(spark, tmp_path):
     assert float(lines[-1]["biomass_t"]) == pytest.approx(350)
 
 
+def test_a_preferred_stratum_gets_more_tows(spark, tmp_path):
+    sets = [tow_row(kg, stratum_id=number) for number in (1, 2) for kg in (0, 5, 20)] + [tow_row(0, stratum_id=3)]
+    strata = [stratum_row(number) for number in (1, 2, 3)]
+    source = write_source(tmp_path, survey_sets=sets, survey_strata=strata, species_codes=SPECIES)
+    allocation = densities.survey_tow_allocation(spark, source, preference={2: 9})
+    assert keyed(allocation, "stratum_id", value="n_optimal") == {1: 25, 2: 75, 3: 1}
+
+
 def test_historical_rules_filter_redraw_and_borrow(spark, tmp_path):
     kept = [tow_row(10), tow_row(30, start_depth_m=200.0)]
     dropped = {
