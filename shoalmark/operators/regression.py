@@ -46,6 +46,21 @@ def line_fit(y: ColumnOrName, x: ColumnOrName) -> Column:
     )
 
 
+def line_sums(y: Column, x: Column) -> Column:
+    """Aggregate: the sums over complete pairs that ``pooled_line`` merges. Keep ``x`` near 0, or digits are lost."""
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y}
+    sums = (F.sum(term).alias(name) for name, term in terms.items())
+    return F.struct(F.count(x).alias("n"), F.min(x).alias("least"), F.max(x).alias("greatest"), *sums)
+
+
+def pooled_line(sums: Column) -> list[Column]:
+    """Aggregates: ``a`` and ``b`` of the line through many ``line_sums``. It is level if ``x`` takes one value."""
+    x, y, xx, xy = (ratio(F.sum(sums[name]), F.sum(sums["n"])) for name in ("x", "y", "xx", "xy"))
+    b = F.when(F.min(sums["least"]) < F.max(sums["greatest"]), ratio(xy - x * y, xx - x * x, 0.0)).otherwise(0.0)
+    return [(y - b * x).alias("a"), b.alias("b")]
+
+
 def line_errors(fit: Column) -> dict[str, Column]:
     """The classical standard errors ``se_a`` and ``se_b`` of a ``line_fit``."""
     variance = ratio(fit["sse"], fit["n"] - 2)

@@ -234,9 +234,10 @@ def cumulative_age_curves(
 def _age_counts(
     specimens: DataFrame, samples: DataFrame, trip_types: Sequence[int], context: Sequence[str], plus_age: int
 ) -> DataFrame:
-    fish = reliably_aged(specimens, samples, "trip_type", "sample_type", *context, methods=COMPOSITION_METHODS)
-    return (
-        fish.where(F.col("trip_type").isin(*trip_types) & F.col("sample_type").isin(*COMPOSITION_SAMPLES))
-        .groupBy("species_code", "sample_id", *context, "sex", plus_group("age", plus_age).alias("age"))
-        .agg(F.count("*").alias("n"))
+    """Count like fish before they meet their samples, so that even a huge sample is only a few hundred rows."""
+    alike = specimens.groupBy("sample_id", "sex", "age", "ageing_method", "has_otolith", "resolution_code").agg(
+        F.count("*").alias("n")
     )
+    counts = reliably_aged(alike, samples, "trip_type", "sample_type", *context, methods=COMPOSITION_METHODS)
+    used = counts.where(F.col("trip_type").isin(*trip_types) & F.col("sample_type").isin(*COMPOSITION_SAMPLES))
+    return used.select("species_code", "sample_id", *context, "sex", plus_group("age", plus_age).alias("age"), "n")

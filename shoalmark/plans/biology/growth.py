@@ -12,7 +12,7 @@ from shoalmark.functions.numbers import finite, positive, ratio
 from shoalmark.operators.curves import Curve, curve_points, fit_curves, parameter_grid
 from shoalmark.operators.quantiles import INTERVAL, exact_quantiles
 from shoalmark.operators.reshape import expand
-from shoalmark.plans.biology.specimens import SPECIES_SEX, load_fish, reliably_aged, subdivided
+from shoalmark.plans.biology.specimens import SPECIES_SEX, length_cm, load_fish, reliably_aged, subdivided
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, materialize
 
@@ -94,7 +94,7 @@ def growth_fish(
 ) -> DataFrame:
     """The reliably aged fish that were measured, within optional windows that exclude outliers."""
     aged = reliably_aged(specimens, subdivided(samples, by), *by)
-    fish = aged.where("length_mm > 0").select(*SPECIES_SEX, *by, "age", "length_cm")
+    fish = aged.where("length_mm > 0").select(*SPECIES_SEX, *by, "age", length_cm())
     for name, window in {"age": ages, "length_cm": lengths_cm}.items():
         if window is not None:
             fish = fish.where(F.col(name).between(*window))

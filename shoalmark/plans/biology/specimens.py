@@ -61,6 +61,11 @@ def is_sexed() -> Column:
     return F.col("sex").isin(MALE, FEMALE)
 
 
+def length_cm() -> Column:
+    """A fish's length in centimetres; null unless it was measured."""
+    return (positive("length_mm") / 10).alias("length_cm")
+
+
 def sample_year() -> Column:
     """The year in which a sample was taken, else that in which its trip began."""
     return F.year(F.coalesce("sample_date", "trip_start"))
@@ -109,7 +114,7 @@ def specimen_table(specimens: DataFrame, samples: DataFrame) -> DataFrame:
         "trip_type",
         or_zero("sex").alias("sex"),
         "age",
-        (positive("length_mm") / 10).alias("length_cm"),
+        length_cm(),
         (positive("weight_g") / 1000).alias("weight_kg"),
         "sort_code",
         "stock",
@@ -129,7 +134,7 @@ def seamount_specimens(specimens: DataFrame, samples: DataFrame) -> DataFrame:
 def reliably_aged(
     specimens: DataFrame, samples: DataFrame, *context: str, methods: Sequence[int] = BREAK_AND_BURN
 ) -> DataFrame:
-    """The sexed coastal fish whose age was read by a trusted method, with ``year`` and ``length_cm``.
+    """The sexed coastal fish, or counts of like fish, whose age was read by a trusted method, with their ``year``.
 
     An otolith of unknown method is trusted from the year in which burning became the rule. A
     species' year in which only young fish were aged is dropped, as it would misstate the population.
@@ -152,7 +157,6 @@ def reliably_aged(
         with_sample(aged, dated, "year", *context)
         .where(is_trusted & is_sexed())
         .join(broadcast_if_small(full_years), ["species_code", "year"], "left_semi")
-        .withColumn("length_cm", positive("length_mm") / 10)
     )
 
 
@@ -179,5 +183,5 @@ def specimen_extract(spark: SparkSession, source: str, out: str | None = None) -
 def eligible_ages(spark: SparkSession, source: str, methods: Sequence[int] = BREAK_AND_BURN) -> DataFrame:
     """Select the fish whose ages are reliable enough for compositions, growth and maturity."""
     return reliably_aged(*load_fish(spark, source), methods=methods).select(
-        "specimen_id", "sample_id", "species_code", "year", "sex", "age", "length_cm"
+        "specimen_id", "sample_id", "species_code", "year", "sex", "age", length_cm()
     )

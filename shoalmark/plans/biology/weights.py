@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shoalmark.functions.aggregates import weighted_mean
 from shoalmark.functions.areas import MAJORS, OFFSHORE_MAJORS
-from shoalmark.functions.numbers import or_else, or_zero, positive
+from shoalmark.functions.numbers import or_else, positive
 from shoalmark.operators.joins import broadcast_if_small
-from shoalmark.operators.regression import line_errors, line_fit, slope, studentised_residual
+from shoalmark.operators.regression import line_errors, line_fit, line_sums, pooled_line, studentised_residual
 from shoalmark.plans.biology.specimens import (
     COMMERCIAL_TRIPS,
     SPECIES_SEX,
@@ -25,11 +25,14 @@ from shoalmark.plans.biology.specimens import (
     with_sample,
 )
 from shoalmark.registry import job
-from shoalmark.sources import Workspace
+from shoalmark.sources import Workspace, materialize
 
 # The sample gear codes of the commercial fleets.
 COMMERCIAL_GEARS = (1, 2, 4, 5, 6)
 
+# Lengths are taken relative to this one, which keeps their logarithms near 0.
+TYPICAL_LENGTH_MM = 400
+
 
 def length_weight_relations(
     specimens: DataFrame,
@@ -84,18 +87,19 @@ def commercial_mean_weights(specimens: DataFrame, samples: DataFrame, since_year
         & (F.col("trip_start") >= date(since_year, 1, 1))
     ).withColumns({"year": F.year("trip_start"), "quarter": F.quarter("trip_start")})
     measured = specimens.where(is_sexed() & (F.col("length_mm") > 0))
-    fish = with_sample(measured, unsorted, "gear_code", "year", "quarter", "catch_kg")
+    x = F.log(F.col("length_mm") / TYPICAL_LENGTH_MM)
+    by_sample = measured.groupBy("sample_id", "sex").agg(
+        F.count("*").alias("n_fish"), line_sums(F.log(positive("weight_g")), x).alias("sums")
+    )
+    units = materialize(with_sample(by_sample, unsorted, "gear_code", "year", "quarter", "catch_kg"))
 
     fleet = ["species_code", "gear_code"]
-    x, y = F.log("length_mm"), F.log(positive("weight_g"))
-    b = or_zero(slope(y, x))
-    lines = fish.groupBy(*fleet, "sex").agg((F.regr_avgy(y, x) - b * F.regr_avgx(y, x)).alias("a"), b.alias("b"))
+    lines = units.groupBy(*fleet, "sex").agg(*pooled_line(F.col("sums"))).dropna(subset="a")
+    predictors = units.drop("sums").join(broadcast_if_small(lines), [*fleet, "sex"])
     return (
-        fish.join(broadcast_if_small(lines.where(F.col("a").isNotNull())), [*fleet, "sex"])
-        .groupBy(*fleet, "sex", "year", "quarter", "sample_id", "catch_kg")
-        .agg(F.avg(F.exp(F.col("a") + F.col("b") * x)).alias("grams"))
+        measured.join(broadcast_if_small(predictors), ["sample_id", "sex"])
         .groupBy(*fleet, "sex", "year", "quarter")
-        .agg(weighted_mean("grams", "catch_kg").alias("grams"))
+        .agg(weighted_mean(F.exp(F.col("a") + F.col("b") * x), F.col("catch_kg") / F.col("n_fish")).alias("grams"))
         .repartition(*fleet)
         .groupBy(*fleet, "year")
         .agg(F.avg("grams").alias("grams"))

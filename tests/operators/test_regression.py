@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.operators.logistic import logistic_fits
-from shoalmark.operators.regression import factor_effects, line_fit, linear_fits, studentised_residual
+from shoalmark.operators.regression import (
+    factor_effects,
+    line_fit,
+    line_sums,
+    linear_fits,
+    pooled_line,
+    studentised_residual,
+)
 from tests.support import keyed, records, table
 
 
@@ -25,6 +32,20 @@ def test_studentised_residuals_equal_leave_one_out_fits(spark):
         assert found[x[left_out]] == pytest.approx(expected)
 
 
+def test_a_line_pooled_from_parts_equals_the_line_of_all_points(spark):
+    points = [(1, 0.1, 2.0), (1, 0.4, 2.5), (2, -0.3, 0.5), (2, 0.2, 3.0)]
+    rows = [("sloped", *point) for point in [*points, (3, 0.9, None), (3, None, 9.0)]]
+    rows += [("level", 1, 0.1, 2.0), ("level", 2, 0.1, 4.0), ("level", 2, 0.7, None), ("unpaired", 1, 0.1, None)]
+    frame = table(spark, "k string, part int, x double, y double", rows)
+    parts = frame.groupBy("k", "part").agg(line_sums(F.col("y"), F.col("x")).alias("sums"))
+    lines = keyed(parts.groupBy("k").agg(*pooled_line(F.col("sums"))), "k")
+    assert {key: [row["b"], row["a"]] for key, row in lines.items()} == {
+        "sloped": pytest.approx(np.polyfit(*np.array(points).T[1:], 1)),
+        "level": [0, 3],
+        "unpaired": [0, None],
+    }
+
+
 def test_multiple_regression_and_its_degenerate_cases(spark):
     random = np.random.default_rng(4)
     sound = random.normal([0, 20000, 5], [1, 3000, 0.01], (300, 3))
