@@ -91,6 +91,8 @@ def edge_index(vertices: DataFrame, cells_per_degree: float = CELLS_PER_DEGREE)
     ring = F.when(F.size("edges") > 0, F.struct("polygon_id", "edges"))
     return (
         banded_edges(vertices, cells_per_degree)
+        # Grid rows spread even one long coastline over all cores, and this exchange serves both groupings.
+        .repartition(vertices.sparkSession.sparkContext.defaultParallelism, "cell_y")
         .withColumns(reach)
         .groupBy(*RING_KEY, "is_hole", "cell_y")
         .agg(F.collect_list(F.struct(edge, *reach)).alias("band"))
