@@ -1,6 +1,6 @@
 """Reading source tables and writing results."""
 
-from shoalmark.sources.scratch import materialize
+from shoalmark.sources.scratch import Saver, materialize, release_shuffles, working_tables
 from shoalmark.sources.tables import MissingColumnsError, MissingTableError, load, load_all, require_columns
 from shoalmark.sources.workspace import Report, Workspace
 
@@ -8,9 +8,12 @@ __all__ = [
     "MissingColumnsError",
     "MissingTableError",
     "Report",
+    "Saver",
     "Workspace",
     "load",
     "load_all",
     "materialize",
+    "release_shuffles",
     "require_columns",
+    "working_tables",
 ]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +63,17 @@ class Folder:
         system.deleteOnExit(path)
         return folder
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[Folder]:
+        """Create a new, uniquely named subfolder that is removed when the block ends."""
+        folder = self.make_temporary(prefix)
+        system, path = folder._open()
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
     def _open(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalmark.sources.folders import Folder
 
+Saver = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -30,9 +35,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     true size. It is removed when the application ends.
     """
     spark = frame.sparkSession
-    path = (_scratch_folder(spark, shared_folder(spark).path) / uuid.uuid4().hex).path
+    return _save(_scratch_folder(spark, shared_folder(spark).path), frame)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Saver]:
+    """Yield a function like ``materialize`` whose tables are removed when the block ends.
+
+    Whatever outlives the block must be passed through ``materialize`` itself.
+    """
+    with shared_folder(spark).temporary("shoalmark-work") as folder:
+        yield partial(_save, folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors drop the shuffle files of finished jobs before the next large shuffle starts.
+
+    Spark does so once their plans are garbage collected, which by default it forces every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def _save(folder: Folder, frame: DataFrame) -> DataFrame:
+    path = (folder / uuid.uuid4().hex).path
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @cache
