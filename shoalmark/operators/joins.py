@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -13,20 +14,33 @@ from shoalmark.sources import materialize
 BROADCAST_LIMIT_SETTING = "spark.shoalmark.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
+# The steps of a logical plan after which a table's size no longer follows from that of its files.
+EXPLODING_STEPS = {"Generate"}
+SUMMARISING_STEPS = {"Aggregate", "Deduplicate", "GlobalLimit"}
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Ask for a broadcast only after checking that the table is small.
 
-    A filter, projection or summary of small files is small. Anything else is written out first, to
-    learn its size before the other side of the join is shuffled. If it proves large, it is returned
-    unmarked and joined by a shuffle, in which adaptive execution splits hot keys.
+    What is made from small files without exploding rows is small. What is made from large files without
+    summarising them is taken to be large. Anything else is written out first, to learn its size before
+    the other side of the join is shuffled. A large table is returned unmarked and joined by a shuffle,
+    in which adaptive execution splits hot keys.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _stored_bytes(table) > limit:
+    resizing = EXPLODING_STEPS if _stored_bytes(table) <= limit else SUMMARISING_STEPS
+    if resizing & _plan_steps(table):
         table = materialize(table)
-        if _stored_bytes(table) > limit:
-            return table
-    return F.broadcast(table)
+    return F.broadcast(table) if _stored_bytes(table) <= limit else table
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Ready a summary by key for a join back to rows in which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, so the summary
+    must give up the partitioning that its aggregation left it in.
+    """
+    return summary.hint("rebalance")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -105,6 +119,10 @@ def fill_from(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str,
     )
 
 
+def _plan_steps(table: DataFrame) -> set[str]:
+    return set(re.findall(r"^[ :+-]*(\w+)", table._jdf.queryExecution().analyzed().toString(), re.MULTILINE))
+
+
 def _stored_bytes(table: DataFrame) -> int:
     """The size of everything that a table reads, as Spark knows it without running a job."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()

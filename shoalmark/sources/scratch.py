@@ -53,6 +53,8 @@ def release_shuffles(spark: SparkSession) -> None:
 
     Spark does so once their plans are garbage collected, which by default it forces every half hour.
     """
+    # Spark's listeners hold on to the latest plan until another query runs.
+    spark.range(1, numPartitions=1).collect()
     gc.collect()
     spark._jvm.System.gc()
 

@@ -41,3 +41,11 @@ def test_filling_from_another_table(spark, replace, first):
     rows = table(spark, "k int, v int", [(1, 10), (2, None), (3, None), (4, 40)])
     other = table(spark, "k int, v int", [(1, 11), (2, 22), (4, None)])
     assert keyed(fill_from(rows, other, ["k"], "v", replace), "k", value="v") == {1: first, 2: 22, 3: None, 4: 40}
+
+
+def test_a_projection_of_a_large_table_is_not_copied_and_an_exploded_one_is_measured(spark, configure):
+    configure({"spark.shoalmark.broadcastLimitBytes": "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    large = materialize(spark.range(50_000).select(F.xxhash64("id").alias("id"))).where("id > 0")
+    assert broadcast_if_small(large) is large
+    exploded = spark.range(1).selectExpr("explode(sequence(1, 50000)) AS n").selectExpr("xxhash64(n) AS id")
+    assert "BroadcastHashJoin" not in physical_plan(spark.range(9).join(broadcast_if_small(exploded), "id"))
