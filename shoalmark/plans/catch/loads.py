@@ -17,11 +17,8 @@ from shoalmark.sources.keyed import KeyedTable
 # The moments at which the second, third and fourth load begin.
 LOAD_STARTS = ("2000-01-01", "2007-01-01", "2016-07-01")
 
-# Trips are numbered as they sail, so those of one load fall in few runs of this length.
-TRIPS_PER_RUN = 4096
 
-
-def event_totals_table(workspace: Workspace, buckets: int = 64) -> KeyedTable:
+def event_totals_table(workspace: Workspace) -> KeyedTable:
     """The saved totals, one row per event."""
     combine = {
         "event_date": F.min,
@@ -31,7 +28,7 @@ def event_totals_table(workspace: Workspace, buckets: int = 64) -> KeyedTable:
         "first_load": F.min,
         "last_load": F.max,
     }
-    return KeyedTable(workspace, "event_totals", EVENT_KEY, combine, F.expr(f"trip_id div {TRIPS_PER_RUN}"), buckets)
+    return KeyedTable(workspace, "event_totals", EVENT_KEY, combine)
 
 
 def apply_load(totals: KeyedTable, number: int, catch: DataFrame, note: object = None) -> None:
@@ -65,7 +62,6 @@ def event_totals_upsert(
     out: str | None = None,
     load_starts: Sequence[str] = LOAD_STARTS,
     until: str | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Merge the catch rows into a saved table of event totals, load by load, resuming after the last one applied.
 
@@ -74,7 +70,7 @@ def event_totals_upsert(
     as rows would be lost or counted twice.
     """
     catch = load(spark, source, "merged_catch")
-    totals = event_totals_table(Workspace(spark, out), buckets)
+    totals = event_totals_table(Workspace(spark, out))
     applied = totals.applied_loads()
     for number, (start, end) in enumerate(pairwise([None, *load_starts, until]), start=1):
         period = f"{start or 'the beginning'} to {end or 'the end'}"

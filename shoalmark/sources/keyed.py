@@ -6,30 +6,30 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoalmark.sources.folders import Folder
 from shoalmark.sources.workspace import MANIFEST, Workspace
 
-BUCKET = "bucket"
+# A layer is folded together with the newer ones once they hold this many times its rows.
+COMPACTION_RATIO = 3
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, kept in ``buckets`` folders of which a merge rewrites only those it touches.
+    """One row per key, stored as *layers* of partial totals that are folded by key on reading.
 
-    ``combine`` gives the aggregate that folds each value column. ``locality`` is an integer
-    expression on the keys that is equal for keys which tend to arrive together; it picks the bucket.
-    One manifest names the current folders and the last load applied, so a merge that is cut short
-    leaves no trace and can simply be repeated.
+    ``combine`` gives the aggregate that folds each value column. A merge writes the load's own totals
+    as a new layer, so it costs what the load costs, wherever its keys fall. A layer is only rewritten
+    once newer ones have outgrown it, which keeps both the layers and a row's rewrites logarithmic in
+    number. One manifest names the current layers and the last load applied, so a merge that is cut
+    short leaves no trace and can simply be repeated.
     """
 
     workspace: Workspace
     name: str
     keys: Sequence[str]
     combine: Mapping[str, Callable[[str], Column]]
-    locality: Column
-    buckets: int = 16
 
     def applied_loads(self) -> dict[int, object]:
         """The loads applied so far, each with the note that came with it."""
@@ -38,43 +38,53 @@ class KeyedTable:
     def read(self) -> DataFrame | None:
         """The current table, or None before the first load."""
         state = self._state()
-        return self._read(state, state["folders"]) if state else None
+        return self._read(state["layers"], StructType.fromJson(state["schema"])) if state else None
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that later loads have replaced. They can be removed once no reader is using them."""
-        versions = list(self.workspace.versions(self.name))
-        held = [set(self._paths(manifest, manifest["folders"])) for _, manifest in versions]
-        return sorted(set().union(*held) - held[0]) if held else []
+        """The data folders that later layers have replaced. They can be removed once no reader is using them."""
+        written = {folder for _, manifest in self.workspace.versions(self.name) for folder in manifest["written"]}
+        return self._paths(sorted(written - set(self._state().get("layers", ()))))
 
     def merge(self, load: int, rows: DataFrame, note: object = None) -> None:
         """Insert the load's new keys and update its known ones. Numbers must ascend: an earlier one is skipped."""
         state = self._state()
         if state and load <= state["last_load"]:
             return
-        if state and state["buckets"] != self.buckets:
-            raise ValueError(f"Table {self.name} was made with {state['buckets']} buckets, not {self.buckets}")
-        bucket = F.pmod(F.coalesce(self.locality, F.lit(0)), F.lit(self.buckets)).alias(BUCKET)
-        rows = rows.select(*self.keys, *self.combine)
-        if state:
-            # At most `buckets` numbers.
-            touched = [str(row[BUCKET]) for row in rows.select(bucket).distinct().collect()]
-            rows = rows.unionByName(self._read(state, touched))
-        merged = rows.groupBy(*self.keys).agg(*(fold(name).alias(name) for name, fold in self.combine.items()))
-
-        version = self.workspace.new_version(self.name)
-        merged.select("*", bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(version.path)
-        written = [entry.removeprefix(f"{BUCKET}=") for entry in version.names() if entry.startswith(f"{BUCKET}=")]
-        folders = {**state.get("folders", {}), **dict.fromkeys(written, version.path.rpartition("/")[2])}
-        layout = {"buckets": self.buckets, "folders": folders, "schema": merged.schema.jsonValue()}
+        version, totals = self.workspace.new_version(self.name), self._fold(rows)
+        written = self._write(totals, version / "load")
+        layers = {folder: size for folder, size in {**state.get("layers", {}), **written}.items() if size}
+        if outgrown := _outgrown(layers):
+            compacted = self._write(self._read(outgrown, totals.schema), version / "compacted")
+            layers = {folder: size for folder, size in layers.items() if folder not in outgrown} | compacted
+            written |= compacted
+        layout = {"layers": layers, "written": list(written), "schema": totals.schema.jsonValue()}
         version.write_json(MANIFEST, {"last_load": load, "note": note, **layout})
 
     def _state(self) -> dict:
         return next((manifest for _, manifest in self.workspace.versions(self.name)), {})
 
-    def _paths(self, state: dict, buckets: Sequence[str]) -> list[str]:
-        root, folders = self.workspace.root / self.name, state["folders"]
-        return [(root / folders[bucket] / f"{BUCKET}={bucket}").path for bucket in buckets if bucket in folders]
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(fold(name).alias(name) for name, fold in self.combine.items()))
 
-    def _read(self, state: dict, buckets: Sequence[str]) -> DataFrame:
-        spark, paths, schema = self.workspace.spark, self._paths(state, buckets), StructType.fromJson(state["schema"])
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    def _write(self, totals: DataFrame, folder: Folder) -> dict[str, int]:
+        """Write a layer, and return its folder within the table with its number of rows."""
+        totals.write.parquet(folder.path)
+        size = self.workspace.spark.read.schema(totals.schema).parquet(folder.path).count()
+        return {folder.path.removeprefix(f"{(self.workspace.root / self.name).path}/"): size}
+
+    def _paths(self, layers: Sequence[str]) -> list[str]:
+        return [(self.workspace.root / self.name / folder).path for folder in layers]
+
+    def _read(self, layers: Sequence[str], schema: StructType) -> DataFrame:
+        spark = self.workspace.spark
+        if not layers:
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(schema).parquet(*self._paths(layers))
+        return self._fold(rows) if len(layers) > 1 else rows
+
+
+def _outgrown(layers: Mapping[str, int]) -> list[str]:
+    """The oldest layer that the newer ones have outgrown, together with those."""
+    folders, sizes = list(layers), list(layers.values())
+    due = (place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= COMPACTION_RATIO * size)
+    return folders[next(due, len(folders)) :]

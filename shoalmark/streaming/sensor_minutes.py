@@ -38,10 +38,10 @@ def minute_summaries(sums: DataFrame) -> DataFrame:
     return sums.select(*MINUTE_KEY, "n", mean, "min_reading", "max_reading")
 
 
-def minutes_table(workspace: Workspace, buckets: int = 16) -> KeyedTable:
-    """The saved ``minute_sums``, bucketed by day so that a batch rewrites little besides the days it brings."""
+def minutes_table(workspace: Workspace) -> KeyedTable:
+    """The saved ``minute_sums``, to which each batch adds its own."""
     combine = {"n": F.sum, "sum_reading": F.sum, "min_reading": F.min, "max_reading": F.max}
-    return KeyedTable(workspace, "sensor_minutes", MINUTE_KEY, combine, F.unix_date(F.to_date("minute_start")), buckets)
+    return KeyedTable(workspace, "sensor_minutes", MINUTE_KEY, combine)
 
 
 def start_sensor_minutes(
@@ -80,10 +80,9 @@ def follow_sensor_minutes(
     out: str | None = None,
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
-    buckets: int = 16,
 ) -> DataFrame:
     """Bring the per-minute sensor summaries up to date with the files that have arrived in the ``source`` folder."""
-    table = minutes_table(Workspace(spark, out), buckets)
+    table = minutes_table(Workspace(spark, out))
     start_sensor_minutes(table, source, files_per_batch, state_partitions).awaitTermination()
     sums = table.read()
     return minute_summaries(minute_sums(spark.createDataFrame([], SENSOR_READINGS)) if sums is None else sums)

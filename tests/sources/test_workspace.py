@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shoalmark.sources import Report, Workspace, materialize
 from shoalmark.sources.folders import Folder
+from shoalmark.sources.folders import Folder
 from shoalmark.sources.keyed import KeyedTable
-from shoalmark.sources.scratch import shared_folder
+from shoalmark.sources.scratch import shared_folder, working_tables
 from tests.support import keyed, records, report_rows, table
 
 
@@ -79,7 +80,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_loads_are_merged_exactly_once(spark, tmp_path, stop_before_manifest):
-    totals = KeyedTable(Workspace(spark, tmp_path), "totals", ["key"], {"n": F.sum}, F.col("key"), buckets=4)
+    totals = KeyedTable(Workspace(spark, tmp_path), "totals", ["key"], {"n": F.sum})
 
     def merge(load, *rows):
         totals.merge(load, table(spark, "key int, n bigint", rows))
@@ -95,5 +96,22 @@ def test_loads_are_merged_exactly_once(spark, tmp_path, stop_before_manifest):
         merge(load, (2, 100), (6, 60))
     assert keyed(totals.read(), "key", value="n") == {1: 10, 2: 121, 6: 60, None: 7}
     assert sorted(totals.applied_loads()) == [0, 1, 2]
-    assert [folder.name for folder in max((tmp_path / "totals").iterdir()).glob("bucket=*")] == ["bucket=2"]
-    assert totals.superseded_folders() == [f"{tmp_path}/totals/v00002/bucket=2"]
+
+
+def test_small_scattered_loads_do_not_rewrite_the_table(spark, tmp_path):
+    totals = KeyedTable(Workspace(spark, tmp_path), "totals", ["id"], {"n": F.sum})
+    totals.merge(0, spark.range(10_000).withColumn("n", F.lit(1)))
+    for load in range(1, 5):
+        totals.merge(load, spark.range(0, 10_000, 500).withColumn("n", F.lit(1)))
+
+    written = {folder.name: spark.read.parquet(str(folder)).count() for folder in tmp_path.glob("totals/v00005/*/")}
+    assert written == {"load": 20, "compacted": 20}
+    assert totals.superseded_folders() == [f"{tmp_path}/totals/v0000{version}/load" for version in range(2, 6)]
+    assert keyed(totals.read().groupBy("n").count(), "n", value="count") == {1: 9980, 5: 20}
+
+
+def test_working_tables_are_removed_when_their_block_ends(spark):
+    with working_tables(spark) as save:
+        rows = save(spark.range(3))
+        files, kept = rows.inputFiles(), materialize(rows)
+    assert kept.count() == 3 and not any(Folder(spark, path).exists() for path in files)
