@@ -25,16 +25,22 @@ TAXA = ("rockfish", "flatfish", "roundfish", "shark", "invertebrate", "other")
 STANDARD_GROUPS = ("fish", "rockfish", "shark", "invertebrate", "other_rockfish", "other_flatfish")
 DISPOSITIONS = ("landed", "discarded")
 
+# Totals by species group describe the coastal fishery at credible depths, unless they are told otherwise.
+COASTAL_LIMITS = {"min_depth_m": 0, "max_depth_m": 1200, "majors": MAJORS}
+
 
 @dataclass(frozen=True)
 class ExtractParameters:
-    """What an extract selects. ``piece_kg`` overrides the weight that is given to fish that were only counted."""
+    """What an extract selects; None is no limit.
+
+    ``piece_kg`` overrides the weight that is given to fish that were only counted.
+    """
 
     species: str = DEFAULT_SPECIES
     groups: Sequence[str] = STANDARD_GROUPS
-    min_depth_m: float = 0
-    max_depth_m: float = 1200
-    majors: Sequence[int] = MAJORS
+    min_depth_m: float | None = None
+    max_depth_m: float | None = None
+    majors: Sequence[int] | None = None
     fisheries: Sequence[int] | None = None
     gears: Sequence[int] | None = None
     piece_kg: float | None = None
@@ -65,11 +71,13 @@ def group_members(species_codes: DataFrame, parameters: ExtractParameters) -> Da
 
 def selected_rows(catch: DataFrame, parameters: ExtractParameters) -> DataFrame:
     """The catch rows within the depths, areas, fisheries and gears of the parameters. A missing depth is 0."""
-    in_depths = or_zero("depth_m").between(parameters.min_depth_m, parameters.max_depth_m)
-    coded = catch.where(in_depths).withColumns({"fid": fishery_number(), "gear_no": gear_number()})
-    return keep_values(
-        coded, major_code=major_codes(parameters.majors), fid=parameters.fisheries, gear_no=parameters.gears
-    )
+    if parameters.min_depth_m is not None:
+        catch = catch.where(or_zero("depth_m") >= parameters.min_depth_m)
+    if parameters.max_depth_m is not None:
+        catch = catch.where(or_zero("depth_m") <= parameters.max_depth_m)
+    majors = None if parameters.majors is None else major_codes(parameters.majors)
+    coded = catch.withColumns({"fid": fishery_number(), "gear_no": gear_number()})
+    return keep_values(coded, major_code=majors, fid=parameters.fisheries, gear_no=parameters.gears)
 
 
 def group_totals(catch: DataFrame, species_codes: DataFrame, parameters: ExtractParameters) -> DataFrame:
@@ -141,12 +149,12 @@ def target_totals(catch: DataFrame, species_codes: DataFrame, parameters: Extrac
 
 
 def companion_totals(catch: DataFrame, species_codes: DataFrame, parameters: ExtractParameters) -> DataFrame:
-    """The yearly landed and discarded tonnes of every listed species, in the events that recorded the species."""
+    """The yearly landed and discarded tonnes of every species, listed or not, in the events that recorded one."""
     rows = selected_rows(catch, parameters)
     with_species = rows.where(F.col("species_code") == parameters.species).select(*EVENT_KEY).distinct()
     piece_kg = or_else("mean_kg", 1.0) if parameters.piece_kg is None else F.lit(float(parameters.piece_kg))
     return (
-        rows.join(broadcast_if_small(species_codes), "species_code")
+        rows.join(broadcast_if_small(species_codes), "species_code", "left")
         .groupBy(*EVENT_KEY, "species_code", year_or("best_date").alias("year"))
         .agg(*(F.sum(booked_kg(each, piece_kg)).alias(each) for each in DISPOSITIONS))
         .join(with_species, list(EVENT_KEY), "left_semi")
@@ -180,8 +188,11 @@ def run_extract(spark: SparkSession, source: str, query: str, out: str | None =
 
 @job
 def species_group_extract(spark: SparkSession, source: str, out: str | None = None, **parameters: object) -> DataFrame:
-    """Total the yearly landings and discards of named species groups. Takes any of ``ExtractParameters``."""
-    return run_extract(spark, source, "group_totals", out, **parameters)
+    """Total the yearly landings and discards of named species groups, on the coast and down to 1,200 m.
+
+    Takes any of ``ExtractParameters``.
+    """
+    return run_extract(spark, source, "group_totals", out, **{**COASTAL_LIMITS, **parameters})
 
 
 @job

@@ -9,5 +9,4 @@ SELECT fid, coalesce(year(best_date), 9999)::INT AS year,
        coalesce(sum(landed_kg) FILTER (species_code IN ('407', '424', '431', '433', '442')), 0) / 1000
            AS line_rockfish_t
 FROM coded_catch LEFT JOIN species_codes USING (species_code)
-WHERE coalesce(depth_m, 0) BETWEEN 0 AND 1200 AND major_code IN ('01', '03', '04', '05', '06', '07', '08', '09')
 GROUP BY ALL

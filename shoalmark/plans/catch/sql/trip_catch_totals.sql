@@ -5,6 +5,5 @@ SELECT database_name, trip_id, min(vessel_id) AS vessel_id, min(best_date) AS fi
        coalesce(sum(kg) FILTER (taxon = 'rockfish'), 0) AS rockfish_kg,
        coalesce(sum(kg) FILTER (is_fish), 0) AS fish_kg
 FROM coded_catch LEFT JOIN species_codes USING (species_code)
-WHERE coalesce(depth_m, 0) BETWEEN 0 AND 1200 AND major_code IN ('01', '03', '04', '05', '06', '07', '08', '09')
 GROUP BY database_name, trip_id
 HAVING species_kg > 0
