@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from shoalmark.registry import job
 from shoalmark.sources import Workspace, load
 from shoalmark.sources.tables import list_tables
 
+COMMERCIAL_TABLES = ("merged_catch", "catch_history", "landing_slips", "fishing_trips", "species_codes")
 CATCH_KEY = (*EVENT_KEY, "species_code")
 
 
@@ -61,9 +62,14 @@ def repeats(cleaned: DataFrame) -> DataFrame:
 
 
 @job
-def source_table_inventory(spark: SparkSession, source: str, pattern: str = "catch|slip") -> DataFrame:
-    """List the tables whose name matches a pattern, and how well each of their columns is filled."""
-    return column_inventory({name: load(spark, source, name) for name in list_tables(spark, source, pattern)})
+def source_table_inventory(
+    spark: SparkSession, source: str, pattern: str = "catch|slip", among: Collection[str] | None = COMMERCIAL_TABLES
+) -> DataFrame:
+    """List the commercial tables whose name matches a pattern, and how well each of their columns is filled.
+
+    With ``among`` set to None, every table of the source is considered.
+    """
+    return column_inventory({name: load(spark, source, name) for name in list_tables(spark, source, pattern, among)})
 
 
 @job

@@ -75,7 +75,14 @@ AREA_POLYGONS = """
 
 POSTERIOR_DRAWS = "run_id bigint, stock string, draw_no int, quantity string, model_year int, estimate double"
 
-SOUNDINGS = "longitude double, latitude double, depth_m double"
+SPECIES_HISTORY = """
+    entry_id bigint, catch_year int, major int, fid int, nation string, source_name string, merge_rule string,
+    species_code string, catch_kg double
+"""
+
+TARGET_HISTORY = "report_id bigint, catch_year int, fid int, tonnes double"
+
+SOUNDINGS = "sounding_id bigint, longitude double, latitude double, depth_m double"
 
 ACCOUNT_ENTRIES = "account_id bigint, entry_date date, contribution double, value double"
 
@@ -91,7 +98,9 @@ TABLE_SCHEMAS = {
     "sensor_readings": SENSOR_READINGS,
     "soundings": SOUNDINGS,
     "species_codes": SPECIES_CODES,
+    "species_history": SPECIES_HISTORY,
     "specimens": SPECIMENS,
     "survey_sets": SURVEY_SETS,
     "survey_strata": SURVEY_STRATA,
+    "target_history": TARGET_HISTORY,
 }

@@ -8,7 +8,7 @@ the session's own tables and views.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Of the declared tables, only these have remarks that may span lines. The others' files can be split among tasks.
+FREE_TEXT_TABLES = ("fishing_trips", "landing_slips")
+
 
 class MissingTableError(LookupError):
     """A source holds no table of the wanted name or pattern."""
@@ -58,7 +61,8 @@ def load(spark: SparkSession, source: str, name: str, schema: str | None = None)
         for suffix, file_format in FILE_FORMATS.items():
             files = Folder(spark, source) / f"{name}.{suffix}"
             if files.exists():
-                return _read_files(files, file_format, schema or TABLE_SCHEMAS.get(name))
+                one_line_each = name in TABLE_SCHEMAS and name not in FREE_TEXT_TABLES
+                return _read_files(files, file_format, schema or TABLE_SCHEMAS.get(name), one_line_each)
     raise MissingTableError(f"No table named {name} in {source}")
 
 
@@ -72,14 +76,16 @@ def resolve(spark: SparkSession, source: str, name: str, schema: str | None = No
     return spark.table(name) if spark.catalog.tableExists(name) else load(spark, source, name, schema)
 
 
-def list_tables(spark: SparkSession, source: str, pattern: str = "") -> list[str]:
-    """The names of a source's tables that contain a match of the regular expression."""
+def list_tables(spark: SparkSession, source: str, pattern: str = "", among: Collection[str] | None = None) -> list[str]:
+    """The names of a source's tables, or of those ``among`` them, that contain a match of the regular expression."""
     source = str(source)
     if source.startswith(CATALOG_PREFIX):
         names = {table.name for table in spark.catalog.listTables(source.removeprefix(CATALOG_PREFIX) or None)}
     else:
         entries = (entry.rpartition(".") for entry in Folder(spark, source).names())
         names = {stem for stem, _, suffix in entries if stem and suffix in FILE_FORMATS}
+    if among is not None:
+        names &= set(among)
     if not names:
         raise MissingTableError(f"No tables in {source}")
     matching = sorted(name for name in names if re.search(pattern, name))
@@ -109,10 +115,10 @@ def read_database(
     return spark.read.format("jdbc").options(**{**settings, **options}).load()
 
 
-def _read_files(files: Folder, file_format: str, schema: str | None) -> DataFrame:
+def _read_files(files: Folder, file_format: str, schema: str | None, one_line_each: bool) -> DataFrame:
     reader = files.spark.read.format(file_format)
     if file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS, enforceSchema="false")
+        reader = reader.options(**CSV_OPTIONS, enforceSchema="false").option("multiLine", not one_line_each)
     if file_format in ("csv", "json") and schema:
         reader = reader.schema(schema).option("mode", "FAILFAST")
     return reader.load(files.path)
