@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 
 from shoalmark.operators.regression import keyed_schema
 
-POLISHED_STARTS = 24
-MAX_STEPS = 400
+STARTS_PER_WAVE = 24
 MAX_DAMPING = 1e9
 
+# A search has converged when this many steps, or a further wave of starts, gain less than this share.
+PATIENCE = 25
+NEGLIGIBLE_GAIN = 1e-5
+
+# A search that is still gaining after this many steps is an error.
+HOPELESS_STEPS = 200_000
+
 
 @dataclass(frozen=True)
 class Curve:
@@ -74,39 +80,67 @@ def parameter_grid(*axes: np.ndarray) -> np.ndarray:
 def least_squares(curve: Curve, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
     """The best parameters within bounds and their weighted sum of squares.
 
-    The best starts overall, and the best of each stretch of the list, are polished together by
-    Levenberg-Marquardt steps, in which a parameter that presses against a bound is held there.
+    Starts are polished in waves: the best remaining ones overall, and the best remaining one of each
+    stretch of the list. The search ends with the first wave that does not improve on those before.
     """
     low, high = np.array(list(curve.bounds.values()), dtype=float).T
-    identity = np.eye(len(low))
 
     def residuals(parameters: np.ndarray) -> np.ndarray:
         with np.errstate(all="ignore"):
             errors = curve.predict(x, *np.moveaxis(parameters, -1, 0)[..., None]) - y
         return np.clip(np.nan_to_num(errors, nan=1e30), -1e30, 1e30) * np.sqrt(weight)
 
-    def cost(parameters: np.ndarray) -> np.ndarray:
-        return np.square(residuals(parameters)).sum(axis=-1)
-
+    # Gains below the rounding of the data are no gains, which ends the search for a perfect fit.
+    noise = 1e-14 * (weight @ np.square(y) + 1)
     proposed = np.clip(np.nan_to_num(curve.starts(x, y, weight)), low, high)
-    ranked = np.argsort(cost(proposed), kind="stable")
-    _, leaders = np.unique(ranked * POLISHED_STARTS // len(proposed), return_index=True)
-    best = proposed[np.union1d(ranked[:POLISHED_STARTS], ranked[leaders])]
-    best_cost, damping = cost(best), np.full(len(best), 1e-3)
-    for _ in range(MAX_STEPS):
-        errors, nudge = residuals(best), 1e-7 * (np.abs(best) + 1e-3)
-        jacobian = (residuals(best[:, None] + nudge[..., None] * identity) - errors[:, None]) / nudge[..., None]
-        gradient = np.einsum("spn,sn->sp", jacobian, errors)
-        free = ~(((best <= low) & (gradient > 0)) | ((best >= high) & (gradient < 0)))
-        scale = free / np.maximum(np.linalg.norm(jacobian, axis=-1), 1e-100)
-        scaled = jacobian * scale[..., None]
-        system = scaled @ scaled.swapaxes(1, 2) + damping[:, None, None] * identity
-        trial = np.clip(best - scale * np.linalg.solve(system, (scale * gradient)[..., None])[..., 0], low, high)
-        trial_cost = cost(trial)
-        better = trial_cost < best_cost * (1 - 1e-12)
-        best[better], best_cost[better] = trial[better], trial_cost[better]
-        damping = np.clip(np.where(better, damping / 5, damping * 4), 1e-12, MAX_DAMPING)
-        if damping.min() == MAX_DAMPING:
+    waiting = np.argsort(np.square(residuals(proposed)).sum(axis=-1), kind="stable")
+    best, best_cost = None, np.inf
+    while len(waiting):
+        _, leaders = np.unique(waiting * STARTS_PER_WAVE // len(proposed), return_index=True)
+        wave = np.union1d(np.arange(min(STARTS_PER_WAVE, len(waiting))), leaders)
+        found, costs = _polish(residuals, proposed[waiting[wave]], low, high, noise)
+        if not costs.min() < best_cost * (1 - NEGLIGIBLE_GAIN) - noise:
             break
-    winner = np.argmin(best_cost)
-    return best[winner], float(best_cost[winner])
+        best, best_cost, waiting = found[costs.argmin()], costs.min(), np.delete(waiting, wave)
+    return best, float(best_cost)
+
+
+def _polish(
+    residuals: Callable[[np.ndarray], np.ndarray], starts: np.ndarray, low: np.ndarray, high: np.ndarray, noise: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take Levenberg-Marquardt steps from all starts together, until each has converged or fallen hopelessly behind."""
+    points, costs = starts.copy(), np.square(residuals(starts)).sum(axis=-1)
+    damping, active = np.full(len(points), 1e-3), np.arange(len(points))
+    for steps_left in range(HOPELESS_STEPS, 0, -PATIENCE):
+        before = costs[active]
+        for _ in range(PATIENCE):
+            trial = _damped_step(residuals, points[active], damping[active], low, high)
+            trial_costs = np.square(residuals(trial)).sum(axis=-1)
+            better = trial_costs < costs[active] * (1 - 1e-12)
+            points[active[better]], costs[active[better]] = trial[better], trial_costs[better]
+            damping[active] = np.clip(damping[active] * np.where(better, 1 / 5, 4), 1e-12, MAX_DAMPING)
+        gains = before - costs[active]
+        can_catch_up = costs[active] - gains * steps_left / PATIENCE <= costs.min()
+        active = active[(gains > NEGLIGIBLE_GAIN * before + noise) & can_catch_up]
+        if not len(active):
+            return points, costs
+    raise ArithmeticError(f"A curve fit has not converged in {HOPELESS_STEPS} steps")
+
+
+def _damped_step(
+    residuals: Callable[[np.ndarray], np.ndarray],
+    points: np.ndarray,
+    damping: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+) -> np.ndarray:
+    """The next point of each search. A parameter that presses against a bound is held there."""
+    identity = np.eye(len(low))
+    errors, nudge = residuals(points), 1e-7 * (np.abs(points) + 1e-3)
+    jacobian = (residuals(points[:, None] + nudge[..., None] * identity) - errors[:, None]) / nudge[..., None]
+    gradient = np.einsum("spn,sn->sp", jacobian, errors)
+    free = ~(((points <= low) & (gradient > 0)) | ((points >= high) & (gradient < 0)))
+    scale = free / np.maximum(np.linalg.norm(jacobian, axis=-1), 1e-100)
+    scaled = jacobian * scale[..., None]
+    system = scaled @ scaled.swapaxes(1, 2) + damping[:, None, None] * identity
+    return np.clip(points - scale * np.linalg.solve(system, (scale * gradient)[..., None])[..., 0], low, high)

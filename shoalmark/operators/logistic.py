@@ -1,7 +1,7 @@
 """Maximum-likelihood logistic regression, one model per group.
 
-Rows with equal predictors are counted into cells first. A group with few cells is fitted in one
-task; a larger one by Newton steps, each of which is an aggregation over all of its cells.
+Rows with equal predictors are counted into cells first. All groups then take Newton steps together,
+each step being one aggregation over the cells of the groups that have not yet converged.
 """
 
 from __future__ import annotations
@@ -14,20 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.operators.joins import broadcast_if_small, join_null_safe
-from shoalmark.operators.regression import COLLINEAR, keyed_schema
+from shoalmark.operators.regression import COLLINEAR
 from shoalmark.sources import materialize
 
-TASK_CELLS = 200_000
-MAX_STEPS = 60
+# A search has converged when its step is this small, relative to the coefficients.
 SETTLED = 1e-7
 
+# A step of this relative size that gains less than that likelihood means that the maximum lies at infinity.
+RUNAWAY_STEP = 1e-3
+NO_GAIN = 1e-11
+
+# Newton's method needs a few dozen steps at most. A search that takes this many is an error.
+HOPELESS_STEPS = 200
+
 # The search of one group: the point to evaluate next, the best one so far, and whether it has ended.
 SEARCH = "trial array<double>, best array<double>, deviance double, done boolean"
 
 
-def logistic_fits(
-    rows: DataFrame, keys: Sequence[str], outcome: str, predictors: Sequence[str], task_cells: int = TASK_CELLS
-) -> DataFrame:
+def logistic_fits(rows: DataFrame, keys: Sequence[str], outcome: str, predictors: Sequence[str]) -> DataFrame:
     """Fit the log odds of a boolean ``outcome`` on an intercept and the predictors, over complete rows.
 
     The result has the keys, ``n``, ``n_true``, ``intercept``, an array of ``slopes`` and ``deviance``.
@@ -43,18 +47,14 @@ def logistic_fits(
         cells.groupBy(*keys).agg(
             F.sum("_trials").alias("n"),
             F.sum("_successes").alias("n_true"),
-            (F.count("*") > task_cells).alias("_large"),
             F.array(*(F.avg(name) for name in predictors)).alias("_centre"),
         )
     )
     centred = [F.col(name) - F.col("_centre")[i] for i, name in enumerate(predictors)]
     design = join_null_safe(cells, broadcast_if_small(groups), keys).select(
-        *keys, "_large", "_trials", "_successes", F.array(F.lit(1.0), *centred).alias("_terms")
+        *keys, "_trials", "_successes", F.array(F.lit(1.0), *centred).alias("_terms")
     )
-    searches = _search_in_tasks(design.where(~F.col("_large")), keys)
-    large = groups.where("_large").select(*keys)
-    if not large.isEmpty():
-        searches = searches.unionByName(_search_by_aggregation(design, large, len(predictors) + 1))
+    searches = _search(materialize(design), groups.select(*keys), len(predictors) + 1)
 
     best = F.col("best")
     intercept = best[0] - sum(best[i + 1] * F.col("_centre")[i] for i in range(len(predictors)))
@@ -64,27 +64,7 @@ def logistic_fits(
     )
 
 
-def _search_in_tasks(design: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        terms = np.stack(cells["_terms"])
-        successes = cells["_successes"].to_numpy()
-        failures = cells["_trials"].to_numpy() - successes
-        trial, best, deviance, done, step = np.zeros(terms.shape[1]), None, np.inf, False, 0
-        while not done:
-            step += 1
-            odds = terms @ trial
-            log_p, log_q = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
-            p, q = np.exp(log_p), np.exp(log_q)
-            score = terms.T @ (successes * q - failures * p)
-            information = (terms.T * ((successes + failures) * p * q)) @ terms
-            found = -2 * (successes @ log_p + failures @ log_q)
-            trial, best, deviance, done = _advance(step, trial, best, deviance, found, score, information)
-        return pd.DataFrame([[*key, trial, best, deviance, done]])
-
-    return design.groupBy(*keys).applyInPandas(fit, keyed_schema(design, keys, SEARCH))
-
-
-def _search_by_aggregation(design: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+def _search(design: DataFrame, groups: DataFrame, size: int) -> DataFrame:
     keys = groups.columns
     terms = [F.col("_terms")[i] for i in range(size)]
     odds = F.col("_odds")
@@ -104,34 +84,34 @@ def _search_by_aggregation(design: DataFrame, groups: DataFrame, size: int) -> D
 
     origin = F.lit([0.0] * size)
     searches = groups.withColumns({"trial": origin, "best": origin, "deviance": F.lit(np.inf), "done": F.lit(False)})
-    for step in range(1, MAX_STEPS + 1):
+    for _ in range(HOPELESS_STEPS):
         active = searches.where(~F.col("done"))
         if active.isEmpty():
-            break
+            return searches
         evaluated = (
             join_null_safe(design, broadcast_if_small(active), keys)
             .withColumn("_odds", sum(term * F.col("trial")[i] for i, term in enumerate(terms)))
-            .groupBy(*keys)
+            .groupBy(*keys, "trial", "best", "deviance")
             .agg(*derivatives)
         )
-        state = advance(F.lit(step), "trial", "best", "deviance", "found", "score", "information")
-        advanced = join_null_safe(evaluated, active, keys).withColumn("_state", state)
+        advanced = evaluated.withColumn("_state", advance("trial", "best", "deviance", "found", "score", "information"))
         searches = materialize(advanced.select(*keys, "_state.*").unionByName(searches.where("done")))
-    return searches
+    raise ArithmeticError(f"A logistic regression has not converged in {HOPELESS_STEPS} steps")
 
 
-def _advance(step, trial, best, deviance, found, score, information) -> tuple:
+def _advance(trial, best, deviance, found, score, information) -> tuple:
     """The next state of a search, from the deviance ``found`` at its trial point and the derivatives there."""
-    failed = None, None, None, True
-    if step >= MAX_STEPS:
-        return failed
+    no_maximum = None, None, None, True
     if not found <= deviance * (1 + 1e-10):
         return (trial + best) / 2, best, deviance, False
     information = np.reshape(information, (len(trial), len(trial)))
     scale = np.sqrt(np.diag(information))
     if not scale.all() or np.linalg.eigvalsh(information / np.outer(scale, scale))[0] < COLLINEAR:
-        return failed
+        return no_maximum
     change = np.linalg.solve(information, score)
-    if np.all(np.abs(change) <= SETTLED * (1 + np.abs(trial))):
+    relative_step = np.max(np.abs(change) / (1 + np.abs(trial)))
+    if relative_step <= SETTLED:
         return None, trial + change, found, True
+    if relative_step > RUNAWAY_STEP and score @ change < NO_GAIN:
+        return no_maximum
     return trial + change, trial, found, False

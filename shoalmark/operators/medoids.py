@@ -1,63 +1,47 @@
-"""Clustering around medoids for tables of any length (CLARA, Kaufman and Rousseeuw 1990).
+"""Clustering around medoids for tables of any length, without comparing all pairs.
 
-Several samples of bounded size each propose a set of medoids, in parallel. Every proposal is then
-scored against all of the rows, and the best one assigns them.
+Medoids are seeded one at a time, as in greedy k-means++, and then moved within their clusters until
+none can be improved. In both phases a few rows stand as candidates, and every row of the table takes
+part in choosing and in scoring them. Only the candidates' vectors leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoalmark.operators.ordering import top_rows
-from shoalmark.operators.reshape import expand
 from shoalmark.sources import materialize
 
+CANDIDATES = 32
 
-def cluster_around_medoids(
-    rows: DataFrame,
-    identity: Sequence[str],
-    vector: str,
-    k: int,
-    seed: int,
-    samples: int = 5,
-    sample_size: int = 600,
-) -> DataFrame:
+
+def cluster_around_medoids(rows: DataFrame, identity: Sequence[str], vector: str, k: int, seed: int) -> DataFrame:
     """Add each row's ``cluster``, its Euclidean ``distance`` to that cluster's medoid, and ``is_medoid``.
 
     The medoids are ``k`` rows with distinct vectors, fewer only if fewer exist. Clusters are numbered
-    from 1 by descending size. ``rows`` is read several times.
+    from 1 by descending size. ``rows`` is read twice.
     """
-    distinct = materialize(
+    points = materialize(
         rows.groupBy(F.col(vector).alias("vector")).agg(
             F.count("*").alias("copies"), F.min(F.struct(*identity)).alias("owner")
         )
     )
-    # At most samples * k vectors, whatever the size of the table.
-    proposed = _propose(distinct, k, seed, samples, sample_size).collect()
-    proposals = [[row for row in proposed if row["sample"] == sample] for sample in range(samples)]
-    if not proposed:
+    medoids = _seed(points, k, seed)
+    if not medoids:
         nothing = F.lit(None)
         return rows.withColumns(
             {"cluster": nothing.cast("int"), "is_medoid": nothing.cast("boolean"), "distance": nothing.cast("double")}
         )
+    while (moved := _move(points, medoids)) != medoids:
+        medoids = moved
 
-    scores = distinct.select("copies", F.array(*(_nearest("vector", each) for each in proposals)).alias("nearest"))
-    clusters = (
-        scores.select("copies", F.posexplode("nearest").alias("sample", "nearest"))
-        .groupBy("sample", "nearest.place")
-        .agg(F.sum("copies").alias("size"), F.sum(F.col("copies") * F.col("nearest.distance")).alias("cost"))
-        .toPandas()
-    )
-    # Summation order moves the last digits, which must not decide between equal proposals.
-    winner = clusters.groupby("sample")["cost"].sum().astype("float32").idxmin()
-    by_size = clusters[clusters["sample"] == winner].sort_values(["size", "place"], ascending=[False, True])
-    medoids = [proposals[winner][place] for place in by_size["place"]]
-
+    sizes = dict(_assign(points, medoids).groupBy("place").agg(F.sum("copies")).collect())
+    medoids = [medoids[place] for place in sorted(sizes, key=lambda place: (-sizes[place], place))]
     owners = [F.struct(*(F.lit(row["owner"][name]).alias(name) for name in identity)) for row in medoids]
     return rows.withColumn("_nearest", _nearest(vector, medoids)).select(
         *rows.columns,
@@ -67,47 +51,68 @@ def cluster_around_medoids(
     )
 
 
-def choose_medoids(points: np.ndarray, weights: np.ndarray, k: int) -> list[int]:
-    """Choose medoids greedily, then swap one for another point for as long as the total distance falls."""
-    distances = _distances(points, points)
-
-    def best_addition(chosen: list[int]) -> tuple[int, float]:
-        costs = weights @ np.minimum(distances, distances[:, chosen].min(axis=1, initial=np.inf)[:, None])
-        costs[chosen] = np.inf
-        return int(np.argmin(costs)), costs.min()
-
-    medoids, cost = [], np.inf
-    for _ in range(min(k, len(points))):
-        addition, cost = best_addition(medoids)
-        medoids.append(addition)
-    improved = True
-    while improved:
-        improved = False
-        for place in range(len(medoids)):
-            swap, swapped_cost = best_addition(medoids[:place] + medoids[place + 1 :])
-            if swapped_cost < cost * (1 - 1e-12):
-                medoids[place], cost, improved = swap, swapped_cost, True
+def _seed(points: DataFrame, k: int, seed: int) -> list[Row]:
+    """Draw candidates in proportion to their distance from the medoids so far, and add the one that gains most."""
+    medoids: list[Row] = []
+    for step in range(k):
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "owner"), F.lit(2**52)) + 1) / 2**52
+        open_points = _assign(points, medoids) if medoids else points.withColumn("distance", F.lit(1.0))
+        drawn = open_points.orderBy(F.desc(F.col("copies") * F.col("distance") / uniform), "owner").take(CANDIDATES)
+        candidates = [row for row in drawn if row["distance"] > 0]
+        if not candidates:
+            break
+
+        def remaining(to_candidates: np.ndarray, to_medoids: np.ndarray) -> np.ndarray:
+            return np.minimum(to_candidates, to_medoids.min(axis=1, initial=np.inf)[:, None])
+
+        medoids.append(candidates[_total_costs(points, candidates, medoids, remaining).argmin()])
     return medoids
 
 
-def _propose(distinct: DataFrame, k: int, seed: int, samples: int, sample_size: int) -> DataFrame:
-    """Medoids of priority samples, in which a vector's chance grows with the number of rows that share it."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "sample", "owner"), F.lit(2**52)) + 1) / 2**52
-    prioritised = expand(distinct, sample=range(samples)).withColumn("priority", F.col("copies") / uniform)
-    drawn = top_rows(prioritised, ["sample"], [F.desc("priority"), "owner"], sample_size + 1)
+def _move(points: DataFrame, medoids: Sequence[Row]) -> list[Row]:
+    """Replace each medoid by a member near its cluster's mean, if that has a smaller total distance to the members."""
+    members = _assign(points, medoids)
+    sums = (F.sum(F.col("vector")[axis] * F.col("copies")) for axis in range(len(medoids[0]["vector"])))
+    means = members.groupBy("place").agg(F.array(*(total / F.sum("copies") for total in sums)).alias("mean"))
+    offset = F.aggregate(F.zip_with("vector", "mean", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+    # There is one mean per cluster.
+    central = top_rows(members.join(F.broadcast(means), "place"), ["place"], [offset.cast("float"), "owner"], CANDIDATES)
+    challengers = sorted(central.drop("mean").collect(), key=lambda row: (row["place"], row["rank"]))
+    candidates = [*medoids, *challengers]
+    places = np.array([*range(len(medoids)), *(row["place"] for row in challengers)])
+
+    def within_cluster(to_candidates: np.ndarray, to_medoids: np.ndarray) -> np.ndarray:
+        return to_candidates * (to_medoids.argmin(axis=1)[:, None] == places)
+
+    costs = _total_costs(points, candidates, medoids, within_cluster)
+    return [candidates[np.where(places == place, costs, np.inf).argmin()] for place in range(len(medoids))]
+
+
+def _total_costs(
+    points: DataFrame,
+    candidates: Sequence[Row],
+    medoids: Sequence[Row],
+    cost: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Sum over all rows each candidate's ``cost``, a function of the distances to the candidates and to the medoids."""
+    centres, count = np.array([row["vector"] for row in [*candidates, *medoids]]), len(candidates)
+
+    def add_up(batches):
+        for batch in batches:
+            distances = _distances(np.stack(batch["vector"]), centres)
+            costs = batch["copies"].to_numpy() @ cost(distances[:, :count], distances[:, count:])
+            yield pd.DataFrame({"candidate": np.arange(count), "cost": costs})
+
+    parts = points.select("vector", "copies").mapInPandas(add_up, "candidate long, cost double")
+    # Summation order moves the last digits, which must not decide between equal candidates.
+    return np.array([total for _, total in sorted(parts.groupBy("candidate").sum("cost").collect())], np.float32)
 
-    def propose(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values("rank")
-        # The priority of the first vector left out is the weight that a rare sampled one stands for.
-        threshold = sample["priority"].iloc[sample_size] if len(sample) > sample_size else 0.0
-        sample = sample.head(sample_size)
-        weights = np.maximum(sample["copies"].to_numpy(), threshold)
-        return sample.iloc[choose_medoids(np.stack(sample["vector"]), weights, k)]
 
-    return drawn.groupBy("sample").applyInPandas(propose, drawn.schema)
+def _assign(points: DataFrame, medoids: Sequence[Row]) -> DataFrame:
+    return points.withColumn("_nearest", _nearest("vector", medoids)).select(*points.columns, "_nearest.*")
 
 
-def _nearest(vector: str, medoids: Sequence) -> Column:
+def _nearest(vector: str, medoids: Sequence[Row]) -> Column:
     centres = np.array([row["vector"] for row in medoids])
 
     @F.pandas_udf("place int, distance double")

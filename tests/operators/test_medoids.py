@@ -10,7 +10,7 @@ def vectors(spark, points):
 
 
 def greedy_total(points, k):
-    distances = np.linalg.norm(points[:, None] - points, axis=-1)
+    distances = np.array([np.linalg.norm(points - point, axis=1) for point in points])
     nearest = np.full(len(points), np.inf)
     for _ in range(k):
         options = np.minimum(distances, nearest)
@@ -18,11 +18,11 @@ def greedy_total(points, k):
     return nearest.sum()
 
 
-def test_sampled_medoids_come_close_to_greedy_ones_on_all_rows(spark):
+def test_medoids_come_close_to_greedy_ones_on_all_rows(spark):
     random = np.random.default_rng(9)
-    mixtures = [random.dirichlet(random.gamma(1, 3, 6), size) for size in (400, 250, 150, 100, 60, 40)]
+    mixtures = [random.dirichlet(random.gamma(1, 3, 6), size) for size in (1300, 800, 500, 300, 200, 100)]
     points = np.vstack([*mixtures, np.tile(np.eye(6)[0], (500, 1))])
-    rows = keyed(cluster_around_medoids(vectors(spark, points), ["id"], "v", 6, seed=1, sample_size=150), "id")
+    rows = keyed(cluster_around_medoids(vectors(spark, points), ["id"], "v", 6, seed=1), "id")
     medoids = {row["cluster"]: points[key] for key, row in rows.items() if row["is_medoid"]}
 
     assert sum(row["is_medoid"] for row in rows.values()) == 6 and set(medoids) == set(range(1, 7))
@@ -34,7 +34,7 @@ def test_sampled_medoids_come_close_to_greedy_ones_on_all_rows(spark):
     assert sum(row["distance"] for row in rows.values()) <= 1.1 * greedy_total(points, 6)
 
     shuffled = vectors(spark, points).repartition(5)
-    assert keyed(cluster_around_medoids(shuffled, ["id"], "v", 6, seed=1, sample_size=150), "id") == rows
+    assert keyed(cluster_around_medoids(shuffled, ["id"], "v", 6, seed=1), "id") == rows
 
 
 def test_fewer_distinct_vectors_than_clusters(spark):

@@ -98,8 +98,7 @@ def test_confounded_or_saturated_factors_have_no_effects(spark):
     assert {(row["effect"], row["se"]) for row in effects} == {(None, None)}
 
 
-@pytest.mark.parametrize("task_cells", [10_000, 50])
-def test_logistic_fits_solve_the_likelihood_equations_in_a_task_or_by_aggregation(spark, task_cells):
+def test_logistic_fits_solve_the_likelihood_equations(spark):
     random = np.random.default_rng(6)
     age = random.integers(1, 30, 2000).astype(float)
     length = np.round(20 + age + random.normal(0, 3, 2000))
@@ -109,7 +108,7 @@ def test_logistic_fits_solve_the_likelihood_equations_in_a_task_or_by_aggregatio
     rows += [("separated", float(a), float(a * a % 7), a > 10) for a in range(20)]
     rows += [("collinear", float(a), 2.0 * a, a % 3 == 0) for a in range(20)]
     frame = table(spark, "k string, age double, length double, mature boolean", rows)
-    fits = keyed(logistic_fits(frame, ["k"], "mature", ["age", "length"], task_cells), "k")
+    fits = keyed(logistic_fits(frame, ["k"], "mature", ["age", "length"]), "k")
 
     design = np.column_stack([np.ones(2000), age, length])
     chance = 1 / (1 + np.exp(-design @ [fits[None]["intercept"], *fits[None]["slopes"]]))
@@ -118,3 +117,10 @@ def test_logistic_fits_solve_the_likelihood_equations_in_a_task_or_by_aggregatio
     assert (fits[None]["n"], fits[None]["n_true"]) == (2000, mature.sum())
     for key in ("separated", "collinear"):
         assert (fits[key]["intercept"], fits[key]["slopes"], fits[key]["deviance"]) == (None, None, None)
+
+
+def test_a_logistic_search_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("shoalmark.operators.logistic.HOPELESS_STEPS", 1)
+    rows = table(spark, "k int, x double, y boolean", [(1, float(x), x % 3 == 0) for x in range(9)])
+    with pytest.raises(ArithmeticError, match="not converged"):
+        logistic_fits(rows, ["k"], "y", ["x"])
