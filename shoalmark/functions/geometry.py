@@ -35,6 +35,26 @@ def grid_cell(coordinate: ColumnOrName, cells_per_degree: float) -> Column:
     return F.floor(column(coordinate) * cells_per_degree)
 
 
+def point(x: Column, y: Column) -> Column:
+    """A point as a struct of ``x`` and ``y``."""
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
+def side_of(start: Column, end: Column, other: Column) -> Column:
+    """Positive for a ``point`` to the left of a directed edge: its distance from the line times the edge's length."""
+    return (end["x"] - start["x"]) * (other["y"] - start["y"]) - (end["y"] - start["y"]) * (other["x"] - start["x"])
+
+
+def swept_km2(start: Column, end: Column, parallel: Column) -> Column:
+    """The signed area on the globe between a parallel and an edge that is straight in longitude and latitude.
+
+    Summed over an anticlockwise ring, it is the ring's area whatever the parallel; a near one keeps most digits.
+    """
+    half_rise = F.radians(end["y"] - start["y"]) / 2
+    mean_sine = F.sin(F.radians(start["y"]) + half_rise) * or_else(F.try_divide(F.sin(half_rise), half_rise), 1.0)
+    return easting_km(end["x"] - start["x"]) * (northing_km(parallel) - EARTH_RADIUS_KM * mean_sine)
+
+
 def ray_count(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Score an edge against the ray that runs east from a point: 1 if crossed, ``ON_BORDER`` if touched, else 0.
 

@@ -1,170 +1,103 @@
-"""Contour bands of a gridded surface, cut exactly by other polygons, one grid square at a time.
+"""Contour bands of a gridded surface, as array expressions on one grid square at a time.
 
 Within a triangle of grid nodes the surface is a plane, so the part of it that lies in a band is a
-convex *piece*. Pieces are rows with cell_x, cell_y and the vertex arrays x and y, anticlockwise.
+convex *piece*. Pieces are rows with cell_x, cell_y and a ``ring`` of points (x, y), anticlockwise.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.functions.geometry import grid_cell
+from shoalmark.functions.geometry import grid_cell, point, side_of, swept_km2
+from shoalmark.functions.numbers import or_else
 from shoalmark.functions.rules import constants
-from shoalmark.operators.joins import broadcast_if_small
-from shoalmark.operators.polygons import banded_edges
-from shoalmark.operators.shapes import clip, side_of, signed_area, surface_km2
-
-PIECE_COLUMNS = ["cell_x", "cell_y", "x", "y", "inner_x", "inner_y", "area_km2"]
-PIECE = """
-    cell_x bigint, cell_y bigint, x array<double>, y array<double>, inner_x double, inner_y double, area_km2 double
-"""
-CHAIN = "x array<double>, y array<double>, closed boolean, is_hole boolean"
 
 # The corners of a grid square, anticlockwise from the south-west.
 CORNERS = ((0, 0), (1, 0), (1, 1), (0, 1))
 
-# Outlines are joined within tiles of these widths in degrees. The last one holds the globe.
-TILE_DEGREES = (2, 32, 512)
-
-# Slivers below this many square degrees, about a square millimetre, are rounding errors.
-SLIVER = 1e-16
-
 
 def band_pieces(nodes: DataFrame, value: str, low: float, high: float, cells_per_degree: float) -> DataFrame:
-    """The pieces in which a surface lies from ``low`` to ``high``. ``nodes`` has its value at each cell_x, cell_y.
+    """The pieces in which a surface lies from ``low`` to ``high``, with their ``area_km2``.
 
-    A square with three known corners is a single triangle; one with fewer is unknown.
+    ``nodes`` has the surface's value at each cell_x, cell_y. A square with three known corners is a
+    single triangle; one with fewer is unknown.
     """
-    uses = nodes.select(value, "cell_x", "cell_y", F.posexplode(constants(CORNERS)).alias("corner", "at"))
+    uses = nodes.dropna(subset=value).select("*", F.posexplode(constants(CORNERS)).alias("corner", "at"))
+    node = point(F.col("cell_x") / cells_per_degree, F.col("cell_y") / cells_per_degree).withField("z", F.col(value))
     squares = uses.groupBy(
         (F.col("cell_x") - F.col("at")[0]).alias("cell_x"), (F.col("cell_y") - F.col("at")[1]).alias("cell_y")
-    ).agg(
-        F.array(*(F.max(F.when(F.col("corner") == place, F.col(value))) for place in range(4))).alias("heights"),
-        ((F.count(value) >= 3) & (F.min(value) <= high) & (F.max(value) >= low)).alias("touched"),
+    ).agg(F.sort_array(F.collect_list(F.struct("corner", node.alias("node"))))["node"].alias("nodes"))
+
+    lowest, highest, corners = F.array_min("nodes.z"), F.array_max("nodes.z"), F.col("nodes")
+    whole = (F.size(corners) == 3) | ((lowest >= low) & (highest <= high))
+    halves = F.array(F.slice(corners, 1, 3), F.concat(F.slice(corners, 3, 2), F.slice(corners, 1, 1)))
+    edge_areas = F.transform(_edges("ring"), lambda edge: swept_km2(edge["start"], edge["end"], F.col("ring")[0]["y"]))
+    return (
+        squares.where((F.size(corners) >= 3) & (lowest <= high) & (highest >= low))
+        .select("cell_x", "cell_y", F.explode(F.when(whole, F.array(corners)).otherwise(halves)).alias("ring"))
+        .withColumn("ring", _clip("ring", lambda corner: corner["z"] - low))
+        .withColumn("ring", _clip("ring", lambda corner: high - corner["z"]))
+        .withColumn("ring", F.transform("ring", lambda corner: corner.dropFields("z")))
+        .withColumn("ring", F.explode(F.when(F.size("ring") >= 3, F.array("ring"))))
+        .withColumn("area_km2", F.aggregate(edge_areas, F.lit(0.0), lambda area, more: area + more))
     )
 
-    def within_band(square) -> Iterator[np.ndarray]:
-        positions = (np.array(CORNERS) + [square.cell_x, square.cell_y]) / cells_per_degree
-        corners = np.column_stack([positions, np.array(square.heights, dtype=float)])
-        known = corners[~np.isnan(corners[:, 2])]
-        whole = len(known) == 3 or (known[:, 2].min() >= low and known[:, 2].max() <= high)
-        for shape in [known] if whole else [known[[0, 1, 2]], known[[0, 2, 3]]]:
-            deep_enough = clip(shape, shape[:, 2] - low)
-            yield clip(deep_enough, high - deep_enough[:, 2])
 
-    def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _as_pieces((square, ring) for square in batch.itertuples() for ring in within_band(square))
+def outer_edges(pieces: DataFrame) -> DataFrame:
+    """The edges (``start``, ``end``) that have the band on their left only.
+
+    An edge between two pieces is run once in each direction and cancels.
+    """
+    start, end = F.col("start"), F.col("end")
+    ends = F.when(F.col("net") > 0, F.col("ends")).otherwise(F.reverse("ends"))
+    return (
+        pieces.select(F.inline(_edges("ring")))
+        .where(start != end)
+        .groupBy(F.sort_array(F.array(start, end)).alias("ends"))
+        .agg(F.sum(F.when(start < end, 1).otherwise(-1)).alias("net"))
+        .where("net <> 0")
+        .select(ends[0].alias("start"), ends[1].alias("end"))
+    )
 
-    return _spread_out(squares.where("touched")).mapInPandas(trace, PIECE)
 
+def within_band(points: DataFrame, pieces: DataFrame, cells_per_degree: float) -> DataFrame:
+    """Add whether each point (``x``, ``y``) is ``in_band``, by testing the one or two pieces of its square."""
+    squares = pieces.groupBy("cell_x", "cell_y").agg(F.collect_list(_edges("ring")).alias("_pieces"))
+    here = point(F.col("x"), F.col("y"))
 
-def cut_pieces(pieces: DataFrame, vertices: DataFrame, cells_per_degree: float) -> DataFrame:
-    """Cut the pieces along every polygon edge that crosses them.
+    def holds(edges: Column) -> Column:
+        return F.forall(edges, lambda edge: side_of(edge["start"], edge["end"], here) >= 0)
 
-    Each resulting piece lies wholly inside or wholly outside every polygon, so testing its inner
-    point (inner_x, inner_y) clips it exactly.
-    """
-    edge = F.col("edge")
-
-    def column_at(row: Column, otherwise: str) -> Column:
-        reach = F.try_divide(row / cells_per_degree - edge["y1"], edge["y2"] - edge["y1"])
-        x = F.when(reach.between(0, 1), edge["x1"] + reach * (edge["x2"] - edge["x1"])).otherwise(edge[otherwise])
-        return grid_cell(x, cells_per_degree)
-
-    crossed = F.sequence(column_at(F.col("cell_y"), "x1"), column_at(F.col("cell_y") + 1, "x2"))
-    knives = (
-        banded_edges(vertices, cells_per_degree)
-        .withColumn("cell_x", F.explode(crossed))
-        .groupBy("cell_x", "cell_y")
-        .agg(F.flatten(F.sort_array(F.collect_set(F.array("edge.x1", "edge.y1", "edge.x2", "edge.y2")))).alias("edges"))
+    return (
+        points.withColumns({f"cell_{axis}": grid_cell(axis, cells_per_degree) for axis in "xy"})
+        .join(squares, ["cell_x", "cell_y"], "left")
+        .select(*points.columns, or_else(F.exists("_pieces", holds), False).alias("in_band"))
     )
 
-    def fragments(piece) -> list[np.ndarray]:
-        rings = [np.column_stack([piece.x, piece.y])]
-        for start, end in np.reshape([] if piece.edges is None else piece.edges, (-1, 2, 2)):
-            rings = [part for ring in rings for part in _split(ring, start, end)]
-        return [ring for ring in rings if signed_area(ring) > SLIVER]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _as_pieces((piece, ring) for piece in batch.itertuples() for ring in fragments(piece))
+def _edges(ring: str) -> Column:
+    def edge(start: Column, place: Column) -> Column:
+        return F.struct(start.alias("start"), F.col(ring)[(place + 1) % F.size(ring)].alias("end"))
 
-    return pieces.join(broadcast_if_small(knives), ["cell_x", "cell_y"], "left").mapInPandas(cut, PIECE)
+    return F.transform(ring, edge)
 
 
-def outline(pieces: DataFrame) -> DataFrame:
-    """Dissolve uncut pieces into a vertex table of loose rings, in which the clockwise ones are holes.
+def _clip(ring: str, level: Callable[[Column], Column]) -> Column:
+    """The part of a ring of (x, y, z) in which a linear function is not negative.
 
-    An edge between two pieces is run once in each direction and cancels. The remaining edges are
-    linked within ever larger tiles, and a ring that closes takes no part in the larger ones.
+    A cut is always measured from its kept end, so two rings that share an edge cut it at exactly the same point.
     """
-    here = F.struct(*(F.col(axis)[F.col("place")].alias(axis) for axis in "xy"))
-    following = F.struct(*(F.col(axis)[(F.col("place") + 1) % F.size(axis)].alias(axis) for axis in "xy"))
-    ends = F.when(F.col("net") > 0, F.col("ends")).otherwise(F.reverse("ends"))
-    chains = (
-        pieces.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("x") - 1)))
-        .where(here != following)
-        .groupBy(F.sort_array(F.array(here, following)).alias("ends"))
-        .agg(F.sum(F.when(here < following, 1).otherwise(-1)).alias("net"))
-        .where("net <> 0")
-        .select(ends["x"].alias("x"), ends["y"].alias("y"), F.lit(False).alias("closed"))
-    )
-    for degrees in TILE_DEGREES:
-        width = F.when(F.col("closed"), TILE_DEGREES[0]).otherwise(degrees)
-        tiles = {f"tile_{axis}": F.floor((F.col(axis)[0] + TILE_DEGREES[-1] / 2) / width) for axis in "xy"}
-        chains = chains.withColumns(tiles).groupBy("closed", *tiles).applyInPandas(_link, CHAIN)
-    return chains.select(
-        F.xxhash64("x", "y").alias("polygon_id"),
-        F.lit(1).alias("ring_no"),
-        "is_hole",
-        F.posexplode(F.slice(F.arrays_zip("x", "y"), 2, F.size("x"))).alias("pos", "vertex"),
-    ).select("polygon_id", "ring_no", "is_hole", (F.col("pos") + 1).alias("pos"), "vertex.*")
-
-
-def _spread_out(rows: DataFrame) -> DataFrame:
-    """Squares are few bytes but much work, so give every core some instead of letting them be merged."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "cell_x", "cell_y")
-
-
-def _as_pieces(rings: Iterable[tuple]) -> pd.DataFrame:
-    rows = [
-        (cell.cell_x, cell.cell_y, ring[:, 0], ring[:, 1], *ring[:, :2].mean(axis=0), surface_km2(ring))
-        for cell, ring in rings
-        if len(ring) >= 3
-    ]
-    return pd.DataFrame(rows, columns=PIECE_COLUMNS)
-
-
-def _split(ring: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
-    side = side_of(start, end, ring)
-    if side.min() >= 0 or side.max() <= 0:
-        return [ring]
-    along = (ring - start) @ (end - start)
-    if along.max() <= 0 or along.min() >= (end - start) @ (end - start):
-        return [ring]
-    return [clip(ring, side), clip(ring, -side)]
-
-
-def _link(tile: pd.DataFrame) -> pd.DataFrame:
-    chains = sorted(list(zip(x, y)) for x, y in zip(tile["x"], tile["y"]))
-    starting_at = defaultdict(list)
-    for chain in chains:
-        starting_at[chain[0]].append(chain)
-    for chain in filter(None, chains):
-        starting_at[chain[0]].remove(chain)
-        while chain[-1] != chain[0] and starting_at[chain[-1]]:
-            following = starting_at[chain[-1]].pop()
-            chain += following[1:]
-            following.clear()
-        if chain[-1] != chain[0]:
-            starting_at[chain[0]].append(chain)
-    lines = [np.array(chain) for chain in chains if chain]
-    linked = [(*line.T, (line[-1] == line[0]).all(), signed_area(line) < 0) for line in lines]
-    return pd.DataFrame(linked, columns=["x", "y", "closed", "is_hole"])
+
+    def cut(kept: Column, lost: Column) -> Column:
+        reach = level(kept) / (level(kept) - level(lost))
+        crossing = F.struct(*((kept[axis] + reach * (lost[axis] - kept[axis])).alias(axis) for axis in "xyz"))
+        return F.when((level(kept) > 0) & (level(lost) < 0), crossing)
+
+    def remains(edge: Column) -> Column:
+        start, end = edge["start"], edge["end"]
+        return F.array_compact(F.array(F.when(level(start) >= 0, start), cut(start, end), cut(end, start)))
+
+    return F.flatten(F.transform(_edges(ring), remains))

@@ -135,8 +135,8 @@ def locate(
 
 
 def polygon_attributes(vertices: DataFrame, *attributes: str) -> DataFrame:
-    """One row per polygon with the columns that are constant within it, ignoring vertices that leave them empty."""
-    return vertices.groupBy("polygon_id").agg(*(F.max(name).alias(name) for name in attributes))
+    """One row per polygon with the smallest value that its vertices give for each attribute, ignoring nulls."""
+    return vertices.groupBy("polygon_id").agg(*(F.min(name).alias(name) for name in attributes))
 
 
 def _summarise_edges(edges: Column, cells_per_degree: float) -> Column:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from shoalmark.functions.geometry import EARTH_RADIUS_KM
-
 
 def side_of(start: np.ndarray, end: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Positive for the points to the left of a directed line, in proportion to their distance from it."""
@@ -20,17 +18,6 @@ def signed_area(ring: np.ndarray) -> float:
     return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
 
 
-def surface_km2(ring: np.ndarray) -> float:
-    """The signed area on the globe of a ring whose edges are straight in longitude and latitude.
-
-    Each edge is integrated exactly, so the parts of a ring that is cut add up to the whole.
-    """
-    start = np.radians(ring[:, :2])
-    east, north = (np.roll(start, -1, axis=0) - start).T
-    mean_sine = np.sin(start[:, 1] + north / 2) * np.sinc(north / (2 * np.pi))
-    return float(EARTH_RADIUS_KM**2 * east @ (np.sin(start[0, 1]) - mean_sine))
-
-
 def convex_hull(points: np.ndarray) -> np.ndarray:
     """The corners of the points' convex hull, anticlockwise from the leftmost. Further columns ride along."""
     # Complex numbers compare by x and then by y, which finds both ends without sorting.
@@ -62,20 +49,3 @@ def separable(first: np.ndarray, second: np.ndarray) -> bool:
         if len(own) > 1 or len(other) == 1
         for start, end in zip(own, np.roll(own, -1, axis=0))
     )
-
-
-def clip(ring: np.ndarray, level: np.ndarray) -> np.ndarray:
-    """The part of a ring where a linear function, given by its ``level`` at each vertex, is not negative.
-
-    Further columns are interpolated. A cut is always measured from its kept end, so two rings that
-    share an edge cut it at exactly the same point.
-    """
-    vertices, kept = list(zip(ring, level.tolist())), []
-    for (here, height), (following, next_height) in zip(vertices, vertices[1:] + vertices[:1]):
-        if height >= 0:
-            kept.append(here)
-        if height > 0 > next_height:
-            kept.append(here + height / (height - next_height) * (following - here))
-        elif next_height > 0 > height:
-            kept.append(following + next_height / (next_height - height) * (here - following))
-    return np.array(kept).reshape(-1, ring.shape[1])

@@ -5,23 +5,29 @@ Depths come from a table of soundings, with longitude, latitude and depth_m.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.functions.geometry import easting_km, grid_cell, northing_km
+from shoalmark.functions.geometry import easting_km, grid_cell, northing_km, point, swept_km2
 from shoalmark.functions.numbers import or_else, share
-from shoalmark.operators.contours import band_pieces, cut_pieces, outline
+from shoalmark.operators.contours import band_pieces, outer_edges, within_band
 from shoalmark.operators.joins import broadcast_if_small
-from shoalmark.operators.polygons import layer, locate, polygon_attributes
+from shoalmark.operators.overlay import cut_edges, link_rings, region_borders
+from shoalmark.operators.polygons import layer, locate, polygon_attributes, ring_edges
+from shoalmark.plans.spatial.ranges import LATITUDES, LONGITUDES, Range
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, load_all, materialize
 
-Range = tuple[float, float]
-
 DEPTH_BAND_M = (150.0, 435.0)
 UNMAPPED = "Unmapped"
 
 
+def usable_soundings(soundings: DataFrame, longitudes: Range = LONGITUDES, latitudes: Range = LATITUDES) -> DataFrame:
+    """Each measurement once, without those whose position is missing or lies beyond the given waters."""
+    in_waters = F.col("longitude").between(*longitudes) & F.col("latitude").between(*latitudes)
+    return soundings.where(in_waters).select("longitude", "latitude", "depth_m").distinct()
+
+
 def depth_grid(soundings: DataFrame, cells_per_degree: float, shift: float = 0.0) -> DataFrame:
     """The mean depth of each grid cell. A ``shift`` of half a cell gathers the soundings around the grid's nodes."""
     cells = (
@@ -42,8 +48,8 @@ def gridded_habitat(
         depth_grid(soundings, cells_per_degree)
         .where(F.col("depth_m").between(*depths_m))
         .select(
-            ((x + 0.5) / cells_per_degree).alias("inner_x"),
-            ((y + 0.5) / cells_per_degree).alias("inner_y"),
+            ((x + 0.5) / cells_per_degree).alias("x"),
+            ((y + 0.5) / cells_per_degree).alias("y"),
             (easting_km(F.lit(1 / cells_per_degree)) * height_km).alias("area_km2"),
         )
     )
@@ -51,24 +57,37 @@ def gridded_habitat(
 
 
 def area_by_label(parts: DataFrame, count: str) -> DataFrame:
-    """The number, area and percent of area of the cells or pieces of each seabed type."""
+    """The number, area and percent of area of the cells or rings of each seabed type."""
     labels = parts.groupBy("label").agg(F.count("*").alias(count), F.sum("area_km2").alias("area_km2"))
     return labels.withColumn("percent", 100 * share("area_km2", []))
 
 
 def clip_band(band: DataFrame, polygons: DataFrame, cells_per_degree: float, within: str | None = "zone") -> DataFrame:
-    """Clip the pieces of a depth band to a boundary layer, remove the land, and divide the rest by seabed type.
+    """The ``region_borders`` of a depth band inside a boundary layer, without the land, divided by seabed polygon.
 
-    The result tiles the habitat exactly with convex polygons, given as well-known text in ``outline``.
+    The ``region`` is a struct of that polygon's ``polygon_id`` and ``label``.
     """
-    pieces = cut_pieces(band, polygons.where(F.col("layer").isin("substrate", "land", within)), cells_per_degree)
-    at_sea = _located(pieces, polygons, "land").where(F.col("polygon_id").isNull())
-    if within is not None:
-        at_sea = _located(at_sea, polygons, within).where(F.col("polygon_id").isNotNull())
-    piece_no = F.row_number().over(Window.partitionBy("cell_x", "cell_y").orderBy("inner_x", "inner_y"))
-    return _with_seabed(at_sea, polygons).select(
-        "cell_x", "cell_y", piece_no.alias("piece_no"), "polygon_id", "label", "area_km2", _as_text().alias("outline")
+    layers = ring_edges(polygons.where(F.col("layer").isin("substrate", "land", within)))
+    ends = point(F.col("x"), F.col("y")).alias("start"), point(F.col("next_x"), F.col("next_y")).alias("end")
+
+    def find_seabed(points: DataFrame) -> DataFrame:
+        in_band = within_band(points, band, cells_per_degree).where("in_band")
+        at_sea = _located(in_band, polygons, "land").where(F.col("polygon_id").isNull())
+        if within is not None:
+            at_sea = _located(at_sea, polygons, within).where(F.col("polygon_id").isNotNull())
+        return _with_seabed(at_sea, polygons).withColumn("region", F.struct("polygon_id", "label"))
+
+    return region_borders(materialize(cut_edges(outer_edges(band).union(layers.select(*ends)))), find_seabed)
+
+
+def describe_rings(linked: DataFrame) -> DataFrame:
+    """A row per ring of the habitat, with its ``area_km2``, negative for a hole, and its ``outline`` as well-known text."""
+    corners = F.sort_array(F.collect_list(F.struct("pos", F.concat_ws(" ", "start.x", "start.y").alias("text"))))["text"]
+    rings = linked.groupBy("region.polygon_id", "region.label", "ring_id").agg(
+        F.sum(swept_km2(F.col("start"), F.col("end"), F.lit(LATITUDES[0]))).alias("area_km2"), corners.alias("corners")
     )
+    outline = F.format_string("POLYGON ((%s, %s))", F.array_join("corners", ", "), F.col("corners")[0])
+    return rings.withColumns({"is_hole": F.col("area_km2") < 0, "outline": outline}).drop("corners")
 
 
 def trace_habitat(
@@ -79,26 +98,35 @@ def trace_habitat(
     cells_per_degree: float = 8,
     within: str | None = "zone",
 ) -> DataFrame:
-    """Trace the depth band and clip it. Save its whole outline, its clipped pieces, and their area by seabed type."""
+    """Trace the depth band and clip it. Save its whole outline, its clipped rings, and their area by seabed type."""
     settings = {"depths_m": depths_m, "cells_per_degree": cells_per_degree, "within": within}
     nodes = depth_grid(soundings, cells_per_degree, shift=0.5)
     band = materialize(band_pieces(nodes, "depth_m", *depths_m, cells_per_degree))
-    pieces, _ = workspace.concurrently(
-        [
-            lambda: workspace.save("habitat_polygons", clip_band(band, polygons, cells_per_degree, within), settings),
-            lambda: workspace.save("depth_band_outline", outline(band), settings),
-        ]
-    )
-    workspace.report(Report("habitat_area", area_by_label(pieces, "n_pieces"), ["label"]))
-    return pieces
+
+    def save_clipped() -> DataFrame:
+        linked = link_rings(clip_band(band, polygons, cells_per_degree, within))
+        return workspace.save("habitat_polygons", describe_rings(linked), settings)
+
+    def save_whole() -> DataFrame:
+        linked = link_rings(outer_edges(band).withColumn("region", F.lit("band")))
+        return workspace.save("depth_band_outline", linked.select("ring_id", "pos", "start.*"), settings)
+
+    rings, _ = workspace.concurrently([save_clipped, save_whole])
+    workspace.report(Report("habitat_area", area_by_label(rings, "n_rings"), ["label"]))
+    return rings
 
 
 @job
 def habitat_area(
-    spark: SparkSession, source: str, depths_m: Range = DEPTH_BAND_M, cells_per_degree: float = 32
+    spark: SparkSession,
+    source: str,
+    depths_m: Range = DEPTH_BAND_M,
+    cells_per_degree: float = 32,
+    waters: tuple[Range, Range] = (LONGITUDES, LATITUDES),
 ) -> DataFrame:
     """Estimate on a grid of soundings the seabed area within a depth band, split by seabed type."""
-    return gridded_habitat(*load_all(spark, source, "soundings", "area_polygons"), depths_m, cells_per_degree)
+    soundings, polygons = load_all(spark, source, "soundings", "area_polygons")
+    return gridded_habitat(usable_soundings(soundings, *waters), polygons, depths_m, cells_per_degree)
 
 
 @job
@@ -109,23 +137,19 @@ def habitat_polygons(
     depths_m: Range = DEPTH_BAND_M,
     cells_per_degree: float = 8,
     within: str | None = "zone",
+    waters: tuple[Range, Range] = (LONGITUDES, LATITUDES),
 ) -> DataFrame:
     """Trace a depth band from soundings, and clip it exactly against seabed types, a boundary and land."""
-    tables = load_all(spark, source, "soundings", "area_polygons")
-    return trace_habitat(Workspace(spark, out), *tables, depths_m, cells_per_degree, within)
+    soundings, polygons = load_all(spark, source, "soundings", "area_polygons")
+    soundings = usable_soundings(soundings, *waters)
+    return trace_habitat(Workspace(spark, out), soundings, polygons, depths_m, cells_per_degree, within)
 
 
-def _located(parts: DataFrame, polygons: DataFrame, name: str) -> DataFrame:
-    found = locate(parts, layer(polygons, name), "inner_x", "inner_y")
-    return found.withColumn("polygon_id", F.get("polygon_ids", 0)).drop("polygon_ids")
+def _located(points: DataFrame, polygons: DataFrame, name: str) -> DataFrame:
+    return locate(points, layer(polygons, name)).withColumn("polygon_id", F.get("polygon_ids", 0)).drop("polygon_ids")
 
 
-def _with_seabed(parts: DataFrame, polygons: DataFrame) -> DataFrame:
+def _with_seabed(points: DataFrame, polygons: DataFrame) -> DataFrame:
     labels = broadcast_if_small(polygon_attributes(layer(polygons, "substrate"), "label"))
-    labelled = _located(parts, polygons, "substrate").join(labels, "polygon_id", "left")
+    labelled = _located(points, polygons, "substrate").join(labels, "polygon_id", "left")
     return labelled.withColumn("label", or_else("label", UNMAPPED))
-
-
-def _as_text() -> Column:
-    points = F.zip_with("x", "y", lambda x, y: F.concat_ws(" ", x, y))
-    return F.concat(F.lit("POLYGON (("), F.concat_ws(", ", points, points[0]), F.lit("))"))

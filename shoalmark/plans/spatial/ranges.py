@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmark.functions.aggregates import total
 from shoalmark.functions.geometry import easting_km, northing_km
+from shoalmark.functions.numbers import or_zero
+from shoalmark.functions.rules import first_match
 from shoalmark.functions.weights import caught_kg
 from shoalmark.operators.hulls import convex_hulls
-from shoalmark.operators.joins import broadcast_if_small
-from shoalmark.operators.polygons import RING_KEY, layer, locate
-from shoalmark.operators.shapes import clip, side_of, signed_area
+from shoalmark.operators.polygons import RING_KEY, layer, locate, ring_edges
 from shoalmark.registry import job
-from shoalmark.sources import Report, Workspace, load_all
+from shoalmark.sources import Report, Workspace, load_all, materialize
 
 Range = tuple[float, float]
 
@@ -23,8 +20,8 @@ Range = tuple[float, float]
 LONGITUDES = (-136.0, -122.5)
 LATITUDES = (48.0, 54.8)
 
-# Hulls meet land only within map strips of this height.
-STRIP_KM = 500
+# The edges of hulls and shores meet only within map rows of this height.
+ROW_KM = 2.0
 
 
 def species_hulls(
@@ -47,27 +44,36 @@ def hull_vertices(hulls: DataFrame) -> DataFrame:
 
 
 def subtract_land(hulls: DataFrame, land: DataFrame) -> DataFrame:
-    """Divide each hull's area into ``land_km2`` and ``sea_km2``, by clipping every nearby land ring to it."""
-    vertex = F.struct("pos", easting_km("x").alias("east"), northing_km("y").alias("north"))
-    shores = land.groupBy(*RING_KEY, "is_hole").agg(F.sort_array(F.collect_list(vertex)).alias("shore"))
-
-    def strips(north: str) -> Column:
-        return F.sequence(F.floor(F.array_min(north) / STRIP_KM), F.floor(F.array_max(north) / STRIP_KM))
-
-    @F.pandas_udf("double")
-    def shared_km2(*coordinates: pd.Series) -> pd.Series:
-        return pd.Series([None if row[2] is None else _shared_area(*row) for row in zip(*coordinates)], dtype=float)
-
-    # A hull and a ring that share several strips are measured in the first of them only.
-    first_shared = F.col("strip") == F.greatest(strips("north_km")[0], strips("shore.north")[0])
-    shore = F.when(first_shared, F.col("shore"))
-    area = shared_km2("east_km", "north_km", shore["east"], shore["north"])
+    """Divide each hull's area into ``land_km2`` and ``sea_km2``. ``hulls`` is read twice.
+
+    A ring's area inside a hull is its area east of the hull's western side less that east of its eastern
+    side. Either is a signed sum of trapezoids, one for each shore edge and hull edge at the same
+    latitude, so within a narrow map row a shore edge meets just two edges of each hull.
+    """
+    ends = easting_km("x"), northing_km("y"), easting_km("next_x"), northing_km("next_y")
+    shores = _by_row(ring_edges(land), "shore", *ends).select(*RING_KEY, "is_hole", "shore", "row")
+    corners = hulls.select("*", F.posexplode("east_km").alias("place", "east"))
+    place, following = F.col("place"), (F.col("place") + 1) % F.size("east_km")
+    ends = (F.col(axis)[corner] for corner in (place, following) for axis in ("east_km", "north_km"))
+    sides = _by_row(corners, "side", *ends).select("species_code", "side", "row")
+
+    south = F.greatest("shore.south", "side.south", F.col("row") * ROW_KM)
+    north = F.least("shore.north", "side.north", (F.col("row") + 1) * ROW_KM)
+    gaps = [_east_at(F.col("shore"), height) - _east_at(F.col("side"), height) for height in (south, north)]
+    narrow, wide = F.least(*gaps), F.greatest(*gaps)
+    mean_gap = first_match([(narrow >= 0, (narrow + wide) / 2), (wide > 0, wide * wide / (2 * (wide - narrow)))], 0.0)
+    trapezoid = mean_gap * (north - south) * F.col("shore.direction") * F.col("side.direction")
+    dry = (
+        shores.join(sides, "row")
+        .where(south < north)
+        .groupBy("species_code", *RING_KEY, "is_hole")
+        .agg((F.when(F.col("is_hole"), -1).otherwise(1) * F.abs(F.sum(trapezoid))).alias("land_km2"))
+        .groupBy("species_code")
+        .agg(F.sum("land_km2").alias("land_km2"))
+    )
     return (
-        hulls.withColumn("strip", F.explode(strips("north_km")))
-        .join(broadcast_if_small(shores.withColumn("strip", F.explode(strips("shore.north")))), "strip", "left")
-        .withColumn("land_km2", F.when(F.col("is_hole"), -1).otherwise(1) * area)
-        .groupBy("species_code", F.col("area_km2").alias("hull_km2"))
-        .agg(total("land_km2").alias("land_km2"))
+        hulls.join(dry, "species_code", "left")
+        .select("species_code", F.col("area_km2").alias("hull_km2"), or_zero("land_km2").alias("land_km2"))
         .withColumn("sea_km2", F.col("hull_km2") - F.col("land_km2"))
     )
 
@@ -96,15 +102,22 @@ def marine_extent_of_occurrence(
     """Measure each species' range without the islands and headlands that lie within its convex hull."""
     catch, polygons = load_all(spark, source, "merged_catch", "area_polygons")
     land = layer(polygons, "land")
-    return subtract_land(species_hulls(catch, land, longitudes, latitudes), land)
-
-
-def _shared_area(hull_east: np.ndarray, hull_north: np.ndarray, east: np.ndarray, north: np.ndarray) -> float:
-    hull, ring = np.column_stack([hull_east, hull_north]), np.column_stack([east, north])
-    if len(hull) < 3:
-        return 0.0
-    for start, end in zip(hull, np.roll(hull, -1, axis=0)):
-        side = side_of(start, end, ring)
-        if (side < 0).any():
-            ring = clip(ring, side)
-    return abs(signed_area(ring))
+    return subtract_land(materialize(species_hulls(catch, land, longitudes, latitudes)), land)
+
+
+def _by_row(rows: DataFrame, name: str, x1: Column, y1: Column, x2: Column, y2: Column) -> DataFrame:
+    """Describe an edge in a struct, and repeat it for each map ``row`` that it reaches. Level edges drop."""
+    edge = F.struct(
+        x1.alias("x"),
+        y1.alias("y"),
+        F.try_divide(x2 - x1, y2 - y1).alias("slope"),
+        F.signum(y2 - y1).alias("direction"),
+        F.least(y1, y2).alias("south"),
+        F.greatest(y1, y2).alias("north"),
+    )
+    reached = F.sequence(*(F.floor(F.col(name)[end] / ROW_KM) for end in ("south", "north")))
+    return rows.where(y1 != y2).withColumn(name, edge).withColumn("row", F.explode(reached))
+
+
+def _east_at(edge: Column, north: Column) -> Column:
+    return edge["x"] + (north - edge["y"]) * edge["slope"]

@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shoalmark.operators import shapes
-from shoalmark.operators.contours import band_pieces, cut_pieces, outline
+from shoalmark.operators.contours import band_pieces, outer_edges, within_band
 from shoalmark.operators.hulls import convex_hulls
-from shoalmark.operators.polygons import locate, ring_measures
+from shoalmark.operators.overlay import cut_edges, link_rings, region_borders
+from shoalmark.operators.polygons import locate, ring_edges, ring_measures
 from shoalmark.sources import materialize
 from tests.shapes import box, box_km2, contains, equal_area, hull_area, polygon, ring_area
 from tests.support import grouped, keyed, physical_plan, records, table
@@ -103,25 +105,36 @@ def test_the_band_of_a_slope_is_a_strip(spark):
     assert sum(piece["area_km2"] for piece in pieces) == pytest.approx(box_km2(0.5, 0, 1.125, 1))
 
 
+def linked_areas(borders):
+    """The signed areas of each region's rings, which must be closed chains."""
+    areas = {}
+    edges = sorted(records(link_rings(borders)), key=lambda edge: edge["pos"])
+    for (region, _), ring in grouped(edges, "region", "ring_id").items():
+        assert [edge["end"] for edge in ring] == [edge["start"] for edge in [*ring[1:], ring[0]]]
+        areas.setdefault(region, []).append(ring_area([tuple(edge["start"].values()) for edge in ring]))
+    return {region: sorted(found) for region, found in areas.items()}
+
+
 def test_the_band_of_a_cone_dissolves_into_a_ring_and_its_holes(spark):
     cone = surface(spark, math.hypot, range(-25, 26), range(-25, 26), missing=[(15, 0)])
     pieces = materialize(band_pieces(cone, "z", 10, 20, 1))
-    rings = grouped(sorted(records(outline(pieces)), key=lambda vertex: vertex["pos"]), "polygon_id").values()
-    areas = sorted((ring_area([(v["x"], v["y"]) for v in ring]), ring[0]["is_hole"]) for ring in rings)
-    inner, outer = pytest.approx(-math.pi * 100, rel=0.01), pytest.approx(math.pi * 400, rel=0.01)
-    assert areas == [(inner, True), (-2, True), (outer, False)]
-    tiled = sum(ring_area(list(zip(piece["x"], piece["y"]))) for piece in records(pieces))
-    assert sum(area for area, _ in areas) == pytest.approx(tiled)
-
-
-def test_cut_pieces_tile_every_polygon_exactly(spark, vertices):
-    plain = band_pieces(surface(spark, lambda x, y: 1, range(-3, 7), range(-3, 7)), "z", 0, 2, 1.5)
-    pieces = records(locate(cut_pieces(plain, vertices, 1.5), vertices, "inner_x", "inner_y"))
-
-    def area(wanted):
-        return sum(ring_area(list(zip(p["x"], p["y"]))) for p in pieces if wanted is None or wanted in p["polygon_ids"])
-
-    assert area(None) == pytest.approx(36)
-    assert area(1) == pytest.approx(4 - 0.75**2 - 0.5**2 + 0.25**2)
-    assert area(2) == pytest.approx(2)
-    assert area(3) == pytest.approx(ring_area(POLYGONS[3][0]))
+    areas = linked_areas(outer_edges(pieces).withColumn("region", F.lit(1)))[1]
+    assert areas == [pytest.approx(-math.pi * 100, rel=0.01), -2, pytest.approx(math.pi * 400, rel=0.01)]
+    tiled = sum(ring_area([tuple(corner.values()) for corner in piece["ring"]]) for piece in records(pieces))
+    assert sum(areas) == pytest.approx(tiled)
+
+
+def test_overlay_dissolves_every_polygon_exactly(spark, vertices):
+    plain = materialize(band_pieces(surface(spark, lambda x, y: 1, range(-3, 7), range(-3, 7)), "z", 0, 2, 1.5))
+    edges = ring_edges(vertices).selectExpr("struct(x, y) AS start", "struct(next_x AS x, next_y AS y) AS end")
+
+    def find_polygons(points):
+        located = locate(within_band(points, plain, 1.5).where("in_band"), vertices)
+        return located.withColumn("region", F.explode(F.array_append("polygon_ids", F.lit(0).cast("long"))))
+
+    areas = linked_areas(region_borders(cut_edges(edges.union(outer_edges(plain)), 1.5), find_polygons))
+    assert set(areas) == {0, 1, 2, 3}
+    assert areas[0] == pytest.approx([36])
+    assert areas[1] == pytest.approx([-(0.75**2) - 0.5**2 + 0.25**2, 4])
+    assert areas[2] == pytest.approx([2])
+    assert areas[3] == pytest.approx([ring_area(POLYGONS[3][0])])

@@ -44,7 +44,9 @@ def test_land_within_the_hull_is_subtracted(spark, tmp_path):
 
 def test_habitat_is_the_band_within_the_zone_less_the_land(spark, tmp_path):
     # The seabed falls 100 m per degree eastward, so the band lies between 1.5 and 4.35 degrees east.
-    soundings = [(x / 2, y / 2, 50.0 * x) for x in range(13) for y in range(5)] + [(1.0, None, 10.0)]
+    soundings = [(None, x / 2, y / 2, 50.0 * x) for x in range(13) for y in range(5)]
+    soundings += [(None, 1.0, None, 10.0), (None, -2.0, 1.0, 200.0)]
+    settings = {"cells_per_degree": 2, "waters": ((0, 9), (0, 9))}
     polygons = [
         *polygon(1, box(0, 0.2, 9, 1.7), layer="zone"),
         *polygon(2, box(2.1, 1.1, 2.4, 3), layer="land"),
@@ -52,7 +54,7 @@ def test_habitat_is_the_band_within_the_zone_less_the_land(spark, tmp_path):
         *polygon(4, box(3, 0, 3.8, 2), layer="substrate", label="Sand"),
     ]
     source = write_source(tmp_path, soundings=soundings, area_polygons=polygons)
-    pieces = records(habitat.habitat_polygons(spark, source, tmp_path, cells_per_degree=2))
+    pieces = records(habitat.habitat_polygons(spark, source, tmp_path, **settings))
     areas = {label: sum(piece["area_km2"] for piece in parts) for label, parts in grouped(pieces, "label").items()}
     bare = box_km2(1.6, 0.6, 1.9, 0.9)
     assert areas == pytest.approx(
@@ -62,11 +64,13 @@ def test_habitat_is_the_band_within_the_zone_less_the_land(spark, tmp_path):
             "Unmapped": box_km2(3.8, 0.2, 4.35, 1.7) + bare,
         }
     )
+    dissolved = [("Mud", False), ("Mud", True), ("Sand", False), ("Unmapped", False), ("Unmapped", False)]
+    assert sorted((piece["label"], piece["is_hole"]) for piece in pieces) == dissolved
     assert all(re.fullmatch(r"POLYGON \(\((\S+ \S+)(, \S+ \S+){2,}, \1\)\)", piece["outline"]) for piece in pieces)
     traced = records(Workspace(spark, tmp_path).saved("depth_band_outline").orderBy("pos"))
     assert ring_area([(vertex["x"], vertex["y"]) for vertex in traced]) == pytest.approx(2.85 * 2)
 
-    cells = keyed(habitat.habitat_area(spark, source, cells_per_degree=2), "label", value="n_cells")
+    cells = keyed(habitat.habitat_area(spark, source, **settings), "label", value="n_cells")
     assert cells == {"Mud": 15, "Sand": 4, "Unmapped": 11}
 
 
