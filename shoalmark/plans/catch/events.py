@@ -6,13 +6,16 @@ they are read and each event crosses the network once.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.functions.aggregates import total
-from shoalmark.functions.areas import AREA_LEVELS, area_numbers
+from shoalmark.functions.areas import AREA_LEVELS, BOUNDARY_OUTLINE, area_numbers
 from shoalmark.functions.dates import minutes_crossed, seconds_between
 from shoalmark.functions.fleet import DEFAULT_SPECIES, FISHERIES, TARGET_SPECIES, TRAWL, fishery_number, gear_number
+from shoalmark.functions.geometry import within_outline
 from shoalmark.functions.numbers import nonzero, or_else, or_zero
 from shoalmark.functions.rules import first_match
 from shoalmark.functions.weights import booked_kg, caught_kg, hauled_kg
@@ -22,6 +25,7 @@ from shoalmark.sources import Workspace, load, load_all, require_columns
 
 EVENT_KEY = ("database_name", "trip_id", "event_id")
 EVENT_STAGE = "catch_event_extract"
+IN_BOUNDARY = "in_boundary"
 MINUTES_PER_DAY = 1440
 
 DESCRIPTION_COLUMNS = (
@@ -65,11 +69,14 @@ def has_usable_effort() -> Column:
     return F.col("effort_min").between(1, MINUTES_PER_DAY)
 
 
-def event_weights(catch: DataFrame, species_codes: DataFrame, species: str = DEFAULT_SPECIES) -> DataFrame:
+def event_weights(
+    catch: DataFrame, species_codes: DataFrame, species: str = DEFAULT_SPECIES, positioned: bool = False
+) -> DataFrame:
     """One row per event with the kilograms that a catch reconstruction needs, if any is positive.
 
     These are the species' ``landed`` and ``discard`` weights, the landings of other rockfish
     (``orf``) and those of the fishery's ``target``. Fish that were only counted get their customary weight.
+    If ``positioned``, ``in_boundary`` says whether the event lies within the outline of the boundary region.
     """
     require_columns(catch, EXTRACT_COLUMNS, "merged_catch")
     require_columns(species_codes, SPECIES_COLUMNS, "species_codes")
@@ -81,6 +88,7 @@ def event_weights(catch: DataFrame, species_codes: DataFrame, species: str = DEF
     )
     code = F.col("species_code")
     aimed_at = {TRAWL: F.col("is_rockfish"), **{fid: code.isin(*codes) for fid, codes in TARGET_SPECIES.items()}}
+    position = {"x": "longitude", "y": "latitude"} if positioned else {}
     events = _collapse(
         weighed,
         F.max(nonzero("depth_m")).alias("depth_m"),
@@ -89,10 +97,12 @@ def event_weights(catch: DataFrame, species_codes: DataFrame, species: str = DEF
         total("landed", F.col("is_rockfish") & (code != species)).alias("orf"),
         first_match(((F.max("fid") == fid, total("landed", aimed_at[fid])) for fid in FISHERIES), 0.0).alias("target"),
         or_else(F.bool_or(F.col("log_type") == "OBSERVER LOG"), False).alias("observed"),
+        *(F.max(nonzero(coordinate)).alias(axis) for axis, coordinate in position.items()),
     )
+    flags = ["observed", *([within_outline("x", "y", BOUNDARY_OUTLINE).alias(IN_BOUNDARY)] if positioned else [])]
     weights = ("landed", "discard", "orf", "target")
     return events.where(F.greatest(*weights) > 0).select(
-        *EVENT_KEY, "fid", "gear_no", "event_date", *AREA_LEVELS, "depth_m", *weights, "observed"
+        *EVENT_KEY, "fid", "gear_no", "event_date", *AREA_LEVELS, "depth_m", *weights, *flags
     )
 
 
@@ -118,13 +128,35 @@ def map_points(
     return points.where(F.col("event_date").isNotNull() & (F.col("depth_m") <= max_depth_m) & positioned)
 
 
-def saved_event_weights(workspace: Workspace, source: str, species: str) -> DataFrame:
+def extract_settings(source: str, species: str, positioned: bool = False) -> dict[str, object]:
+    """The settings under which ``event_weights`` are saved."""
+    return {"source": source, "species": species, **({"positioned": True} if positioned else {})}
+
+
+def saved_event_weights(workspace: Workspace, source: str, species: str, positioned: bool = False) -> DataFrame:
     """The ``event_weights`` of a source, extracted only if the workspace does not hold them yet."""
-    return workspace.stage(
-        EVENT_STAGE,
-        lambda: event_weights(*load_all(workspace.spark, source, "merged_catch", "species_codes"), species),
-        {"source": source, "species": species},
-    )
+
+    def extract() -> DataFrame:
+        return event_weights(*load_all(workspace.spark, source, "merged_catch", "species_codes"), species, positioned)
+
+    return workspace.stage(EVENT_STAGE, extract, extract_settings(source, species, positioned))
+
+
+def event_weights_between(workspace: Workspace, source: str, species: str, first: int, last: int) -> DataFrame:
+    """The ``event_weights`` of some years, from the workspace's saved extract if it has one.
+
+    An event's date is the earliest of its rows, so the rows cannot simply be filtered by date. Later and
+    undated rows may belong to a wanted event. Of earlier rows only the keys are read, to rule their events out.
+    """
+    start, end = date(first, 1, 1), date(last, 12, 31)
+    events = workspace.saved(EVENT_STAGE, extract_settings(source, species))
+    if events is None:
+        catch, species_codes = load_all(workspace.spark, source, "merged_catch", "species_codes")
+        day = F.col("best_date")
+        begun_before = catch.where(day < start).select(*EVENT_KEY).distinct()
+        since = event_weights(catch.where((day >= start) | day.isNull()), species_codes, species)
+        events = since.join(begun_before, list(EVENT_KEY), "left_anti")
+    return events.where(F.col("event_date").between(start, end))
 
 
 @job

@@ -19,7 +19,6 @@ from shoalmark.functions.fleet import (
     DEFAULT_SPECIES,
     FISHERIES,
     LINE_ROCKFISH,
-    SABLEFISH,
     TRAWL,
     UNASSIGNED_LONGLINE,
     domestic_fishery,
@@ -28,8 +27,8 @@ from shoalmark.functions.numbers import or_zero
 from shoalmark.functions.rules import look_up
 from shoalmark.operators.allocation import spread_unknown
 from shoalmark.operators.reshape import gather, stack, tonnes
-from shoalmark.plans.catch.events import event_weights
-from shoalmark.plans.reconstruction.scenario import DOMESTIC, Scenario
+from shoalmark.plans.catch.events import IN_BOUNDARY, event_weights, event_weights_between
+from shoalmark.plans.reconstruction.scenario import FisheryYears, Scenario, overall_span
 from shoalmark.plans.reconstruction.slips import slip_catch
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, load_all, materialize
@@ -47,9 +46,6 @@ EXPERIMENT_GROUNDS = ((8, 3, 3), (9, 35, 1), (9, 35, 2), (9, 35, 4), (9, 35, 5),
 SUCCESSOR_DATABASE = "FLEETOPS"
 TRAWL_HANDOVER, OTHER_HANDOVER = 2007, 2006
 
-# The fishery to which a book's own record of the species is credited.
-BOOK_FISHERIES = {"trawl": TRAWL, "trap": SABLEFISH, "h&l": LINE_ROCKFISH}
-
 
 def with_year(events: DataFrame) -> DataFrame:
     """The dated events of the event extract, with their ``year``."""
@@ -62,9 +58,10 @@ def log_summary(events: DataFrame) -> DataFrame:
     The summary has the columns of ``with_year``, and its size depends on the code lists and not on
     the number of events, so any number of scenarios can work from it.
     """
+    position = [IN_BOUNDARY] if IN_BOUNDARY in events.columns else []
     return (
         with_year(events)
-        .groupBy("database_name", "year", *AREA_LEVELS, "fid", "gear_no", "observed")
+        .groupBy("database_name", "year", *AREA_LEVELS, *position, "fid", "gear_no", "observed")
         .agg(F.count("*").alias("n_events"), *(F.sum(name).alias(name) for name in WEIGHTS))
     )
 
@@ -78,7 +75,8 @@ def coastal_logs(logs: DataFrame, scenario: Scenario = Scenario()) -> DataFrame:
         trawled = (F.col("fid") == TRAWL) & F.col("year").between(*EXPERIMENT_YEARS)
         logs = logs.withColumn("orf", F.when(trawled & in_grounds(EXPERIMENT_GROUNDS), 0.0).otherwise(F.col("orf")))
     if scenario.move_boundary_grounds:
-        logs = logs.withColumn("major", F.when(in_grounds(BOUNDARY_GROUNDS), BOUNDARY_MAJOR).otherwise(F.col("major")))
+        moved = in_grounds(BOUNDARY_GROUNDS) | (F.col(IN_BOUNDARY) if IN_BOUNDARY in logs.columns else F.lit(False))
+        logs = logs.withColumn("major", F.when(moved, BOUNDARY_MAJOR).otherwise(F.col("major")))
     return logs.withColumns({"fid": domestic_fishery(), "trf": F.col("landed") + F.col("orf")})
 
 
@@ -96,11 +94,15 @@ def seamount_removals(summary: DataFrame) -> DataFrame:
 
 
 def tabulate(logs: DataFrame, slips: DataFrame, database_overlap: str = "add") -> DataFrame:
-    """Tonnes by source, year, major, fishery and category, from ``coastal_logs`` and ``slip_catch``."""
+    """Tonnes by source, year, major, fishery and category, from ``coastal_logs`` and ``slip_catch``.
+
+    The databases of the logs are one source, their sum or the ``largest``, unless they are kept ``separate``.
+    """
     if database_overlap == "largest":
         logs = _largest_database(logs)
+    source = F.col("database_name") if database_overlap == "separate" else F.lit("logs")
     sources = [
-        logs.select(F.lit("logs").alias("source"), *CELL, *CATEGORIES),
+        logs.select(source.alias("source"), *CELL, *CATEGORIES),
         slips.withColumns({"source": F.lit("slips"), "trf": F.col("landed") + F.col("orf")}),
     ]
     cells = stack(sources).groupBy("source", *CELL).agg(*(tonnes(F.col(name)).alias(name) for name in CATEGORIES))
@@ -130,25 +132,14 @@ def merge_sources(allocated: DataFrame) -> DataFrame:
         )
         return F.when(fid == TRAWL, logs).when(fid == LINE_ROCKFISH, F.greatest(logs, slips)).otherwise(logs + slips)
 
-    return _reconciled(allocated.groupBy(*CELL).agg(*(merged(name).alias(name) for name in CATEGORIES)))
-
+    return reconciled(allocated.groupBy(*CELL).agg(*(merged(name).alias(name) for name in CATEGORIES)))
 
-def supplement_landings(modern: DataFrame, books: DataFrame, species: str) -> DataFrame:
-    """Work the books' own domestic records of the species into the modern landings.
 
-    A competing source replaces the landings where it is larger; a complementary one is added.
-    """
-    rule = F.col("merge_rule")
-    sources = (
-        books.where((F.col("species_code") == species) & (F.col("nation") == DOMESTIC) & F.col("major").isin(*MAJORS))
-        .withColumns({"year": F.col("catch_year"), "fid": look_up("fishery", BOOK_FISHERIES)})
-        .where(F.col("fid").isNotNull())
-        .groupBy(*CELL, "source_name", "merge_rule")
-        .agg(tonnes(F.col("catch_kg")).alias("booked"))
-    )
-    landed = F.greatest(total("landed"), F.max(F.when(rule == "max", F.col("booked")))) + total("booked", rule == "add")
-    others = (total(name).alias(name) for name in CATEGORIES[1:])
-    return _reconciled(stack([modern, sources]).groupBy(*CELL).agg(landed.alias("landed"), *others))
+def reconciled(series: DataFrame) -> DataFrame:
+    """Raise ``trf`` to the landings of the species and other rockfish, and add ``pop``, its part that is not ``orf``."""
+    pop = F.col("trf") - F.col("orf")
+    raised = series.withColumn("trf", F.greatest("trf", F.col("landed") + F.col("orf")))
+    return raised.withColumn("pop", F.when(F.abs(pop) < NEGLIGIBLE_T, 0.0).otherwise(pop))
 
 
 def source_logs(spark: SparkSession, source: str, species: str) -> DataFrame:
@@ -156,6 +147,11 @@ def source_logs(spark: SparkSession, source: str, species: str) -> DataFrame:
     return coastal_logs(with_year(event_weights(*load_all(spark, source, "merged_catch", "species_codes"), species)))
 
 
+def logs_of_years(workspace: Workspace, source: str, species: str, years: FisheryYears) -> DataFrame:
+    """The ``source_logs`` from the first to the last of any fishery's years."""
+    return coastal_logs(with_year(event_weights_between(workspace, source, species, *overall_span(years))))
+
+
 def source_tabulation(spark: SparkSession, source: str, species: str) -> DataFrame:
     """The tabulated logs and slips of a source."""
     slips = slip_catch(*load_all(spark, source, "landing_slips", "species_codes"), species)
@@ -206,9 +202,3 @@ def _largest_database(logs: DataFrame) -> DataFrame:
             )
         )
     )
-
-
-def _reconciled(series: DataFrame) -> DataFrame:
-    pop = F.col("trf") - F.col("orf")
-    raised = series.withColumn("trf", F.greatest("trf", F.col("landed") + F.col("orf")))
-    return raised.withColumn("pop", F.when(F.abs(pop) < NEGLIGIBLE_T, 0.0).otherwise(pop))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,13 +23,15 @@ from shoalmark.functions.numbers import bin_number, or_zero, positive, share
 from shoalmark.functions.rules import look_up
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.reshape import constant_grid, spread, stack, sum_by
-from shoalmark.plans.reconstruction.modern import allocate_unknown, merge_sources, source_logs, source_tabulation
+from shoalmark.plans.reconstruction.modern import allocate_unknown, logs_of_years, merge_sources, source_tabulation
 from shoalmark.plans.reconstruction.scenario import OBSERVER_YEARS, FisheryYears, Scenario, within
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace
 
 AREA_FISHERY = ["major", "fid"]
 HOOK_FISHERIES = (HALIBUT, DOGFISH_LINGCOD, LINE_ROCKFISH)
+ROCKFISH_FISHERIES = (TRAWL, LINE_ROCKFISH)
+DISCARD_BASES = ("landed", "target", "orf")
 
 # A fishery is stratified if more than this share of its events have a depth. A depth zone needs
 # ten informative events, or fewer in the two small fisheries.
@@ -54,7 +57,7 @@ def observed_logs(logs: DataFrame, years: FisheryYears = OBSERVER_YEARS) -> Data
 
 def discard_base() -> Column:
     """What discards are measured against: the species' landings in rockfish fisheries, else the target's."""
-    return F.when(F.col("fid").isin(TRAWL, LINE_ROCKFISH), F.col("landed")).otherwise(F.col("target"))
+    return F.when(F.col("fid").isin(*ROCKFISH_FISHERIES), F.col("landed")).otherwise(F.col("target"))
 
 
 def catch_ratios(reference: DataFrame, rockfish_total: str = "trf") -> DataFrame:
@@ -92,32 +95,55 @@ def discard_rates(observed: DataFrame, geometric: bool = False) -> DataFrame:
     return _by_area_and_fishery(years).agg(F.count(rate).cast("int").alias("n_years"), mean.alias("delta"))
 
 
-def depth_stratified_ratio(
-    events: DataFrame, numerator: str, denominator: str, name: str, zone_m: float = 100
-) -> DataFrame:
-    """The mean of a ratio of sums over years and depth zones, each weighted by how often it was fished.
+def zone_ratios(events: DataFrame, numerator: str, bases: Sequence[str], zone_m: float = 100) -> DataFrame:
+    """For each ``base``, area, fishery, year and depth ``zone``: the ``rate`` of the sums, and ``n_events`` as its weight.
 
     A fishery that seldom records depth forms a single zone, and zones with too few events are dropped.
     """
     sums = ("n_events", "n_informative", "above", "below")
+    of_bases = (
+        F.struct(F.lit(base).alias("base"), count_positive(base).alias("n_informative"), F.sum(base).alias("below"))
+        for base in bases
+    )
     cells = (
         events.groupBy(*AREA_FISHERY, "year", bin_number(positive("depth_m"), zone_m).alias("zone"))
-        .agg(F.count("*"), count_positive(denominator), F.sum(numerator), F.sum(denominator))
-        .toDF(*AREA_FISHERY, "year", "zone", *sums)
+        .agg(F.count("*").alias("n_events"), F.sum(numerator).alias("above"), F.array(*of_bases).alias("bases"))
+        .select("*", F.inline("bases"))
     )
-    fishery, has_depth = Window.partitionBy("fid"), F.col("zone").isNotNull()
+    fishery, has_depth = Window.partitionBy("base", "fid"), F.col("zone").isNotNull()
     coverage = or_zero(F.sum(F.when(has_depth, F.col("n_events"))).over(fishery)) / F.sum("n_events").over(fishery)
-    zones = (
+    rate = F.coalesce(F.try_divide("above", "below"), (F.col("above") > 0).cast("double"))
+    return (
         cells.withColumn("stratified", coverage > MIN_DEPTH_COVERAGE)
         .where(has_depth | ~F.col("stratified"))
-        .groupBy(*AREA_FISHERY, "year", F.when(F.col("stratified"), F.col("zone")).alias("zone"))
+        .groupBy("base", *AREA_FISHERY, "year", F.when(F.col("stratified"), F.col("zone")).alias("zone"))
         .agg(*(F.sum(each).alias(each) for each in sums))
-        .withColumn("zone_events", F.sum("n_informative").over(Window.partitionBy("fid", "zone")))
+        .withColumn("zone_events", F.sum("n_informative").over(Window.partitionBy("base", "fid", "zone")))
         .where(F.col("zone_events") >= look_up("fid", MIN_ZONE_EVENTS))
+        .select("base", *AREA_FISHERY, "year", "zone", "n_events", rate.alias("rate"))
+    )
+
+
+def depth_stratified_ratio(
+    events: DataFrame, numerator: str, denominator: str, name: str, zone_m: float = 100
+) -> DataFrame:
+    """The mean of the ``zone_ratios`` over years and depth zones, each weighted by how often it was fished."""
+    return _by_area_and_fishery(zone_ratios(events, numerator, [denominator], zone_m)).agg(
+        total("n_events").alias("n_events"), or_zero(weighted_mean("rate", "n_events")).alias(name)
     )
-    zone_ratio = F.coalesce(F.try_divide("above", "below"), (F.col("above") > 0).cast("double"))
+
+
+def stratified_discard_rates(zones: DataFrame) -> DataFrame:
+    """The weighted mean of the ``zone_ratios`` of discards to each base, and to the fishery's own as ``delta``."""
+    own_base = F.when(F.col("fid").isin(*ROCKFISH_FISHERIES), "landed").otherwise("target")
+
+    def mean_rate(base: Column | str) -> Column:
+        return or_zero(weighted_mean(F.when(F.col("base") == base, F.col("rate")), "n_events"))
+
     return _by_area_and_fishery(zones).agg(
-        total("n_events").alias("n_events"), or_zero(weighted_mean(zone_ratio, "n_events")).alias(name)
+        total("n_events", F.col("base") == own_base).alias("n_events"),
+        *(mean_rate(base).alias(f"delta_{base}") for base in DISCARD_BASES),
+        mean_rate(own_base).alias("delta"),
     )
 
 
@@ -158,7 +184,7 @@ def reference_catch_ratios(
 ) -> DataFrame:
     """Estimate from the reference years the area, fishery and species ratios that are applied to older records."""
     workspace = Workspace(spark, out)
-    ratios = catch_ratios(_reference_events(spark, source, species, reference_years))
+    ratios = catch_ratios(_reference_events(workspace, source, species, reference_years))
     ratios = workspace.save("catch_ratios", ratios, {"source": source, "species": species, "years": reference_years})
     workspace.report(*ratio_reports(ratios, "alpha", "beta", "gamma", "gamma_geometric"))
     return ratios
@@ -174,22 +200,42 @@ def observer_discard_rates(
 ) -> DataFrame:
     """Estimate discard rates by area and fishery from the events that an observer saw."""
     workspace = Workspace(spark, out)
-    rates = discard_rates(observed_logs(source_logs(spark, source, species), observer_years))
+    rates = discard_rates(_observed_events(workspace, source, species, observer_years))
     rates = workspace.save("discard_rates", rates, {"source": source, "species": species, "years": observer_years})
     workspace.report(*ratio_reports(rates, "delta"))
     return rates
 
 
+@job
+def depth_stratified_discard_rates(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    species: str = DEFAULT_SPECIES,
+    observer_years: FisheryYears = OBSERVER_YEARS,
+    zone_m: float = 100,
+) -> DataFrame:
+    """Estimate discard rates from observed events, weighting years and depth zones by how often they were fished."""
+    workspace = Workspace(spark, out)
+    settings = {"source": source, "species": species, "years": observer_years, "zone_m": zone_m}
+    zones = zone_ratios(_observed_events(workspace, source, species, observer_years), "discard", DISCARD_BASES, zone_m)
+    zones = workspace.save("zone_discard_rates", zones, settings)
+    rates = workspace.save("stratified_discard_rates", stratified_discard_rates(zones), settings)
+    workspace.report(*ratio_reports(rates, "delta", *(f"delta_{base}" for base in DISCARD_BASES)))
+    return rates
+
+
 @job
 def depth_stratified_gamma(
     spark: SparkSession,
     source: str,
+    out: str | None = None,
     species: str = DEFAULT_SPECIES,
     reference_years: FisheryYears = Scenario.reference_years,
     zone_m: float = 100,
 ) -> DataFrame:
     """Estimate the species' share of rockfish landings, weighting depth zones by how often they are fished."""
-    events = _reference_events(spark, source, species, reference_years)
+    events = _reference_events(Workspace(spark, out), source, species, reference_years)
     return depth_stratified_ratio(events, "landed", "trf", "gamma", zone_m)
 
 
@@ -197,11 +243,12 @@ def depth_stratified_gamma(
 def event_ratio_gamma(
     spark: SparkSession,
     source: str,
+    out: str | None = None,
     species: str = DEFAULT_SPECIES,
     reference_years: FisheryYears = Scenario.reference_years,
 ) -> DataFrame:
     """Estimate the species' share of rockfish landings from the shares of single events, many of which are 0."""
-    return event_ratio(_reference_events(spark, source, species, reference_years))
+    return event_ratio(_reference_events(Workspace(spark, out), source, species, reference_years))
 
 
 @job
@@ -212,8 +259,12 @@ def running_gamma_means(
     return running_gamma(merge_sources(allocate_unknown(source_tabulation(spark, source, species))), years=years)
 
 
-def _reference_events(spark: SparkSession, source: str, species: str, years: FisheryYears) -> DataFrame:
-    return reference_logs(source_logs(spark, source, species), Scenario(species, years))
+def _reference_events(workspace: Workspace, source: str, species: str, years: FisheryYears) -> DataFrame:
+    return reference_logs(logs_of_years(workspace, source, species, years), Scenario(species, years))
+
+
+def _observed_events(workspace: Workspace, source: str, species: str, years: FisheryYears) -> DataFrame:
+    return observed_logs(logs_of_years(workspace, source, species, years), years)
 
 
 def _of_known_codes(logs: DataFrame) -> DataFrame:

@@ -15,14 +15,21 @@ from shoalmark.functions.numbers import ratio
 from shoalmark.functions.rules import look_up
 from shoalmark.operators.filters import keep_values
 from shoalmark.operators.reshape import spread, stack
-from shoalmark.plans.catch.events import EVENT_STAGE, EXTRACT_COLUMNS, SPECIES_COLUMNS, saved_event_weights
+from shoalmark.plans.catch.events import (
+    EVENT_STAGE,
+    EXTRACT_COLUMNS,
+    SPECIES_COLUMNS,
+    extract_settings,
+    saved_event_weights,
+)
 from shoalmark.plans.fishery.grounds import rank_grounds
 from shoalmark.plans.reconstruction import modern, ratios
 from shoalmark.plans.reconstruction.early import gear_share_reports, gear_shares, split_early_landings
 from shoalmark.plans.reconstruction.history import HISTORY_COLUMNS, merge_history
 from shoalmark.plans.reconstruction.scenario import REPORTED_FROM, Scenario
-from shoalmark.plans.reconstruction.series import splice, supplement_targets
+from shoalmark.plans.reconstruction.series import splice
 from shoalmark.plans.reconstruction.slips import SLIP_COLUMNS, SLIP_STAGE, saved_slip_catch
+from shoalmark.plans.reconstruction.supplements import complete_series, supplement_landings, supplement_targets
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, load, require_columns
 
@@ -41,6 +48,7 @@ STANDARD_SCENARIOS = {
     "supplemental_history": {"supplemental_history": "catch_history", "reported_from": {**REPORTED_FROM, TRAWL: 1956}},
     "core_grounds_and_gear": {"reference_share": 0.95, "reference_gears": {TRAWL: (BOTTOM_TRAWL,)}},
     "without_experiment": {"keep_experiment": False},
+    "boundary_moved": {"move_boundary_grounds": True},
     "largest_database": {"database_overlap": "largest"},
     "depth_stratified": {"gamma_method": "depth_stratified", "delta_method": "depth_stratified"},
     "species_418": {"species": "418"},
@@ -58,16 +66,19 @@ class Extracts:
     editions: Sequence[str]
 
 
-def extract_sources(workspace: Workspace, source: str, species: str) -> Extracts:
-    """Check the sources, then extract and save each of them unless that has been done."""
-    settings = {"source": source, "species": species}
+def extract_sources(workspace: Workspace, source: str, species: str, positioned: bool = False) -> Extracts:
+    """Check the sources, then extract and save each of them unless that has been done.
+
+    Events must be ``positioned`` for any scenario that moves the boundary region.
+    """
+    settings, event_settings = {"source": source, "species": species}, extract_settings(source, species, positioned)
     tables = {name: load(workspace.spark, source, name) for name in REQUIRED_COLUMNS}
     for name, columns in REQUIRED_COLUMNS.items():
         require_columns(tables[name], columns, name)
 
     def logbooks() -> tuple[DataFrame, DataFrame]:
-        events = saved_event_weights(workspace, source, species)
-        basis = {"events": workspace.edition(EVENT_STAGE, settings)}
+        events = saved_event_weights(workspace, source, species, positioned)
+        basis = {"events": workspace.edition(EVENT_STAGE, event_settings)}
         return modern.with_year(events), workspace.stage("log_summary", partial(modern.log_summary, events), basis)
 
     def books() -> DataFrame:
@@ -76,7 +87,8 @@ def extract_sources(workspace: Workspace, source: str, species: str) -> Extracts
     (events, logs), slips, history = workspace.concurrently(
         [logbooks, partial(saved_slip_catch, workspace, source, species), books]
     )
-    editions = [workspace.edition(name, settings) for name in (EVENT_STAGE, SLIP_STAGE, HISTORY_STAGE)]
+    stages = {EVENT_STAGE: event_settings, SLIP_STAGE: settings, HISTORY_STAGE: settings}
+    editions = [workspace.edition(*stage) for stage in stages.items()]
     return Extracts(events, logs, slips, history, editions)
 
 
@@ -86,7 +98,7 @@ def modern_catch(extracts: Extracts, source: str, scenario: Scenario) -> DataFra
     series = modern.merge_sources(modern.allocate_unknown(table))
     if scenario.supplemental_history:
         books = load(series.sparkSession, source, scenario.supplemental_history)
-        series = modern.supplement_landings(series, books, scenario.species)
+        series = supplement_landings(complete_series(series), books, scenario.species)
     return series
 
 
@@ -132,7 +144,8 @@ def reconstruct(
     def spliced() -> DataFrame:
         recent = series
         if scenario.supplemental_targets:
-            recent = supplement_targets(series, load(workspace.spark, source, scenario.supplemental_targets))
+            reports = load(workspace.spark, source, scenario.supplemental_targets)
+            recent = supplement_targets(complete_series(series), reports)
         early = split_early_landings(extracts.history, gear_shares(extracts.history), rates, scenario.rockfish_total)
         return splice(recent, extracts.history, early, rates, scenario)
 
@@ -150,7 +163,7 @@ def catch_reconstruction(
     """
     workspace, scenario = Workspace(spark, out, refresh), Scenario(**settings)
     workspace.record("run_settings", {"source": source, **asdict(scenario)})
-    extracts = extract_sources(workspace, source, scenario.species)
+    extracts = extract_sources(workspace, source, scenario.species, scenario.move_boundary_grounds)
     series, rates = reconstruct(workspace, extracts, source, scenario)
 
     named = series.withColumn("area", look_up("major", MAJOR_NAMES))
@@ -179,7 +192,11 @@ def reconstruction_sensitivity_runs(
     workspace = Workspace(spark, out, refresh)
     runs = {name: Scenario(**settings) for name, settings in scenarios.items()}
     species = sorted({scenario.species for scenario in runs.values()})
-    shared = (partial(extract_sources, workspace.child(f"extracts_{code}"), source, code) for code in species)
+    positioned = {scenario.species for scenario in runs.values() if scenario.move_boundary_grounds}
+    shared = (
+        partial(extract_sources, workspace.child(f"extracts_{code}"), source, code, code in positioned)
+        for code in species
+    )
     extracts = dict(zip(species, workspace.concurrently(shared)))
 
     def run(name: str, scenario: Scenario) -> DataFrame:

@@ -60,9 +60,9 @@ class Scenario:
         foreign_nations: The other nations whose fleets are counted. None counts all.
         keep_seamounts: Count seamount catch with the coast's.
         keep_experiment: Count the other rockfish of the open-fishing experiment in the rockfish total.
-        move_boundary_grounds: Book the boundary grounds to major 7.
-        supplemental_history: A source table, shaped like ``catch_history``, with landings of the species itself.
-        supplemental_targets: A source table of year, fid and coastwide tonnes of each fishery's target.
+        move_boundary_grounds: Book the boundary region, found by area codes or by position, to major 7.
+        supplemental_history: A source table of the species' own landings, like ``species_history`` or ``catch_history``.
+        supplemental_targets: A source table of each fishery's coastwide target, like ``target_history``.
     """
 
     species: str = DEFAULT_SPECIES
@@ -106,6 +106,12 @@ def year_limits(years: FisheryYears) -> tuple[Column, Column]:
     return look_up("fid", first), look_up("fid", last)
 
 
+def overall_span(years: FisheryYears) -> Years:
+    """The first and last year that applies to any fishery."""
+    firsts, lasts = zip(*years.values()) if isinstance(years, Mapping) else zip(years)
+    return min(firsts), max(lasts)
+
+
 def within(years: FisheryYears) -> Column:
     """Whether a row's ``year`` lies in the span of its fishery."""
     return F.col("year").between(*year_limits(years))

@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmark.functions.aggregates import count_positive, geometric_mean
-from shoalmark.functions.areas import MAJORS
-from shoalmark.functions.fleet import ALL_FISHERIES, FISHERIES, SABLEFISH, TRAWL
-from shoalmark.functions.numbers import or_else, positive, share
+from shoalmark.functions.fleet import ALL_FISHERIES, SABLEFISH, TRAWL
+from shoalmark.functions.numbers import or_else, positive
 from shoalmark.functions.rules import first_match, look_up
-from shoalmark.operators.reshape import expand, stack, sum_by
+from shoalmark.operators.reshape import stack, sum_by
 from shoalmark.plans.reconstruction.modern import CELL
 from shoalmark.plans.reconstruction.ratios import AREA_FISHERY, HOOK_FISHERIES, discard_base
-from shoalmark.plans.reconstruction.scenario import (
-    DOMESTIC,
-    FIRST_YEAR,
-    LAST_GEARLESS_YEAR,
-    Scenario,
-    within,
-    year_limits,
-)
+from shoalmark.plans.reconstruction.scenario import DOMESTIC, LAST_GEARLESS_YEAR, Scenario, within, year_limits
+from shoalmark.plans.reconstruction.supplements import series_cells
 
 # The fisheries that share each of the books' gears.
 GEAR_FISHERIES = {"trawl": (TRAWL,), "trap": (SABLEFISH,), "h&l": HOOK_FISHERIES}
@@ -40,11 +32,8 @@ def splice(
 
     ``rates`` has beta, gamma and delta for each of the forty areas and fisheries.
     """
-    span = modern.agg(F.max("year").alias("last")).where(F.col("last") >= FIRST_YEAR)
-    years = span.select(F.explode(F.sequence(F.lit(FIRST_YEAR), "last")).alias("year"))
-    grid = expand(years, major=MAJORS, fid=FISHERIES)
     inputs = [
-        grid.withColumn("in_series", F.lit(1)),
+        series_cells(modern).withColumn("in_series", F.lit(1)),
         modern.select(*CELL, F.col("landed").alias("reported"), "discard", "target", scenario.rockfish_total),
         _book_rockfish(history, scenario),
         early.select(*CELL, F.col("tonnes").alias("early")),
@@ -66,31 +55,6 @@ def splice(
     )
 
 
-def supplement_targets(modern: DataFrame, coastwide: DataFrame) -> DataFrame:
-    """Fill the years in which a fishery has no target catch from a coastwide series of year, fid and tonnes.
-
-    The tonnes are divided by the geometric mean of each area's share, over the years in which the
-    fishery has target catch in every area.
-    """
-    season = ["fid", "year"]
-    areas_fished = count_positive("target").over(Window.partitionBy(*season))
-    area_shares = (
-        modern.withColumns({"n_areas": areas_fished, "part": share("target", season)})
-        .where(F.col("n_areas") == len(MAJORS))
-        .groupBy(*AREA_FISHERY)
-        .agg(geometric_mean("part").alias("part"))
-    )
-    last_year = modern.agg(F.max("year")).scalar()
-    filling = (
-        coastwide.select(F.col("year").cast("int"), F.col("fid").cast("int"), F.col("tonnes").cast("double"))
-        .where(F.col("year") <= last_year)
-        .join(modern.where("target > 0"), season, "left_anti")
-        .join(area_shares, "fid")
-        .select(*CELL, (F.col("tonnes") * F.col("part")).alias("target"))
-    )
-    return sum_by(stack([modern, filling]), CELL)
-
-
 def _book_rockfish(history: DataFrame, scenario: Scenario) -> DataFrame:
     nation = F.col("nation")
     counted = nation != DOMESTIC

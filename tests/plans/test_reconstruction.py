@@ -7,7 +7,7 @@ import pytest
 from shoalmark.plans.catch.events import catch_event_extract
 from shoalmark.plans.reconstruction import modern, runs
 from shoalmark.plans.reconstruction.scenario import REPORTED_FROM, Scenario
-from shoalmark.plans.reconstruction.series import supplement_targets
+from shoalmark.plans.reconstruction.supplements import complete_series, supplement_targets
 from shoalmark.sources import MissingColumnsError, Workspace
 from tests.rows import SPECIES, catch_row, history_row
 from tests.support import keyed, report_rows, table, write_source
@@ -119,7 +119,8 @@ def test_sources_and_settings_are_checked_before_any_work(spark, source, tmp_pat
 def test_supplemental_targets_fill_only_the_missing_years(spark):
     majors = (1, 3, 4, 5, 6, 7, 8, 9)
     cells = [(2000, major, 2, 9.0 if major == 9 else 1.0) for major in majors] + [(1999, 1, 2, 5.0)]
-    series = table(spark, "year int, major int, fid int, target double", cells)
+    series = complete_series(table(spark, "year int, major int, fid int, target double", cells))
     coastwide = table(spark, "year int, fid int, tonnes double", [(1990, 2, 32.0), (1999, 2, 99.0), (2030, 2, 99.0)])
-    filled = keyed(supplement_targets(series, coastwide).where("year <> 2000"), "year", "major", value="target")
+    filled = supplement_targets(series, coastwide).where("year <> 2000 AND target <> 0")
+    filled = keyed(filled, "year", "major", value="target")
     assert filled == pytest.approx({(1999, 1): 5, **{(1990, major): 18 if major == 9 else 2 for major in majors}})
