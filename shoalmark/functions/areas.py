@@ -76,6 +76,10 @@ SPECIES_STOCKS = {
     ("465", "467"): {"4B": (1,), "3C": (3,), "3D": (4,), "5AB": (5, 6), "5CDE": (7, 8, 9)},
 }
 
+# The species that are assessed by stock, and those for which the boundary region counts with major 7.
+ASSESSED_SPECIES = ("225", "394", "396", "405", "440", "442", "455", "467", "602")
+BOUNDARY_SPECIES = ("396", "440")
+
 # Inshore minor areas whose pollock (species 228) belong to an outside stock.
 POLLOCK = "228"
 INSHORE_MINOR_STOCKS = {"5AB": (12,), "3CD": (20,)}
@@ -169,6 +173,11 @@ def adjusted_major(x: ColumnOrName = "x", y: ColumnOrName = "y") -> Column:
     return F.when(moved, BOUNDARY_MAJOR).otherwise(F.col("major"))
 
 
+def species_major(x: ColumnOrName = "longitude", y: ColumnOrName = "latitude") -> Column:
+    """The ``adjusted_major`` for the species to which the boundary move applies, and the recorded one for the rest."""
+    return F.when(F.col("species_code").isin(*BOUNDARY_SPECIES), adjusted_major(x, y)).otherwise(F.col("major"))
+
+
 def stock(major: ColumnOrName = "major", stocks: Mapping[str, Sequence[int]] = DEFAULT_STOCKS) -> Column:
     """The stock that a major area belongs to under one division of the coast."""
     return classify(major, stocks, "UNK")
@@ -178,10 +187,13 @@ def species_stock(species: ColumnOrName = "species_code") -> Column:
     """The stock of a row under its own species' division of the coast."""
     species = column(species)
     inshore = F.when(species == POLLOCK, classify("minor", INSHORE_MINOR_STOCKS))
-    coastal = first_match(
-        (species.isin(*codes), look_up("major", by_member(stocks))) for codes, stocks in SPECIES_STOCKS.items()
-    )
-    return F.coalesce(inshore, coastal, look_up("major", DISTANT_WATERS), F.lit("UNK"))
+    return F.coalesce(inshore, _coastal_stock(species, "major"), look_up("major", DISTANT_WATERS), F.lit("UNK"))
+
+
+def assessed_stock(major: ColumnOrName) -> Column:
+    """The coastal stock in which a row of one of the ``ASSESSED_SPECIES`` is assessed; ``UNK`` for anything else."""
+    species = F.col("species_code")
+    return or_else(F.when(species.isin(*ASSESSED_SPECIES), _coastal_stock(species, major)), "UNK")
 
 
 def quota_region(area: ColumnOrName, subarea: ColumnOrName, x: ColumnOrName, y: ColumnOrName) -> Column:
@@ -202,6 +214,12 @@ def quota_region(area: ColumnOrName, subarea: ColumnOrName, x: ColumnOrName, y:
     return first_match(rules, "00")
 
 
+def _coastal_stock(species: Column, major: ColumnOrName) -> Column:
+    return first_match(
+        (species.isin(*codes), look_up(major, by_member(stocks))) for codes, stocks in SPECIES_STOCKS.items()
+    )
+
+
 def _in_gully(name: str) -> Column:
     majors, localities = GULLIES[name]
     return F.col("major").isin(list(majors)) | ((F.col("minor") == GULLY_MINOR) & F.col("locality").isin(*localities))

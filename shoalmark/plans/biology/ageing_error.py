@@ -11,13 +11,14 @@ from shoalmark.functions.aggregates import spread_of
 from shoalmark.functions.numbers import or_else, or_zero, plus_group, positive, ratio, share
 from shoalmark.functions.rules import first_match, span
 from shoalmark.functions.text import nonempty
-from shoalmark.operators.reshape import expand, spread
+from shoalmark.operators.reshape import expand, spread, stack
 from shoalmark.plans.biology.specimens import load_fish, with_sample
 from shoalmark.registry import job
-from shoalmark.sources import Report, Workspace
+from shoalmark.sources import Report, Workspace, materialize
 
 # Reading types: unknown, final, primary, precision test and secondary.
 READING_TYPES = span(0, 4)
+FINAL_READING = 1
 RANGED_READINGS = (2, 3)
 
 SPECIES_AGE = ["species_code", "age"]
@@ -36,13 +37,14 @@ BAND_SIDE = 0.1
 LARGEST_DIFFERENCE = 5
 
 
-def reader_table(specimens: DataFrame, samples: DataFrame) -> DataFrame:
-    """One row per read fish, with its greatest age under each type of reading (0 for none) and the methods used."""
+def greatest_age(reading_type: int) -> Column:
+    """A fish's greatest age under one type of reading, 0 for none."""
+    of_type = F.filter("readings", lambda reading: reading["reading_type"] == reading_type)
+    return F.greatest(F.array_max(of_type["age"]), F.lit(0)).alias(f"read{reading_type}")
 
-    def greatest_age(reading_type: int) -> Column:
-        of_type = F.filter("readings", lambda reading: reading["reading_type"] == reading_type)
-        return F.greatest(F.array_max(of_type["age"]), F.lit(0)).alias(f"read{reading_type}")
 
+def reader_table(specimens: DataFrame, samples: DataFrame) -> DataFrame:
+    """One row per read fish, with its greatest age under each type of reading and the methods used."""
     methods = F.array_join(F.sort_array(F.array_distinct("readings.method")).cast("array<string>"), "|")
     return with_sample(specimens.where(F.size("readings") > 0), samples).select(
         "specimen_id", "species_code", *map(greatest_age, READING_TYPES), nonempty(methods).alias("methods")
@@ -67,21 +69,32 @@ def reader_agreement(readers: DataFrame) -> DataFrame:
 
 
 def reader_variation(readers: DataFrame, oldest: int = OLDEST_CV_AGE) -> DataFrame:
-    """The coefficient of variation of the other readings at each final age, with gaps filled from their neighbours.
+    """The ``variation_at_age`` of the readings that led to each final age."""
+    readings = readers.withColumn("observation", F.explode(F.array("read2", "read3", "read4")))
+    return variation_at_age(readings, oldest).withColumnRenamed("mean", "mean_read")
+
+
+def length_variation(specimens: DataFrame, samples: DataFrame, oldest: int = OLDEST_CV_AGE) -> DataFrame:
+    """The ``variation_at_age`` of length, which stands in for reading error where no fish was read twice."""
+    lengths = specimens.select("sample_id", greatest_age(FINAL_READING), (F.col("length_mm") / 10).alias("observation"))
+    return variation_at_age(with_sample(lengths, samples), oldest).withColumnRenamed("mean", "mean_length_cm")
+
+
+def variation_at_age(observations: DataFrame, oldest: int) -> DataFrame:
+    """The coefficient of variation of the positive ``observation`` at each final age, with gaps filled.
 
     Filling a gap by repeatedly averaging neighbours, the unfilled ones counting as 0, halves a value
     with each year of distance. So an empty age takes that of the nearer source, or of both in a tie,
     and no iteration is needed.
     """
-    reading, age = positive("reading"), F.col("age")
+    value, age = positive("observation"), F.col("age")
     observed = (
-        readers.where("read1 > 0")
+        observations.where("read1 > 0")
         .withColumn("age", plus_group("read1", oldest))
-        .withColumn("reading", F.explode(F.array("read2", "read3", "read4")))
         .groupBy(*SPECIES_AGE)
-        .agg(F.count(reading).alias("n"), F.avg(reading).alias("mean_read"), spread_of(reading).alias("sd"))
+        .agg(F.count(value).alias("n"), F.avg(value).alias("mean"), spread_of(value).alias("sd"))
     )
-    raw_cv = F.greatest(ratio("sd", "mean_read", 0.0), F.when(age <= YOUNG_AGES, YOUNG_CV))
+    raw_cv = F.greatest(ratio("sd", "mean", 0.0), F.when(age <= YOUNG_AGES, YOUNG_CV))
     ages = _for_every_age(observed, oldest).withColumns({"n": or_zero("n"), "cv": raw_cv})
 
     settled = (F.col("n") >= 2) | (F.col("cv") > 0)
@@ -98,28 +111,36 @@ def reader_variation(readers: DataFrame, oldest: int = OLDEST_CV_AGE) -> DataFra
         for side, distance in distances.items()
     )
     filled = ages.withColumns(neighbours).withColumn("cv", F.when(settled, F.col("cv")).otherwise(inherited))
-    return filled.select(*SPECIES_AGE, "n", "mean_read", "cv", (age * F.col("cv")).alias("sd_age"))
+    return filled.select(*SPECIES_AGE, "n", "mean", "cv", (age * F.col("cv")).alias("sd_age"))
 
 
-def observed_error(specimens: DataFrame, samples: DataFrame, oldest: int = OLDEST_MATRIX_AGE) -> DataFrame:
-    """For each read age, the share of votes for each possible age: a reading votes for its whole plausible range."""
+def observed_error(
+    specimens: DataFrame, samples: DataFrame, oldest: int = OLDEST_MATRIX_AGE, widening: tuple[int, int] | None = None
+) -> DataFrame:
+    """For each read age, the share of votes for each possible age: a reading votes for its whole plausible range.
+
+    ``widening`` gives one vote to every age without any, from so many years below the lowest voted
+    age to so many above the highest.
+    """
     low, high, possible = F.col("min_age"), F.col("max_age"), F.col("possible_age")
     has_range = low.between(1, high) & (high < OPEN_ENDED_AGE)
     readings = specimens.select("sample_id", F.inline("readings")).where(
         F.col("reading_type").isin(*RANGED_READINGS) & F.col("age").between(1, oldest) & has_range
     )
-    years_pooled = F.when(possible == oldest, high - F.greatest(low, F.lit(oldest)) + 1).otherwise(1)
     votes = (
         with_sample(readings, samples)
         .groupBy(*SPECIES_AGE, low, high)
         .count()
-        .withColumn("possible_age", F.explode(F.sequence(plus_group(low, oldest), plus_group(high, oldest))))
+        .withColumn("possible_age", F.explode(F.sequence(low, high)))
         .groupBy(*SPECIES_AGE, possible)
-        .agg(F.sum(F.col("count") * years_pooled).alias("votes"))
+        .agg(F.sum("count").alias("votes"))
     )
+    votes = _for_every_age(votes, oldest).withColumn("possible_age", F.coalesce(possible, "age"))
+    if widening is not None:
+        votes = _widened(votes, *widening)
     return (
-        _for_every_age(votes, oldest)
-        .withColumns({"possible_age": F.coalesce(possible, "age"), "votes": or_else("votes", 1)})
+        votes.groupBy(*SPECIES_AGE, plus_group(possible, oldest).alias("possible_age"))
+        .agg(F.sum(or_else("votes", 1)).alias("votes"))
         .withColumn("proportion", share("votes", SPECIES_AGE))
     )
 
@@ -201,6 +222,47 @@ def age_error_normal(
     return error
 
 
+@job
+def age_error_sensitivity(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    oldest: int = OLDEST_MATRIX_AGE,
+    widening: tuple[int, int] = (2, 10),
+) -> DataFrame:
+    """Build the ageing-error matrices that need no second reading: from the spread of lengths, and from wider ranges.
+
+    ``widening`` extends the readers' ranges by so many years downward and upward.
+    """
+    workspace, (specimens, samples) = Workspace(spark, out), load_fish(spark, source)
+    lengths = materialize(length_variation(specimens, samples, max(oldest, OLDEST_CV_AGE)))
+    normal = modelled_error(lengths, oldest).withColumnRenamed("normal_share", "proportion")
+    models = {
+        "length_cv": normal.join(lengths, SPECIES_AGE),
+        "widened": observed_error(specimens, samples, oldest, widening),
+    }
+    error = stack(cells.withColumn("model", F.lit(model)) for model, cells in models.items()).select(
+        "species_code", "model", "age", "possible_age", "proportion", "sd_age"
+    )
+    error = workspace.save("alternative_age_error", error, {"source": source, "oldest": oldest, "widening": widening})
+    matrices = (
+        matrix_report(f"{model}_age_error", error.where(F.col("model") == model), "proportion", oldest)
+        for model in models
+    )
+    workspace.report(Report("length_variation", lengths, SPECIES_AGE), *matrices)
+    return error
+
+
+def _widened(votes: DataFrame, below: int, above: int) -> DataFrame:
+    """Add a row with null votes for every other age in and around the range of each age's votes."""
+    possible = F.col("possible_age")
+    ranges = votes.groupBy(*SPECIES_AGE).agg(
+        F.sequence(F.greatest(F.min(possible) - below, F.lit(1)), F.max(possible) + above).alias("ages"),
+        F.map_from_entries(F.collect_list(F.struct(possible, "votes"))).alias("tally"),
+    )
+    return ranges.withColumn("possible_age", F.explode("ages")).withColumn("votes", F.col("tally")[possible])
+
+
 def _for_every_age(cells: DataFrame, oldest: int) -> DataFrame:
     """Complete each species' summary by age, which has a bounded number of rows, with nulls for the absent ages."""
     values = [name for name in cells.columns if name not in SPECIES_AGE]

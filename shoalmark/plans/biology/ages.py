@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoalmark.functions.aggregates import weighted_mean
-from shoalmark.functions.dates import period_of_year
+from shoalmark.functions.areas import area_numbers, assessed_stock, species_major, stock
+from shoalmark.functions.dates import period_end, period_label, period_of_year
+from shoalmark.functions.fleet import gear_number
 from shoalmark.functions.numbers import or_else, plus_group, positive, share
 from shoalmark.functions.weights import caught_kg
 from shoalmark.operators.joins import broadcast_if_small
@@ -18,8 +21,10 @@ from shoalmark.plans.biology.specimens import (
     COMMERCIAL_TRIPS,
     MALE,
     SURVEY_TRIPS,
+    is_sexed,
     load_fish,
     reliably_aged,
+    subdivided,
     with_sample,
 )
 from shoalmark.plans.survey.sets import swept_density
@@ -32,20 +37,66 @@ PLUS_AGE = 60
 COMPOSITION_METHODS = (*BREAK_AND_BURN, 2, 4)
 COMPOSITION_SAMPLES = (0, 1, 2, 5, 6, 7, 8, 17)
 
+# The gear codes of each fleet's samples, and the gear numbers of its catch. None takes everything.
+Fleets = Mapping[str, tuple[Sequence[int] | None, Sequence[int] | None]]
+FLEETS = {
+    "bottom trawl": ((1,), (1,)),
+    "midwater trawl": ((6,), (3,)),
+    "trap": ((2,), (2,)),
+    "line": ((4, 5), (4, 5)),
+    "all": (None, None),
+}
+UNIT_COLUMNS = {"trip": "bio_trip_id", "sample": "sample_id"}
+
 SPECIES_YEAR = ["species_code", "year"]
 SPECIES_QUARTER = [*SPECIES_YEAR, "quarter"]
 SPECIES_SURVEY = ["species_code", "series_code", "survey_year"]
 
 
-def quarterly_catch(catch: DataFrame) -> DataFrame:
-    """The fishery's ``kg`` by species, year and quarter."""
+@dataclass(frozen=True)
+class Weighting:
+    """Fish weigh the catch of their ``unit``, a trip or a sample, and each period of the year the fishery's catch.
+
+    The default ``period_days`` makes the periods quarters. Ages above ``plus_age`` are pooled with it.
+    """
+
+    plus_age: int = PLUS_AGE
+    period_days: int = 90
+    unit: str = "trip"
+
+    def __post_init__(self) -> None:
+        if self.unit not in UNIT_COLUMNS:
+            raise ValueError(f"unit must be one of {', '.join(UNIT_COLUMNS)}, not {self.unit!r}")
+
+
+def quarterly_catch(catch: DataFrame, by: Sequence[str] = (), period_days: int = 90) -> DataFrame:
+    """The fishery's ``kg`` by species, year and quarter or other period, and by any further columns."""
+    period = period_of_year("best_date", period_days).alias("quarter")
     return (
         catch.where(F.col("species_code").isNotNull() & F.col("best_date").isNotNull())
-        .groupBy("species_code", F.year("best_date").alias("year"), period_of_year("best_date").alias("quarter"))
+        .groupBy("species_code", *by, F.year("best_date").alias("year"), period)
         .agg(F.sum(caught_kg()).alias("kg"))
     )
 
 
+def by_stock_and_fleet(
+    rows: DataFrame,
+    gear: Column,
+    fleets: Mapping[str, Sequence[int] | None],
+    areas: Mapping[str, Sequence[int]] | None = None,
+) -> DataFrame:
+    """Give samples or catch rows their ``stock``, and repeat them with the name of each of their fleets as ``gear``.
+
+    ``areas`` lists the majors of each stock in place of the species' own division. Rows in no stock drop.
+    """
+    names = (F.lit(name) if codes is None else F.when(gear.isin(*codes), name) for name, codes in fleets.items())
+    return (
+        rows.withColumns({"major_adj": species_major(), "fleets": F.array_compact(F.array(*names))})
+        .withColumn("stock", assessed_stock("major_adj") if areas is None else stock("major_adj", areas))
+        .withColumn("gear", F.explode(F.when(F.col("stock") != "UNK", F.col("fleets"))))
+    )
+
+
 def sampled_tows(samples: DataFrame, sets: DataFrame, strata: DataFrame) -> DataFrame:
     """The samples of survey sets in strata with an area, each with the species' ``density`` where it is known."""
     areas = strata.where("area_km2 > 0").select("stratum_id", "area_km2")
@@ -81,56 +132,65 @@ def two_stage_proportions(counts: DataFrame, group: Sequence[str], stratum: str)
 
 
 def commercial_ages(
-    specimens: DataFrame, samples: DataFrame, catch: DataFrame, plus_age: int = PLUS_AGE
+    specimens: DataFrame,
+    samples: DataFrame,
+    catch: DataFrame,
+    weighting: Weighting = Weighting(),
+    by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Yearly proportions at age, weighted by trip catch and then by quarterly catch, and a summary by quarter."""
-    context = ("bio_trip_id", "set_id", "sample_date", "catch_kg")
-    counts = materialize(
-        _age_counts(specimens, samples, COMMERCIAL_TRIPS, context, plus_age).where(F.col("sample_date").isNotNull())
-    )
-    trip = ["species_code", "bio_trip_id"]
-    trips = (
-        counts.groupBy(*trip, "set_id")
-        .agg(
-            weighted_mean(or_else(positive("catch_kg"), 1.0), "n").alias("set_kg"),
-            F.max("sample_date").alias("sample_date"),
-        )
-        .groupBy(*trip)
-        .agg(
-            F.sum("set_kg").alias("unit_weight"),
-            F.year(F.max("sample_date")).alias("year"),
-            period_of_year(F.max("sample_date")).alias("quarter"),
-        )
-    )
-    trips = materialize(
-        trips.join(broadcast_if_small(quarterly_catch(catch)), SPECIES_QUARTER, "left").withColumn(
-            "stratum_weight", or_else(positive("kg") / 1000, 1.0)
-        )
+    """Yearly proportions at age, weighted by trip catch and then by quarterly catch, and a summary by quarter.
+
+    ``by`` names columns of both samples and catch. Each of their groups is treated as if it were alone.
+    """
+    chosen = samples.where(_is_composition_sample(COMMERCIAL_TRIPS) & F.col("sample_date").isNotNull())
+    chosen = chosen.withColumn("unit", F.col(UNIT_COLUMNS[weighting.unit]))
+    context = ("unit", "bio_trip_id", "set_id", "sample_date", "catch_kg")
+    counts = materialize(_age_counts(specimens.where(is_sexed()), chosen, context, weighting.plus_age, by))
+
+    unit, season = ["species_code", *by, "unit"], ["species_code", *by, "year"]
+    period, latest, days = [*season, "quarter"], F.max("sample_date"), weighting.period_days
+    units = (
+        counts.groupBy(*unit, "set_id")
+        .agg(weighted_mean(or_else(positive("catch_kg"), 1.0), "n").alias("set_kg"), latest.alias("sample_date"))
+        .groupBy(*unit)
+        .agg(F.sum("set_kg").alias("unit_weight"), latest.alias("unit_date"))
+        .withColumns({"year": F.year("unit_date"), "quarter": period_of_year("unit_date", days)})
+        .join(broadcast_if_small(quarterly_catch(catch, by, days)), period, "left")
     )
-    sizes = counts.groupBy(*trip).agg(F.count_distinct("sample_id").alias("n_samples"), F.sum("n").alias("n_fish"))
+    weighted = counts.join(materialize(units), unit).withColumn("stratum_weight", or_else(positive("kg") / 1000, 1.0))
     quarters = (
-        trips.join(sizes, trip)
-        .groupBy(*SPECIES_QUARTER)
+        weighted.groupBy(*period, "unit", "bio_trip_id", "unit_weight", "unit_date", "kg")
+        .agg(F.count_distinct("sample_id").alias("n_samples"), F.sum("n").alias("n_fish"))
+        .groupBy(*period)
         .agg(
-            F.count("*").alias("n_trips"),
+            F.count_distinct("bio_trip_id").alias("n_trips"),
             F.sum("n_samples").alias("n_samples"),
             F.sum("n_fish").alias("n_fish"),
             (F.sum("unit_weight") / 1000).alias("sampled_t"),
             (F.max("kg") / 1000).alias("fishery_t"),
+            period_label(F.max("unit_date"), days).alias("period"),
+            period_end(F.max("unit_date"), days).alias("period_end"),
         )
     )
-    return two_stage_proportions(counts.join(trips, trip), SPECIES_YEAR, "quarter"), quarters
+    return two_stage_proportions(weighted, season, "quarter"), quarters
 
 
 def survey_ages(
-    specimens: DataFrame, samples: DataFrame, sets: DataFrame, strata: DataFrame, plus_age: int = PLUS_AGE
+    specimens: DataFrame,
+    samples: DataFrame,
+    sets: DataFrame,
+    strata: DataFrame,
+    plus_age: int = PLUS_AGE,
+    by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Proportions at age per survey, weighted by tow density and then by stratum area, and a summary by stratum."""
     tows = sampled_tows(samples, sets, strata).withColumn("density", or_else("density", 1.0))
     counts = materialize(
-        _age_counts(specimens, samples, SURVEY_TRIPS, (), plus_age).join(tows, ["sample_id", "species_code"])
+        _age_counts(specimens, subdivided(samples, by), ("trip_type", "sample_type", *by), plus_age)
+        .where(_is_composition_sample(SURVEY_TRIPS))
+        .join(tows, ["sample_id", "species_code"])
     )
-    stratum = [*SPECIES_SURVEY, "stratum_id", "area_km2"]
+    stratum = [*SPECIES_SURVEY, *by, "stratum_id", "area_km2"]
     summary = (
         counts.groupBy(*stratum, "sample_id", "density")
         .agg(F.sum("n").alias("n"))
@@ -138,7 +198,7 @@ def survey_ages(
         .agg(F.count("*").alias("n_samples"), F.sum("n").alias("n_fish"), F.avg("density").alias("mean_density"))
     )
     weighted = counts.withColumnsRenamed({"density": "unit_weight", "area_km2": "stratum_weight"})
-    return two_stage_proportions(weighted, SPECIES_SURVEY, "stratum_id"), summary
+    return two_stage_proportions(weighted, [*SPECIES_SURVEY, *by], "stratum_id"), summary
 
 
 def sample_mean_ages(
@@ -188,31 +248,57 @@ def wide_composition(proportions: DataFrame, group: Sequence[str], plus_age: int
 
 @job
 def commercial_age_composition(
-    spark: SparkSession, source: str, out: str | None = None, plus_age: int = PLUS_AGE
+    spark: SparkSession, source: str, out: str | None = None, **weighting: object
 ) -> DataFrame:
-    """Weight commercial age samples by trip catch and quarterly fishery catch into yearly proportions at age."""
-    workspace = Workspace(spark, out)
-    proportions, quarters = commercial_ages(*load_fish(spark, source), load(spark, source, "merged_catch"), plus_age)
-    proportions = workspace.save("commercial_ages", proportions, {"source": source, "plus_age": plus_age})
-    workspace.report(
-        Report("commercial_ages", wide_composition(proportions, SPECIES_YEAR, plus_age), SPECIES_YEAR),
-        Report("commercial_age_sampling", quarters, SPECIES_QUARTER),
-    )
-    return proportions
+    """Weight commercial age samples by trip catch and quarterly fishery catch into yearly proportions at age.
+
+    Takes any setting of ``Weighting``.
+    """
+    settings = Weighting(**weighting)
+    ages = commercial_ages(*load_fish(spark, source), load(spark, source, "merged_catch"), settings)
+    return _publish(Workspace(spark, out), "commercial_age", *ages, {"source": source, **asdict(settings)})
+
+
+@job
+def stock_age_composition(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    areas: Mapping[str, Sequence[int]] | None = None,
+    gears: Fleets = FLEETS,
+    **weighting: object,
+) -> DataFrame:
+    """Produce the catch-weighted yearly age compositions that an assessment takes for each stock and fleet.
+
+    ``areas`` lists the majors of each stock; by default every species has its own. ``gears`` gives each
+    fleet's gear codes in the samples and gear numbers in the catch. Takes any setting of ``Weighting``.
+    """
+    settings = Weighting(**weighting)
+    specimens, samples, catch = load_all(spark, source, "specimens", "bio_samples", "merged_catch")
+    sampled, fished = ({name: codes[side] for name, codes in gears.items()} for side in (0, 1))
+    samples = materialize(by_stock_and_fleet(samples, F.col("gear_code"), sampled, areas))
+    coded = catch.withColumns({**area_numbers(), "gear_no": gear_number()})
+    catch = by_stock_and_fleet(coded, F.col("gear_no"), fished, areas)
+    ages = commercial_ages(specimens, samples, catch, settings, by=("stock", "gear"))
+    recorded = {"source": source, "areas": areas, "gears": gears, **asdict(settings)}
+    return _publish(Workspace(spark, out), "stock_age", *ages, recorded)
 
 
 @job
 def survey_age_composition(
-    spark: SparkSession, source: str, out: str | None = None, plus_age: int = PLUS_AGE
+    spark: SparkSession, source: str, out: str | None = None, plus_age: int = PLUS_AGE, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Weight survey age samples by tow density and stratum area into yearly proportions at age."""
-    workspace = Workspace(spark, out)
+    """Weight survey age samples by tow density and stratum area into yearly proportions at age.
+
+    ``by`` divides each survey further by stock, major, gear_code or another column of the samples.
+    """
+    workspace, survey = Workspace(spark, out), [*SPECIES_SURVEY, *by]
     tables = load_all(spark, source, "specimens", "bio_samples", "survey_sets", "survey_strata")
-    proportions, strata = survey_ages(*tables, plus_age)
-    proportions = workspace.save("survey_ages", proportions, {"source": source, "plus_age": plus_age})
+    proportions, strata = survey_ages(*tables, plus_age, by)
+    proportions = workspace.save("survey_ages", proportions, {"source": source, "plus_age": plus_age, "by": by})
     workspace.report(
-        Report("survey_ages", wide_composition(proportions, SPECIES_SURVEY, plus_age), SPECIES_SURVEY),
-        Report("survey_age_sampling", strata, [*SPECIES_SURVEY, "stratum_id"]),
+        Report("survey_ages", wide_composition(proportions, survey, plus_age), survey),
+        Report("survey_age_sampling", strata, [*survey, "stratum_id"]),
     )
     return proportions
 
@@ -231,13 +317,31 @@ def cumulative_age_curves(
     return cumulative_ages(*load_fish(spark, source), factor, plus_age)
 
 
+def _is_composition_sample(trip_types: Sequence[int]) -> Column:
+    return F.col("trip_type").isin(*trip_types) & F.col("sample_type").isin(*COMPOSITION_SAMPLES)
+
+
 def _age_counts(
-    specimens: DataFrame, samples: DataFrame, trip_types: Sequence[int], context: Sequence[str], plus_age: int
+    specimens: DataFrame, samples: DataFrame, context: Sequence[str], plus_age: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """Count like fish before they meet their samples, so that even a huge sample is only a few hundred rows."""
+    context = list(dict.fromkeys(context))
     alike = specimens.groupBy("sample_id", "sex", "age", "ageing_method", "has_otolith", "resolution_code").agg(
         F.count("*").alias("n")
     )
-    counts = reliably_aged(alike, samples, "trip_type", "sample_type", *context, methods=COMPOSITION_METHODS)
-    used = counts.where(F.col("trip_type").isin(*trip_types) & F.col("sample_type").isin(*COMPOSITION_SAMPLES))
-    return used.select("species_code", "sample_id", *context, "sex", plus_group("age", plus_age).alias("age"), "n")
+    counts = reliably_aged(alike, samples, *context, methods=COMPOSITION_METHODS, by=by)
+    pooled_age = plus_group("age", plus_age).alias("age")
+    return counts.select("species_code", *by, "sample_id", *context, "sex", pooled_age, "n")
+
+
+def _publish(
+    workspace: Workspace, name: str, proportions: DataFrame, quarters: DataFrame, settings: Mapping
+) -> DataFrame:
+    """Save commercial proportions, and report them in the wide layout together with the sampling behind them."""
+    season = proportions.drop("sex", "age", "n", "proportion").columns
+    proportions = workspace.save(f"{name}s", proportions, settings)
+    workspace.report(
+        Report(f"{name}s", wide_composition(proportions, season, settings["plus_age"]), season),
+        Report(f"{name}_sampling", quarters, [*season, "quarter"]),
+    )
+    return proportions

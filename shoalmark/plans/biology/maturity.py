@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -49,18 +50,24 @@ def _logistic(age, age50, years_to_95):
     return 1 / (1 + 19.0 ** ((age50 - age) / years_to_95))
 
 
-MATURITY_CURVES = {
-    "double_normal": Curve(
-        {"p1": (5, 60), "p2": (0.1, 1000)},
-        _double_normal,
-        lambda *_: parameter_grid(np.linspace(5, 60, 276), np.geomspace(0.1, 1000, 50)),
-    ),
-    "logistic": Curve(
-        {"p1": (0, 60), "p2": (0.1, 60)},
-        _logistic,
-        lambda *_: parameter_grid(np.linspace(0, 60, 301), np.geomspace(0.1, 60, 40)),
-    ),
-}
+def maturity_curves(stretch: int = 1) -> dict[str, Curve]:
+    """The two models, with ranges that suit ages. ``stretch`` multiplies their upper limits, to suit lengths."""
+    top, widest = 60 * stretch, 1000 * stretch
+    return {
+        "double_normal": Curve(
+            {"p1": (5, top), "p2": (0.1, widest)},
+            _double_normal,
+            lambda *_: parameter_grid(np.linspace(5, top, 5 * top - 24), np.geomspace(0.1, widest, 50)),
+        ),
+        "logistic": Curve(
+            {"p1": (0, top), "p2": (0.1, top)},
+            _logistic,
+            lambda *_: parameter_grid(np.linspace(0, top, 5 * top + 1), np.geomspace(0.1, top, 40)),
+        ),
+    }
+
+
+MATURITY_CURVES = maturity_curves()
 
 
 def is_staged() -> Column:
@@ -85,26 +92,45 @@ def length_ogive(specimens: DataFrame, samples: DataFrame, bin_cm: int = 2) -> D
     return _ogive(fish.withColumn("length_cm", length_class), "length_cm")
 
 
-def fit_ogives(ogive: DataFrame) -> DataFrame:
-    """Fit each of the ``MATURITY_CURVES`` to the observed proportions, every age counting the same."""
-    points = ogive.withColumns({"x": F.col("age"), "y": F.col("proportion"), "n": F.lit(1), "scatter": F.lit(0.0)})
+def fit_shares(
+    shares: DataFrame, keys: Sequence[str], x: str, curves: Mapping[str, Curve] = MATURITY_CURVES
+) -> DataFrame:
+    """Fit each curve to a group's ``proportion`` of mature fish, every value of ``x`` counting the same.
+
+    The result has the keys, ``model``, ``n_points``, ``p1``, ``p2``, the value ``x50`` at one half, and ``ssq``.
+    """
+    points = shares.withColumns({"x": F.col(x), "y": F.col("proportion"), "n": F.lit(1), "scatter": F.lit(0.0)})
     fits = stack(
-        fit_curves(points, SPECIES_SEX, curve, MIN_AGES, MIN_AGES).withColumn("model", F.lit(model))
-        for model, curve in MATURITY_CURVES.items()
+        fit_curves(points, keys, curve, MIN_AGES, MIN_AGES).withColumn("model", F.lit(model))
+        for model, curve in curves.items()
     )
     p1, p2 = F.col("p1"), F.col("p2")
-    age50 = F.when(F.col("model") == "logistic", p1).otherwise(p1 - F.sqrt(p2 * math.log(2)))
-    named = fits.withColumnsRenamed({"n_points": "n_ages", "sse": "ssq"})
-    return named.select(*SPECIES_SEX, "model", "n_ages", p1, p2, age50.alias("age50"), "ssq")
+    half = F.when(F.col("model") == "logistic", p1).otherwise(p1 - F.sqrt(p2 * math.log(2)))
+    return fits.select(*keys, "model", "n_points", p1, p2, half.alias("x50"), F.col("sse").alias("ssq"))
+
+
+def fit_ogives(ogive: DataFrame) -> DataFrame:
+    """Fit each of the ``MATURITY_CURVES`` to the observed proportions at age of each species and sex."""
+    return fit_shares(ogive, SPECIES_SEX, "age").withColumnsRenamed({"n_points": "n_ages", "x50": "age50"})
 
 
-def predicted_maturity() -> Column:
-    """The share of mature fish for a row that has age, model, p1 and p2."""
-    lag, p2 = F.col("p1") - F.col("age"), F.col("p2")
+def predicted_maturity(x: str = "age") -> Column:
+    """The share of mature fish for a row that has ``x``, model, p1 and p2."""
+    lag, p2 = F.col("p1") - F.col(x), F.col("p2")
     rules = [(F.col("model") == "logistic", 1 / (1 + F.pow(19.0, lag / p2))), (lag > 0, F.exp(-(lag**2) / p2))]
     return first_match(rules, 1.0)
 
 
+def with_predictions(shares: DataFrame, fits: DataFrame, keys: Sequence[str], x: str) -> DataFrame:
+    """The observed shares of the fitted groups, with a column for each model's prediction."""
+    return (
+        shares.join(fits.select(*keys, "model", "p1", "p2"), list(keys))
+        .groupBy(*shares.columns)
+        .pivot("model", list(MATURITY_CURVES))
+        .agg(F.max(predicted_maturity(x)))
+    )
+
+
 def maturity_odds(specimens: DataFrame, samples: DataFrame, min_each: int = 20) -> DataFrame:
     """Logistic regression of being mature on age and length, for groups with enough fish of both kinds.
 
@@ -174,13 +200,7 @@ def maturity_curve_fits(spark: SparkSession, source: str, out: str | None = None
     workspace = Workspace(spark, out)
     ogive = materialize(observed_ogive(*load_fish(spark, source)).drop("nearest_half"))
     fits = workspace.save("maturity_curves", fit_ogives(ogive), {"source": source})
-    compared = (
-        ogive.join(fits, SPECIES_SEX)
-        .groupBy(*ogive.columns)
-        .pivot("model", list(MATURITY_CURVES))
-        .agg(F.max(predicted_maturity()))
-    )
-    workspace.report(Report("maturity_at_age", compared, [*SPECIES_SEX, "age"]))
+    workspace.report(Report("maturity_at_age", with_predictions(ogive, fits, SPECIES_SEX, "age"), [*SPECIES_SEX, "age"]))
     return fits
 
 

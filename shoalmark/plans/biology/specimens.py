@@ -132,12 +132,17 @@ def seamount_specimens(specimens: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def reliably_aged(
-    specimens: DataFrame, samples: DataFrame, *context: str, methods: Sequence[int] = BREAK_AND_BURN
+    specimens: DataFrame,
+    samples: DataFrame,
+    *context: str,
+    methods: Sequence[int] = BREAK_AND_BURN,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The sexed coastal fish, or counts of like fish, whose age was read by a trusted method, with their ``year``.
 
     An otolith of unknown method is trusted from the year in which burning became the rule. A
     species' year in which only young fish were aged is dropped, as it would misstate the population.
+    Years are judged separately ``by`` any columns of the samples, which are added like the context.
     """
     method, age = or_zero("ageing_method"), F.col("age")
     aged = specimens.where((age > 0) & ~F.col("resolution_code").eqNullSafe(UNRESOLVED))
@@ -152,11 +157,12 @@ def reliably_aged(
         .groupBy("sample_id", "ageing_method", "has_otolith")
         .agg(F.max(age).alias("age"))
     )
-    full_years = with_sample(adults, dated, "year").where(is_trusted).select("species_code", "year").distinct()
+    season = ["species_code", "year", *by]
+    full_years = with_sample(adults, dated, "year", *by).where(is_trusted).select(*season).distinct()
     return (
-        with_sample(aged, dated, "year", *context)
+        with_sample(aged, dated, "year", *by, *context)
         .where(is_trusted & is_sexed())
-        .join(broadcast_if_small(full_years), ["species_code", "year"], "left_semi")
+        .join(broadcast_if_small(full_years), season, "left_semi")
     )
 
 

@@ -1,28 +1,3 @@
 -- Yearly commercial proportions at age, weighted by trip catch and quarterly fishery catch.
--- uses: trusted_ages, coded_catch
-WITH fish AS (
-    SELECT species_code, bio_trip_id, set_id, sample_date, sex, least(age, 60) AS age,
-           CASE WHEN catch_kg > 0 THEN catch_kg ELSE 1 END AS kg
-    FROM trusted_ages JOIN bio_samples USING (sample_id, species_code)
-    WHERE methods = 'wide' AND sample_date IS NOT NULL AND trip_type IN (1, 4, 5)
-        AND sample_type IN (0, 1, 2, 5, 6, 7, 8, 17)
-), trips AS (
-    SELECT species_code, bio_trip_id, sum(kg) AS trip_kg, year(max(latest))::INT AS year,
-           ceil((dayofyear(max(latest)) - 0.5) / 91.5) AS quarter
-    FROM (SELECT species_code, bio_trip_id, set_id, avg(kg) AS kg, max(sample_date) AS latest FROM fish GROUP BY ALL)
-    GROUP BY species_code, bio_trip_id
-), fishery AS (
-    SELECT species_code, year(best_date) AS year, ceil((dayofyear(best_date) - 0.5) / 91.5) AS quarter,
-           sum(kg) / 1000 AS tonnes
-    FROM coded_catch
-    GROUP BY ALL
-), weighted AS (
-    SELECT species_code, trips.year, sex, age,
-           trip_kg / avg(trip_kg) OVER (PARTITION BY species_code, year, quarter) * CASE
-               WHEN tonnes > 0 THEN tonnes ELSE 1 END AS weight
-    FROM fish JOIN trips USING (species_code, bio_trip_id) LEFT JOIN fishery USING (species_code, year, quarter)
-)
-SELECT species_code, year, sex, age, count(*) AS n,
-       sum(weight) / sum(sum(weight)) OVER (PARTITION BY species_code, year) AS proportion
-FROM weighted
-GROUP BY species_code, year, sex, age
+-- uses: weighted_commercial_ages
+SELECT * EXCLUDE (stock, gear) FROM weighted_commercial_ages WHERE stock = 'pooled'

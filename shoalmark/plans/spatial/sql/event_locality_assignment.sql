@@ -3,7 +3,7 @@
 WITH mapped AS (
     SELECT x, y, polygon_id, codes
     FROM (SELECT x, y, min(polygon_id) AS polygon_id FROM event_polygons WHERE layer = 'locality' GROUP BY x, y)
-    JOIN (SELECT polygon_id, [max(major), max(minor), max(locality)] AS codes FROM area_polygons GROUP BY polygon_id)
+    JOIN (SELECT polygon_id, [min(major), min(minor), min(locality)] AS codes FROM area_polygons GROUP BY polygon_id)
          USING (polygon_id)
 )
 SELECT database_name, trip_id, event_id, polygon_id, chosen[1] AS major, chosen[2] AS minor, chosen[3] AS locality,

@@ -33,7 +33,10 @@ def test_commercial_ages_are_weighted_twice_and_written_wide(spark, tmp_path):
     [wide] = report_rows(tmp_path, "commercial_ages")
     assert len(wide) == 122 and [float(wide[name]) for name in ("m10", "f10", "f60")] == pytest.approx([0.6, 0, 0.2])
     quarters = [list(row.values())[2:] for row in report_rows(tmp_path, "commercial_age_sampling")]
-    assert quarters == [["2", "2", "2", "2", "0.4", "2.0"], ["4", "1", "1", "1", "0.1", ""]]
+    assert quarters == [
+        ["2", "2", "2", "2", "0.4", "2.0", "2000-2", "2000.5"],
+        ["4", "1", "1", "1", "0.1", "", "2000-4", "2001.0"],
+    ]
 
 
 def test_samples_can_be_weighted_by_their_catch(spark):
