@@ -17,6 +17,7 @@ from shoalmark.functions.areas import (
     major_codes,
     on_seamount,
     seamount_name,
+    species_major,
     species_stock,
 )
 from shoalmark.functions.dates import UNKNOWN_YEAR, decade, fishing_year, month_starts, year_or
@@ -142,6 +143,7 @@ def stock_gear_totals(catch: DataFrame) -> DataFrame:
         catch.where(F.col("species_code").isNotNull() & (caught_kg() > 0))
         .withColumns(area_numbers())
         .where(~on_seamount())
+        .withColumn("major", species_major())
         .groupBy("species_code", year_or("best_date").alias("year"), "major", "minor", gear_number().alias("gear_no"))
         .agg(tonnes(caught_kg()).alias("tonnes"))
     )

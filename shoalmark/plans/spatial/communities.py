@@ -74,11 +74,14 @@ def taxa_by_position(catch: DataFrame, species_codes: DataFrame) -> DataFrame:
 def species_by_event(
     catch: DataFrame, species: str = DEFAULT_SPECIES, gear_no: int = BOTTOM_TRAWL, top: int = 20
 ) -> DataFrame:
-    """The positioned events of a gear that caught the species, with a column of kilograms for each leading species."""
+    """The positioned events of a gear that caught the species, with columns of kilograms that add up to their catch.
+
+    The species itself and the gear's ``top`` leading ones get a column each, and the rest share ``other``.
+    """
     code = F.col("species_code")
     rows = catch.where(_is_positioned() & code.isNotNull() & (caught_kg() > 0) & (gear_number() == gear_no))
     ranking = rows.groupBy(code).agg(F.sum(caught_kg()).alias("kg")).orderBy(F.desc("kg"), code)
-    leading = [row["species_code"] for row in ranking.take(top)]
+    leading = list(dict.fromkeys([species, *(row["species_code"] for row in ranking.take(top))]))
     return (
         rows.withColumn("kg", caught_kg())
         .groupBy(*EVENT_KEY)
@@ -87,7 +90,8 @@ def species_by_event(
             F.avg("longitude").alias("x"),
             F.avg("latitude").alias("y"),
             F.avg(nonzero("depth_m")).alias("depth_m"),
-            *(total("kg", code == each).alias(each) for each in leading or [species]),
+            *(total("kg", code == each).alias(each) for each in leading),
+            total("kg", ~code.isin(leading)).alias("other"),
         )
         .where("has_species")
         .drop("has_species")

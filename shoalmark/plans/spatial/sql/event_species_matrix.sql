@@ -1,4 +1,4 @@
--- The twenty leading species of bottom trawling, in each positioned tow that caught the species.
+-- The twenty leading species of bottom trawling and the rest, in each positioned tow that caught the species.
 -- uses: coded_catch
 WITH used AS (
     SELECT * FROM coded_catch
@@ -9,7 +9,9 @@ WITH used AS (
     GROUP BY ALL
     HAVING bool_or(species_code = '396')
 )
-SELECT database_name, trip_id, event_id, x, y, depth AS depth_m, species_code, sum(kg) AS kg
+SELECT database_name, trip_id, event_id, x, y, depth AS depth_m, coalesce(named, 'other') AS species_code, sum(kg) AS kg
 FROM used JOIN tows USING (database_name, trip_id, event_id)
-WHERE species_code IN (SELECT species_code FROM used GROUP BY species_code ORDER BY sum(kg) DESC, species_code LIMIT 20)
+LEFT JOIN (SELECT '396' AS named
+           UNION (SELECT species_code FROM used GROUP BY species_code ORDER BY sum(kg) DESC, species_code LIMIT 20))
+     ON named = used.species_code
 GROUP BY ALL
