@@ -6,7 +6,6 @@ document is preferred to another to be the logistic function of the difference o
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmark.llm.text_features import FEATURES, text_features
+from shoalmark.operators.quantiles import exact_quantiles
 from shoalmark.sources import materialize
 
-# Quantiles are read from a histogram of all strengths, whose outermost bins are open.
+# The share to reject is chosen on a histogram of all strengths, whose outermost bins are open.
 BIN_WIDTH = 1 / 256
 OUTERMOST_BIN = 16_384
-QUANTILE_LEVELS = 10_000
+
+SIDES = ("winner", "loser")
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,15 @@ def score_quality(documents: DataFrame, labels: DataFrame, ranking: Ranking = Ra
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     labelled = materialize(features.join(verdicts.where(F.col("quality").isin(0, 1)), "doc_id").distinct())
     weights = fit_preferences(labelled, preference_pairs(labelled), ranking)
-    strength = _strength(weights)
-    cut = _cut(features, labelled, strength, ranking) if any(weights) else -1.0
-
-    odds_at_cut = ranking.cut_score / (1 - ranking.cut_score)
-    return (
-        features.select("doc_id", strength.alias("strength"))
-        .withColumn("score", 1 / (1 + F.exp(cut - F.col("strength")) / odds_at_cut))
-        .withColumn("accepted", F.col("score") >= ranking.cut_score)
-    )
+    corpus, labelled = (rows.withColumn("strength", _strength(weights)).drop("features") for rows in (features, labelled))
+    cut, share = 0.0, ranking.reject_share
+    if any(weights):
+        cut = _quantile(corpus, _best_reject_share(corpus, labelled, ranking.cut_score) if share is None else share)
+
+    # The logistic function, shifted so that the cut itself gets exactly its score.
+    score = ranking.cut_score / (1 + (1 - ranking.cut_score) * F.expm1(cut - F.col("strength")))
+    scored = corpus.withColumn("score", F.least(score, F.lit(1.0)))
+    return scored.withColumn("accepted", F.col("score") >= ranking.cut_score)
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
@@ -85,13 +86,13 @@ def preference_pairs(labelled: DataFrame, group_size: int = 1000) -> DataFrame:
 
 def fit_preferences(features: DataFrame, pairs: DataFrame, ranking: Ranking = Ranking()) -> list[float]:
     """The feature weights with the least logistic loss on the pairs, which may also come from human raters."""
-    sides = [features.select(F.col("doc_id").alias(f"{side}_id"), F.col("features").alias(side)) for side in _SIDES]
+    sides = [features.select(F.col("doc_id").alias(f"{side}_id"), F.col("features").alias(side)) for side in SIDES]
     sample = (
         pairs.orderBy(F.xxhash64("winner_id", "loser_id"), "winner_id", "loser_id")
         .limit(ranking.most_pairs)
         .join(sides[0], "winner_id")
         .join(sides[1], "loser_id")
-        .select("winner_id", "loser_id", F.zip_with(*_SIDES, lambda won, lost: won - lost).alias("difference"))
+        .select("winner_id", "loser_id", F.zip_with(*SIDES, lambda won, lost: won - lost).alias("difference"))
         .toArrow()
         .sort_by([("winner_id", "ascending"), ("loser_id", "ascending")])
     )
@@ -103,9 +104,6 @@ def fit_preferences(features: DataFrame, pairs: DataFrame, ranking: Ranking = Ra
     return (_minimise_loss(differences / scales, ranking.penalty) / scales).tolist()
 
 
-_SIDES = ("winner", "loser")
-
-
 def _minimise_loss(differences: np.ndarray, penalty: float) -> np.ndarray:
     """Newton's method with step halving, which converges because the penalised loss is strictly convex."""
 
@@ -129,24 +127,25 @@ def _strength(weights: Sequence[float]) -> Column:
     return sum((F.col("features")[place] * weight for place, weight in enumerate(weights)), F.lit(0.0))
 
 
-def _cut(features: DataFrame, labelled: DataFrame, strength: Column, ranking: Ranking) -> float:
-    """The strength at a quantile of the whole corpus, midway between the documents on either side of it."""
-    place = F.greatest(F.lit(-OUTERMOST_BIN), F.least(F.lit(OUTERMOST_BIN), F.floor(strength / BIN_WIDTH)))
+def _best_reject_share(corpus: DataFrame, labelled: DataFrame, cut_score: float) -> float:
+    """The quantile level of the whole corpus at which a cut costs least on the labels.
+
+    Rejecting a good document costs ``1 - cut_score``, and keeping a bad one ``cut_score``.
+    """
+    place = F.greatest(F.lit(-OUTERMOST_BIN), F.least(F.lit(OUTERMOST_BIN), F.floor(F.col("strength") / BIN_WIDTH)))
     histogram = (
-        features.unionByName(labelled, allowMissingColumns=True)
+        corpus.unionByName(labelled, allowMissingColumns=True)
         .groupBy(place.alias("bin"))
         .agg(*(F.count_if(F.col("quality").eqNullSafe(quality)) for quality in (None, 0, 1)))
     )
     bins, documents, bad, good = np.array(sorted(histogram.collect())).T
+    rejected, bad_rejected, good_rejected = (np.cumsum(counts) - counts for counts in (documents, bad, good))
+    costs = (1 - cut_score) * good_rejected - cut_score * bad_rejected
+    # Among equally good cuts, the one in the widest gap between strengths is the safest.
+    best = np.where(costs <= costs.min() + 1e-6, np.diff(bins, prepend=bins[0]), -1).argmax()
+    return float((rejected[best] - 0.5) / (documents.sum() - 1)) if best else 0.0
+
 
-    levels = np.arange(QUANTILE_LEVELS) / QUANTILE_LEVELS if ranking.reject_share is None else [ranking.reject_share]
-    rejected_bins = np.searchsorted(np.cumsum(documents), np.multiply(levels, documents.sum()) + 1e-9, "right")
-    good_lost = np.append(0, np.cumsum(good))[rejected_bins]
-    bad_kept = bad.sum() - np.append(0, np.cumsum(bad))[rejected_bins]
-    cost = (1 - ranking.cut_score) * good_lost + ranking.cut_score * bad_kept
-
-    # Among equally good quantiles, the one in the widest gap between strengths is the safest.
-    below, above = np.append(bins[0] - 1, bins) + 1, np.append(bins, bins[-1] + 1)
-    best = rejected_bins[np.isclose(cost, cost.min())]
-    chosen = best[(above - below)[best].argmax()]
-    return math.nextafter((below[chosen] + above[chosen]) / 2 * BIN_WIDTH - (chosen == 0), -math.inf)
+def _quantile(corpus: DataFrame, level: float) -> float:
+    one_group = materialize(corpus.select(F.lit(0).alias("group"), "strength"))
+    return exact_quantiles(one_group, ["group"], "strength", {"cut": level}).first()["cut"]
