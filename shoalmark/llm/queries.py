@@ -22,6 +22,7 @@ from shoalmark.llm.repeated_spans import remove_repeats
 from shoalmark.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from shoalmark.llm.tokens import vocabulary_file
 from shoalmark.llm.url_filter import SiteRule, judge_urls, mine_rules, split_urls
+from shoalmark.operators.joins import splittable
 from shoalmark.sources import load, materialize
 
 SITE_RULES = (
@@ -50,7 +51,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     by_document = (
         urls.where(F.col("verdict").isNull())
         .withColumn("doc_id", number)
-        .join(labels.dropna(), "doc_id")
+        .join(splittable(labels.dropna()), "doc_id")
         .withColumn("verdict", F.when(F.col("unwanted"), "block").otherwise("allow"))
     )
     return judge_urls(urls, mine_rules(urls.unionByName(by_document.select(urls.columns))))

@@ -10,9 +10,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.operators.joins import splittable
 from shoalmark.sources import materialize, working_tables
 
 VERDICTS = ("allow", "block")
+RULE_KEY = ["antecedent", "verdict"]
+RULE_SCHEMA = "antecedent array<string>, verdict string, confidence double, support double"
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class Mining:
     """A rule needs ``confidence``, and must be right for a ``support`` share and ``least_pages`` of the labelled pages.
 
     The combinations of n tokens number 2^n, so a labelled address enters the mining with its
-    ``basket_size`` most telling frequent tokens. Rules are matched against all tokens.
+    ``basket_size`` most telling frequent tokens. Rules are then measured and matched on all tokens.
     """
 
     support: float = 0.005
@@ -65,24 +68,28 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     spark = labelled.sparkSession
     with working_tables(spark) as save:
         examples = save(labelled.where(F.col("verdict").isin(*VERDICTS)).select("page_id", "tokens", "verdict"))
-        total = examples.count()
+        total, blocked = examples.agg(F.count("*"), _blocked_share()).first()
         least = max(mining.support * total, mining.least_pages)
         if total < least:
-            return spark.createDataFrame(
-                [], "antecedent array<string>, verdict string, confidence double, support double"
-            )
+            return spark.createDataFrame([], RULE_SCHEMA)
+
         growth = FPGrowth(minSupport=least / total * (1 - 1e-12), minConfidence=mining.confidence)
-        rules = save(
-            growth.fit(save(_baskets(examples, least, mining.basket_size)))
-            .associationRules.where(F.col("consequent")[0].isin(*VERDICTS) & (F.col("lift") > 1))
-            .select(
-                F.sort_array("antecedent").alias("antecedent"),
-                F.col("consequent")[0].alias("verdict"),
-                "confidence",
-                "support",
-            )
+        proposed = save(
+            growth.fit(save(_baskets(examples, least, blocked, mining.basket_size)))
+            .associationRules.where(F.col("consequent")[0].isin(*VERDICTS))
+            .withColumns({"antecedent": F.sort_array("antecedent"), "verdict": F.col("consequent")[0]})
+        )
+        simplest = save(proposed.join(_redundant(proposed), RULE_KEY, "left_anti").select(*RULE_KEY))
+
+        right = F.count_if(F.col("label") == F.col("verdict"))
+        usual = F.when(F.col("verdict") == "block", blocked).otherwise(1 - blocked)
+        return materialize(
+            _matches(examples.withColumnRenamed("verdict", "label"), simplest)
+            .groupBy(*RULE_KEY)
+            .agg((right / F.count("*")).alias("confidence"), (right / total).alias("support"))
+            .where((F.col("confidence") >= mining.confidence) & (F.col("confidence") > usual + 1e-12))
+            .where(F.col("support") >= least / total)
         )
-        return materialize(rules.join(_redundant(rules), ["antecedent", "verdict"], "left_anti"))
 
 
 def judge_urls(urls: DataFrame, mined_rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -91,20 +98,8 @@ def judge_urls(urls: DataFrame, mined_rules: DataFrame, default: str = "allow")
     A curated verdict stands. Otherwise the surest mined rule decides, on a tie the better supported one and
     then a block; with no rule at all the ``default`` holds. A repeated row is judged again, alike.
     """
-    # The inverted index lists a rule under its token that the fewest rules share; the others are checked after.
-    postings = mined_rules.withColumn("token", F.explode("antecedent"))
-    index = (
-        postings.join(postings.groupBy("token").count(), "token")
-        .groupBy(*mined_rules.columns)
-        .agg(F.min(F.struct("count", "token"))["token"].alias("token"))
-    )
-    best = (
-        urls.select("page_id", "tokens", F.explode("tokens").alias("token"))
-        .join(materialize(index), "token")
-        .where(F.size(F.array_except("antecedent", "tokens")) == 0)
-        .groupBy("page_id")
-        .agg(F.max(F.struct("confidence", "support", "verdict", "antecedent")).alias("best"))
-    )
+    surest = F.max(F.struct("confidence", "support", "verdict", "antecedent"))
+    best = _matches(urls.select("page_id", "tokens"), mined_rules).groupBy("page_id").agg(surest.alias("best"))
     return urls.join(best, "page_id", "left").select(
         "page_id",
         "host",
@@ -116,6 +111,21 @@ def judge_urls(urls: DataFrame, mined_rules: DataFrame, default: str = "allow")
     )
 
 
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Join each address, without its tokens, to the rules for which it has them all.
+
+    The inverted index lists a rule under each of its tokens, and an address must hit every listing.
+    """
+    index = rules.withColumn("token", F.explode("antecedent"))
+    tokens = urls.withColumn("token", F.explode("tokens")).drop("tokens").distinct()
+    hits = tokens.join(index, "token").groupBy(*tokens.drop("token").columns, *rules.columns).count()
+    return hits.where(F.col("count") == F.size("antecedent"))
+
+
+def _blocked_share() -> Column:
+    return F.avg((F.col("verdict") == "block").cast("int"))
+
+
 def _tokens(part: str) -> Column:
     words = F.regexp_extract_all(F.lower(part), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))
@@ -130,18 +140,16 @@ def _best_fit(site_rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*reversed(fits))
 
 
-def _baskets(examples: DataFrame, least: float, basket_size: int) -> DataFrame:
+def _baskets(examples: DataFrame, least: float, usual_share: float, basket_size: int) -> DataFrame:
     """The ``items`` of each example: its verdict, and the frequent tokens whose blocked share is furthest from usual."""
-    blocked = F.avg((F.col("verdict") == "block").cast("int"))
-    usual_share = examples.agg(blocked).first()[0]
     items = examples.select("page_id", "verdict", F.explode("tokens").alias("token"))
     frequent = (
         items.groupBy("token")
-        .agg(F.count("*").alias("pages"), F.abs(blocked - usual_share).alias("contrast"))
+        .agg(F.count("*").alias("pages"), F.abs(_blocked_share() - usual_share).alias("contrast"))
         .where(F.col("pages") >= least)
     )
     telling = F.slice(F.sort_array(F.collect_set(F.struct("contrast", "token")), asc=False), 1, basket_size)
-    chosen = items.join(frequent, "token").groupBy("page_id").agg(telling["token"].alias("chosen"))
+    chosen = items.join(splittable(frequent), "token").groupBy("page_id").agg(telling["token"].alias("chosen"))
     basket = F.array_append(F.coalesce("chosen", F.array()), F.col("verdict"))
     return examples.join(chosen, "page_id", "left").select(basket.alias("items"))
 
