@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.operators.joins import splittable
 from shoalmark.sources import Saver
 
 
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame, save: Saver) -> DataFrame:
         above = lowest.select(F.col("node").alias("lowest"), F.col("lowest").alias("above"))
         hooked = F.col("root") != F.col("lowest")
         edges = save(
-            edges.join(lowest.join(above, "lowest", "left"), "node")
+            edges.join(lowest.join(splittable(above), "lowest", "left"), "node")
             .select(
                 F.when(hooked, F.col("root")).otherwise(F.col("node")).alias("node"),
                 F.coalesce("above", "lowest").alias("root"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.llm.cells import drop_twins, fit_centroids, nearby_cells, unit_vectors
 from shoalmark.llm.components import connected_components
+from shoalmark.operators.joins import splittable
 from shoalmark.sources import Saver, materialize, working_tables
 
 
@@ -59,12 +60,13 @@ def find_similar_vectors(embeddings: DataFrame, search: CosineSearch = CosineSea
         vectors = save(
             usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         )
-        found = save(_compare(_tiles(save(_with_cells(vectors, search, save)), search.block_size), search.threshold))
+        tiles = _tiles(save(_with_cells(vectors, search, save)), search.block_size, save)
+        found = save(_compare(tiles, search.threshold))
         roots = connected_components(found.where("node != root").select("node", "root"), save)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = materialize(
             usable.join(vectors.withColumnRenamed("vec_id", "node"), ["label", "embedding"])
-            .join(links.join(roots, "node", "left"), "node", "left")
+            .join(splittable(links.join(roots, "node", "left")), "node", "left")
             .select(
                 "vec_id",
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -116,12 +118,12 @@ def _with_cells(vectors: DataFrame, search: CosineSearch, save: Saver) -> DataFr
     return assigned.unionByName(unusual.where(length != dimensions))
 
 
-def _tiles(vectors: DataFrame, block_size: int) -> DataFrame:
+def _tiles(vectors: DataFrame, block_size: int, save: Saver) -> DataFrame:
     """Copy each member of a cell into every tile that its block takes part in."""
     members = vectors.withColumn("cell", F.explode("cells"))
     sizes = members.groupBy("label", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     return (
-        members.join(sizes, ["label", "cell"])
+        save(members.join(splittable(sizes), ["label", "cell"]))
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

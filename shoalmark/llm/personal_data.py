@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.llm.batches import texts_of
 from shoalmark.llm.spans import Rule, locate
+from shoalmark.operators.joins import splittable
 from shoalmark.sources import Saver, materialize, working_tables
 
 DISCOVERED_KIND = "context"
@@ -117,7 +118,7 @@ def _discover(graph: DataFrame, bootstrap: Bootstrap, save: Saver) -> DataFrame:
         trusted = supported.select("pattern", score.alias("score")).where(F.col("score") >= bootstrap.confidence)
         # Decimal sums do not depend on their order, so neither does a score on the threshold.
         best = F.max("score").cast("decimal(7, 6)").alias("confidence")
-        discovered = save(unknown.join(trusted, "pattern").groupBy("instance").agg(best))
+        discovered = save(unknown.join(splittable(trusted), "pattern").groupBy("instance").agg(best))
         before, total = total, discovered.agg(F.sum("confidence")).first()[0] or 0.0
         if total == before:
             break
