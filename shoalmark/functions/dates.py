@@ -21,10 +21,13 @@ def fishing_year(date: ColumnOrName, start_month: int = 4) -> Column:
     return F.year(date) - (F.month(date) < start_month).cast("int")
 
 
-def fiscal_year_number(code: ColumnOrName) -> Column:
-    """Read a fiscal-year code. ``97`` marks the short season between 1996 and 1997, numbered 19967."""
-    code = F.trim(code)
-    return F.when(code == "97", 19967).otherwise(or_else(code.try_cast("int"), UNKNOWN_YEAR))
+def quota_year(date: ColumnOrName) -> Column:
+    """The year against whose quota a catch counts: the calendar year through 1996, and then the fishing year.
+
+    The three months between the two calendars were a season of their own, numbered 19967.
+    """
+    season = F.when(fishing_year(date) == 1996, 19967).otherwise(fishing_year(date))
+    return or_else(F.when(F.year(date) <= 1996, F.year(date)).otherwise(season), UNKNOWN_YEAR)
 
 
 def period_of_year(date: ColumnOrName, days: int = 90) -> Column:

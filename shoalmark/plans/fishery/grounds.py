@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoalmark.functions.areas import AREA_LEVELS, area_numbers
+from shoalmark.functions.aggregates import harmonic_mean, harmonic_spread, total
+from shoalmark.functions.areas import AREA_LEVELS, DEFAULT_STOCKS, area_numbers
+from shoalmark.functions.dates import month_text, quota_year
 from shoalmark.functions.fleet import DEFAULT_SPECIES
 from shoalmark.functions.numbers import or_zero, share
+from shoalmark.functions.rules import group_label, span
+from shoalmark.functions.text import composite_key
 from shoalmark.functions.weights import caught_kg
 from shoalmark.plans.catch.events import EVENT_KEY, event_records, has_usable_effort
 from shoalmark.plans.fishery.catch_rates import kg_per_hour
@@ -55,6 +61,40 @@ def ground_catch_rates(events: DataFrame, min_events: int = 3) -> DataFrame:
     return grounds.withColumn("rank", F.row_number().over(best_first))
 
 
+def ground_seasons(events: DataFrame, regions: Sequence[Sequence[int]], power: float = 0.5) -> DataFrame:
+    """Each fishery's catch on each ground in each quota year, with its catch rates and its month of most catch.
+
+    ``share`` is the ground's part of that fishery's year. ``powered_share`` is the same after raising the
+    tonnes to a ``power``, which below 1 keeps the minor grounds visible on a map.
+    """
+    kg, day = F.col("catch_kg"), F.col("event_date")
+    rate = F.when(has_usable_effort(), kg_per_hour(kg, F.col("effort_min")))
+    grounds = (
+        events.where(kg > 0)
+        .groupBy("fid", quota_year(day).alias("quota_year"), *AREA_LEVELS)
+        .agg(
+            F.count("*").alias("n_events"),
+            (F.sum(kg) / 1000).alias("tonnes"),
+            F.avg(rate).alias("mean_cpue"),
+            harmonic_mean(rate).alias("harmonic_cpue"),
+            F.when(F.min(rate) < F.max(rate) * (1 - 1e-9), harmonic_spread(rate)).alias("harmonic_spread"),
+            F.array(*(F.round(total(kg, F.month(day) == month), 6) for month in span(1, 12))).alias("by_month"),
+        )
+    )
+    most = F.array_max("by_month")
+    peak = F.when(most > 0, F.make_date(F.lit(2000), F.array_position("by_month", most).cast("int"), F.lit(1)))
+    season = ["fid", "quota_year"]
+    return grounds.select(
+        *season,
+        composite_key(*AREA_LEVELS).alias("ground"),
+        group_label("major", regions).alias("region"),
+        *grounds.drop(*season, *AREA_LEVELS, "by_month").columns,
+        month_text(peak).alias("peak_month"),
+        share("tonnes", season).alias("share"),
+        share(F.pow("tonnes", power), season).alias("powered_share"),
+    )
+
+
 def depth_ranges(catch: DataFrame, max_depth_m: float = 1200, accuracy: int = 1000) -> DataFrame:
     """Sketch the depths that hold the middle 95% of each species' records, to a rank error of 1 / accuracy."""
     depth = F.col("depth_m")
@@ -98,6 +138,20 @@ def top_localities(spark: SparkSession, source: str, out: str | None = None, up_
     return Workspace(spark, out).publish("reference_areas", rank_grounds(rows, up_to), ["species_code", "rank"])
 
 
+@job
+def locality_yearly_series(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    species: str = DEFAULT_SPECIES,
+    regions: Sequence[Sequence[int]] = tuple(DEFAULT_STOCKS.values()),
+    power: float = 0.5,
+) -> DataFrame:
+    """Follow the species' catch and catch rate on every ground through the quota years, to show how fleets shift."""
+    series = ground_seasons(event_records(load(spark, source, "merged_catch"), species), regions, power)
+    return Workspace(spark, out).publish("ground_series", series, ["ground", "quota_year"], sections=["fid"])
+
+
 @job
 def locality_catch_rates(
     spark: SparkSession, source: str, species: str = DEFAULT_SPECIES, min_events: int = 3

@@ -13,7 +13,7 @@ from shoalmark.functions.areas import MAJOR_NAMES
 from shoalmark.functions.fleet import BOTTOM_TRAWL, TRAWL
 from shoalmark.functions.numbers import ratio
 from shoalmark.functions.rules import look_up
-from shoalmark.operators.filters import keep_values
+from shoalmark.functions.text import padded_code
 from shoalmark.operators.reshape import spread, stack
 from shoalmark.plans.catch.events import (
     EVENT_STAGE,
@@ -215,7 +215,11 @@ def reconstruction_sensitivity_runs(
 
 def _reference_grounds(logs: DataFrame, source: str, scenario: Scenario) -> DataFrame | None:
     if scenario.reference_areas:
-        return keep_values(load(logs.sparkSession, source, scenario.reference_areas), species_code=[scenario.species])
+        listed = load(logs.sparkSession, source, scenario.reference_areas)
+        if "species_code" in listed.columns:
+            # Such lists are kept in spreadsheets, which drop the leading zeros of a code.
+            listed = listed.where(padded_code("species_code") == scenario.species)
+        return listed
     if scenario.reference_share is None:
         return None
     caught = logs.withColumns({"species_code": F.lit(scenario.species), "kg": F.col("landed") + F.col("discard")})

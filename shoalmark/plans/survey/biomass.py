@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from shoalmark.functions.aggregates import count_positive, spread_of
 from shoalmark.functions.fleet import DEFAULT_SPECIES
-from shoalmark.functions.numbers import or_zero, ratio
+from shoalmark.functions.numbers import or_else, or_zero, ratio
 from shoalmark.functions.rules import first_match
 from shoalmark.operators.bootstrap import resample_sums
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.regression import log_trend, slope
+from shoalmark.operators.reshape import stack
 from shoalmark.plans.survey.tows import saved_tows
 from shoalmark.registry import job
-from shoalmark.sources import Report, Workspace, load, materialize
+from shoalmark.sources import MissingTableError, Report, Workspace, load, materialize
 
 SURVEY_YEAR = ["series_code", "survey_year"]
+LIMITS_TABLE = "biomass_limits"
 
 
 def with_stratum_area(tows: DataFrame, strata: DataFrame) -> DataFrame:
@@ -109,6 +111,38 @@ def bootstrap_biomass(
     )
 
 
+def bootstrap_by_year(tows: DataFrame, replicates: int = 1000, seed: int = 42, confidence: float = 0.95) -> DataFrame:
+    """Like ``bootstrap_biomass``, but redrawing a year's tows regardless of stratum, with percentile limits.
+
+    A replicate is still a stratified estimate, in which a stratum that drew no tow counts as empty.
+    """
+    strata = materialize(
+        stratum_summary(tows).withColumn("slot", F.rank().over(Window.partitionBy(*SURVEY_YEAR).orderBy("stratum_id")))
+    )
+    # A survey has few strata, so each gets a pair of columns in which its tows are counted and summed.
+    slots = range(1, strata.agg(or_else(F.max("slot"), 1)).first()[0] + 1)
+    members = {f"tows_{slot}": (F.col("slot") == slot).cast("double") for slot in slots}
+    values = {**members, **{f"tonnes_{slot}": _implied_tonnes() * members[f"tows_{slot}"] for slot in slots}}
+    placed = tows.join(broadcast_if_small(strata), [*SURVEY_YEAR, "stratum_id"]).withColumns(values)
+    sums = resample_sums(placed, SURVEY_YEAR, [], "set_id", list(values), replicates, seed)
+    estimate = sum(ratio(f"tonnes_{slot}", f"tows_{slot}", 0.0) for slot in slots)
+    spreads = sums.groupBy(*SURVEY_YEAR).agg(
+        F.avg(estimate).alias("boot_mean"),
+        spread_of(estimate).alias("boot_sd"),
+        F.percentile(estimate, (1 - confidence) / 2).alias("lower_t"),
+        F.percentile(estimate, (1 + confidence) / 2).alias("upper_t"),
+    )
+    return biomass_index(strata).where("biomass_t > 0").select(*SURVEY_YEAR, "biomass_t").join(spreads, SURVEY_YEAR)
+
+
+def first_and_last_runs(runs: Sequence[DataFrame]) -> DataFrame:
+    """For each series and year, its row in the ``first`` and in the ``last`` of the runs that cover it, oldest first."""
+    numbered = stack(run.withColumn("run_no", F.lit(number)) for number, run in enumerate(runs, start=1))
+    same_survey, ends = Window.partitionBy(*SURVEY_YEAR), {"first": F.min, "last": F.max}
+    names = (F.when(F.col("run_no") == end("run_no").over(same_survey), name) for name, end in ends.items())
+    return numbered.withColumn("run", F.array_compact(F.array(*names))).withColumn("run", F.explode("run"))
+
+
 def bca_limits(shifts: np.ndarray, acceleration: float, confidence: float) -> np.ndarray:
     """The BCa limits of one estimate's replicates, all expressed as differences from the estimate."""
     normal, half_step = NormalDist(), 0.5 / len(shifts)
@@ -171,16 +205,48 @@ def survey_biomass_bootstrap(
     confidence: float = 0.95,
     corrected: bool = True,
     refresh: bool = False,
+    stratified: bool = True,
 ) -> DataFrame:
-    """Put confidence limits on each biomass estimate by resampling tows within their strata."""
+    """Put confidence limits on each biomass estimate by resampling tows within their strata.
+
+    Unless ``stratified``, tows are resampled within the whole year, and the limits are never ``corrected``.
+    """
     workspace = Workspace(spark, out, refresh)
-    method = {"replicates": replicates, "seed": seed, "confidence": confidence, "corrected": corrected}
-    limits = bootstrap_biomass(_tows_with_area(workspace, source, species, series), **method)
-    limits = workspace.save("biomass_limits", limits, {"source": source, "species": species, **method})
+    tows = _tows_with_area(workspace, source, species, series)
+    method = {"replicates": replicates, "seed": seed, "confidence": confidence}
+    limits = bootstrap_biomass(tows, **method, corrected=corrected) if stratified else bootstrap_by_year(tows, **method)
+    method |= {"corrected": corrected and stratified, "stratified": stratified}
+    limits = workspace.save(LIMITS_TABLE, limits, {"source": source, "species": species, **method})
     workspace.report(Report("biomass_limits", limits.withColumn("boot_cv", ratio("boot_sd", "boot_mean")), SURVEY_YEAR))
     return limits
 
 
+@job
+def survey_bootstrap_runs(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    species: str = DEFAULT_SPECIES,
+    new_runs: Sequence[Mapping[str, object]] = ({}, {"stratified": False}),
+) -> DataFrame:
+    """Set the first and the last saved bootstrap of each survey side by side, to show how its limits were revised.
+
+    ``new_runs`` are settings of ``survey_biomass_bootstrap`` to run and save first: by default one within
+    strata and one that ignores them. With none, only the runs already saved under ``out`` are compared.
+    """
+    workspace = Workspace(spark, out)
+    for settings in new_runs:
+        survey_biomass_bootstrap(spark, source, workspace.root.path, species, **settings)
+    runs = [
+        table.withColumn("stratified", F.lit(settings.get("stratified", True)))
+        for table, settings in workspace.history(LIMITS_TABLE)
+        if settings["species"] == species
+    ]
+    if not runs:
+        raise MissingTableError(f"No bootstrap of species {species} is saved in {workspace.root.path}")
+    return first_and_last_runs(runs)
+
+
 @job
 def survey_index_trend(
     spark: SparkSession,

@@ -32,6 +32,8 @@ class SeriesRule:
         series_code: The series to prepare.
         depth_breaks_m: The limits of the redrawn strata. Each includes its shallow limit.
         depth_rule: Which depth of a tow decides its stratum.
+        redrawn_years: The only years whose tows are placed by their own depth. In the others a tow goes
+            with the middle of its recorded stratum. None redraws all years.
         years: The first and last year to keep.
         skip_years: Years between them that followed another design.
         vessels: The only vessels to keep. None keeps all that are not skipped.
@@ -53,6 +55,7 @@ class SeriesRule:
     latitudes: tuple[float, float] | None = None
     waters: str | None = None
     areas_km2: Sequence[float] | None = None
+    redrawn_years: Sequence[int] | None = None
 
     def __post_init__(self) -> None:
         if len(self.depth_breaks_m) < 2 or any(low >= high for low, high in pairwise(self.depth_breaks_m)):
@@ -71,6 +74,8 @@ class SeriesRule:
     def stratum(self) -> Column:
         """The redrawn stratum of a tow, if any."""
         depth = tow_depth(self.depth_rule)
+        if self.redrawn_years is not None:
+            depth = F.when(F.col("survey_year").isin(list(self.redrawn_years)), depth).otherwise(F.col("stratum_depth_m"))
         return first_match(((depth >= low) & (depth < high), name) for name, low, high, _ in self.bands())
 
     def covers(self) -> Column:
@@ -116,14 +121,23 @@ HISTORICAL_SERIES = {
         "depth_rule": "mean",
         "years": (1997, 2010),
     },
+    "outer_bank_one_year_redrawn": {
+        "series_code": 4,
+        "depth_breaks_m": (50, 125, 200, 330, 500),
+        "depth_rule": "mean",
+        "redrawn_years": (2006,),
+        "skip_years": (2014,),
+    },
     "triennial_national": {**TRIENNIAL, "waters": "national"},
     "triennial_foreign": {**TRIENNIAL, "waters": "foreign"},
     "triennial_total": TRIENNIAL,
 }
 
 
-def judge_tows(tows: DataFrame, rules: Mapping[str, SeriesRule]) -> DataFrame:
+def judge_tows(tows: DataFrame, strata: DataFrame, rules: Mapping[str, SeriesRule]) -> DataFrame:
     """Repeat each prepared tow for every rule on its series, with the redrawn stratum and any ``drop_reason``."""
+    middles = strata.select("stratum_id", ((F.col("min_depth_m") + F.col("max_depth_m")) / 2).alias("stratum_depth_m"))
+    tows = tows.join(broadcast_if_small(middles), "stratum_id", "left")
     return stack(
         tows.where(F.col("series_code") == rule.series_code).withColumns(
             {
@@ -185,7 +199,7 @@ def historical_survey_preps(
     rules = {name: SeriesRule(**settings) for name, settings in preparations.items()}
     strata, polygons = load_all(spark, source, "survey_strata", "area_polygons")
     tows = saved_tows(workspace, source, species, sorted({rule.series_code for rule in rules.values()}))
-    judged = materialize(judge_tows(with_waters(tows, polygons), rules))
+    judged = materialize(judge_tows(with_waters(tows, polygons), strata, rules))
     identity = ("preparation", "set_id", "series_code", "survey_year", "vessel_id", "waters")
     kept = (
         judged.where(F.col("drop_reason").isNull())

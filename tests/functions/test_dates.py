@@ -30,8 +30,9 @@ def test_decades_close_on_the_right(evaluate):
     assert evaluate(dates.decade("y"), "y int", [1990, 1991, 2000, 2001]) == [1980, 1990, 1990, 2000]
 
 
-def test_fiscal_year_codes(evaluate):
-    assert evaluate(dates.fiscal_year_number("c"), "c string", ["1996", "97", None, "n/a"]) == [1996, 19967, 9999, 9999]
+def test_quota_years_change_calendar_with_a_short_season(evaluate):
+    days = [date(1996, 1, 1), date(1996, 12, 31), date(1997, 3, 31), date(1997, 4, 1), date(1998, 3, 31), None]
+    assert evaluate(dates.quota_year("d"), "d date", days) == [1996, 1996, 19967, 1997, 1997, 9999]
 
 
 def test_durations_ignore_the_session_zone(evaluate, configure):
