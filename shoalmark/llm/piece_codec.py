@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shoalmark.llm.batches import binary_column, flat_bytes, list_column, offsets_of, ranges, scramble, sliced, texts_of
+from shoalmark.llm.batches import (
+    binary_column,
+    flat_bytes,
+    list_column,
+    offsets_of,
+    ranges,
+    scramble,
+    sliced,
+    stretches,
+    texts_of,
+)
 from shoalmark.llm.piece_merges import NO_SYMBOL, MergeTable
 
 SPACE_MARK = "\u2581"
-BATCH_BYTES = 1 << 17
+BATCH_BYTES = 1 << 20
+# About this many characters are merged together. A longer text is cut at a space between two words.
+STRETCH = 1 << 16
+WORD_GAP = re.compile("(?<=[^ ]) (?=[^ ])")
 # Stands for a character without a piece until it is spelled out in bytes.
 UNKNOWN = -2
 
@@ -41,6 +55,8 @@ class PieceCodec:
             for piece in all_ids
             if not any(is_special(piece) for is_special in special)
         }
+        if any(" " in piece.lstrip(" ") for piece in ids):
+            raise ValueError(f"{vocabulary} has pieces that span several words")
         self.merges = MergeTable(ids, [model.get_score(piece) for piece in all_ids])
 
         characters = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
@@ -52,11 +68,27 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         """The ids of each text. A text's 64-bit key decides which of its merges are skipped."""
-        # Every text is laid out as a separator, and unless it is empty, a space and its characters.
-        lengths = pc.utf8_length(texts).to_numpy()
+        rows, starts, parts = zip(*((row, *part) for row, text in enumerate(texts.to_pylist()) for part in _cut(text)))
+        part_keys, lengths = keys[list(rows)] + starts, np.array(list(map(len, parts)))
+        ids = pa.concat_arrays(
+            self._encode_parts(parts[first:end], lengths[first:end], part_keys[first:end], dropout)
+            for first, end in stretches(lengths, STRETCH)
+        )
+        return list_column(ids.values, ids.offsets.to_numpy()[np.searchsorted(rows, np.arange(len(texts) + 1))])
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The UTF-8 bytes that each list of ids spells. Null, control and out-of-range ids spell nothing."""
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        blank = len(self.spellings) - 1
+        data, offsets = flat_bytes(self.spellings.take(np.where((flat >= 0) & (flat < blank), flat, blank)))
+        texts = binary_column(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+
+    def _encode_parts(self, parts: Sequence[str], lengths: np.ndarray, keys: np.ndarray, dropout: float) -> pa.Array:
+        # Every part is laid out as a separator, and unless it is empty, a space and its characters.
         sizes = np.append(lengths + 1 + (lengths > 0), 1)
         bounds = offsets_of(sizes)[:-1]
-        laid_out = "".join(f"\0 {text}" if text else "\0" for text in texts.to_pylist()) + "\0"
+        laid_out = "".join(f"\0 {part}" if part else "\0" for part in parts) + "\0"
         code_points = np.frombuffer(laid_out.encode("utf-32-le"), "<u4")
         symbols = self.character_ids.take(code_points, mode="clip")
         symbols[bounds] = NO_SYMBOL
@@ -67,14 +99,6 @@ class PieceCodec:
         ids, id_offsets = self._spell_unknown(symbols[places], code_points[places])
         return list_column(ids.astype(np.int32), id_offsets[np.searchsorted(places, bounds)])
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The UTF-8 bytes that each list of ids spells. Null, control and out-of-range ids spell nothing."""
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        blank = len(self.spellings) - 1
-        data, offsets = flat_bytes(self.spellings.take(np.where((flat >= 0) & (flat < blank), flat, blank)))
-        texts = binary_column(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
-
     def _spell_unknown(self, symbols: np.ndarray, code_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         unknown = np.flatnonzero(symbols == UNKNOWN)
         widths = np.ones(len(symbols), np.int64)
@@ -90,32 +114,39 @@ def encode_documents(documents: DataFrame, vocabulary: str | Path, dropout: floa
 
     Each candidate merge is skipped with probability ``dropout``, by a hash of the seed, the id, the place
     and the piece. Another seed, say one per epoch, gives other segmentations; a retried task or a repeated
-    row gives the same. Null and empty texts have no ids. Invalid UTF-8 is read as U+FFFD.
+    row gives the same. Null and empty texts have no ids.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie from 0 to 1")
-    codec = documents.sparkSession.sparkContext.broadcast(PieceCodec(vocabulary))
+    codec = PieceCodec(vocabulary)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", BATCH_BYTES):
-            ids = codec.value.encode(batch["text"], batch["key"].to_numpy(), dropout)
-            lossless = pc.equal(codec.value.decode(ids), batch["text"].cast(pa.binary()))
+            ids = codec.encode(batch["text"], batch["key"].to_numpy(), dropout)
+            lossless = pc.equal(codec.decode(ids), batch["text"].cast(pa.binary()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "lossless": lossless})
 
-    keyed = texts_of(documents).withColumns(
-        {"text": F.make_valid_utf8("text"), "key": F.xxhash64(F.lit(seed), "doc_id")}
-    )
+    keyed = texts_of(documents).withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
     return keyed.mapInArrow(encode, "doc_id long, ids array<int>, lossless boolean")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | Path) -> DataFrame:
     """The ``doc_id`` and ``text`` of each row of ``ids``. Null lists are empty, and broken bytes become U+FFFD."""
-    codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(vocabulary))
+    codec = PieceCodec(vocabulary)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.value.decode(batch["ids"])})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])})
 
     identified = encoded.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "ids")
     decoded = identified.mapInArrow(decode, "doc_id long, text binary")
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
+def _cut(text: str) -> Iterator[tuple[int, str]]:
+    """The start and text of each part. The space at a cut is left out, as every part gets its own."""
+    start = 0
+    while gap := WORD_GAP.search(text, start + STRETCH):
+        yield start, text[start : gap.start()]
+        start = gap.end()
+    yield start, text[start:]

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from shoalmark.llm import piece_merges
+from shoalmark.llm import piece_codec, piece_merges
 from shoalmark.llm.piece_codec import SPACE_MARK, PieceCodec, decode_documents, encode_documents
 from shoalmark.llm.tokens import vocabulary_file
 from tests.llm.corpora import corpus, prose
@@ -61,6 +61,12 @@ def test_heap_and_lockstep_agendas_agree(codec, monkeypatch):
     assert encode(codec, TEXTS, 0.25) == in_step
 
 
+def test_cutting_long_texts_changes_no_id(codec, monkeypatch):
+    whole = encode(codec, TEXTS, 0.25)
+    monkeypatch.setattr(piece_codec, "STRETCH", 50)
+    assert encode(codec, TEXTS, 0.25) == whole
+
+
 def test_encoding_follows_the_seed_and_round_trips(spark):
     rows = [*enumerate([None, *TEXTS, prose(2, 40_000), prose(1, 2000)])]
     encoded = encode_documents(corpus(spark, [*rows, (None, "no id")]), VOCABULARY, seed=1)
