@@ -15,9 +15,7 @@ BATCH_BYTES = 1 << 20
 # The punctuation of ordinary sentences, which may stand on either side of a word.
 SENTENCE_MARKS = ".,;:?\"'()"
 
-FEATURES = (
-    "log_words",
-    "log_word_length",
+SHARES = (
     "shouted_words",
     "capitalised_words",
     "numbers",
@@ -29,17 +27,20 @@ FEATURES = (
     "repeated_word_pairs",
     "repeated_lines",
 )
+# With its square root beside it, a share can count for more at its first few occurrences than at the last.
+FEATURES = ("log_words", "log_word_length", *SHARES, *(f"root_{name}" for name in SHARES))
 
 
 def text_features(documents: DataFrame) -> DataFrame:
     """A row per input row: ``doc_id`` and its ``features``, in the order of ``FEATURES``.
 
-    All but the two logarithms are shares from 0 to 1. They are all 0 for a null, empty or blank text.
+    All but the two logarithms lie from 0 to 1. They are all 0 for a null, empty or blank text.
     """
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", BATCH_BYTES):
             measures = _measure(batch["text"])
+            measures |= {f"root_{name}": np.sqrt(measures[name]) for name in SHARES}
             values = np.column_stack([measures[name] for name in FEATURES])
             offsets = np.arange(len(values) + 1) * len(FEATURES)
             yield pa.record_batch({"doc_id": batch["doc_id"], "features": list_column(values.ravel(), offsets)})
