@@ -2,7 +2,7 @@
 
 Documents have a ``doc_id`` and a ``text``. These rules hold for every operator unless it says otherwise:
 
-- A null text is the empty text, and texts of any length are read whole.
+- A null text is the empty text, invalid UTF-8 is read as U+FFFD, and texts of any length are read whole.
 - A row without an id cannot be named in a result and is left out.
 - An id names one text. Each operator says what becomes of a row that is repeated.
 - Other columns are ignored, whatever their names.

@@ -114,8 +114,10 @@ def _weigh(found: Occurrences, answered: pa.Table, total: int) -> pa.Table:
 
 
 def _occurrences(chunk: pa.Table, words: int) -> Occurrences:
-    doc_ids, first_rows = np.unique(chunk["doc_id"].to_numpy(), return_index=True)
-    shingles, sizes = _shingle_hashes(chunk["text"].take(first_rows), words)
+    # Both passes must see the same text for an id, in whatever order the rows arrive.
+    order = pc.sort_indices(chunk, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    doc_ids, firsts = np.unique(chunk["doc_id"].to_numpy()[order], return_index=True)
+    shingles, sizes = _shingle_hashes(chunk["text"].take(order[firsts]), words)
     distinct, ranks = np.unique(shingles, return_inverse=True)
     cells, counts = np.unique((ranks << 32) | np.repeat(np.arange(len(sizes)), sizes), return_counts=True)
     return Occurrences(doc_ids, cells & 0xFFFFFFFF, distinct[cells >> 32], counts)
