@@ -76,7 +76,8 @@ def _move(points: DataFrame, medoids: Sequence[Row]) -> list[Row]:
     means = members.groupBy("place").agg(F.array(*(total / F.sum("copies") for total in sums)).alias("mean"))
     offset = F.aggregate(F.zip_with("vector", "mean", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
     # There is one mean per cluster.
-    central = top_rows(members.join(F.broadcast(means), "place"), ["place"], [offset.cast("float"), "owner"], CANDIDATES)
+    members = members.join(F.broadcast(means), "place")
+    central = top_rows(members, ["place"], [offset.cast("float"), "owner"], CANDIDATES)
     challengers = sorted(central.drop("mean").collect(), key=lambda row: (row["place"], row["rank"]))
     candidates = [*medoids, *challengers]
     places = np.array([*range(len(medoids)), *(row["place"] for row in challengers)])

@@ -37,7 +37,7 @@ def label_samples(samples: DataFrame, polygons: DataFrame) -> DataFrame:
 def specimen_area_labels(
     spark: SparkSession, source: str, out: str | None = None, polygon_layer: str = "locality"
 ) -> DataFrame:
-    """Label every fish with its assessment area, gully, polygon and stock, saved so that one stock can be read alone."""
+    """Label every fish with its assessment area, gully, polygon and stock, and save the fish by stock."""
     specimens, samples, polygons = load_all(spark, source, "specimens", "bio_samples", "area_polygons")
     fish = with_sample(specimens, label_samples(samples, layer(polygons, polygon_layer)), *LABELS)
     table = fish.select("specimen_id", "species_code", *LABELS).hint("rebalance", "stock")

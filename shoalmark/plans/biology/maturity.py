@@ -200,7 +200,8 @@ def maturity_curve_fits(spark: SparkSession, source: str, out: str | None = None
     workspace = Workspace(spark, out)
     ogive = materialize(observed_ogive(*load_fish(spark, source)).drop("nearest_half"))
     fits = workspace.save("maturity_curves", fit_ogives(ogive), {"source": source})
-    workspace.report(Report("maturity_at_age", with_predictions(ogive, fits, SPECIES_SEX, "age"), [*SPECIES_SEX, "age"]))
+    compared = with_predictions(ogive, fits, SPECIES_SEX, "age")
+    workspace.report(Report("maturity_at_age", compared, [*SPECIES_SEX, "age"]))
     return fits
 
 

@@ -109,7 +109,9 @@ def maturity_subset_fits(spark: SparkSession, source: str, out: str | None = Non
 
 def _count_by_sample(fish: DataFrame, value: Column, width: float) -> DataFrame:
     classes = fish.withColumn("value", value).groupBy("sample_id", "sex", bin_number("value", width).alias("bin"))
-    return classes.agg(F.count("*").alias("n"), F.count_if(is_mature()).alias("n_mature"), F.sum("value").alias("total"))
+    return classes.agg(
+        F.count("*").alias("n"), F.count_if(is_mature()).alias("n_mature"), F.sum("value").alias("total")
+    )
 
 
 def _with_subsets(samples: DataFrame, sets: DataFrame, choice: MaturitySubsets) -> DataFrame:

@@ -27,7 +27,8 @@ WITH RECURSIVE lengths AS (
       AND entry.min_age BETWEEN 1 AND entry.max_age AND entry.max_age < 1000
 ), reaches AS (
     SELECT species_code, age,
-           unnest(range(greatest(coalesce(min(candidate), age) - 2, 1), coalesce(max(candidate), age) + 11)) AS candidate
+           unnest(range(greatest(coalesce(min(candidate), age) - 2, 1), coalesce(max(candidate), age) + 11))
+               AS candidate
     FROM (SELECT DISTINCT species_code, unnest(range(1, 46))::INT AS age FROM cast_votes)
     LEFT JOIN cast_votes USING (species_code, age)
     GROUP BY species_code, age

@@ -11,7 +11,8 @@ WITH fleets (gear, codes, numbers) AS (
     UNION ALL SELECT sample_id, 'pooled', 'all' FROM bio_samples
 ), fished AS (
     SELECT species_code, stock, fleets.gear, best_date, kg
-    FROM (SELECT *, [try_cast(major_code AS INT), try_cast(minor_code AS INT), locality_code, longitude, latitude] AS place
+    FROM (SELECT *,
+                 [try_cast(major_code AS INT), try_cast(minor_code AS INT), locality_code, longitude, latitude] AS place
           FROM coded_catch)
     JOIN assessed_stocks USING (species_code, place)
     JOIN fleets ON numbers IS NULL OR gear_no IN numbers

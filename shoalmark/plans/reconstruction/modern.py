@@ -136,7 +136,7 @@ def merge_sources(allocated: DataFrame) -> DataFrame:
 
 
 def reconciled(series: DataFrame) -> DataFrame:
-    """Raise ``trf`` to the landings of the species and other rockfish, and add ``pop``, its part that is not ``orf``."""
+    """Raise ``trf`` to the landings of the species and other rockfish, and add ``pop`` = ``trf`` - ``orf``."""
     pop = F.col("trf") - F.col("orf")
     raised = series.withColumn("trf", F.greatest("trf", F.col("landed") + F.col("orf")))
     return raised.withColumn("pop", F.when(F.abs(pop) < NEGLIGIBLE_T, 0.0).otherwise(pop))

@@ -57,7 +57,7 @@ def merge_databases(allocated: DataFrame) -> DataFrame:
 def database_overlap_merge(
     spark: SparkSession, source: str, out: str | None = None, species: str = DEFAULT_SPECIES
 ) -> DataFrame:
-    """Reconcile overlapping databases: take the largest report, but add old and new systems in their changeover year."""
+    """Reconcile overlapping databases: take the largest, but add old and new systems in their changeover year."""
     workspace, settings = Workspace(spark, out), {"source": source, "species": species}
     slips = slip_catch(*load_all(spark, source, "landing_slips", "species_codes"), species)
     by_source = allocate_unknown(tabulate(source_logs(spark, source, species), slips, "separate"))

@@ -96,7 +96,7 @@ def discard_rates(observed: DataFrame, geometric: bool = False) -> DataFrame:
 
 
 def zone_ratios(events: DataFrame, numerator: str, bases: Sequence[str], zone_m: float = 100) -> DataFrame:
-    """For each ``base``, area, fishery, year and depth ``zone``: the ``rate`` of the sums, and ``n_events`` as its weight.
+    """For each ``base``, area, fishery, year and depth ``zone``: the ``rate`` of the sums and its ``n_events``.
 
     A fishery that seldom records depth forms a single zone, and zones with too few events are dropped.
     """

@@ -61,7 +61,7 @@ class Scenario:
         keep_seamounts: Count seamount catch with the coast's.
         keep_experiment: Count the other rockfish of the open-fishing experiment in the rockfish total.
         move_boundary_grounds: Book the boundary region, found by area codes or by position, to major 7.
-        supplemental_history: A source table of the species' own landings, like ``species_history`` or ``catch_history``.
+        supplemental_history: A source table of the species' landings, like ``species_history`` or ``catch_history``.
         supplemental_targets: A source table of each fishery's coastwide target, like ``target_history``.
     """
 

@@ -11,8 +11,10 @@ WITH reports AS (
     WHERE source <> 'logs'
     GROUP BY ALL
 ), merged AS (
-    SELECT *, CASE WHEN fid = 1 AND year = 2007 THEN trawl_log + fleet WHEN fid > 1 AND year = 2006 THEN line_log + fleet
-                   WHEN fid = 1 THEN greatest(archive, trawl_log, fleet) WHEN fid = 3 THEN greatest(archive, line_log, fleet)
+    SELECT *, CASE WHEN fid = 1 AND year = 2007 THEN trawl_log + fleet
+                   WHEN fid > 1 AND year = 2006 THEN line_log + fleet
+                   WHEN fid = 1 THEN greatest(archive, trawl_log, fleet)
+                   WHEN fid = 3 THEN greatest(archive, line_log, fleet)
                    WHEN fid = 5 THEN greatest(archive, line_log, fleet, slips)
                    ELSE greatest(line_log, fleet, slips) END AS tonnes
     FROM reports

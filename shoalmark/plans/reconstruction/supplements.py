@@ -94,7 +94,7 @@ def supplement_targets(series: DataFrame, reports: DataFrame, fisheries: Sequenc
 def supplemented_catch_series(
     spark: SparkSession, source: str, out: str | None = None, species: str = DEFAULT_SPECIES, refresh: bool = False
 ) -> DataFrame:
-    """Complete the modern series with the species' historical landings, and with coastwide targets spread over areas."""
+    """Complete the modern series with the species' historical landings and coastwide targets spread over areas."""
     workspace = Workspace(spark, out)
     books, reports = load_all(spark, source, "species_history", "target_history")
     modern = modern_source_merge(spark, source, workspace.root.path, species, refresh)

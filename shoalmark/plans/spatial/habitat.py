@@ -81,8 +81,9 @@ def clip_band(band: DataFrame, polygons: DataFrame, cells_per_degree: float, wit
 
 
 def describe_rings(linked: DataFrame) -> DataFrame:
-    """A row per ring of the habitat, with its ``area_km2``, negative for a hole, and its ``outline`` as well-known text."""
-    corners = F.sort_array(F.collect_list(F.struct("pos", F.concat_ws(" ", "start.x", "start.y").alias("text"))))["text"]
+    """A row per ring with its ``area_km2``, negative for a hole, and its ``outline`` as well-known text."""
+    corner = F.struct("pos", F.concat_ws(" ", "start.x", "start.y").alias("text"))
+    corners = F.sort_array(F.collect_list(corner))["text"]
     rings = linked.groupBy("region.polygon_id", "region.label", "ring_id").agg(
         F.sum(swept_km2(F.col("start"), F.col("end"), F.lit(LATITUDES[0]))).alias("area_km2"), corners.alias("corners")
     )

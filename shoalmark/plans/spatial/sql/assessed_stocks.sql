@@ -1,7 +1,8 @@
 -- The adjusted major and the stock of every combination of species, area codes and position, sampled or fished.
 WITH places AS (
     SELECT species_code, major, minor, locality, longitude AS x, latitude AS y FROM bio_samples
-    UNION SELECT species_code, try_cast(major_code AS INT), try_cast(minor_code AS INT), locality_code, longitude, latitude
+    UNION
+    SELECT species_code, try_cast(major_code AS INT), try_cast(minor_code AS INT), locality_code, longitude, latitude
     FROM merged_catch
 ), corners (place, x1, y1) AS (
     VALUES (1, -131.5::DOUBLE, 52.33333333::DOUBLE), (2, -132, 52.33333333), (3, -131, 51.5), (4, -130, 51.8),
@@ -16,8 +17,9 @@ WITH places AS (
     FROM (SELECT DISTINCT x, y FROM places) JOIN edges ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
     GROUP BY x, y
 ), adjusted AS (
-    SELECT *, CASE WHEN species_code IN ('396', '440') AND (in_outline OR major = 9 AND minor = 34 AND locality IN (1, 5)
-                        OR major = 6 AND minor = 8 AND locality IN (6, 12)) THEN 7 ELSE major END AS major_adj
+    SELECT *, CASE WHEN species_code IN ('396', '440')
+                        AND (in_outline OR major = 9 AND minor = 34 AND locality IN (1, 5)
+                             OR major = 6 AND minor = 8 AND locality IN (6, 12)) THEN 7 ELSE major END AS major_adj
     FROM places LEFT JOIN moved USING (x, y)
 ), stocks (codes, majors, stock) AS (
     VALUES (['396', '405', '440', '442', '467'], [1], '4B'), (['396', '405'], [3, 4], '3CD'),

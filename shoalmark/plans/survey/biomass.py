@@ -136,7 +136,7 @@ def bootstrap_by_year(tows: DataFrame, replicates: int = 1000, seed: int = 42, c
 
 
 def first_and_last_runs(runs: Sequence[DataFrame]) -> DataFrame:
-    """For each series and year, its row in the ``first`` and in the ``last`` of the runs that cover it, oldest first."""
+    """From runs given oldest first, the rows of the ``first`` and ``last`` run that covers each series and year."""
     numbered = stack(run.withColumn("run_no", F.lit(number)) for number, run in enumerate(runs, start=1))
     same_survey, ends = Window.partitionBy(*SURVEY_YEAR), {"first": F.min, "last": F.max}
     names = (F.when(F.col("run_no") == end("run_no").over(same_survey), name) for name, end in ends.items())

@@ -75,7 +75,8 @@ class SeriesRule:
         """The redrawn stratum of a tow, if any."""
         depth = tow_depth(self.depth_rule)
         if self.redrawn_years is not None:
-            depth = F.when(F.col("survey_year").isin(list(self.redrawn_years)), depth).otherwise(F.col("stratum_depth_m"))
+            redrawn = F.col("survey_year").isin(list(self.redrawn_years))
+            depth = F.when(redrawn, depth).otherwise(F.col("stratum_depth_m"))
         return first_match(((depth >= low) & (depth < high), name) for name, low, high, _ in self.bands())
 
     def covers(self) -> Column:

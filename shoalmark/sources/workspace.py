@@ -77,7 +77,8 @@ class Workspace:
 
     def history(self, name: str) -> list[tuple[DataFrame, dict]]:
         """Every complete version of a table with the settings that produced it, oldest first."""
-        return [(self._read(version, manifest), manifest["settings"]) for version, manifest in self.versions(name)][::-1]
+        oldest_first = reversed(list(self.versions(name)))
+        return [(self._read(version, manifest), manifest["settings"]) for version, manifest in oldest_first]
 
     def edition(self, name: str, settings: Mapping) -> str:
         """Name a saved stage's version. A stage that builds on it lists this in its settings, to notice a refresh."""

@@ -28,7 +28,8 @@ def test_four_fish_of_two_samples(run, tmp_path):
 
 
 def test_a_fish_that_was_read_three_times(run):
-    readings = [{"reading_type": kind, "age": age, "method": method} for kind, age, method in [(1, 10, 17), (2, 9, 3), (3, 11, 3)]]
+    entries = [(1, 10, 17), (2, 9, 3), (3, 11, 3)]
+    readings = [{"reading_type": kind, "age": age, "method": method} for kind, age, method in entries]
     fish = [fish_row(specimen_id=1, readings=readings), fish_row(readings=[])]
     assert run("age_reader_table", specimens=fish, bio_samples=[sample_row(1)]) == [(1, "396", 0, 10, 9, 11, 0, "3|17")]
     assert run("age_reading_precision") == [("396", 1, 0, 0, 2, 0.141421)]
@@ -79,9 +80,10 @@ def test_stomach_tissue_and_body_of_one_fish(run):
     lengths = ("dorsal_spine", "snout", "raker_length", "pelvic_ray", "soft_dorsal_base", "preanal")
     measures = [*((name, 1.0, "cm") for name in lengths), ("standard_length", 100.0, "mm")]
     measures += [("raker_count", 10.0, None), ("dorsal_ray_count", 10.0, None)]
-    fish = [fish_row(specimen_id=1, prey_codes=["b", "a", "b", None], assay=(2.0, "g", 4.0, "kg", 0.5), measures=measures)]
+    assay, samples = (2.0, "g", 4.0, "kg", 0.5), [sample_row(1, species_code="394")]
+    fish = [fish_row(specimen_id=1, prey_codes=["b", "a", "b", None], assay=assay, measures=measures)]
     names = [{"species_code": "b", "common_name": "SHRIMP  AND krill"}]
-    prey = run("stomach_prey_counts", specimens=fish, bio_samples=[sample_row(1, species_code="394")], species_codes=names)
+    prey = run("stomach_prey_counts", specimens=fish, bio_samples=samples, species_codes=names)
     assert prey == [("394", "a", None, 1, 2), ("394", "b", "Shrimp and Krill", 2, 1)]
     assert run("tissue_concentrations") == [(1, 1000, "mg/kg")]
     assert run("morphometric_discriminant") == [(1, 11.5872, "spotted")]

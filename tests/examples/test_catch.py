@@ -32,14 +32,17 @@ def test_mixed_sectors_are_coded_by_their_gear(run):
 
 
 def test_march_and_april_fall_in_different_fishing_years(run, tmp_path):
-    rows = [catch_row(best_date=date(2000, month, 1)) for month in (2, 4, 4)] + [catch_row(best_date=None, major_code="02")]
+    rows = [catch_row(best_date=date(2000, month, 1)) for month in (2, 4, 4)]
+    rows.append(catch_row(best_date=None, major_code="02"))
     assert run("fishing_year_area_table", merged_catch=rows) == [
         ("396", 1999, None, None, None, 0.1, None, None, None, None, None, 0.1),
         ("396", 2000, None, None, None, 0.2, None, None, None, None, None, 0.2),
         ("396", 9999, None, None, None, None, None, None, None, None, 0.1, 0.1),
     ]
-    assert [row["area_5a"] for row in report_rows(tmp_path, "fishing_year_areas", "species_code=396")] == ["0.1", "0.2", ""]
-    assert [row[:2] + row[4:] for row in run("gully_catch_table")] == [(1999, 0.1, None), (2000, 0.2, None), (9999, None, 0.1)]
+    section = report_rows(tmp_path, "fishing_year_areas", "species_code=396")
+    assert [row["area_5a"] for row in section] == ["0.1", "0.2", ""]
+    gullies = [row[:2] + row[4:] for row in run("gully_catch_table")]
+    assert gullies == [(1999, 0.1, None), (2000, 0.2, None), (9999, None, 0.1)]
     months = [row[2:] for row in run("monthly_catch_series") if row[:2] == ("05", 1)]
     assert months == [("2000-02", 1999, 0.1, 0.1), ("2000-03", 1999, 0, 0.1), ("2000-04", 2000, 0.2, 0.2)]
 
@@ -104,7 +107,8 @@ def test_moving_windows_step_back_from_the_last_day(run):
 
 
 def test_a_tow_without_depth_takes_its_trips_mean(run):
-    rows = [catch_row(depth_m=100.0), catch_row(depth_m=None, landed_kg=300.0), lasting(120, depth_m=200.0, landed_kg=0.0)]
+    rows = [catch_row(depth_m=100.0), catch_row(depth_m=None, landed_kg=300.0)]
+    rows.append(lasting(120, depth_m=200.0, landed_kg=0.0))
     assert run("depth_preference_profile", merged_catch=rows) == [
         (100, 1, 0.1, 1, 0.5, 0.25, 0.5, 0.25),
         (150, 1, 0.3, 1, 0.5, 0.25, 1, 1),
@@ -126,7 +130,8 @@ def test_the_core_fleet(run):
 
 
 def test_hailed_categories_and_licences(run):
-    hake = {"trip_category": "OPT A - HAKE QUOTA (SHORESIDE)", "trip_start": datetime(2021, 1, 1), "target_codes": ["225"]}
+    hailed = "OPT A - HAKE QUOTA (SHORESIDE)"
+    hake = {"trip_category": hailed, "trip_start": datetime(2021, 1, 1), "target_codes": ["225"]}
     licences = [{"code": 17, "name": "SABLEFISH"}, {"code": 21, "name": "halibut"}, {"code": 1, "name": "Crab"}]
     trips = [
         {"trip_id": 1, **hake, "fisheries": licences},
@@ -134,7 +139,7 @@ def test_hailed_categories_and_licences(run):
         {"trip_id": 3, **hake, "hail_out_comment": ""},
     ]
     categories = [category for _, category, _ in run("trip_category_correction", fishing_trips=trips)]
-    assert categories == [hake["trip_category"], "OPT A - QUOTA", None]
+    assert categories == [hailed, "OPT A - QUOTA", None]
     assert run("trip_sector_labels") == [(1, 2, 2, "Sablefish & Halibut")]
 
 

@@ -32,8 +32,9 @@ def test_a_series_is_named_by_its_shared_words(run):
 
 def test_longline_stations_that_never_caught_the_species_do_not_count(spark, run, tmp_path):
     hauls = [(2010, "a", 2), (2010, "b", 0), (2010, "never", 0), (2012, "a", 4), (2012, "b", 16)]
+    hooked = [{"species_code": "442"}]
     sets = [
-        tow_row(gear_code=5, survey_year=year, station=station, effective_skates=2.0, hooks=[{"species_code": "442"}] * n)
+        tow_row(gear_code=5, survey_year=year, station=station, effective_skates=2.0, hooks=hooked * n)
         for year, station, n in hauls
     ]
     expected = [("442", 2010, 2, 0.5, 0, 1, 1, 3), ("442", 2012, 2, 0, 2, 1, 1, 3)]

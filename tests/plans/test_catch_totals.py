@@ -76,11 +76,12 @@ def test_a_tow_entered_twice_counts_once_unless_its_catches_differ(spark, tmp_pa
 
 def test_removals_weigh_counted_and_hooked_fish(spark, tmp_path):
     weighed, counted = {"species_code": "396", "weight_kg": 20.0, "pieces": 10}, {"species_code": "396", "pieces": 3}
+    hooks = [{"species_code": code} for code in ("396", "396", "614", None)]
     tows = [
         tow_row(set_no=-1, catches=[weighed]),
         tow_row(set_no=-1, catches=[weighed, {"species_code": "418", "weight_kg": 5.0}], survey_id=9),
         tow_row(catches=[counted, {"weight_kg": 99.0}], usability=9),
-        tow_row(0, survey_id=2, survey_year=2006, hooks=[{"species_code": code} for code in ("396", "396", "614", None)]),
+        tow_row(0, survey_id=2, survey_year=2006, hooks=hooks),
     ]
     source = write_source(tmp_path, survey_sets=tows, survey_strata=[stratum_row(1, survey_desc="Sound")])
     found = keyed(catches.research_removals(spark, source, tmp_path), "survey_id", "species_code")

@@ -25,7 +25,8 @@ def test_databases_compete_except_in_their_changeover_year(spark, tmp_path):
     rows = [landing(year, t, database_name=name) for year in (2006, 2007) for name, t in reports.items()]
     rows += [{**row, "fishery_sector": "HALIBUT", "gear": "LONGLINE", "trip_id": 2} for row in rows]
     merged = keyed(overlap.database_overlap_merge(spark, modern_source(tmp_path, rows), tmp_path), "fid", "year")
-    assert {key: row["landed"] for key, row in merged.items()} == {(1, 2006): 9, (1, 2007): 5, (2, 2006): 53, (2, 2007): 50}
+    landed = {key: row["landed"] for key, row in merged.items()}
+    assert landed == {(1, 2006): 9, (1, 2007): 5, (2, 2006): 53, (2, 2007): 50}
     assert Workspace(spark, tmp_path).saved("catch_by_source").where("category = 'landed'").count() == 16
 
 
@@ -33,7 +34,8 @@ def test_books_and_coastwide_targets_complete_the_series(spark, tmp_path):
     majors = {f"{major:02}": 9 if major == 9 else 1 for major in (1, 3, 4, 5, 6, 7, 8, 9)}
     rows = [landing(2000, t, species_code="614", major_code=code, **HALIBUT_LINE) for code, t in majors.items()]
     rows += [landing(1999, 2, species_code="614", **HALIBUT_LINE), landing(2000, 4), landing(1999, 20)]
-    entries = [("CA", "a", "max", 2), ("CA", "a", "max", 1), ("CA", "b", "max", 2), ("US", "c", "max", 2), ("CA", "d", "add", 1)]
+    entries = [("CA", "a", "max", 2), ("CA", "a", "max", 1), ("CA", "b", "max", 2), ("US", "c", "max", 2)]
+    entries.append(("CA", "d", "add", 1))
     books = [
         history_row(catch_year=year, fid=1, species_code="396", nation=nation, source_name=name, merge_rule=rule)
         for year in (1999, 2000, 2001)

@@ -60,7 +60,8 @@ def test_survey_ages_are_weighted_by_density_and_area_within_each_stock(spark, t
     strata = [stratum_row(1), stratum_row(2, area_km2=2000.0)]
     fish = [fish_row(number, age=10 * number) for number in (1, 2, 3, 4)]
     source = write_source(tmp_path, bio_samples=samples, specimens=fish, survey_sets=tows, survey_strata=strata)
-    found = keyed(ages.survey_age_composition(spark, source, tmp_path, by=["stock"]), "stock", "age", value="proportion")
+    by_stock = ages.survey_age_composition(spark, source, tmp_path, by=["stock"])
+    found = keyed(by_stock, "stock", "age", value="proportion")
     assert found == pytest.approx({("5AB", 10): 0.375, ("5AB", 20): 0.125, ("5AB", 30): 0.5, ("5DE", 40): 1})
     assert [float(row["f30"]) for row in report_rows(tmp_path, "survey_ages")] == [0.5, 0]
     assert [float(row["mean_density"]) for row in report_rows(tmp_path, "survey_age_sampling")] == [200, 100, 1000]
