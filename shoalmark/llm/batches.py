@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of the documents that have an id, with null texts made empty and broken ones valid."""
+    """The ``doc_id`` and ``text`` of the rows with an id, with null texts made empty and broken ones valid."""
     identified = documents.where(F.col("doc_id").isNotNull())
     text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
     return identified.select(F.col("doc_id").cast("long"), text.alias("text"))

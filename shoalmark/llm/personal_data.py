@@ -105,7 +105,7 @@ def _patterns() -> Column:
 
 
 def _discover(graph: DataFrame, bootstrap: Bootstrap, save: Saver) -> DataFrame:
-    """Score patterns and instances in turn; return each ``instance`` found beyond the seeds, with its ``confidence``."""
+    """Score patterns and instances in turn, and return the ``confidence`` of each new ``instance``."""
     patterns = save(
         graph.groupBy("pattern")
         .agg(F.count_if("is_seed").alias("seeds"), (F.count("*") + bootstrap.doubt).alias("weight"))

@@ -51,7 +51,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, ranking: Ranking = Ra
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     labelled = materialize(features.join(verdicts.where(F.col("quality").isin(0, 1)), "doc_id").distinct())
     weights = fit_preferences(labelled, preference_pairs(labelled), ranking)
-    corpus, labelled = (rows.withColumn("strength", _strength(weights)).drop("features") for rows in (features, labelled))
+    strength = _strength(weights).alias("strength")
+    corpus, labelled = materialize(features.select("doc_id", strength)), labelled.select("quality", strength)
     cut, share = 0.0, ranking.reject_share
     if any(weights):
         cut = _quantile(corpus, _best_reject_share(corpus, labelled, ranking.cut_score) if share is None else share)
@@ -147,5 +148,5 @@ def _best_reject_share(corpus: DataFrame, labelled: DataFrame, cut_score: float)
 
 
 def _quantile(corpus: DataFrame, level: float) -> float:
-    one_group = materialize(corpus.select(F.lit(0).alias("group"), "strength"))
+    one_group = corpus.withColumn("group", F.col("doc_id").isNotNull())
     return exact_quantiles(one_group, ["group"], "strength", {"cut": level}).first()["cut"]

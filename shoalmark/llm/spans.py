@@ -47,6 +47,7 @@ def locate(
         "doc_id", F.xxhash64("text").alias("version"), F.flatten(F.array_compact(F.array(*found))).alias("matches")
     )
     so_far = Window.partitionBy("doc_id", "version", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    # A plain ``inline`` would make Spark infer a filter that runs every pattern a second time.
     return (
         scanned.select("doc_id", "version", F.inline_outer("matches"))
         .where(F.col("kind").isNotNull())

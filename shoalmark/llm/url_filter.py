@@ -60,7 +60,7 @@ def split_urls(pages: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFra
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Association rules (``antecedent``, ``verdict``, ``confidence``, ``support``) from rows of ``tokens`` and ``verdict``.
+    """Rules (``antecedent``, ``verdict``, ``confidence``, ``support``) from rows of ``tokens`` and ``verdict``.
 
     A rule is pruned if it is no surer than the verdict's overall share, or than the rule with one token
     less. Rows without a verdict are ignored, and with none left there are no rules.
@@ -141,7 +141,7 @@ def _best_fit(site_rules: Sequence[SiteRule]) -> Column:
 
 
 def _baskets(examples: DataFrame, least: float, usual_share: float, basket_size: int) -> DataFrame:
-    """The ``items`` of each example: its verdict, and the frequent tokens whose blocked share is furthest from usual."""
+    """The ``items`` of each example: its verdict, and the frequent tokens with the least usual blocked share."""
     items = examples.select("page_id", "verdict", F.explode("tokens").alias("token"))
     frequent = (
         items.groupBy("token")

@@ -77,7 +77,8 @@ def test_classes_match_brute_force_when_families_span_many_blocks(spark):
 
 def test_long_texts_are_compared_whole_and_repeated_rows_stay_once(spark):
     long = prose(5, 30_000)
-    rows = [(1, long), (2, edited(long, 1, 100)), (3, long[:100_000] + prose(6, 15_000)), (4, "x"), (4, "x"), (None, "y")]
+    rows = [(1, long), (2, edited(long, 1, 100)), (3, long[:100_000] + prose(6, 15_000))]
+    rows += [(4, "x"), (4, "x"), (None, "y")]
     documents = corpus(spark, rows)
     kept = drop_near_copies(documents)
     assert kept.columns == documents.columns

@@ -9,7 +9,7 @@ from shoalmark.llm.queries import personal_data_spans
 from tests.llm.corpora import corpus, prose
 from tests.support import keyed, physical_plan, records
 
-FRAGMENTS = ["a", "_", "@", "b.c", ".", "1.2", "255.", "256", "007", " ", "-", "+1 ", "(555)", "4111 1111 ", "1111 1111", "é🙂"]
+FRAGMENTS = [*"a_@. -", "b.c", "1.2", "255.", "256", "007", "+1 ", "(555)", "4111 1111 ", "1111 1111", "é🙂"]
 
 
 def digits(text):

@@ -27,7 +27,7 @@ def test_features_of_small_texts(spark):
     assert found[0]["features"] == found[1]["features"] == [0] * len(FEATURES)
     measures = dict(zip(FEATURES, found[2]["features"]))
     assert [measures[name] for name in ("shouted_words", "bare_symbols", "doubled_words")] == [0.5, 0.25, 0.25]
-    assert [measures[name] for name in ("repeated_words", "repeated_word_pairs", "repeated_lines")] == [5 / 8, 3 / 8, 0.5]
+    assert [measures[f"repeated_{parts}"] for parts in ("words", "word_pairs", "lines")] == [5 / 8, 3 / 8, 0.5]
 
 
 def test_fit_recovers_the_weights_behind_noisy_preferences(spark):
@@ -58,7 +58,8 @@ def test_a_given_share_of_the_corpus_is_rejected(spark):
 
 
 def test_without_preferences_everything_is_accepted(spark):
-    assert [row["accepted"] for row in records(score_quality(corpus(spark, BAD), labels(spark, [(100, 0)])))] == [1] * 20
+    scores = records(score_quality(corpus(spark, BAD), labels(spark, [(100, 0)])))
+    assert [row["accepted"] for row in scores] == [True] * 20
 
 
 def test_empty_table(spark):

@@ -17,7 +17,7 @@ from tests.llm.corpora import corpus, prose
 from tests.support import keyed, physical_plan, records
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-FRAGMENTS = ["token", "PassWord", "api_key", "APIKEY", "to\u212aen", "=", ": ", '"', " ", "é🙂İ", "AKIA", "Z9" * 3, "0a" * 8]
+FRAGMENTS = ["token", "PassWord", "api_key", "APIKEY", "to\u212aen", *'=" ', ": ", "é🙂İ", "AKIA", "Z9" * 3, "0a" * 8]
 
 
 def meets(query, text):
