@@ -28,13 +28,14 @@ SHARES = (
     "repeated_lines",
 )
 # With its square root beside it, a share can count for more at its first few occurrences than at the last.
-FEATURES = ("log_words", "log_word_length", *SHARES, *(f"root_{name}" for name in SHARES))
+FEATURES = (*SHARES, *(f"root_{name}" for name in SHARES))
 
 
 def text_features(documents: DataFrame) -> DataFrame:
     """A row per input row: ``doc_id`` and its ``features``, in the order of ``FEATURES``.
 
-    All but the two logarithms lie from 0 to 1. They are all 0 for a null, empty or blank text.
+    All lie from 0 to 1, so that no text is far outside what was learned from just because of its length.
+    They are all 0 for a null, empty or blank text.
     """
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +79,6 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     paired = np.flatnonzero(words.rows[1:] == words.rows[:-1])
     pair_rows, firsts, seconds = words.rows[paired], words.codes[paired], words.codes[paired + 1]
     return {
-        "log_words": np.log1p(words.counts),
-        "log_word_length": np.log1p(words.mean(pc.utf8_length(words.distinct))),
         "shouted_words": words.mean(pc.and_(pc.utf8_is_upper(bare), pc.greater(pc.utf8_length(bare), 1))),
         "capitalised_words": words.mean(pc.utf8_is_title(bare)),
         "numbers": words.mean(pc.utf8_is_digit(bare)),
