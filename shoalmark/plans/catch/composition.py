@@ -20,7 +20,7 @@ from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.ordering import top_rows
 from shoalmark.operators.reshape import gather, tonnes
 from shoalmark.plans.catch.events import EVENT_KEY
-from shoalmark.plans.catch.extracts import DISPOSITIONS, TURBOT, ExtractParameters, selected_rows
+from shoalmark.plans.catch.extracts import COASTAL_LIMITS, DISPOSITIONS, TURBOT, ExtractParameters, selected_rows
 from shoalmark.registry import job
 from shoalmark.sources import Workspace, load, load_all
 
@@ -88,7 +88,7 @@ def leading_species(
     species_codes: DataFrame,
     top: int = 20,
     period: tuple[date, date] = RANKING_PERIOD,
-    parameters: ExtractParameters = ExtractParameters(),
+    parameters: ExtractParameters = ExtractParameters(**COASTAL_LIMITS),
 ) -> DataFrame:
     """The heaviest listed species of each gear class, with their percent of all that the class caught."""
     listed = species_codes.select("species_code", "common_name", "mean_kg", F.lit(True).alias("listed"))
@@ -144,7 +144,7 @@ def concurrent_species_top(
 ) -> DataFrame:
     """Rank the species that make up most of each gear class's catch. Takes any of ``ExtractParameters``."""
     catch, species_codes = load_all(spark, source, "merged_catch", "species_codes")
-    ranking = leading_species(catch, species_codes, top, parameters=ExtractParameters(**parameters))
+    ranking = leading_species(catch, species_codes, top, parameters=ExtractParameters(**COASTAL_LIMITS | parameters))
     return Workspace(spark, out).publish("concurrent_species", ranking, ["gear_class", "rank"])
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from shoalmark.plans.catch import audits, events, extracts, reports
+from shoalmark.plans.catch import audits, composition, events, extracts, reports
 from shoalmark.plans.spatial import communities
 from shoalmark.plans.survey import catches
 from shoalmark.sources import Workspace
@@ -26,6 +26,7 @@ def test_dockside_deep_and_unlisted_catch_counts_except_in_the_coastal_extract(s
     assert companions == {"396": 0.123, "XYZ": 0.007}
     groups = keyed(extracts.species_group_extract(spark, source), "species_group", value="landed_t")
     assert groups == {"fish": 0.1, "rockfish": 0.1}
+    assert keyed(composition.concurrent_species_top(spark, source), "species_code", value="tonnes") == {"396": 0.1}
 
 
 def test_catch_in_the_boundary_region_goes_to_the_stock_that_is_assessed_with_it(spark, tmp_path):
