@@ -1,27 +1,23 @@
 """TF-IDF vectors of word shingles, with document frequencies counted over the whole corpus.
 
 A corpus has about as many shingles as words, too many to shuffle as rows. Documents are therefore
-dealt into *chunks* and shingles into *counters*. A chunk sends each counter one packed list of its
-shingles, and the counter answers with their frequencies in the same order.
+dealt into *chunks*, each of which asks a ``Census`` for the frequencies of its shingles.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.llm.batches import binary_column, flat_bytes, offsets_of, ranges, run_starts, scramble
+from shoalmark.llm.frequencies import REQUEST_SCHEMA, Census, totals_of
 
-# A counter tells its million or so shingles apart by this many bytes of their hash.
-KEY_BYTES = 5
 # What a document weighs in a chunk besides its text, so that empty ones are spread out too.
 ROW_BYTES = 64
 VECTOR_SCHEMA = "doc_id long, shingles binary, weights binary, shared double"
@@ -48,10 +44,12 @@ def shingle_vectors(texts: DataFrame, words: int, chunk_bytes: int, least_shared
     ``shared`` is the part of the weight that other documents hold too. Rows below ``least_shared`` drop.
     """
     total, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + ROW_BYTES)).first()
-    parts = max(1, math.ceil((size or 0) / chunk_bytes))
+    census = Census(askers=max(1, math.ceil((size or 0) / chunk_bytes)))
 
     def ask(chunk: pa.Table) -> pa.Table:
-        return _ask(chunk, words, counters=parts)
+        shingles = _occurrences(chunk, words).shingles
+        starts = run_starts(shingles)
+        return census.ask(chunk["chunk"][0].as_py(), shingles[starts], np.diff(starts, append=len(shingles)))
 
     def weigh(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         vectors = _weigh(_occurrences(chunk, words), answered, total)
@@ -59,47 +57,14 @@ def shingle_vectors(texts: DataFrame, words: int, chunk_bytes: int, least_shared
 
     # Both passes over the chunks read this one shuffle.
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).repartition(partitions, "chunk")
-    answers = (
-        chunks.groupBy("chunk")
-        .applyInArrow(ask, "asker long, counter long, keys binary, counts binary")
-        .groupBy("counter")
-        .applyInArrow(_answer, "asker long, counter long, frequencies binary")
-    )
+    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), census.askers)).repartition(partitions, "chunk")
+    answers = census.answer(chunks.groupBy("chunk").applyInArrow(ask, REQUEST_SCHEMA))
     return chunks.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(weigh, VECTOR_SCHEMA)
 
 
-def _ask(chunk: pa.Table, words: int, counters: int) -> pa.Table:
-    """For each counter, the chunk's different shingles and the numbers of its documents that hold them."""
-    found = _occurrences(chunk, words)
-    starts = run_starts(found.shingles)
-    shingles, counts = found.shingles[starts], np.diff(starts, append=len(found.shingles))
-    counter = ((shingles >> np.uint64(32)) * np.uint64(counters) >> np.uint64(32)).astype(np.int64)
-    bounds = np.append(run_starts(counter), len(counter))
-    return pa.table(
-        {
-            "asker": pa.repeat(chunk["chunk"][0], len(bounds) - 1),
-            "counter": counter[bounds[:-1]],
-            "keys": binary_column(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES], bounds),
-            "counts": _pack_counts(counts, bounds),
-        }
-    )
-
-
-def _answer(asked: pa.Table) -> pa.Table:
-    data, offsets = flat_bytes(asked["keys"])
-    padded = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
-    padded[:, :KEY_BYTES] = data.reshape(-1, KEY_BYTES)
-    _, key_of_entry = np.unique(padded.view("<u8").ravel(), return_inverse=True)
-    frequencies = np.bincount(key_of_entry, _unpack_counts(asked["counts"]))[key_of_entry]
-    return asked.select(["asker", "counter"]).append_column(
-        "frequencies", _pack_counts(frequencies, offsets // KEY_BYTES)
-    )
-
-
 def _weigh(found: Occurrences, answered: pa.Table, total: int) -> pa.Table:
     holders = np.diff(run_starts(found.shingles), append=len(found.shingles))
-    frequencies = np.repeat(_unpack_counts(answered.sort_by("counter")["frequencies"]), holders)
+    frequencies = np.repeat(totals_of(answered), holders)
     weights = (found.counts * (2 - np.log(frequencies) / math.log(max(total, 2)))).astype(np.float32)
     by_document = np.argsort(found.rows.astype(np.min_scalar_type(len(found.doc_ids))), kind="stable")
     offsets = offsets_of(np.bincount(found.rows))
@@ -148,14 +113,3 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     own_bytes = eights[starts] << (np.uint64(64) - np.uint64(8) * np.minimum(remaining, np.uint64(8)))
     return np.add.reduceat(scramble(own_bytes ^ scramble(remaining)), firsts[:-1])
-
-
-def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Counts are mostly ones, which compress to almost nothing. They stop at the largest 32-bit number."""
-    counts = np.minimum(counts, 2**32 - 1).astype("<u4")
-    compressor = zstandard.ZstdCompressor(level=1)
-    return pa.array([compressor.compress(counts[first:end]) for first, end in pairwise(bounds.tolist())], pa.binary())
-
-
-def _unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())), "<u4")

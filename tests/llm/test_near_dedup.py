@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 
 from shoalmark.llm.batches import texts_of
 from shoalmark.llm.components import connected_components
+from shoalmark.llm.frequencies import Census
 from shoalmark.llm.near_dedup import NearSearch, drop_near_copies, find_near_copies
 from shoalmark.llm.shingles import shingle_vectors
 from shoalmark.llm.weighted_sampling import WeightedSampler
@@ -40,7 +42,9 @@ def by_brute_force(rows):
     return classes
 
 
-def test_weights_count_every_document(spark):
+@pytest.mark.parametrize("fan_out", [100, 3], ids=["directly", "through relays"])
+def test_weights_count_every_document(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("shoalmark.llm.shingles.Census", partial(Census, fan_out=fan_out))
     texts = [None, " ", "Two  words", "two words\n", "a b c d e " * 9, *(edited(prose(1, 50), n, 2) for n in range(20))]
     rows = list(enumerate(texts))
     found = keyed(shingle_vectors(texts_of(corpus(spark, rows)), 5, chunk_bytes=1000), "doc_id", value="weights")
