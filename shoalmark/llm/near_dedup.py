@@ -21,6 +21,7 @@ from shoalmark.llm.batches import flat_bytes, list_column, offsets_of, ranges, t
 from shoalmark.llm.components import connected_components
 from shoalmark.llm.shingles import shingle_vectors
 from shoalmark.llm.weighted_sampling import WeightedSampler, band_keys
+from shoalmark.operators.joins import splittable
 from shoalmark.sources import Saver, materialize, release_shuffles, working_tables
 
 # Keeps a pair that lies exactly on the threshold from being lost to rounding.
@@ -58,7 +59,7 @@ def find_near_copies(documents: DataFrame, search: NearSearch = NearSearch()) ->
         release_shuffles(spark)
 
         originals = vectors.groupBy("digest").agg(F.min("doc_id").alias("node"))
-        nodes = save(vectors.join(originals, "digest").select("doc_id", "node"))
+        nodes = save(vectors.join(splittable(originals), "digest").select("doc_id", "node"))
         distinct = vectors.join(nodes.where("doc_id = node"), "doc_id", "left_semi")
         roots = _link(save(_with_bands(distinct.drop("digest"), search)), search, save)
         classes = nodes.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("class_id"))
@@ -98,14 +99,16 @@ def _link(vectors: DataFrame, search: NearSearch, save: Saver) -> DataFrame:
         "doc_id", F.struct(-F.col("shared"), "doc_id").alias("centrality"), F.explode("buckets").alias("bucket")
     )
     pivots = entries.groupBy("bucket").agg(F.min("centrality").alias("pivot"), F.count("*").alias("members"))
-    members = save(entries.join(pivots.where("members > 1"), "bucket").select("bucket", "doc_id", "pivot"))
+    members = save(entries.join(splittable(pivots.where("members > 1")), "bucket").select("bucket", "doc_id", "pivot"))
     blocked = save(_deal_into_blocks(vectors, members, search.block_bytes))
+    release_shuffles(vectors.sparkSession)
     members = save(members.join(blocked.select("doc_id", "block"), "doc_id"))
 
     first_tiles = save(_tiles(members.where("doc_id = pivot.doc_id"), members))
     roots = connected_components(_verify(first_tiles, blocked.withColumn("label", F.col("doc_id")), search), save)
 
-    other_tiles = save(_tiles(_outsiders(save(_labelled(members, roots))), members).subtract(first_tiles))
+    outsiders = save(_outsiders(save(_labelled(members, roots))))
+    other_tiles = save(_tiles(outsiders, members).subtract(first_tiles))
     if not other_tiles.count():
         return roots
     links = save(_verify(other_tiles, _labelled(blocked, roots), search))
@@ -119,7 +122,9 @@ def _deal_into_blocks(vectors: DataFrame, members: DataFrame, block_bytes: int)
     size = F.sum(F.length("shingles") + F.length("weights") + 8 * F.size("buckets"))
     parts = placed.groupBy("family").agg(F.ceil(size / block_bytes).alias("parts"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    return placed.join(parts, "family").select("doc_id", block.alias("block"), "buckets", "shingles", "weights")
+    return placed.join(splittable(parts), "family").select(
+        "doc_id", block.alias("block"), "buckets", "shingles", "weights"
+    )
 
 
 def _tiles(probes: DataFrame, members: DataFrame) -> DataFrame:
@@ -138,7 +143,7 @@ def _outsiders(members: DataFrame) -> DataFrame:
     """The members that are not in the largest class of their bucket."""
     classes = members.groupBy("bucket", "label").count()
     largest = classes.groupBy("bucket").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    return members.join(largest, "bucket").where("label != largest")
+    return members.join(splittable(largest), "bucket").where("label != largest")
 
 
 def _verify(tiles: DataFrame, blocked: DataFrame, search: NearSearch) -> DataFrame:
