@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shoalmark.llm.batches import list_column, offsets_of
+from shoalmark.llm.batches import binary_column, flat_bytes, list_column, offsets_of
 
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
 # A word that texts hardly ever hold, to mark where one word's tokens end and the next one's start.
 SEPARATOR = "\x01"
+# Exercises every shortcut of encoding by word, to find out whether a vocabulary allows them.
+PROBE = "The Quick,\tbrown  fox's kits.\nJumped.. Over (lazy), 12.5 Dogs, naïvely,! abcdefghijklmnopqrstuvwxyz"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -27,8 +29,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class TextEncoder:
     """Encodes batches of texts within one task, adding no special tokens.
 
-    A vocabulary with word ends encodes each word on its own and drops the white space between. With
-    one of these, only the words that the task has not yet met are passed to the tokenizer.
+    An uncased vocabulary with word ends encodes each word on its own and drops the white space between.
+    With one of these, only the words that the task has not yet met are passed to the tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -37,17 +39,24 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.bare_model = Tokenizer(self.tokenizer.model)
         self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        self.by_word = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None)) and len(self.separator) == 1
         self.words = pa.array([], pa.large_string())
         self.word_ids = pa.array([], pa.list_(pa.uint32()))
 
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.by_word = bool(suffix) and len(self.separator) == 1
+        if self.by_word:
+            tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+            self.ends_word = np.array([token is not None and token.endswith(suffix) for token in tokens])
+            self.by_word = np.array_equal(self.encode(pa.array([PROBE]))[0], self._encode_each([PROBE]).values)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's ids start and end."""
         if not self.by_word:
             encoded = self._encode_each(texts.to_pylist())
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        split = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
         coded = split.values.dictionary_encode()
         encoded = self._look_up(coded.dictionary).take(coded.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()]
@@ -55,17 +64,26 @@ class TextEncoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         # The words met first are mostly the common ones, so they are the ones to remember.
         self.words, self.word_ids = self.words[:REMEMBERED_WORDS], self.word_ids[:REMEMBERED_WORDS]
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self.words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        new_ids = [
-            self._encode_together(new_words.slice(first, WORDS_PER_CALL).to_pylist())
-            for first in range(0, len(new_words), WORDS_PER_CALL)
-        ]
-        self.words = pa.concat_arrays([self.words, new_words])
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self.words, words).fill_null(-1).to_numpy()] = np.arange(len(self.words))
+        unknown = places[:-1] < 0
+        plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+
+        new_ids = []
+        for chosen, encode in ((unknown & plain, self._encode_plain), (unknown & ~plain, self._encode_together)):
+            new_words = words.filter(chosen)
+            places[np.flatnonzero(chosen)] = len(self.words) + np.arange(len(new_words))
+            self.words = pa.concat_arrays([self.words, new_words])
+            for first in range(0, len(new_words), WORDS_PER_CALL):
+                new_ids.append(encode(new_words.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()))
         self.word_ids = pa.concat_arrays([self.word_ids, *new_ids])
-        return self.word_ids.take(places)
+        return self.word_ids.take(places[:-1])
+
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        """Words of the letters a to z need neither normalising nor splitting."""
+        [encoding] = self.bare_model.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        return list_column(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
 
     def _encode_together(self, words: list[str]) -> pa.Array:
         """One call for many words, which is twice as fast, unless a word holds the separator itself."""
@@ -78,3 +96,15 @@ class TextEncoder:
     def _encode_each(self, texts: list[str]) -> pa.Array:
         ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return list_column(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids))))
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Lower the capital of ``Word`` and part the mark from ``word.`` or ``word,``, which changes no token."""
+    data, offsets = flat_bytes(texts)
+    lower = data - np.uint8(ord("a")) < 26
+    capital = (data[:-2] <= ord(" ")) & (data[1:-1] - np.uint8(ord("A")) < 26) & lower[2:]
+    marks = np.flatnonzero(lower[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    data = data.copy()
+    data[np.flatnonzero(capital) + 1] += ord("a") - ord("A")
+    spaced = binary_column(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
+    return spaced.cast(pa.large_string())
