@@ -24,6 +24,10 @@ MAX_DAMPING = 1e9
 PATIENCE = 25
 NEGLIGIBLE_GAIN = 1e-5
 
+# A start that would need this many steps to catch up with the best is given up. The share that it must
+# gain also grows by itself over this many steps, so that none creeps along a flat valley for ever.
+HORIZON = 500
+
 # A search that is still gaining after this many steps is an error.
 HOPELESS_STEPS = 200_000
 
@@ -111,7 +115,7 @@ def _polish(
     """Take Levenberg-Marquardt steps from all starts together, until each has converged or fallen hopelessly behind."""
     points, costs = starts.copy(), np.square(residuals(starts)).sum(axis=-1)
     damping, active = np.full(len(points), 1e-3), np.arange(len(points))
-    for steps_left in range(HOPELESS_STEPS, 0, -PATIENCE):
+    for steps in range(0, HOPELESS_STEPS, PATIENCE):
         before = costs[active]
         for _ in range(PATIENCE):
             trial = _damped_step(residuals, points[active], damping[active], low, high)
@@ -120,8 +124,8 @@ def _polish(
             points[active[better]], costs[active[better]] = trial[better], trial_costs[better]
             damping[active] = np.clip(damping[active] * np.where(better, 1 / 5, 4), 1e-12, MAX_DAMPING)
         gains = before - costs[active]
-        can_catch_up = costs[active] - gains * steps_left / PATIENCE <= costs.min()
-        active = active[(gains > NEGLIGIBLE_GAIN * before + noise) & can_catch_up]
+        can_catch_up = costs[active] - gains * HORIZON / PATIENCE <= costs.min()
+        active = active[(gains > NEGLIGIBLE_GAIN * (1 + steps / HORIZON) * before + noise) & can_catch_up]
         if not len(active):
             return points, costs
     raise ArithmeticError(f"A curve fit has not converged in {HOPELESS_STEPS} steps")

@@ -61,16 +61,21 @@ def _von_bertalanffy_starts(age, length, weight):
 
 
 def _general_curve_starts(age, length, weight):
-    """A grid of shapes, drawn at a typical 50 cm and then resized, and of curves through either end point."""
+    """A grid of shapes, drawn at a typical 50 cm and then resized, of the steepest curves, and of plunging ones."""
     young_share = np.concatenate([np.linspace(0.025, 1, 40), np.geomspace(1.1, 50, 10)])
     a, b, part = parameter_grid(GENERAL_RATES, GENERAL_POWERS, young_share).T
     y2 = _best_scale(_general_curve(age, a[:, None], b[:, None], 50 * part[:, None], 50.0) / 50, length, weight)
-    pinned = (_through_first_point(age[::step], length[::step]) for step in (1, -1))
-    return np.vstack([np.column_stack([a, b, part * y2, y2]), *pinned])
+    steepest = parameter_grid(GENERAL_RATES, GENERAL_POWERS, [1], np.geomspace(length.mean(), 500, 20))
+    pinned = (
+        _through_first_point(age[::step][skipped:], length[::step][skipped:])
+        for step in (1, -1)
+        for skipped in range(min(3, len(age) - 1))
+    )
+    return np.vstack([np.column_stack([a, b, part * y2, y2]), steepest, *pinned])
 
 
 def _through_first_point(age, length):
-    """A very short fish at either end is met by a plunge so steep that no plain grid would find it."""
+    """A very short fish near either end is met by a plunge so steep that no plain grid would find it."""
     a, b, far_end = parameter_grid(GENERAL_RATES, GENERAL_POWERS, np.linspace(length.min(), length.max(), 40)).T
     near, far = _progress(age[0], a), _progress(age[-1], a)
     with np.errstate(all="ignore"):

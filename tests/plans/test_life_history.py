@@ -60,7 +60,7 @@ def source(grown, tmp_path):
     return write_source(tmp_path, specimens=fish, bio_samples=[sample_row(1), sample_row(2, species_code="418")])
 
 
-@pytest.mark.parametrize("seed", range(8))
+@pytest.mark.parametrize("seed", [*range(8), 254, 307, 316, 317])
 def test_awkward_samples_still_reach_the_best_fit(seed):
     random = np.random.default_rng(seed)
     age = np.sort(random.choice(np.arange(1.0, random.choice([12, 40, 100])), random.integers(5, 11), replace=False))
