@@ -54,8 +54,11 @@ def top_rows(
     """Keep and number a group's first ``count`` rows.
 
     Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, Spark applies the limit within each
-    partition before the shuffle.
+    partition before the shuffle. Beyond that it would sort a group in one task, so range slices are numbered.
     """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = number_rows(rows, keys, order, name).where(F.col(name) <= count)
+        return numbered.withColumn(name, F.col(name).cast("int"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= count)
 

@@ -74,6 +74,12 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     assert set(keyed(ranked, "id")) == set(range(6))
 
 
+def test_a_long_top_list_is_ranked_in_slices(spark, as_if_large):
+    ranked = top_rows(spark.range(9000).withColumn("k", F.col("id") % 2), ["k"], [F.desc("id")], 2000)
+    assert "_slice" in physical_plan(ranked)
+    assert keyed(ranked, "id", value="rank") == {number: (8999 - number) // 2 + 1 for number in range(5000, 9000)}
+
+
 def test_samples_are_even_and_independent_of_row_order(spark):
     rows = spark.range(20_000).withColumn("k", F.expr("id div 10"))
     drawn = set(keyed(sample_rows(rows, ["k"], "id", 3, seed=7), "id"))

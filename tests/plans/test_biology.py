@@ -6,7 +6,7 @@ import pytest
 from shoalmark.plans.biology import ageing_error, ages, lengths, linkage, maturity, otoliths, sampling, specimens
 from shoalmark.sources import Workspace
 from tests.rows import SPECIES, catch_row, fish_row, sample_row, stratum_row, tow_row
-from tests.support import grouped, keyed, records, report_rows, table, write_source
+from tests.support import grouped, keyed, physical_plan, records, report_rows, table, write_source
 
 
 def test_one_species_of_the_specimen_table_can_be_read_alone(spark, tmp_path):
@@ -151,3 +151,18 @@ def test_mean_sizes_skip_missing_measurements(spark):
     samples = [sample_row(1, major=None, category_code=4)]
     [row] = records(sampling.mean_sizes(table(spark, "specimens", fish), table(spark, "bio_samples", samples)))
     assert list(row.values()) == ["396", 999, 1, "D", 1, 10, 2, 350, 0, None]
+
+
+def test_a_hot_sample_is_split_without_the_recommended_settings(spark, as_if_large, configure):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.shuffle.partitions": "64",
+        }
+    )
+    fish = spark.range(90_000, numPartitions=4).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 1, id) AS sample_id")
+    joined = specimens.with_sample(fish, table(spark, "bio_samples", [sample_row(1), sample_row(2)]))
+    assert len(joined.collect()) == 30_002
+    assert "skew=true" in physical_plan(joined)
