@@ -69,7 +69,7 @@ def place_pieces(pieces: DataFrame, window: int, depth: int = 3, classes: int =
     """
     classes = min(classes, window)
     rows = materialize(
-        pieces.select(
+        pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("piece"),
             F.expr(f"(CAST(length AS bigint) * {classes:d} + {window - 1:d}) div {window:d}").alias("length_class"),
         )
