@@ -7,7 +7,6 @@ given. Rows without an id go in the first stage, a null text counts as empty, an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoalmark.llm.exact_dedup import drop_copies
 from shoalmark.llm.near_dedup import drop_near_copies
