@@ -24,7 +24,6 @@ from shoalmark.functions.fleet import (
     domestic_fishery,
 )
 from shoalmark.functions.numbers import or_zero
-from shoalmark.functions.rules import look_up
 from shoalmark.operators.allocation import spread_unknown
 from shoalmark.operators.reshape import gather, stack, tonnes
 from shoalmark.plans.catch.events import IN_BOUNDARY, event_weights, event_weights_between

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from shoalmark.plans.catch import audits, composition, events, extracts, reports
 from shoalmark.plans.spatial import communities
 from shoalmark.plans.survey import catches
