@@ -2,9 +2,9 @@
 
 Documents that agree in a band of their signatures share a *bucket*. A bucket can hold a third of the
 corpus, so its pairs are never listed. Instead, documents are dealt into *blocks* of bounded size,
-similar ones together, and a task verifies a *tile* of two blocks and returns a spanning forest.
-First each block meets the block of its buckets' pivots, which connects most families. Then the
-buckets that still span several classes are settled exactly, by the tiles of their outsiders.
+similar ones together. A task verifies a *tile*, a block with a bounded number of *visitors*, and returns
+a spanning forest. First every block is visited by the pivots of its buckets, which connects most families.
+Then the buckets that still span several classes are settled exactly, by visits of their outsiders.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ class NearSearch:
     rows: int = 6
     seed: int = 0
     chunk_bytes: int = 4 << 20
-    block_bytes: int = 4 << 20
+    block_bytes: int = 1 << 20
 
 
 def find_near_copies(documents: DataFrame, search: NearSearch = NearSearch()) -> DataFrame:
@@ -60,8 +60,8 @@ def find_near_copies(documents: DataFrame, search: NearSearch = NearSearch()) ->
 
         originals = vectors.groupBy("digest").agg(F.min("doc_id").alias("node"))
         nodes = save(vectors.join(splittable(originals), "digest").select("doc_id", "node"))
-        distinct = vectors.join(nodes.where("doc_id = node"), "doc_id", "left_semi")
-        roots = _link(save(_with_bands(distinct.drop("digest"), search)), search, save)
+        signed = save(_signatures(vectors, search).join(nodes.where("doc_id = node"), "doc_id", "left_semi"))
+        roots = _link(signed, vectors.select("digest", "shingles", "weights").dropDuplicates(["digest"]), search, save)
         classes = nodes.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("class_id"))
         classes = materialize(classes)
     release_shuffles(spark)
@@ -80,58 +80,77 @@ def drop_near_copies(documents: DataFrame, search: NearSearch = NearSearch()) ->
     return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(documents.schema)
 
 
-def _with_bands(vectors: DataFrame, search: NearSearch) -> DataFrame:
+def _signatures(vectors: DataFrame, search: NearSearch) -> DataFrame:
+    """Each document's ``buckets``, with the ``size`` of its vector in place of the vector itself."""
+
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(search.bands * search.rows, search.seed)
         for batch in batches:
             shingles, weights, offsets = _unpack(batch)
             vectors = zip(np.split(shingles, offsets[1:-1]), np.split(weights, offsets[1:-1]))
             keys = band_keys(np.array([sampler.signature(*vector) for vector in vectors]), search.bands)
-            yield batch.append_column("buckets", list_column(keys.ravel(), np.arange(len(offsets)) * search.bands))
+            sizes = np.diff(offsets) * (shingles.itemsize + weights.itemsize) + keys[0].nbytes
+            yield (
+                batch.select(["doc_id", "digest", "shared"])
+                .append_column("size", pa.array(sizes))
+                .append_column("buckets", list_column(keys.ravel(), np.arange(len(offsets)) * search.bands))
+            )
 
-    return vectors.mapInArrow(sign, f"{vectors.schema.toDDL()}, buckets array<long>")
+    return vectors.mapInArrow(sign, "doc_id long, digest binary, shared double, size long, buckets array<long>")
 
 
-def _link(vectors: DataFrame, search: NearSearch, save: Saver) -> DataFrame:
+def _link(signed: DataFrame, vectors: DataFrame, search: NearSearch, save: Saver) -> DataFrame:
     """The components of the graph of all pairs that share a bucket and pass verification."""
     # The member that shares most of its weight is the likeliest to resemble the others.
-    entries = vectors.select(
+    entries = signed.select(
         "doc_id", F.struct(-F.col("shared"), "doc_id").alias("centrality"), F.explode("buckets").alias("bucket")
     )
     pivots = entries.groupBy("bucket").agg(F.min("centrality").alias("pivot"), F.count("*").alias("members"))
     members = save(entries.join(splittable(pivots.where("members > 1")), "bucket").select("bucket", "doc_id", "pivot"))
-    blocked = save(_deal_into_blocks(vectors, members, search.block_bytes))
-    release_shuffles(vectors.sparkSession)
+    blocked = save(_deal_into_blocks(signed, members, search.block_bytes))
     members = save(members.join(blocked.select("doc_id", "block"), "doc_id"))
 
-    first_tiles = save(_tiles(members.where("doc_id = pivot.doc_id"), members))
-    roots = connected_components(_verify(first_tiles, blocked.withColumn("label", F.col("doc_id")), search), save)
+    pivot_visits = save(_visits(members.where("doc_id = pivot.doc_id"), members))
+    unlinked = blocked.withColumn("label", F.col("doc_id"))
+    tiles = save(_tiles(unlinked, pivot_visits, search.block_bytes, visited_only=False))
+    roots = connected_components(_verify(tiles, vectors, search), save)
 
     outsiders = save(_outsiders(save(_labelled(members, roots))))
-    other_tiles = save(_tiles(outsiders, members).subtract(first_tiles))
-    if not other_tiles.count():
+    other_visits = save(_visits(outsiders, members).subtract(pivot_visits))
+    if not other_visits.count():
         return roots
-    links = save(_verify(other_tiles, _labelled(blocked, roots), search))
+    tiles = save(_tiles(_labelled(blocked, roots), other_visits, search.block_bytes, visited_only=True))
+    links = save(_verify(tiles, vectors, search))
     return connected_components(roots.unionByName(links), save) if links.count() else roots
 
 
-def _deal_into_blocks(vectors: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
+def _deal_into_blocks(signed: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
     """Put the documents with the same best pivot into one block, or into as many as their size needs."""
     families = members.groupBy("doc_id").agg(F.min("pivot")["doc_id"].alias("family"))
-    placed = vectors.join(families, "doc_id")
-    size = F.sum(F.length("shingles") + F.length("weights") + 8 * F.size("buckets"))
-    parts = placed.groupBy("family").agg(F.ceil(size / block_bytes).alias("parts"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    return placed.join(splittable(parts), "family").select(
-        "doc_id", block.alias("block"), "buckets", "shingles", "weights"
-    )
+    placed = _in_parts(signed.join(families, "doc_id"), "family", block_bytes)
+    return placed.select("doc_id", F.xxhash64("family", "part").alias("block"), "digest", "size", "buckets")
+
+
+def _in_parts(rows: DataFrame, key: str, part_bytes: int) -> DataFrame:
+    """Number the ``part`` of each document, so that the parts of one key have about the given size."""
+    parts = rows.groupBy(key).agg(F.ceil(F.sum("size") / part_bytes).alias("parts"))
+    part = F.pmod(F.xxhash64(key, "doc_id"), F.col("parts"))
+    return rows.join(splittable(parts), key).select(*rows.columns, part.alias("part"))
+
+
+def _visits(visitors: DataFrame, members: DataFrame) -> DataFrame:
+    """The other blocks in which each visitor finds members of its buckets."""
+    blocks = members.select("bucket", "block").distinct()
+    met = visitors.withColumnRenamed("block", "own_block").join(splittable(blocks), "bucket")
+    return met.where("block != own_block").select("doc_id", "block").distinct()
 
 
-def _tiles(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of blocks in which the probes meet all members of their buckets."""
-    probing = probes.select("bucket", F.col("block").alias("probing")).distinct()
-    met = members.select("bucket", "block").distinct().join(probing, "bucket")
-    return met.select(F.sort_array(F.array_distinct(F.array("probing", "block"))).alias("tile")).distinct()
+def _tiles(documents: DataFrame, visits: DataFrame, block_bytes: int, visited_only: bool) -> DataFrame:
+    """The documents of each tile (``block``, ``part``): a part of the block's visitors, and all its members."""
+    visitors = _in_parts(visits.join(documents.drop("block"), "doc_id"), "block", block_bytes)
+    parts = splittable(visitors.select("block", "part").distinct())
+    hosts = documents.join(parts, "block", "inner" if visited_only else "left").fillna(0, "part")
+    return hosts.unionByName(visitors)
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -146,15 +165,14 @@ def _outsiders(members: DataFrame) -> DataFrame:
     return members.join(splittable(largest), "bucket").where("label != largest")
 
 
-def _verify(tiles: DataFrame, blocked: DataFrame, search: NearSearch) -> DataFrame:
+def _verify(tiles: DataFrame, vectors: DataFrame, search: NearSearch) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         before = tile["label"].to_numpy()
         links = np.unique(np.stack([before, _merge_similar(tile, search)]), axis=1)
         nodes, roots = links[:, links[0] != links[1]]
         return pa.table({"node": nodes, "root": roots})
 
-    sides = tiles.select("tile", F.explode("tile").alias("block"))
-    return sides.join(blocked, "block").groupBy("tile").applyInArrow(verify, "node long, root long")
+    return tiles.join(vectors, "digest").groupBy("block", "part").applyInArrow(verify, "node long, root long")
 
 
 def _merge_similar(tile: pa.Table, search: NearSearch) -> np.ndarray:
