@@ -33,7 +33,7 @@ class Ranking:
     that agrees best with the labels. The cut gets the score ``cut_score``.
     """
 
-    most_pairs: int = 100_000
+    most_pairs: int = 10_000
     penalty: float = 1.0
     reject_share: float | None = None
     cut_score: float = 0.3
