@@ -19,7 +19,7 @@ def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Finite, non-zero vectors of one length as the rows of a matrix, each scaled to length 1."""
     if isinstance(embeddings, pa.ChunkedArray):
         embeddings = embeddings.combine_chunks()
-    matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

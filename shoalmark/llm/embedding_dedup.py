@@ -3,6 +3,7 @@
 A vector lives in its nearest cell and *visits* the cells whose border is close. The residents of a cell
 are compared with all its members, a *tile* of two bounded blocks at a time. A tile returns link counts
 and a spanning forest, never pairs, and identical vectors enter it once, with their number.
+A large *clump* of vectors tight around a centroid is linked throughout, so it is only counted.
 """
 
 from __future__ import annotations
@@ -17,11 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmark.functions.aggregates import total
+from shoalmark.functions.numbers import or_zero
 from shoalmark.llm.cells import drop_twins, fit_centroids, nearby_cells, unit_vectors
 from shoalmark.llm.components import connected_components
-from shoalmark.operators.joins import splittable
+from shoalmark.operators.joins import broadcast_if_small, splittable
 from shoalmark.sources import Saver, materialize, working_tables
 
+PLACEMENT = ("home", "cells", "central")
+TILE_KEY = ("label", "cell", "low", "high")
+
 
 @dataclass(frozen=True)
 class CosineSearch:
@@ -52,20 +58,19 @@ def find_similar_vectors(embeddings: DataFrame, search: CosineSearch = CosineSea
     null, empty or zero, holds a null or non-finite component, or has a null label links with nothing.
     A repeated row is one vector. Rows without an id are left out, and other columns ignored.
     """
-    rows = embeddings.where(F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>")
-    )
-    usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("embedding"))).dropDuplicates(["vec_id"])
+    rows = embeddings.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "label", "embedding")
+    digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("first", "second")))
+    usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("embedding"))).withColumn("digest", digest)
     with working_tables(embeddings.sparkSession) as save:
-        vectors = save(
-            usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        )
-        tiles = _tiles(save(_with_cells(vectors, search, save)), search.block_size, save)
-        found = save(_compare(tiles, search.threshold))
+        digests = save(usable.groupBy("vec_id").agg(F.min("digest").alias("digest")))
+        originals = save(digests.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+        vectors = save(usable.drop("vec_id").dropDuplicates(["digest"]).join(originals, "digest").drop("digest"))
+        members = _members(save(_with_cells(vectors, search, save)), search.block_size)
+        found = save(_compare(_tiles(members), search.threshold).unionByName(_clump_links(members)))
         roots = connected_components(found.where("node != root").select("node", "root"), save)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = materialize(
-            usable.join(vectors.withColumnRenamed("vec_id", "node"), ["label", "embedding"])
+            digests.join(originals.withColumnRenamed("vec_id", "node"), "digest")
             .join(splittable(links.join(roots, "node", "left")), "node", "left")
             .select(
                 "vec_id",
@@ -93,10 +98,13 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _with_cells(vectors: DataFrame, search: CosineSearch, save: Saver) -> DataFrame:
-    """Add each vector's ``home`` and all its ``cells``. Vectors of an unusual length share one cell per length."""
+    """Add each vector's ``home``, all its ``cells``, and whether it is ``central``: within half a link of its centroid.
+
+    Vectors of an unusual length share one cell per length.
+    """
     length = F.size("embedding")
     one_cell = -length.cast("long")
-    unusual = vectors.withColumns({"home": one_cell, "cells": F.array(one_cell)})
+    unusual = vectors.withColumns({"home": one_cell, "cells": F.array(one_cell), "central": F.lit(False)})
     commonest = vectors.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return unusual
@@ -111,25 +119,54 @@ def _with_cells(vectors: DataFrame, search: CosineSearch, save: Saver) -> DataFr
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            homes, nearby = nearby_cells(unit_vectors(batch["embedding"]), shared.value, margin)
-            yield batch.append_column("home", pa.array(homes)).append_column("cells", nearby)
+            units = unit_vectors(batch["embedding"])
+            homes, nearby = nearby_cells(units, shared.value, margin)
+            central = (units * shared.value[homes]).sum(axis=1) > math.sqrt((1 + search.threshold) / 2) + 1e-12
+            yield pa.record_batch([*batch.columns, homes, nearby, central], [*batch.schema.names, *PLACEMENT])
 
-    assigned = usual.mapInArrow(assign, f"{usual.schema.toDDL()}, home long, cells array<long>")
+    assigned = usual.mapInArrow(assign, f"{usual.schema.toDDL()}, home long, cells array<long>, central boolean")
     return assigned.unionByName(unusual.where(length != dimensions))
 
 
-def _tiles(vectors: DataFrame, block_size: int, save: Saver) -> DataFrame:
-    """Copy each member of a cell into every tile that its block takes part in."""
-    members = vectors.withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("label", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+def _members(vectors: DataFrame, block_size: int) -> DataFrame:
+    """A row per vector and ``cell``, with the cell's ``clump``, if it has one, and its number of other ``blocks``."""
+    central = F.col("central") & (F.col("cell") == F.col("home"))
+    members = vectors.withColumn("cell", F.explode("cells")).withColumn("central", central)
+    clump = F.struct(
+        F.count_if("central").alias("size"),
+        F.ceil(F.count_if("central") / block_size).alias("blocks"),
+        total("copies", F.col("central")).alias("copies"),
+        F.min(F.when(F.col("central"), F.col("vec_id"))).alias("first"),
+    )
+    large_cells = (
+        members.groupBy("label", "cell")
+        .agg(F.count("*").alias("size"), F.when(F.count_if("central") > block_size, clump).alias("clump"))
+        .where(F.col("size") > block_size)
+        .select("label", "cell", "clump", F.ceil((F.col("size") - or_zero("clump.size")) / block_size).alias("blocks"))
+    )
+    return members.join(broadcast_if_small(materialize(large_cells)), ["label", "cell"], "left").withColumns(
+        {"blocks": F.greatest("blocks", F.lit(1)), "in_clump": F.col("central") & F.col("clump").isNotNull()}
+    )
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Copy each member into every tile that its block takes part in. A clump's blocks come last, and never meet."""
+    blocks, in_clump, spread = F.col("blocks"), F.col("in_clump"), F.xxhash64("vec_id")
+    block = F.when(in_clump, blocks + F.pmod(spread, F.col("clump.blocks"))).otherwise(F.pmod(spread, blocks))
+    partners = F.when(in_clump, blocks).otherwise(blocks + or_zero("clump.blocks"))
     return (
-        save(members.join(splittable(sizes), ["label", "cell"]))
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("clump")
+        .repartition(*TILE_KEY)
     )
 
 
+def _clump_links(members: DataFrame) -> DataFrame:
+    links = (F.col("clump.copies") - F.col("copies")).alias("links")
+    return members.where("in_clump").select(F.col("vec_id").alias("node"), links, F.col("clump.first").alias("root"))
+
+
 def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("vec_id")
@@ -139,7 +176,7 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
         links = np.einsum("ij,j->i", linked, tile["copies"].to_numpy()[found])
         return pa.table({"node": ids[found], "links": links, "root": ids[found[_first_reachable(linked)]]})
 
-    return tiles.groupBy("label", "cell", "low", "high").applyInArrow(compare, "node long, links long, root long")
+    return tiles.groupBy(*TILE_KEY).applyInArrow(compare, "node long, links long, root long")
 
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> np.ndarray:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from shoalmark.llm.embedding_dedup import CosineSearch, find_similar_vectors
 from tests.support import keyed, records, table
@@ -40,6 +41,14 @@ def test_full_reach_equals_brute_force_across_cells_and_blocks(spark):
     np.testing.assert_array_equal(found, by_brute_force(vectors, labels))
 
 
+@pytest.mark.parametrize("noise", [0.001, 0.1])
+def test_a_large_clump_is_counted_exactly_together_with_its_fringe(spark, noise):
+    vectors, labels = clumps(1200, 16, noise)
+    vectors[:20] = vectors[20:40]
+    found = search(spark, vectors, labels, CosineSearch(reach=1, cell_size=60, block_size=25, iterations=2))
+    np.testing.assert_array_equal(found, by_brute_force(vectors, labels))
+
+
 def test_default_reach_finds_nearly_all_links_and_no_others(spark):
     vectors, labels = clumps(3000, 64, noise=0.14)
     found, _ = search(spark, vectors, labels, CosineSearch(cell_size=16, iterations=2))
