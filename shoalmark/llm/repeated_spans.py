@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.llm.batches import flat_bytes, offsets_of, ranges, run_starts, sliced, stretches, texts_of
 from shoalmark.llm.suffix_arrays import permuted_common_prefixes, suffix_array
+from shoalmark.operators.joins import splittable
 from shoalmark.sources import Saver, materialize, release_shuffles, working_tables
 
 SHORTEST_ANCHOR = 48
@@ -101,7 +102,7 @@ def _suspect_segments(passages: DataFrame, window: int, anchor_length: int, save
         )
     )
     recurring = segments.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where("total > 1")
-    return segments.join(recurring, "anchor", "left_semi").drop("occurrences")
+    return segments.join(splittable(recurring), "anchor", "left_semi").drop("occurrences")
 
 
 def _distinct_segments(suspects: DataFrame, passages: DataFrame) -> DataFrame:
