@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,47 @@ from shoalmark.llm.batches import list_column, offsets_of
 PRODUCT_SIZE = 1 << 21
 
 
+@dataclass(frozen=True)
+class CosineSearch:
+    """Vectors are linked at a cosine of ``threshold`` or more.
+
+    There is a cell for every ``cell_size`` vectors, as long as all centroids together have no more than
+    ``centroid_values`` components. They are fitted in ``iterations`` steps to a sample of about
+    ``samples_per_cell`` vectors each. A cell that holds ``overfull`` times its share is divided likewise.
+    However full a cell remains, it is compared in blocks of ``block_size``.
+
+    Of two linked vectors in different cells, one lies within half their distance of the border. Vectors
+    visit across borders within ``reach`` times that bound, so at 1 no link can be missed.
+    """
+
+    threshold: float = 0.98
+    reach: float = 0.6
+    cell_size: int = 1024
+    centroid_values: int = 1 << 23
+    samples_per_cell: int = 64
+    iterations: int = 4
+    block_size: int = 1024
+    seed: int = 0
+    overfull: int = 8
+
+    @property
+    def margin(self) -> float:
+        """How near a border of its own cell a vector must be to visit the cell beyond."""
+        return self.reach * math.sqrt(2 - 2 * self.threshold) / 2
+
+    @property
+    def visitor_margin(self) -> float:
+        """The same for the borders within a visited cell, where the bound is a whole link.
+
+        A link is seldom far from two borders at once, so the reach applies a second time.
+        """
+        return 2 * self.reach * self.margin
+
+    def is_central(self, vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+        """Whether each vector lies within half a link of its centroid, and so is linked to all others that do."""
+        return (vectors * centroids).sum(axis=1) > math.sqrt((1 + self.threshold) / 2) + 1e-12
+
+
 def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Finite, non-zero vectors of one length as the rows of a matrix, each scaled to length 1."""
     if isinstance(embeddings, pa.ChunkedArray):
@@ -30,12 +73,16 @@ def fit_centroids(sample: DataFrame, cells: int, iterations: int, seed: int) ->
     starts = sample.orderBy(F.xxhash64(F.lit(seed + 1), "vec_id"), "vec_id").limit(cells)
     centroids = unit_vectors(starts.select("embedding").toArrow()["embedding"])
     for _ in range(iterations if len(centroids) > 1 else 0):
-        sums = _cell_sums(sample, centroids)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.divide(sums, lengths, out=centroids.copy(), where=lengths > 0)
+        centroids = moved_centroids(centroids, _cell_sums(sample, centroids))
     return centroids
 
 
+def moved_centroids(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The direction of the sum of each cell's vectors. The centroid of an empty cell stays where it is."""
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.divide(sums, lengths, out=centroids.copy(), where=lengths > 0)
+
+
 def drop_twins(centroids: np.ndarray, cosine: float) -> np.ndarray:
     """Leave out centroids this similar to an earlier one; they would only cut a clump of near copies in pieces."""
     step = max(1, PRODUCT_SIZE // len(centroids))
@@ -46,14 +93,15 @@ def drop_twins(centroids: np.ndarray, cosine: float) -> np.ndarray:
     return centroids[~np.concatenate(twins)]
 
 
-def nearby_cells(vectors: np.ndarray, centroids: np.ndarray, margin: float) -> tuple[np.ndarray, pa.Array]:
-    """Each vector's own cell, and the list of the cells whose border with that one is within ``margin``."""
+def nearby_cells(vectors: np.ndarray, centroids: np.ndarray, margin: float | np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Each vector's own cell, and the list of the cells whose border with that one is within its ``margin``."""
     homes, counts, cells = [], [], []
-    for part in _parts(vectors, len(centroids)):
+    margins = np.broadcast_to(margin, len(vectors))[:, None]
+    for part, allowed in zip(_parts(vectors, len(centroids)), _parts(margins, len(centroids))):
         similarities = part @ centroids.T
         home = similarities.argmax(axis=1)
         distances = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
-        near = similarities.max(axis=1, keepdims=True) - similarities <= margin * distances + 1e-12
+        near = similarities.max(axis=1, keepdims=True) - similarities <= allowed * distances + 1e-12
         homes.append(home)
         counts.append(near.sum(axis=1))
         cells.append(np.nonzero(near)[1])

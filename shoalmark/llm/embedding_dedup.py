@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 
 from shoalmark.functions.aggregates import total
 from shoalmark.functions.numbers import or_zero
-from shoalmark.llm.cells import drop_twins, fit_centroids, nearby_cells, unit_vectors
+from shoalmark.llm.cell_division import divide_full_cells
+from shoalmark.llm.cells import CosineSearch, drop_twins, fit_centroids, nearby_cells, unit_vectors
 from shoalmark.llm.components import connected_components
 from shoalmark.operators.joins import broadcast_if_small, splittable
 from shoalmark.sources import Saver, materialize, working_tables
@@ -29,28 +29,6 @@ PLACEMENT = ("home", "cells", "central")
 TILE_KEY = ("label", "cell", "low", "high")
 
 
-@dataclass(frozen=True)
-class CosineSearch:
-    """Vectors are linked at a cosine of ``threshold`` or more.
-
-    There is a cell for every ``cell_size`` vectors, as long as all centroids together have no more than
-    ``centroid_values`` components. They are fitted in ``iterations`` steps to a sample of about
-    ``samples_per_cell`` vectors each. However full a cell is, it is compared in blocks of ``block_size``.
-
-    Of two linked vectors in different cells, one lies within half their distance of the border. Vectors
-    visit across borders within ``reach`` times that bound, so at 1 no link can be missed.
-    """
-
-    threshold: float = 0.98
-    reach: float = 0.6
-    cell_size: int = 1024
-    centroid_values: int = 1 << 23
-    samples_per_cell: int = 64
-    iterations: int = 4
-    block_size: int = 1024
-    seed: int = 0
-
-
 def find_similar_vectors(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
     """A row per ``vec_id``: its ``n_links``, the smallest id that links reach (``component_id``), and ``kept``.
 
@@ -65,7 +43,8 @@ def find_similar_vectors(embeddings: DataFrame, search: CosineSearch = CosineSea
         digests = save(usable.groupBy("vec_id").agg(F.min("digest").alias("digest")))
         originals = save(digests.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
         vectors = save(usable.drop("vec_id").dropDuplicates(["digest"]).join(originals, "digest").drop("digest"))
-        members = _members(save(_with_cells(vectors, search, save)), search.block_size)
+        placed = divide_full_cells(save(_with_cells(vectors, search, save)), search, save)
+        members = _members(placed, search.block_size)
         found = save(_compare(_tiles(members), search.threshold).unionByName(_clump_links(members)))
         roots = connected_components(found.where("node != root").select("node", "root"), save)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -100,7 +79,7 @@ def _has_direction(vector: Column) -> Column:
 def _with_cells(vectors: DataFrame, search: CosineSearch, save: Saver) -> DataFrame:
     """Add each vector's ``home``, all its ``cells``, and whether it is ``central``: within half a link of its centroid.
 
-    Vectors of an unusual length share one cell per length.
+    Vectors of an unusual length start in one cell per length.
     """
     length = F.size("embedding")
     one_cell = -length.cast("long")
@@ -115,13 +94,12 @@ def _with_cells(vectors: DataFrame, search: CosineSearch, save: Saver) -> DataFr
     sample = save(usual.where(F.pmod(F.xxhash64(F.lit(search.seed), "vec_id"), F.lit(thinning)) == 0))
     centroids = drop_twins(fit_centroids(sample, cells, search.iterations, search.seed), search.threshold)
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-    margin = search.reach * math.sqrt(2 - 2 * search.threshold) / 2
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unit_vectors(batch["embedding"])
-            homes, nearby = nearby_cells(units, shared.value, margin)
-            central = (units * shared.value[homes]).sum(axis=1) > math.sqrt((1 + search.threshold) / 2) + 1e-12
+            homes, nearby = nearby_cells(units, shared.value, search.margin)
+            central = search.is_central(units, shared.value[homes])
             yield pa.record_batch([*batch.columns, homes, nearby, central], [*batch.schema.names, *PLACEMENT])
 
     assigned = usual.mapInArrow(assign, f"{usual.schema.toDDL()}, home long, cells array<long>, central boolean")

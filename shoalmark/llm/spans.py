@@ -62,7 +62,8 @@ def locate(
 def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
     """Replace each stretch of overlapping spans by ``mask``, and correct ``n_chars`` if there is such a column.
 
-    Other columns, and rows without spans, are unchanged.
+    Places count in the text with invalid UTF-8 repaired, as it is searched. Other columns, and rows without
+    spans, are unchanged.
     """
     ordered = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.coalesce(F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -72,7 +73,7 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("last_end"))
     )
-    text = F.col("document.text")
+    text = F.col("repaired")
     between = F.transform("cut.gaps", lambda gap: F.substr(text, gap["reached"] + 1, gap["start"] - gap["reached"]))
     masked = F.array_join(F.array_append(between, F.substr(text, F.col("cut.last_end") + 1)), mask)
     changed = F.col("document").withField("text", F.col("masked"))
@@ -81,6 +82,7 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
     return (
         documents.select(F.struct("*").alias("document"))
         .join(cuts.select(F.struct("*").alias("cut")), F.col("document.doc_id") == F.col("cut.doc_id"), "left")
+        .withColumn("repaired", F.make_valid_utf8("document.text"))
         .withColumn("masked", masked)
         .select(F.when(F.col("masked").isNull(), F.col("document")).otherwise(changed).alias("document"))
         .select("document.*")

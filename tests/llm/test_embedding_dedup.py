@@ -1,11 +1,15 @@
 """Near duplicates among embeddings."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from shoalmark.llm.embedding_dedup import CosineSearch, find_similar_vectors
+from shoalmark.llm.cell_division import divide_full_cells
+from shoalmark.llm.cells import CosineSearch
+from shoalmark.llm.embedding_dedup import find_similar_vectors
+from shoalmark.sources import materialize
 from tests.support import keyed, records, table
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -57,6 +61,36 @@ def test_default_reach_finds_nearly_all_links_and_no_others(spark):
     assert (found <= expected).all() and found[sparse].sum() >= 0.99 * expected[sparse].sum() > 0
 
 
+def test_full_reach_equals_brute_force_when_cells_are_divided(spark):
+    vectors, labels = clumps(1500, 5, noise=0.15)
+    few_centroids = CosineSearch(reach=1, cell_size=10, centroid_values=15, overfull=2, block_size=200, iterations=2)
+    np.testing.assert_array_equal(search(spark, vectors, labels, few_centroids), by_brute_force(vectors, labels))
+
+
+def test_default_reach_finds_nearly_all_links_when_cells_are_divided(spark):
+    vectors, labels = clumps(3000, 64, noise=0.14)
+    found, _ = search(spark, vectors, labels, CosineSearch(cell_size=16, centroid_values=256, iterations=2))
+    expected, _ = by_brute_force(vectors, labels)
+    sparse = expected < 10
+    assert (found <= expected).all() and found[sparse].sum() >= 0.99 * expected[sparse].sum() > 0
+
+
+def homes_after_division(spark, vectors):
+    rows = table(spark, "vec_id long, embedding array<double>", enumerate(vectors.tolist()))
+    one_cell = rows.selectExpr("*", "0L AS home", "array(0L) AS cells", "false AS central")
+    placed = records(divide_full_cells(one_cell, CosineSearch(cell_size=4), materialize))
+    assert len(placed) == len(vectors) and all(row["home"] in row["cells"] for row in placed)
+    return Counter(row["home"] for row in placed)
+
+
+def test_scattered_vectors_are_divided_level_by_level(spark):
+    assert max(homes_after_division(spark, np.random.default_rng(0).normal(size=(5000, 8))).values()) <= 32
+
+
+def test_a_dense_cell_stays_whole(spark):
+    assert homes_after_division(spark, 1 + 0.1 * np.random.default_rng(0).normal(size=(500, 8))) == {0: 500}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]] * 2
     rows = [(n, vector, 0) for n, vector in enumerate(unusable)] + [(20, [1, 1], None), (21, [1, 1], None)]

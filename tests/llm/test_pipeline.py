@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -32,5 +33,44 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert keyed(corpus_pipeline.run(spark, source), "doc_id", "start", value="ids_crc32") == expected
 
 
+ODD_ROWS = [
+    (1, None, None, None, None),
+    (2, "", "en", "web", 0),
+    (3, "same length", None, "web", 11),
+    (4, "same\tlength", "en", None, 11),
+    *[(5, "a repeated row", "en", "web", None)] * 2,
+    (6, prose(6, 30_000), "en", "web", -1),
+    (None, "no id", "en", "web", 5),
+]
+KEPT_ODD_ROWS = {
+    "quality_filter": [1, 2, 3, 4, 5, 5, 6],
+    "exact_dedup": [1, 3, 5, 6],
+    "near_dedup": [1, 3, 5, 6],
+    "secret_scan": [1, 2, 3, 4, 5, 5, 6],
+}
+
+
+def odd_documents(spark):
+    rows = table(spark, "doc_id long, text string, lang string, source string, n_chars long", ODD_ROWS)
+    clashing = ("document", "cut", "masked", "repaired", "keep_id", "class_id", "accepted", "piece", "offset", "a.b")
+    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in clashing))
+
+
+@pytest.mark.parametrize("name", KEPT_ODD_ROWS)
+def test_a_filtering_stage_passes_odd_rows_on_unchanged(spark, tmp_path, name):
+    documents = odd_documents(spark)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, documents, write_source(spark, tmp_path, [], []))
+    given = {row["doc_id"]: row for row in records(documents)}
+    assert kept.dtypes == documents.dtypes
+    assert sorted(records(kept), key=lambda row: row["doc_id"]) == [given[doc_id] for doc_id in KEPT_ODD_ROWS[name]]
+
+
+def test_the_packing_stage_places_every_odd_row_that_has_an_id(spark, tmp_path):
+    pieces = records(corpus_pipeline.pack_sequences(spark, odd_documents(spark), str(tmp_path)))
+    firsts = sorted((row["doc_id"], row["doc_tokens"]) for row in pieces if row["start"] == 0)
+    assert [doc_id for doc_id, _ in firsts] == [1, 2, 3, 4, 5, 5, 6] and firsts[:2] == [(1, 1), (2, 1)]
+    assert sum(row["length"] for row in pieces) == sum(tokens for _, tokens in firsts)
+
+
 def test_empty_table(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, write_source(spark, tmp_path, [], []))) == []

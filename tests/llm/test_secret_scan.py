@@ -14,7 +14,7 @@ from shoalmark.llm.secret_scan import SECRET_RULES, find_secrets, mask_secrets
 from shoalmark.llm.spans import Rule
 from shoalmark.llm.trigrams import build_index, find_candidates, trigram_query
 from tests.llm.corpora import corpus, prose
-from tests.support import keyed, physical_plan, records
+from tests.support import keyed, physical_plan, records, table
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = ["token", "PassWord", "api_key", "APIKEY", "to\u212aen", *'=" ', ": ", "é🙂İ", "AKIA", "Z9" * 3, "0a" * 8]
@@ -98,5 +98,12 @@ def test_masking_merges_overlaps_and_changes_nothing_else(spark):
     assert found == [(1, "é token=#, then #", 17), (2, "clean", -1), (2, "clean", -1), (3, None, -1), (4, "", -1)]
 
 
+def test_broken_bytes_before_a_secret_do_not_shift_its_mask(spark):
+    # Deliberately corrupted: each lead byte announces a character that never follows.
+    broken = table(spark, "doc_id long, text binary", [(1, b"\xf0 a \xe2 b token=abcdefgh1 end")])
+    masked = mask_secrets(broken.selectExpr("doc_id", "CAST(text AS string) AS text"), mask="#")
+    assert [row.text for row in masked.collect()] == ["\ufffd a \ufffd b token=# end"]
+
+
 def test_empty_table(spark):
     assert records(mask_secrets(corpus(spark, []))) == []
