@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.operators.joins import splittable
-from shoalmark.sources import materialize, working_tables
+from shoalmark.sources import Saver, materialize, working_tables
 
 VERDICTS = ("allow", "block")
 RULE_KEY = ["antecedent", "verdict"]
 RULE_SCHEMA = "antecedent array<string>, verdict string, confidence double, support double"
+# FP-growth may list all 2^n combinations of n items. With longer baskets, a pruned search finds the same rules.
+FP_GROWTH_ITEMS = 12
 
 
 @dataclass(frozen=True)
@@ -31,14 +35,12 @@ class SiteRule:
 class Mining:
     """A rule needs ``confidence``, and must be right for a ``support`` share and ``least_pages`` of the labelled pages.
 
-    The combinations of n tokens number 2^n, so a labelled address enters the mining with its
-    ``basket_size`` most telling frequent tokens. Rules are then measured and matched on all tokens.
+    Every token of a labelled address takes part, and a rule may combine any number of them.
     """
 
     support: float = 0.005
     least_pages: int = 10
     confidence: float = 0.8
-    basket_size: int = 10
 
 
 def split_urls(pages: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -63,33 +65,28 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rules (``antecedent``, ``verdict``, ``confidence``, ``support``) from rows of ``tokens`` and ``verdict``.
 
     A rule is pruned if it is no surer than the verdict's overall share, or than the rule with one token
-    less. Rows without a verdict are ignored, and with none left there are no rules.
+    less. A repeated row counts once. Rows without a verdict are ignored, and with none left there are no rules.
     """
     spark = labelled.sparkSession
     with working_tables(spark) as save:
-        examples = save(labelled.where(F.col("verdict").isin(*VERDICTS)).select("page_id", "tokens", "verdict"))
+        known = labelled.where(F.col("verdict").isin(*VERDICTS))
+        known = known.select("page_id", F.array_distinct("tokens").alias("tokens"), "verdict").distinct()
+        examples = save(known.select(F.monotonically_increasing_id().alias("example"), "tokens", "verdict"))
         total, blocked = examples.agg(F.count("*"), _blocked_share()).first()
-        least = max(mining.support * total, mining.least_pages)
+        least = math.ceil(max(mining.support * total, mining.least_pages))
         if total < least:
             return spark.createDataFrame([], RULE_SCHEMA)
 
-        growth = FPGrowth(minSupport=least / total * (1 - 1e-12), minConfidence=mining.confidence)
-        proposed = save(
-            growth.fit(save(_baskets(examples, least, blocked, mining.basket_size)))
-            .associationRules.where(F.col("consequent")[0].isin(*VERDICTS))
-            .withColumns({"antecedent": F.sort_array("antecedent"), "verdict": F.col("consequent")[0]})
-        )
-        simplest = save(proposed.join(_redundant(proposed), RULE_KEY, "left_anti").select(*RULE_KEY))
+        items = save(_items(examples, least))
+        baskets = save(_baskets(examples, items))
+        if _longest(baskets, "items") <= FP_GROWTH_ITEMS:
+            proposed = save(_rules_by_fp_growth(baskets, least, total, mining.confidence))
+        else:
+            proposed = save(_rules_by_level(baskets, least, total, mining.confidence, save))
 
-        right = F.count_if(F.col("label") == F.col("verdict"))
         usual = F.when(F.col("verdict") == "block", blocked).otherwise(1 - blocked)
-        return materialize(
-            _matches(examples.withColumnRenamed("verdict", "label"), simplest)
-            .groupBy(*RULE_KEY)
-            .agg((right / F.count("*")).alias("confidence"), (right / total).alias("support"))
-            .where((F.col("confidence") >= mining.confidence) & (F.col("confidence") > usual + 1e-12))
-            .where(F.col("support") >= least / total)
-        )
+        simplest = proposed.join(_redundant(proposed), RULE_KEY, "left_anti")
+        return materialize(_spell_out(save(simplest.where(F.col("confidence") > usual + 1e-12)), items))
 
 
 def judge_urls(urls: DataFrame, mined_rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -140,18 +137,120 @@ def _best_fit(site_rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*reversed(fits))
 
 
-def _baskets(examples: DataFrame, least: float, usual_share: float, basket_size: int) -> DataFrame:
-    """The ``items`` of each example: its verdict, and the frequent tokens with the least usual blocked share."""
-    items = examples.select("page_id", "verdict", F.explode("tokens").alias("token"))
-    frequent = (
-        items.groupBy("token")
-        .agg(F.count("*").alias("pages"), F.abs(_blocked_share() - usual_share).alias("contrast"))
+def _longest(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.max(F.size(column))).first()[0] or 0
+
+
+def _items(examples: DataFrame, least: int) -> DataFrame:
+    """Merge the frequent ``tokens`` that occur in the same examples into one ``item``, named after the first.
+
+    Such tokens can stand in for each other, and a rule with two of them is redundant. Sets of examples are
+    compared by their size and a 128-bit fingerprint, so that none has to be gathered in one task.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(salt), "example")) for salt in range(2))
+    return (
+        examples.select("example", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("pages"), F.array(*halves).alias("fingerprint"))
         .where(F.col("pages") >= least)
+        .groupBy("pages", "fingerprint")
+        .agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+        .select("item", "tokens")
+    )
+
+
+def _baskets(examples: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``label`` and all the sorted ``items`` of each example, which may be none."""
+    members = items.select("item", F.explode("tokens").alias("token"))
+    return (
+        examples.select("example", F.col("verdict").alias("label"), F.explode_outer("tokens").alias("token"))
+        .join(members, "token", "left")
+        .groupBy("example", "label")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .drop("example")
+    )
+
+
+def _rules_by_fp_growth(baskets: DataFrame, least: int, total: int, confidence: float) -> DataFrame:
+    """All rules over items that are right for ``least`` baskets and reach the ``confidence``."""
+    growth = FPGrowth(minSupport=least / total * (1 - 1e-12), minConfidence=confidence)
+    return (
+        growth.fit(baskets.select(F.array_append("items", F.col("label")).alias("items")))
+        .associationRules.where(F.col("consequent")[0].isin(*VERDICTS))
+        .withColumns({"antecedent": F.sort_array("antecedent"), "verdict": F.col("consequent")[0]})
+        .select(*RULE_KEY, "confidence", "support")
+    )
+
+
+def _rules_by_level(baskets: DataFrame, least: int, total: int, confidence: float, save: Saver) -> DataFrame:
+    """The rules of FP-growth without some redundant ones, grown an item at a time until none can grow.
+
+    An item makes a rule surer only by excluding a page that the rule gets wrong. If it excludes none, it
+    excludes none from any longer rule either, so those need not be counted. A row of ``branches`` stands for
+    the ``pages`` of equal baskets, with the ``items`` that can extend one of their combinations, the ``stem``.
+    """
+    branches = save(
+        baskets.groupBy("items", "label")
+        .agg(F.count("*").alias("pages"))
+        .withColumns({"basket": F.monotonically_increasing_id(), "stem": F.array().cast("array<string>")})
+        .withColumn("verdict", F.explode(F.lit(list(VERDICTS))))
+    )
+    owner = ["basket", "label", "pages", "verdict"]
+    levels = [_tally(branches.withColumnRenamed("stem", "antecedent"))]
+    while True:
+        grown = branches.select(*owner, "stem", F.explode("items").alias("item"))
+        grown = grown.withColumn("antecedent", F.array_append("stem", F.col("item")))
+        levels.append(save(_less_wrong(_tally(grown).where(F.col("right") >= least), levels[-1])))
+        forks = save(
+            grown.join(levels[-1].where("wrong > 0"), RULE_KEY, "left_semi")
+            .groupBy(*owner, "stem")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .where(F.size("items") > 1)
+        )
+        if forks.isEmpty():
+            break
+        branches = forks.select("*", F.posexplode("items").alias("place", "item")).select(
+            *owner,
+            F.array_append("stem", F.col("item")).alias("stem"),
+            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+        )
+
+    right = F.col("right")
+    rules = reduce(DataFrame.unionByName, levels[1:]).select(
+        *RULE_KEY, (right / (right + F.col("wrong"))).alias("confidence"), (right / total).alias("support")
+    )
+    return rules.where(F.col("confidence") >= confidence)
+
+
+def _tally(matches: DataFrame) -> DataFrame:
+    """The pages for which each rule is ``right`` and ``wrong``."""
+    right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("pages")).otherwise(0))
+    return matches.groupBy(*RULE_KEY).agg(right.alias("right"), (F.sum("pages") - right).alias("wrong"))
+
+
+def _less_wrong(rules: DataFrame, shorter_rules: DataFrame) -> DataFrame:
+    """The rules that, whichever item is left out, become one of ``shorter_rules`` that is wrong more often."""
+    shortened = rules.withColumn("item", F.explode("antecedent")).withColumn(
+        "shorter", F.array_remove("antecedent", F.col("item"))
+    )
+    simpler = shorter_rules.select(F.col("antecedent").alias("shorter"), "verdict", F.col("wrong").alias("was_wrong"))
+    gains = shortened.join(simpler, ["shorter", "verdict"]).where("wrong < was_wrong").groupBy(*rules.columns).count()
+    return gains.where(F.col("count") == F.size("antecedent")).drop("count")
+
+
+def _spell_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Turn each rule over items into a rule for every choice of one token from each item."""
+    spelled = (
+        rules.withColumn("item", F.explode("antecedent"))
+        .join(items, "item")
+        .groupBy(*rules.columns)
+        .agg(F.collect_list("tokens").alias("choices"))
     )
-    telling = F.slice(F.sort_array(F.collect_set(F.struct("contrast", "token")), asc=False), 1, basket_size)
-    chosen = items.join(splittable(frequent), "token").groupBy("page_id").agg(telling["token"].alias("chosen"))
-    basket = F.array_append(F.coalesce("chosen", F.array()), F.col("verdict"))
-    return examples.join(chosen, "page_id", "left").select(basket.alias("items"))
+    chosen = [f"token_{place}" for place in range(_longest(rules, "antecedent"))]
+    for place, name in enumerate(chosen):
+        spelled = spelled.withColumn(name, F.explode_outer(F.get("choices", place)))
+    antecedent = F.sort_array(F.array_compact(F.array(*chosen).cast("array<string>")))
+    return spelled.select(antecedent.alias("antecedent"), "verdict", "confidence", "support")
 
 
 def _redundant(rules: DataFrame) -> DataFrame:

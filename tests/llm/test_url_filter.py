@@ -1,5 +1,10 @@
 """Curated and mined rules for web addresses, which are made up for the test."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
+import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.llm.queries import SITE_RULES, url_verdicts
@@ -12,6 +17,21 @@ def pages(spark, urls):
     return rows.selectExpr("*", "1 AS host", "2 AS verdict", "3 AS tokens")
 
 
+def by_brute_force(examples):
+    matched, right = Counter(), Counter()
+    for _, tokens, verdict in examples:
+        subsets = [subset for size in range(len(tokens) + 1) for subset in combinations(sorted(tokens), size)]
+        matched.update(subsets)
+        right.update((subset, verdict) for subset in subsets)
+    sure = {(subset, verdict): count / matched[subset] for (subset, verdict), count in right.items() if count >= 10}
+    return sorted(
+        (list(subset), verdict, confidence, right[subset, verdict] / len(examples))
+        for (subset, verdict), confidence in sure.items()
+        if subset and confidence >= 0.8
+        if all(confidence > sure[shorter, verdict] for shorter in [(), *combinations(subset, len(subset) - 1)])
+    )
+
+
 def test_longest_curated_rule_wins(spark):
     expected = {
         "http://Www.EXAMPLE.org/en/12?x=/es/": ("www.example.org", "/en/12", "example.org/en/1", "block"),
@@ -47,6 +67,42 @@ def test_a_combination_is_blocked_where_its_tokens_alone_are_not(spark):
     assert verdicts == [(0, "block"), (0, "block"), (1, "allow"), (2, "allow"), (3, "allow")]
 
 
+@pytest.mark.parametrize("further", [0, 1], ids=["ten_shared_parameters", "ten_to_39_parameters"])
+def test_a_combination_is_found_among_many_frequent_tokens(spark, further):
+    paths = ["free/chips", "free/recipes", "free/recipes", "potato/chips", "potato/chips", "casino"]
+    tracking = ["&".join(f"p{place}" for place in range(10 + further * (n // 6))) for n in range(180)]
+    known = split_urls(pages(spark, [(n, f"http://s{n}.example/{paths[n % 6]}?{tracking[n]}") for n in range(180)]))
+    rules = mine_rules(known.withColumn("verdict", F.expr("if(page_id % 6 IN (0, 5), 'block', 'allow')")))
+    assert {" & ".join(row["antecedent"]): row["verdict"] for row in records(rules)} == {
+        "path:casino": "block",
+        "path:chips & path:free": "block",
+        "path:potato": "allow",
+        "path:recipes": "allow",
+    }
+    unseen = split_urls(pages(spark, [(0, f"http://n.example/free/chips?{tracking[-1]}")]))
+    assert keyed(judge_urls(unseen, rules), "page_id", value="verdict") == {0: "block"}
+
+
+@pytest.mark.parametrize("width", [11, 14], ids=["short_baskets", "long_baskets"])
+def test_rules_match_a_count_of_all_combinations(spark, width):
+    generator = random.Random(0)
+    examples = [(0, [], "allow")]
+    for n in range(1, 200):
+        tokens = [f"t{place}" for place in range(width) if n == 1 or generator.random() < 0.5]
+        tokens += [f"twin_{token}" for token in ("t0", "t1") if token in tokens]
+        unwanted = {"t0", "t1", "t2"} <= set(tokens) or generator.random() < 0.2
+        examples.append((n, tokens, "block" if unwanted else "allow"))
+    expected = by_brute_force(examples)
+    assert (["t1", "t2", "twin_t0"], "block") in [rule[:2] for rule in expected]
+    labelled = table(spark, "page_id long, tokens array<string>, verdict string", [*examples, *examples[:20]])
+    assert sorted(map(tuple, mine_rules(labelled).collect())) == expected
+
+
+def test_rare_tokens_make_no_rules(spark):
+    known = split_urls(pages(spark, [(n, f"http://s{n}") for n in range(20)]))
+    assert records(mine_rules(known.withColumn("verdict", F.lit("block")))) == []
+
+
 def test_empty_table(spark):
     urls = split_urls(pages(spark, []), SITE_RULES)
     assert records(judge_urls(urls, mine_rules(urls))) == []
