@@ -105,23 +105,30 @@ def _patterns() -> Column:
 
 
 def _discover(graph: DataFrame, bootstrap: Bootstrap, save: Saver) -> DataFrame:
-    """Score patterns and instances in turn, and return the ``confidence`` of each new ``instance``."""
+    """Score patterns and instances in turn until they settle, and return the ``confidence`` of each new ``instance``.
+
+    The ``distance`` of an instance is the least number of trusted patterns that lead to it from a seed.
+    Confidences only rise, by millionths and up to 1, and distances only fall, so the passes come to an end.
+    """
     patterns = save(
         graph.groupBy("pattern")
         .agg(F.count_if("is_seed").alias("seeds"), (F.count("*") + bootstrap.doubt).alias("weight"))
         .where(1 - bootstrap.doubt / F.col("weight") >= bootstrap.confidence)
     )
     unknown = graph.where("NOT is_seed")
-    supported, total = patterns.withColumn("evidence", F.lit(0.0)), 0.0
-    for _ in range(max(bootstrap.steps, 1)):
-        score = (F.col("seeds") + F.coalesce("evidence", F.lit(0.0))) / F.col("weight")
-        trusted = supported.select("pattern", score.alias("score")).where(F.col("score") >= bootstrap.confidence)
-        # Decimal sums do not depend on their order, so neither does a score on the threshold.
-        best = F.max("score").cast("decimal(7, 6)").alias("confidence")
-        discovered = save(unknown.join(splittable(trusted), "pattern").groupBy("instance").agg(best))
-        before, total = total, discovered.agg(F.sum("confidence")).first()[0] or 0.0
-        if total == before:
-            break
-        evidence = unknown.join(discovered, "instance").groupBy("pattern").agg(F.sum("confidence").alias("evidence"))
-        supported = patterns.join(evidence, "pattern", "left")
-    return discovered.withColumn("confidence", F.col("confidence").cast("double"))
+    supported = patterns.withColumns({"evidence": F.lit(0.0), "nearest": F.lit(None).cast("int")})
+    score = (F.col("seeds") + F.coalesce("evidence", F.lit(0.0))) / F.col("weight")
+    distance = F.when(F.col("seeds") > 0, 0).otherwise(F.col("nearest")) + 1
+    # Decimal sums do not depend on their order, so neither does a score on the threshold.
+    best = F.max("score").cast("decimal(7, 6)").alias("confidence"), F.min("distance").alias("distance")
+    evidence = F.sum("confidence").alias("evidence"), F.min("distance").alias("nearest")
+    totals = (None, None)
+    while True:
+        scored = supported.select("pattern", score.alias("score"), distance.alias("distance"))
+        trusted = scored.where((F.col("score") >= bootstrap.confidence) & (F.col("distance") <= bootstrap.steps))
+        discovered = save(unknown.join(splittable(trusted), "pattern").groupBy("instance").agg(*best))
+        before, totals = totals, tuple(discovered.agg(F.sum("confidence"), F.sum("distance")).first())
+        if totals == before:
+            return discovered.select("instance", F.col("confidence").cast("double"))
+        backing = unknown.join(discovered, "instance").groupBy("pattern").agg(*evidence)
+        supported = patterns.join(backing, "pattern", "left")

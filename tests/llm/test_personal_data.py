@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from shoalmark.llm.personal_data import Bootstrap, find_personal_data
 from shoalmark.llm.queries import personal_data_spans
 from tests.llm.corpora import corpus, prose
@@ -80,5 +82,21 @@ def test_trusted_patterns_lead_step_by_step_to_unseen_identifiers(spark):
     assert discovered(2) == [*near_seeds, "ZZ-999999", "ZZ-999999"]
 
 
+def test_scores_settle_however_many_passes_it_takes(spark):
+    # Every cue has seeds of its own, but is trusted only once the identifiers of the cue before it are known.
+    cues = ["contact", "account", "member", "patient", "client", "tenant"]
+    texts = [f"contact user{n}@example.com" for n in range(20, 30)]
+    expected, confidence = {}, 30 / 32
+    for cue in cues:
+        own = [f"{cue}-{n}" for n in range(5)]
+        instances = [*(f"user{n}@example.com" for n in range(20)), *list(expected)[-5:], *own]
+        texts += [f"{cue} {instance}" for instance in instances]
+        expected |= dict.fromkeys(own, confidence)
+        confidence = (20 + 5 * confidence) / 27
+    spans = records(find_personal_data(corpus(spark, list(enumerate(texts)))).where("kind = 'context'"))
+    found = {texts[row["doc_id"]][row["start"] : row["end"]]: row["confidence"] for row in spans}
+    assert found == pytest.approx(expected, abs=2e-6)
+
+
 def test_empty_table(spark):
     assert records(find_personal_data(corpus(spark, []))) == []
