@@ -25,6 +25,11 @@ class Folder:
         system, path = self._open()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        system, path = self._open()
+        return system.isFile(path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         system, path = self._open()

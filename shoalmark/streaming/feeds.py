@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoalmark.sources import Workspace
+from shoalmark.sources import MissingTableError, Workspace, load
+from shoalmark.sources.folders import Folder
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -21,6 +23,17 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batc
     return reader.parquet(str(folder))
 
 
+def arriving_table(spark: SparkSession, source: str, name: str, batches: int) -> DataFrame:
+    """A source's Parquet table as a stream, in which the present files make at most so many micro-batches."""
+    folder, file_name = Folder(spark, source), f"{name}.parquet"
+    if not (folder / file_name).exists():
+        raise MissingTableError(f"No Parquet table named {name} in {source}")
+    table = load(spark, source, name)
+    # A stream follows a folder or a pattern, so a table that is a single file is named by a pattern.
+    files = folder / (f"{{{file_name}}}" if (folder / file_name).is_file() else file_name)
+    return arriving_files(spark, files.path, table.schema.toDDL(), math.ceil(len(table.inputFiles()) / batches))
+
+
 def start(
     stream: DataFrame,
     workspace: Workspace,
