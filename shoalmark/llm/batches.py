@@ -8,15 +8,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
-def texts_of(documents: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of the rows with an id, with null texts made empty and broken ones valid."""
+
+def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``others`` of the rows with an id. Null texts are made empty, broken ones valid."""
     identified = documents.where(F.col("doc_id").isNotNull())
     text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
-    return identified.select(F.col("doc_id").cast("long"), text.alias("text"))
+    return identified.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -5,6 +5,7 @@ Every function takes a session and a source, like the library's other jobs.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from shoalmark.llm.batches import texts_of
 from shoalmark.llm.embedding_dedup import find_similar_vectors
 from shoalmark.llm.exact_dedup import find_copies
+from shoalmark.llm.filter_audit import audit_orders, count_failures
+from shoalmark.llm.mixing import cycling_weights, measure_documents, schedule_mix, source_targets
 from shoalmark.llm.near_dedup import find_near_copies
 from shoalmark.llm.packing import cut_documents, place_pieces
 from shoalmark.llm.personal_data import DISCOVERED_KIND, SEED_RULES, find_personal_data
@@ -22,8 +25,11 @@ from shoalmark.llm.repeated_spans import remove_repeats
 from shoalmark.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from shoalmark.llm.tokens import vocabulary_file
 from shoalmark.llm.url_filter import SiteRule, judge_urls, mine_rules, split_urls
-from shoalmark.operators.joins import splittable
-from shoalmark.sources import load, materialize
+from shoalmark.llm.vector_codes import encode_vectors, integer_vectors, train_codebooks
+from shoalmark.operators.joins import broadcast_if_small, join_null_safe, splittable
+from shoalmark.sources import Workspace, load, materialize
+from shoalmark.sources.scratch import shared_folder
+from shoalmark.streaming.feeds import arriving_table
 
 SITE_RULES = (
     SiteRule("allow", "org", "/"),
@@ -36,6 +42,7 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -116,6 +123,38 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return find_copies(load(spark, source, "documents"))
 
 
+def source_mix(spark: SparkSession, source: str, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, with the sources weighted in turn."""
+    sized = materialize(measure_documents(load(spark, source, "documents")))
+    targets = source_targets(sized, cycling_weights(sized, weights))
+    taken = schedule_mix(sized, targets).groupBy("doc_id").agg(F.sum("length").alias("taken"))
+    described = join_null_safe(sized.join(taken, "doc_id", "left"), broadcast_if_small(targets), ["source"])
+    return described.select("doc_id", "size", "source_size", "target", "taken", "source").fillna(0, "taken")
+
+
+def embedding_codes(spark: SparkSession, source: str) -> DataFrame:
+    """The four-byte code of every embedding, with the squared error of the vector and of its whole label."""
+    vectors = materialize(integer_vectors(load(spark, source, "embeddings")))
+    codebooks = train_codebooks(vectors)
+    codes = materialize(encode_vectors(vectors, codebooks))
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return join_null_safe(codes, broadcast_if_small(by_label), ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def filter_interactions(spark: SparkSession, source: str, out: str | None = None, batches: int = 4) -> DataFrame:
+    """What each of five filters removes from each source, at every step of every order in which they can run.
+
+    The files of ``documents`` are streamed in about so many ``batches``. With ``out`` the stream's state
+    is kept there, and the next call reads only the files that have arrived since.
+    """
+    documents, labels = arriving_table(spark, source, "documents", batches), load(spark, source, "labels")
+    with shared_folder(spark).temporary("shoalmark-audit") as folder:
+        return audit_orders(materialize(count_failures(documents, labels, Workspace(spark, out or folder.path))))
+
+
 def training_labels(spark: SparkSession, source: str) -> DataFrame:
     """The labels that are not held out."""
     return load(spark, source, "labels").where(~_is_held_out())
