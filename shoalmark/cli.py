@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 from shoalmark.registry import UnknownJobError, all_jobs, find_job
 from shoalmark.session import build_session
-from shoalmark.sources import MissingColumnsError, MissingTableError, Workspace
+from shoalmark.sources import MissingColumnsError, MissingTableError, StatementError, Workspace
 
-# Parameters that stay text even when they look like numbers.
-TEXT_PARAMETERS = ("species",)
+# Parameters that stay text even when they look like numbers. In a list, quote each item.
+TEXT_PARAMETERS = ("species", "target")
 
 
 def parse_parameter(assignment: str) -> tuple[str, object]:
@@ -21,7 +21,7 @@ def parse_parameter(assignment: str) -> tuple[str, object]:
     name, separator, text = assignment.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected name=value, not {assignment!r}")
-    if name in TEXT_PARAMETERS:
+    if name in TEXT_PARAMETERS and not text.startswith(("[", "(")):
         return name, text
     try:
         return name, ast.literal_eval(text)
@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _describe(options.job)
         else:
             _run(options)
-    except (UnknownJobError, MissingTableError, MissingColumnsError) as error:
+    except (UnknownJobError, MissingTableError, MissingColumnsError, StatementError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 

@@ -59,10 +59,15 @@ def in_group(group: str, species: str = DEFAULT_SPECIES) -> Column:
     return composed.get(group, taxon == group)
 
 
+def customary_kg() -> Column:
+    """The weight of one fish by a row of the species lookup: the larger of its two figures, or else 1 kg."""
+    return or_else(F.greatest("mean_kg", "sampled_kg"), 1.0)
+
+
 def group_members(species_codes: DataFrame, parameters: ExtractParameters) -> DataFrame:
     """A row per group and member species, with the group's ``default_kg`` for one fish."""
     memberships = F.array(*(F.when(in_group(group, parameters.species), group) for group in parameters.groups))
-    customary = F.avg(or_else(F.greatest("mean_kg", "sampled_kg"), 1.0)).over(Window.partitionBy("species_group"))
+    customary = F.avg(customary_kg()).over(Window.partitionBy("species_group"))
     default_kg = customary if parameters.piece_kg is None else F.lit(float(parameters.piece_kg))
     return species_codes.withColumn("species_group", F.explode(F.array_compact(memberships))).select(
         "species_group", "species_code", default_kg.alias("default_kg")

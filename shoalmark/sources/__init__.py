@@ -1,19 +1,26 @@
 """Reading source tables and writing results."""
 
+from shoalmark.sources.catalog import Buckets, Catalog, table_sizes
 from shoalmark.sources.scratch import Saver, materialize, release_shuffles, working_tables
+from shoalmark.sources.statements import StatementError, run_statement
 from shoalmark.sources.tables import MissingColumnsError, MissingTableError, load, load_all, require_columns
 from shoalmark.sources.workspace import Report, Workspace
 
 __all__ = [
+    "Buckets",
+    "Catalog",
     "MissingColumnsError",
     "MissingTableError",
     "Report",
     "Saver",
+    "StatementError",
     "Workspace",
     "load",
     "load_all",
     "materialize",
     "release_shuffles",
     "require_columns",
+    "run_statement",
+    "table_sizes",
     "working_tables",
 ]

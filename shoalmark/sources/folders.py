@@ -37,17 +37,21 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def read_json(self, name: str) -> dict | None:
-        """The content of a JSON file in this folder, or None if there is no such file."""
-        system, path = (self / name)._open()
-        if not system.exists(path):
-            return None
+    def read_text(self) -> str:
+        """The content of the small text file at this path."""
+        system, path = self._open()
+        if not system.isFile(path):
+            raise FileNotFoundError(f"There is no file {self.path}")
         stream = system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> dict | None:
+        """The content of a JSON file in this folder, or None if there is no such file."""
+        return json.loads((self / name).read_text()) if (self / name).exists() else None
+
     def write_json(self, name: str, content: dict) -> None:
         """Add a JSON file that readers see either whole or not at all. An existing file is never replaced."""
         system, path = (self / name)._open()

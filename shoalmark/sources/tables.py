@@ -16,6 +16,7 @@ from shoalmark.sources.folders import Folder
 from shoalmark.sources.schemas import TABLE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
+TABLE, VIEW = "TABLE", "VIEW"
 
 # File suffixes and their formats, in the order in which a table is looked for.
 FILE_FORMATS = {"parquet": "parquet", "orc": "orc", "csv": "csv", "txt": "csv", "json": "json"}
@@ -38,6 +39,14 @@ class MissingTableError(LookupError):
     """A source holds no table of the wanted name or pattern."""
 
 
+class EmptySourceError(MissingTableError):
+    """A source holds no tables at all."""
+
+
+class NoMatchingTableError(MissingTableError):
+    """A source holds tables, but none of the wanted type and pattern."""
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
@@ -54,9 +63,8 @@ def load(spark: SparkSession, source: str, name: str, schema: str | None = None)
     """Read one table of a source. Binary files win over text, which is read under a declared schema."""
     source = str(source)
     if source.startswith(CATALOG_PREFIX):
-        qualified = ".".join(filter(None, [source.removeprefix(CATALOG_PREFIX), name]))
-        if spark.catalog.tableExists(qualified):
-            return spark.table(qualified)
+        if spark.catalog.tableExists(qualified_name(source, name)):
+            return spark.table(qualified_name(source, name))
     else:
         for suffix, file_format in FILE_FORMATS.items():
             files = Folder(spark, source) / f"{name}.{suffix}"
@@ -76,21 +84,46 @@ def resolve(spark: SparkSession, source: str, name: str, schema: str | None = No
     return spark.table(name) if spark.catalog.tableExists(name) else load(spark, source, name, schema)
 
 
-def list_tables(spark: SparkSession, source: str, pattern: str = "", among: Collection[str] | None = None) -> list[str]:
-    """The names of a source's tables, or of those ``among`` them, that contain a match of the regular expression."""
+def qualified_name(source: str, name: str) -> str:
+    """The name by which the session knows a table of a ``catalog:`` source."""
+    return ".".join(filter(None, [source.removeprefix(CATALOG_PREFIX), name]))
+
+
+def table_types(spark: SparkSession, source: str) -> dict[str, str]:
+    """Whether each entry of a source is a ``TABLE`` or a ``VIEW``, by name."""
     source = str(source)
     if source.startswith(CATALOG_PREFIX):
-        names = {table.name for table in spark.catalog.listTables(source.removeprefix(CATALOG_PREFIX) or None)}
-    else:
-        entries = (entry.rpartition(".") for entry in Folder(spark, source).names())
-        names = {stem for stem, _, suffix in entries if stem and suffix in FILE_FORMATS}
-    if among is not None:
-        names &= set(among)
-    if not names:
-        raise MissingTableError(f"No tables in {source}")
-    matching = sorted(name for name in names if re.search(pattern, name))
+        database = source.removeprefix(CATALOG_PREFIX)
+        within = [database or spark.catalog.currentDatabase()]
+        entries, views = (spark.sql(f"SHOW {kind} IN IDENTIFIER(?)", within).collect() for kind in ("TABLES", "VIEWS"))
+        # The session's temporary views are shown with every database, but belong to none.
+        types = {name: TABLE for _, name, temporary in entries if not temporary}
+        return types | {name: VIEW for _, name, temporary in views if not (temporary and database)}
+    entries = (entry.rpartition(".") for entry in Folder(spark, source).names())
+    return {stem: TABLE for stem, _, suffix in entries if stem and suffix in FILE_FORMATS}
+
+
+def list_tables(
+    spark: SparkSession,
+    source: str,
+    pattern: str = "",
+    among: Collection[str] | None = None,
+    types: Collection[str] | None = None,
+) -> list[str]:
+    """The sorted names of a source's entries of the wanted ``types`` that contain a match of the regular expression.
+
+    With ``among``, the source is taken to have no other entries than those.
+    """
+    entries = {name: kind for name, kind in table_types(spark, source).items() if among is None or name in among}
+    if not entries:
+        raise EmptySourceError(f"No tables in {source}")
+    wanted = {kind.upper() for kind in ([types] if isinstance(types, str) else types or (TABLE, VIEW))}
+    matching = sorted(name for name, kind in entries.items() if kind in wanted and re.search(pattern, name))
     if not matching:
-        raise MissingTableError(f"No table in {source} matches {pattern!r}; it has {', '.join(sorted(names))}")
+        raise NoMatchingTableError(
+            f"No table in {source} matches {pattern!r} and is a {' or '.join(sorted(wanted)).lower()}; "
+            f"it has {', '.join(sorted(entries))}"
+        )
     return matching
 
 

@@ -23,6 +23,7 @@ def test_unknown_job_is_rejected_with_a_suggestion(spark):
     [
         ("species=042", "042"),
         ("species=396", "396"),
+        ("species=['042', '396']", ["042", "396"]),
         ("budget=250", 250),
         ("reference_years=(1997, 2005)", (1997, 2005)),
         ("reported_from=None", None),
