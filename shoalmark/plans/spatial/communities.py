@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoalmark.functions.aggregates import total
@@ -13,7 +13,6 @@ from shoalmark.functions.numbers import nearest_integer, nonzero, or_else, or_ze
 from shoalmark.functions.weights import caught_kg
 from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.medoids import cluster_around_medoids
-from shoalmark.operators.ordering import top_rows
 from shoalmark.operators.reshape import gather
 from shoalmark.plans.catch.events import EVENT_KEY
 from shoalmark.plans.catch.extracts import TAXA
@@ -111,8 +110,14 @@ def cell_shares(catch: DataFrame, grid: MapGrid = MapGrid(), min_presence: float
     return cells.join(broadcast_if_small(widespread), "species_code", "left_semi").select(*cells.columns)
 
 
-def assemblages(shares: DataFrame, clusters: int = 8, seed: int = 42, label_species: int = 10) -> DataFrame:
-    """Cluster the cells by their vectors of species shares, and label each cluster with its leading species."""
+def assemblages(
+    shares: DataFrame, clusters: int = 8, seed: int = 42, label_species: int = 10, target: str | None = None
+) -> DataFrame:
+    """Cluster the cells by their vectors of species shares, and label each cluster with its leading species.
+
+    Clusters are numbered by descending size. With a ``target`` species they are numbered first by its
+    rank among their species, those without it coming last.
+    """
     codes = shares.agg(F.sort_array(F.collect_set("species_code"))).scalar()
     cells = materialize(
         shares.groupBy(*CELL)
@@ -127,14 +132,21 @@ def assemblages(shares: DataFrame, clusters: int = 8, seed: int = 42, label_spec
         .groupBy("cluster", "species_code")
         .agg(F.round(F.avg("share"), 14).alias("share"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "species_code")))["species_code"]
+    ranking = F.sort_array(F.collect_list(F.struct(-F.col("share"), "species_code")))["species_code"]
+    wanted = F.lit(target).cast("string")
+    has_target = F.bool_or((F.col("species_code") == wanted) & (F.col("share") > 0))
+    # There is one row per cluster, for the window as for the broadcast.
+    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("target_rank"), "cluster"))
     labels = (
-        top_rows(means, ["cluster"], [F.desc("share"), "species_code"], label_species)
-        .groupBy("cluster")
-        .agg(F.array_join(in_order, "-").alias("label"))
+        means.groupBy("cluster")
+        .agg(
+            F.array_join(F.slice(ranking, 1, label_species), "-").alias("label"),
+            F.when(has_target, F.array_position(ranking, wanted)).alias("target_rank"),
+        )
+        .withColumn("number", F.col("cluster") if target is None else number)
     )
-    # There is one label per cluster.
-    return clustered.join(F.broadcast(labels), "cluster").select(*CELL, "cluster", "is_medoid", "distance", "label")
+    named = clustered.join(F.broadcast(labels), "cluster")
+    return named.select(*CELL, F.col("number").alias("cluster"), "is_medoid", "distance", "label")
 
 
 @job
@@ -169,10 +181,20 @@ def grid_species_shares(spark: SparkSession, source: str, min_presence: float =
 
 @job
 def species_assemblage_clusters(
-    spark: SparkSession, source: str, clusters: int = 8, seed: int = 42, min_presence: float = 0.1, **grid: float
+    spark: SparkSession,
+    source: str,
+    clusters: int = 8,
+    seed: int = 42,
+    min_presence: float = 0.1,
+    target: str | None = None,
+    **grid: float,
 ) -> DataFrame:
-    """Group map cells into fish communities and name each by its leading species. Takes any of ``MapGrid``."""
-    return assemblages(cell_shares(load(spark, source, "merged_catch"), MapGrid(**grid), min_presence), clusters, seed)
+    """Group map cells into fish communities and name each by its leading species. Takes any of ``MapGrid``.
+
+    With a ``target`` species, the communities in which it ranks highest come first.
+    """
+    shares = cell_shares(load(spark, source, "merged_catch"), MapGrid(**grid), min_presence)
+    return assemblages(shares, clusters, seed, target=target)
 
 
 def _is_positioned() -> Column:

@@ -170,3 +170,13 @@ def test_inshore_events_of_unknown_area_follow_the_located_catch(run):
     rows = [catch_row(event_id=number, major_code="01", minor_code=minor) for number, minor in enumerate(minors)]
     allocated = [stock for *_, stock, moved in run("unknown_minor_allocation", merged_catch=rows) if moved]
     assert allocated == ["5AB", "5AB", "3CD", "4B"]
+
+
+def test_species_that_share_offloads_join_first(run, tmp_path):
+    # Shares of 042, 396 and 418 by trip: (1/4, 3/4, 0), (1/2, 1/2, 0) and (0, 1/2, 1/2).
+    landings = [(1, "042", 2), (1, "396", 3), (1, "396", 3), (2, "042", 4), (2, "396", 4), (3, "396", 7), (3, "418", 7)]
+    catch = [catch_row(trip_id=trip, species_code=code, landed_kg=kg) for trip, code, kg in landings]
+    catch += [catch_row(species_code="418", landed_kg=-1.0), catch_row(major_code="09"), catch_row(major_code="01")]
+    merges = run("species_dendrogram", merged_catch=catch)
+    assert merges == [("5AB", 1, "042", "396", 1.5, 2), ("5AB", 2, "042", "418", 3, 3)]
+    assert [row["tree"] for row in report_rows(tmp_path, "species_trees")] == ["(('042':1.5,'396':1.5):1.5,'418':3);"]

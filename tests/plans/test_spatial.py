@@ -121,3 +121,5 @@ def test_planted_communities_are_found_and_named(spark):
     assert {column: (row["cluster"], row["label"]) for column, row in cells.items()} == {
         column: community for community, (columns, _) in planted.items() for column in columns
     }
+    for_target = communities.assemblages(communities.cell_shares(catch), clusters=3, target="C")
+    assert {row["cluster"]: row["label"] for row in for_target.collect()} == {1: "C-B-A", 2: "A-B-C", 3: "B-A-C"}
