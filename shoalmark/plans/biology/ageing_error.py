@@ -12,6 +12,7 @@ from shoalmark.functions.numbers import or_else, or_zero, plus_group, positive,
 from shoalmark.functions.rules import first_match, span
 from shoalmark.functions.text import nonempty
 from shoalmark.operators.reshape import expand, spread, stack
+from shoalmark.operators.smoothing import robust_loess
 from shoalmark.plans.biology.specimens import load_fish, with_sample
 from shoalmark.registry import job
 from shoalmark.sources import Report, Workspace, materialize
@@ -32,6 +33,9 @@ OPEN_ENDED_AGE = 1000
 YOUNG_AGES = 6
 YOUNG_CV = 0.25
 
+# An assessment model divides by the spread at age, so a smoothed one stays at least this.
+LEAST_SMOOTH_SD = 0.00005
+
 # In the fixed band, the share of readings that fall one year to each side.
 BAND_SIDE = 0.1
 LARGEST_DIFFERENCE = 5
@@ -168,6 +172,12 @@ def modelled_error(variation: DataFrame, oldest: int = OLDEST_MATRIX_AGE, reach:
     )
 
 
+def smoothed_spread(variation: DataFrame, nearest_share: float = 0.5, fits: int = 4) -> DataFrame:
+    """Add to each ``sd_age`` of ``variation_at_age`` its ``sd_smooth``, from a ``robust_loess`` across the ages."""
+    smooth = robust_loess(variation, ["species_code"], "age", "sd_age", nearest_share, fits, "sd_smooth")
+    return smooth.withColumn("sd_smooth", F.greatest("sd_smooth", F.lit(LEAST_SMOOTH_SD)))
+
+
 def matrix_report(name: str, cells: DataFrame, value: str, oldest: int) -> Report:
     """The full square matrix of each species, with read ages as rows and possible ages as columns."""
     return Report(name, spread(cells, SPECIES_AGE, "possible_age", value, span(1, oldest)), ["age"], ["species_code"])
@@ -191,6 +201,31 @@ def age_cv_smoothing(spark: SparkSession, source: str, oldest: int = OLDEST_CV_A
     return reader_variation(reader_table(*load_fish(spark, source)), oldest)
 
 
+@job
+def age_error_loess(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    oldest: int = OLDEST_CV_AGE,
+    nearest_share: float = 0.5,
+    fits: int = 4,
+    from_lengths: bool = False,
+) -> DataFrame:
+    """Smooth the spread of age readings across ages, and write it as the ageing-error vector of an assessment.
+
+    Each age is fitted from the ``nearest_share`` of all ages. ``from_lengths`` takes the spread of lengths
+    at age in place of that of readings.
+    """
+    workspace, fish = Workspace(spark, out), load_fish(spark, source)
+    variation = length_variation(*fish, oldest) if from_lengths else reader_variation(reader_table(*fish), oldest)
+    settings = {"oldest": oldest, "nearest_share": nearest_share, "fits": fits, "from_lengths": from_lengths}
+    smooth = smoothed_spread(variation, nearest_share, fits)
+    smooth = workspace.save("smooth_age_error", smooth, {"source": source, **settings})
+    vectors = spread(smooth, ["species_code"], "age", "sd_smooth", span(1, oldest))
+    workspace.report(Report("age_error_vectors", vectors, ["species_code"]))
+    return smooth
+
+
 @job
 def age_error_observed(
     spark: SparkSession, source: str, out: str | None = None, oldest: int = OLDEST_MATRIX_AGE
