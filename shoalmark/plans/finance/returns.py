@@ -6,6 +6,8 @@ Account entries have account_id, entry_date, and a ``contribution`` (negative fo
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,16 +23,20 @@ RATE_LIMITS = (-0.99, 10.0)
 HALVINGS = 56
 
 
-def solve_accounts(entries: DataFrame) -> DataFrame:
-    """Each account's ``n_contributions``, ``final_value`` and ``rate``, with the ``ledger`` that was solved.
+def account_ledgers(entries: DataFrame, first: date | str | None = None, last: date | str | None = None) -> DataFrame:
+    """Each account's ``n_contributions``, ``final_value`` and ``ledger`` of days, with the ``years`` left after each.
 
     Entries are summed by day first, so a ledger is bounded by the calendar however busy the account.
     A value on the first day is the opening balance, and entries after the last value play no part.
-    The rate is null if none within ``RATE_LIMITS`` fits.
+    Only the days from ``first`` to ``last`` count. An account that is older opens with its first value among them.
     """
+    when = F.col("entry_date")
+    is_earlier = F.lit(False) if first is None else when < F.lit(first).cast("date")
+    is_valued = F.col("value").isNotNull() & ~is_earlier
+    dated = entries.withColumn("entry_date", when.cast("date")).dropna(subset=["account_id", "entry_date"])
     day = F.struct("entry_date", "amount", "value")
     accounts = (
-        entries.dropna(subset=["account_id", "entry_date"])
+        (dated if last is None else dated.where(when <= F.lit(last).cast("date")))
         .groupBy("account_id", "entry_date")
         .agg(
             F.count(finite("contribution")).alias("n"),
@@ -39,23 +45,34 @@ def solve_accounts(entries: DataFrame) -> DataFrame:
         )
         .groupBy("account_id")
         .agg(
-            F.sum("n").alias("n_contributions"),
-            F.max(F.when(F.col("value").isNotNull(), day)).alias("closing"),
-            F.sort_array(F.collect_list(day)).alias("days"),
+            total("n", ~is_earlier).alias("n_contributions"),
+            F.when(F.bool_or(is_earlier), F.min(F.when(is_valued, when))).otherwise(F.min(when)).alias("opened_on"),
+            F.max(F.when(is_valued, day)).alias("closing"),
+            F.sort_array(F.collect_list(F.when(~is_earlier, day))).alias("days"),
         )
+        .where(F.size("days") > 0)
     )
-    closed_on = F.col("closing.entry_date")
+    opened_on, closed_on = F.col("opened_on"), F.col("closing.entry_date")
     ledger = F.transform(
-        F.filter("days", lambda day: day["entry_date"] <= closed_on),
+        F.filter("days", lambda day: day["entry_date"].between(opened_on, closed_on)),
         lambda day, place: F.struct(
             day["entry_date"].alias("entry_date"),
             F.coalesce(F.when(place == 0, day["value"]), day["amount"]).alias("amount"),
+            day["value"].alias("value"),
             (F.datediff(closed_on, day["entry_date"]) / DAYS_PER_YEAR).alias("years"),
         ),
     )
+    final_value = F.col("closing.value").alias("final_value")
+    return accounts.select("account_id", "n_contributions", final_value, ledger.alias("ledger"))
+
+
+def solve_accounts(entries: DataFrame) -> DataFrame:
+    """The ``account_ledgers`` with each one's ``rate``, which is null unless ``RATE_LIMITS`` bracket it.
+
+    Deposits alone have one rate at most. For withdrawals, which can make several, see ``valuations``.
+    """
     rate = F.pandas_udf(_bisect_rates, "double")("ledger.amount", "ledger.years", "final_value")
-    valued = accounts.withColumns({"final_value": F.col("closing.value"), "ledger": ledger})
-    return valued.select("account_id", "n_contributions", "final_value", "ledger", rate.alias("rate"))
+    return account_ledgers(entries).withColumn("rate", rate)
 
 
 def imputed_rates(entries: DataFrame) -> DataFrame:
