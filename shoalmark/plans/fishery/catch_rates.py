@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoalmark.functions.aggregates import count_positive, geometric_mean, harmonic_mean, harmonic_mean_error
 from shoalmark.functions.fleet import BOTTOM_TRAWL, DEFAULT_SPECIES, MIDWATER_TRAWL
 from shoalmark.functions.numbers import band_number, ratio, rescale
+from shoalmark.operators.absorption import absorbed_effects
 from shoalmark.operators.filters import drop_rare_levels, keep_major_levels
 from shoalmark.operators.regression import factor_effects
 from shoalmark.operators.series import stepped_moving_average
@@ -21,6 +22,9 @@ from shoalmark.sources import Report, Workspace, load, materialize, require_colu
 INDEX_COLUMNS = (*EVENT_KEY, "event_date", "vessel_id", "gear_no", "y", "depth_m", "effort_min", "catch_kg")
 NORMAL_95 = 1.959964
 
+# A fleet that a least share of the catch limits to this many vessels is fitted as one dense system.
+CORE_FLEET_VESSELS = 200
+
 
 @dataclass(frozen=True)
 class IndexDesign:
@@ -71,22 +75,30 @@ def qualified_events(events: DataFrame, design: IndexDesign = IndexDesign()) ->
     return drop_rare_levels(levelled, design.factors, design.min_level_events)
 
 
-def standardised_index(qualified: DataFrame, factors: Sequence[str] = IndexDesign.factors) -> DataFrame:
-    """Each level's effect on log2 CPUE, and the catch rate it gives when all other factors are average."""
-    index = F.pow(2.0, F.col("intercept") + F.col("effect"))
-    return factor_effects(qualified, [], "log_cpue", factors).withColumn("cpue_index", index).drop("intercept")
+def standardised_index(
+    qualified: DataFrame, factors: Sequence[str] = IndexDesign.factors, whole_fleet: bool = False
+) -> DataFrame:
+    """Each level's effect on log2 CPUE, and the catch rate it gives when all other factors are average.
+
+    With ``whole_fleet`` the same fit is reached in a way that takes any number of vessels.
+    """
+    if whole_fleet and "vessel" in factors:
+        effects = absorbed_effects(qualified, "log_cpue", factors, "vessel")
+    else:
+        effects = factor_effects(qualified, [], "log_cpue", factors)
+    return effects.withColumn("cpue_index", F.pow(2.0, F.col("intercept") + F.col("effect"))).drop("intercept")
 
 
 def yearly_index(effects: DataFrame) -> DataFrame:
     """The year effects of ``standardised_index`` as a series with 95% limits."""
-    margin = F.pow(2.0, NORMAL_95 * F.col("se"))
-    return effects.where(F.col("factor") == "year").select(
-        F.col("level").try_cast("int").alias("year"),
-        "n",
-        "cpue_index",
-        (F.col("cpue_index") / margin).alias("lower"),
-        (F.col("cpue_index") * margin).alias("upper"),
-    )
+    years = effects.where(F.col("factor") == "year")
+    return years.select(F.col("level").try_cast("int").alias("year"), "n", *_with_limits("cpue_index"))
+
+
+def fishing_power(effects: DataFrame) -> DataFrame:
+    """The vessel effects of ``standardised_index`` as multiples of the average vessel's rate, with 95% limits."""
+    vessels = effects.where(F.col("factor") == "vessel").withColumn("power", F.pow(2.0, "effect"))
+    return vessels.select(F.col("level").try_cast("bigint").alias("vessel_id"), "n", *_with_limits("power"))
 
 
 def smoothed_rates(events: DataFrame, period: int = 270, step: int = 10) -> DataFrame:
@@ -126,13 +138,19 @@ def cpue_standardised_index(
 
     Takes any of ``IndexDesign``.
     """
-    workspace, design = Workspace(spark, out), IndexDesign(**design)
-    settings = {"source": source, "species": species, **asdict(design)}
-    events = event_records(load(spark, source, "merged_catch"), species)
-    qualified = workspace.save("qualified_events", qualified_events(events, design), settings)
-    effects = workspace.save("cpue_effects", standardised_index(qualified, design.factors), settings)
-    workspace.report(Report("cpue_index", yearly_index(effects), ["year"]))
-    return effects
+    return _saved_effects(Workspace(spark, out), source, species, IndexDesign(**design))
+
+
+@job
+def vessel_fishing_power(
+    spark: SparkSession, source: str, out: str | None = None, species: str = DEFAULT_SPECIES, **design: object
+) -> DataFrame:
+    """Standardise catch rates over the whole fleet, write its yearly index, and give each vessel's relative power.
+
+    Takes any of ``IndexDesign``, in which a vessel here needs no least share of the catch.
+    """
+    design = IndexDesign(**{"min_vessel_share": 0, **design})
+    return fishing_power(_saved_effects(Workspace(spark, out), source, species, design))
 
 
 @job
@@ -149,5 +167,20 @@ def cpue_annual_means(spark: SparkSession, source: str, species: str = DEFAULT_S
     return annual_rates(event_records(load(spark, source, "merged_catch"), species))
 
 
+def _saved_effects(workspace: Workspace, source: str, species: str, design: IndexDesign) -> DataFrame:
+    settings = {"source": source, "species": species, **asdict(design)}
+    events = event_records(load(workspace.spark, source, "merged_catch"), species)
+    qualified = workspace.save("qualified_events", qualified_events(events, design), settings)
+    whole_fleet = design.min_vessel_share < 1 / CORE_FLEET_VESSELS
+    effects = workspace.save("cpue_effects", standardised_index(qualified, design.factors, whole_fleet), settings)
+    workspace.report(Report("cpue_index", yearly_index(effects), ["year"]))
+    return effects
+
+
+def _with_limits(name: str) -> list[Column]:
+    value, margin = F.col(name), F.pow(2.0, NORMAL_95 * F.col("se"))
+    return [value, (value / margin).alias("lower"), (value * margin).alias("upper")]
+
+
 def _timed_tows(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_date").isNotNull() & (F.col("gear_no") == BOTTOM_TRAWL) & has_usable_effort())
