@@ -18,6 +18,7 @@ from shoalmark.sources import materialize
 
 RING_KEY = ("polygon_id", "ring_no")
 CELLS_PER_DEGREE = 16
+STRETCH_POSITIONS = 65_536
 
 # Rounding can put a point just outside its grid row. This fraction of a row is more than enough.
 ROW_MARGIN = 1e-6
@@ -28,14 +29,26 @@ def layer(polygons: DataFrame, name: str) -> DataFrame:
     return polygons.where(F.col("layer") == name)
 
 
-def ring_edges(vertices: DataFrame) -> DataFrame:
-    """Add to each vertex the next one of its ring (next_x, next_y) and the ring's first (first_x, first_y)."""
-    ring = Window.partitionBy(*RING_KEY).orderBy("pos", "x", "y")
-    return vertices.withColumns(
-        {
-            **{f"first_{axis}": F.first(axis).over(ring) for axis in "xy"},
-            **{f"next_{axis}": F.coalesce(F.lead(axis).over(ring), F.first(axis).over(ring)) for axis in "xy"},
-        }
+def ring_edges(vertices: DataFrame, stretch: int = STRETCH_POSITIONS) -> DataFrame:
+    """Add to each vertex the next one of its ring (next_x, next_y) and the ring's first (first_x, first_y).
+
+    A ring is put in order in stretches of so many positions, each by its own task. Only their first
+    vertices meet, to tell every stretch where the ring goes on, so a ring may be of any length.
+    """
+    vertex, stretch_key = F.struct("pos", "x", "y"), [*RING_KEY, "_stretch"]
+    placed = vertices.withColumn("_stretch", F.floor(F.col("pos") / stretch))
+    along = Window.partitionBy(*RING_KEY).orderBy("_stretch")
+    onward = (
+        placed.groupBy(*stretch_key)
+        .agg(F.min(vertex).alias("_head"))
+        .select(*stretch_key, F.first("_head").over(along).alias("_first"), F.lead("_head").over(along).alias("_next"))
+    )
+    within = Window.partitionBy(*stretch_key).orderBy("pos", "x", "y")
+    return (
+        placed.join(onward, stretch_key)
+        .withColumn("_next", F.coalesce(F.lead(vertex).over(within), "_next", "_first"))
+        .withColumns({f"{end}_{axis}": F.col(f"_{end}.{axis}") for end in ("first", "next") for axis in "xy"})
+        .drop("_stretch", "_first", "_next")
     )
 
 

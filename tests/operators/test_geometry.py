@@ -1,5 +1,5 @@
 import math
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -138,3 +138,24 @@ def test_overlay_dissolves_every_polygon_exactly(spark, vertices):
     assert areas[1] == pytest.approx([-(0.75**2) - 0.5**2 + 0.25**2, 4])
     assert areas[2] == pytest.approx([2])
     assert areas[3] == pytest.approx([ring_area(POLYGONS[3][0])])
+
+
+@pytest.mark.parametrize("stretch", [1, 25])
+def test_edges_are_the_same_however_a_ring_is_cut_into_stretches(vertices, as_if_large, stretch):
+    edges = records(ring_edges(vertices.withColumn("pos", F.col("pos") - 20), stretch))
+    found = [(e["polygon_id"], *((e[f"{end}x"], e[f"{end}y"]) for end in ("", "next_", "first_"))) for e in edges]
+    rings = [(key, ring) for key, rings in POLYGONS.items() for ring in rings]
+    assert sorted(found) == sorted((key, *edge, ring[0]) for key, ring in rings for edge in pairwise([*ring, ring[0]]))
+
+
+def test_a_ring_of_millions_of_vertices_spreads_over_tasks(spark, as_if_large):
+    count = 2_000_000
+    angle = 2 * math.pi * F.col("id") / count
+    # The outline of the square from (-131, 50) to (-129, 52).
+    reach = F.greatest(F.abs(F.cos(angle)), F.abs(F.sin(angle)))
+    place = {"pos": F.col("id"), "x": F.cos(angle) / reach - 130, "y": F.sin(angle) / reach + 51}
+    ring = spark.range(count).selectExpr("id", "1 AS polygon_id", "1 AS ring_no", "false AS is_hole").withColumns(place)
+    (measures,) = records(ring_measures(ring).select("n_vertices", "area_km2", "centre_x", "centre_y"))
+    assert list(measures.values()) == pytest.approx([count, box_km2(-131, 50, -129, 52), -130, 51], rel=1e-9)
+    by_task = ring_edges(ring).groupBy(F.spark_partition_id()).agg(F.count("next_x").alias("edges"))
+    assert max(row["edges"] for row in records(by_task)) < count / 3
