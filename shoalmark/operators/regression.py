@@ -28,6 +28,15 @@ def log_trend(log_slope: Column, years: Column, base: float = 2.0) -> dict[str,
     return {"annual_change": F.pow(base, log_slope) - 1, "total_change": F.pow(base, log_slope * years) - 1}
 
 
+def corrected_aic(sse: Column, n: Column, parameters: int) -> Column:
+    """Akaike's criterion for a least-squares fit with normal errors, corrected for small samples.
+
+    The error variance counts as one more parameter. It is null for a perfect fit or too few rows.
+    """
+    estimated = parameters + 1
+    return n * (F.log(2 * np.pi * sse / n) + 1) + 2 * estimated * n / positive(n - estimated - 1)
+
+
 def line_fit(y: ColumnOrName, x: ColumnOrName) -> Column:
     """Aggregate: the line y = a + b x over complete pairs, as a struct of n, a, b, mean_x, sxx, syy and sse.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoalmark.functions.numbers import finite, positive, ratio
 from shoalmark.operators.curves import Curve, curve_points, fit_curves, parameter_grid
 from shoalmark.operators.quantiles import INTERVAL, exact_quantiles
+from shoalmark.operators.regression import corrected_aic
 from shoalmark.operators.reshape import expand
 from shoalmark.plans.biology.specimens import SPECIES_SEX, length_cm, load_fish, reliably_aged, subdivided
 from shoalmark.registry import job
@@ -107,10 +108,15 @@ def growth_fish(
 
 
 def fit_growth(fish: DataFrame, curve: Curve, by: Sequence[str] = ()) -> DataFrame:
-    """The least-squares parameters of a growth curve per species and sex, with the root mean squared error."""
+    """The least-squares parameters of a growth curve per species and sex, with its ``rmse`` and ``aicc``.
+
+    Of two curves for the same fish, that with the lower ``aicc`` is better supported.
+    """
     keys = [*SPECIES_SEX, *by]
     fits = fit_curves(curve_points(fish, keys, "age", "length_cm"), keys, curve, MIN_FISH, MIN_AGES)
-    return fits.select(*keys, "n", *curve.bounds, F.sqrt(F.col("sse") / F.col("n")).alias("rmse"))
+    sse, n = F.col("sse"), F.col("n")
+    scores = F.sqrt(sse / n).alias("rmse"), corrected_aic(sse, n, len(curve.bounds)).alias("aicc")
+    return fits.select(*keys, n, *curve.bounds, *scores)
 
 
 def length_at_age() -> Column:
@@ -181,7 +187,7 @@ def growth_curve_fit(
         Report("growth_curves", fits, keys),
         Report("length_at_age", predicted.select(*keys, "age", "length_cm"), [*keys, "age"]),
     )
-    return fits
+    return fits.drop("aicc")
 
 
 @job
@@ -196,7 +202,7 @@ def general_growth_fit(
     """Fit a flexible four-parameter growth curve, anchored at ages 5 and 80, by species and sex."""
     fits = fit_growth(growth_fish(*load_fish(spark, source), ages, lengths_cm, by), GENERAL_CURVE, by)
     published = Workspace(spark, out).publish("general_growth", with_landmarks(fits), [*SPECIES_SEX, *by])
-    return published.select(*fits.columns)
+    return published.select(*fits.columns).drop("aicc")
 
 
 @job

@@ -169,3 +169,18 @@ def test_maturity_odds_exist_only_where_the_classes_overlap(spark):
     design = np.column_stack([np.ones(n), age, mm / 10])
     assert n_mature == outcomes["overlap"].sum()
     assert design.T @ (outcomes["overlap"] - 1 / (1 + np.exp(-design @ beta))) == pytest.approx(np.zeros(3), abs=1e-6)
+
+
+def test_aicc_prefers_the_general_curve_only_where_growth_needs_it(spark):
+    ages = np.repeat(np.arange(5, 45), 2)
+    curves = {"plain": von_bertalanffy(ages, 50, 0.1, -1), "sigmoid": general_curve(ages, 0.2, 0.2, 5, 60)}
+    noise = np.resize([-0.5, 0.5], len(ages))
+    rows = [(code, 2, int(age), cm) for code, lengths in curves.items() for age, cm in zip(ages, lengths + noise)]
+    fish = table(spark, "species_code string, sex int, age int, length_cm double", rows)
+    simple, general = (
+        keyed(growth.fit_growth(fish, curve), "species_code", value="aicc")
+        for curve in (growth.VON_BERTALANFFY, growth.GENERAL_CURVE)
+    )
+    deviance = 80 * (np.log(2 * np.pi * 0.25) + 1)
+    assert (simple["plain"], general["plain"]) == pytest.approx((deviance + 8 + 40 / 75, deviance + 10 + 60 / 74))
+    assert general["sigmoid"] < simple["sigmoid"] - 10
