@@ -118,6 +118,12 @@ def design_precision(allocation: DataFrame) -> DataFrame:
     return allocation.groupBy("survey_id").agg(biomass.alias("biomass_t"), *summaries)
 
 
+def species_moments(spark: SparkSession, source: str, species: str, group: str) -> DataFrame:
+    """The ``stratum_moments`` of a source for one species of a group."""
+    sets, strata, species_codes = load_all(spark, source, "survey_sets", "survey_strata", "species_codes")
+    return stratum_moments(sets, strata, species_codes.where(in_group(group) & (F.col("species_code") == species)))
+
+
 @job
 def survey_catch_matrix(spark: SparkSession, source: str, group: str = "rockfish") -> DataFrame:
     """List every usable tow against every species of a group, with explicit zeros and swept-area density."""
@@ -149,7 +155,7 @@ def survey_tow_allocation(
     preference: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """Allocate a budget of tows among each survey's strata, for one species of a group, and predict the precision."""
-    allocation = allocate_tows(_species_moments(spark, source, species, group), budget, preference)
+    allocation = allocate_tows(species_moments(spark, source, species, group), budget, preference)
     return allocation.select("stratum_id", "survey_id", "sigma", "n_proportional", "n_optimal", "cv_optimal")
 
 
@@ -158,7 +164,7 @@ def survey_design_precision(
     spark: SparkSession, source: str, species: str = DEFAULT_SPECIES, budget: int = 100, group: str = "rockfish"
 ) -> DataFrame:
     """Compare each survey's precision as it was fished with what a budget of tows would give if better spread."""
-    return design_precision(allocate_tows(_species_moments(spark, source, species, group), budget))
+    return design_precision(allocate_tows(species_moments(spark, source, species, group), budget))
 
 
 @job
@@ -169,11 +175,6 @@ def survey_bycatch_composition(spark: SparkSession, source: str, species: str =
     return accompanying_catch(entries.withColumn("kg", or_zero("weight_kg")), ["set_id"], species_codes, species)
 
 
-def _species_moments(spark: SparkSession, source: str, species: str, group: str) -> DataFrame:
-    sets, strata, species_codes = load_all(spark, source, "survey_sets", "survey_strata", "species_codes")
-    return stratum_moments(sets, strata, species_codes.where(in_group(group) & (F.col("species_code") == species)))
-
-
 def _swept_tows(sets: DataFrame) -> DataFrame:
     steamed = or_else(positive("speed_kmh"), STANDARD_SPEED_KMH) * minutes_crossed("start_time", "end_time") / 60
     return sets.where(is_usable_tow(CONFIRMED_USABLE)).select(
