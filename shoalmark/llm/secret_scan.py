@@ -19,6 +19,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         valid=lambda value: F.length(value) >= 8,
+        whole=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
@@ -47,8 +48,22 @@ def find_secrets(
     meet it. A rule without mandatory trigrams runs on all. Pass a saved ``index`` of these documents,
     from ``build_index``, to try new rules without indexing again.
 
-    Null and empty texts hold no secrets. Spans of different kinds may overlap. A repeated row counts once.
+    Null and empty texts hold no secrets. Spans of different kinds may overlap. A repeated row counts once,
+    and an id with several texts has the spans of each.
     """
+    return _verified(documents, rules, index).select("doc_id", "kind", "start", "end")
+
+
+def mask_secrets(documents: DataFrame, rules: Sequence[Rule] = SECRET_RULES, mask: str = "<SECRET>") -> DataFrame:
+    """All rows and columns, with the value of every secret in ``text`` replaced by ``mask``.
+
+    The name to which a secret is assigned stays, as does a null text. Each text of an id is masked on its own.
+    """
+    values = _verified(documents, rules).select("doc_id", "version", F.col("value_start").alias("start"), "end")
+    return mask_spans(documents.where(F.col("doc_id").isNotNull()), materialize(values), mask)
+
+
+def _verified(documents: DataFrame, rules: Sequence[Rule], index: DataFrame | None = None) -> DataFrame:
     texts = texts_of(documents)
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     if queries:
@@ -56,10 +71,4 @@ def find_secrets(
             index = build_index(texts, set().union(*(query.trigrams() for query in queries.values())))
         candidates = materialize(find_candidates(index, queries))
         texts = texts.withColumn("block", block_of_document()).join(candidates, "block", "left")
-    return locate(texts, rules, {kind: is_candidate(kind) for kind in queries}).select("doc_id", "kind", "start", "end")
-
-
-def mask_secrets(documents: DataFrame, rules: Sequence[Rule] = SECRET_RULES, mask: str = "<SECRET>") -> DataFrame:
-    """All rows and columns, with every secret in ``text`` replaced by ``mask``. A null text stays null."""
-    identified = documents.where(F.col("doc_id").isNotNull())
-    return mask_spans(identified, materialize(find_secrets(documents, rules)), mask)
+    return locate(texts, rules, {kind: is_candidate(kind) for kind in queries})

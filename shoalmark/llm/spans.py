@@ -8,22 +8,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalmark.functions.search import once
+
 
 @dataclass(frozen=True)
 class Rule:
     """A kind of span: the leftmost non-overlapping matches of a pattern that never matches empty text.
 
-    The span is the capturing ``group``, which must end where the match ends. A match whose span fails
-    ``valid`` is dropped, and its text is not searched again.
+    The *value* is the capturing ``group``, which must end where the match ends. It is also the span,
+    unless that is the ``whole`` match. A match whose value fails ``valid`` is dropped, and its text is
+    not searched again.
     """
 
     kind: str
     pattern: str
     group: int = 0
     valid: Callable[[Column], Column] | None = None
+    whole: bool = False
 
     def accepts(self, value: Column) -> Column:
-        """Whether the text of a span passes the rule's test."""
+        """Whether a value passes the rule's test."""
         return F.lit(True) if self.valid is None else self.valid(value)
 
     def occurs_in(self, text: Column) -> Column:
@@ -36,6 +40,7 @@ def locate(
 ) -> DataFrame:
     """A row per span: ``doc_id``, ``kind``, ``start`` and exclusive ``end`` in code points, and its ``value``.
 
+    The value begins at ``value_start``. A hash of the text, its ``version``, tells apart the texts of one id.
     ``only`` restricts a kind to the rows that meet a condition. ``before`` and ``after`` hold up to
     ``context`` characters around the match, as far as its neighbours. A repeated row is read once.
 
@@ -55,22 +60,23 @@ def locate(
         .distinct()
         .withColumn("end", F.sum("advance").over(so_far))
         .where("valid")
-        .select("doc_id", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before", "after")
+        .withColumns({"start": F.col("end") - F.col("width"), "value_start": F.col("end") - F.length("value")})
+        .select("doc_id", "version", "kind", "start", "value_start", "end", "value", "before", "after")
     )
 
 
 def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
     """Replace each stretch of overlapping spans by ``mask``, and correct ``n_chars`` if there is such a column.
 
-    Places count in the text with invalid UTF-8 repaired, as it is searched. Other columns, and rows without
-    spans, are unchanged.
+    Spans name their text by ``doc_id`` and ``version``, as those of ``locate`` do. Places count in the text
+    with invalid UTF-8 repaired, as it is searched. Other columns, and rows without spans, are unchanged.
     """
-    ordered = Window.partitionBy("doc_id").orderBy("start", "end")
+    ordered = Window.partitionBy("doc_id", "version").orderBy("start", "end")
     reached = F.coalesce(F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     gap = F.when(F.col("start") >= F.col("reached"), F.struct("reached", "start"))
     cuts = (
-        spans.select("doc_id", "start", "end", reached.alias("reached"))
-        .groupBy("doc_id")
+        spans.select("doc_id", "version", "start", "end", reached.alias("reached"))
+        .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("last_end"))
     )
     text = F.col("repaired")
@@ -79,9 +85,10 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
     changed = F.col("document").withField("text", F.col("masked"))
     if "n_chars" in documents.columns:
         changed = changed.withField("n_chars", F.length("masked").cast(documents.schema["n_chars"].dataType))
+    same_text = F.expr("document.doc_id = cut.doc_id AND xxhash64(make_valid_utf8(document.text)) = cut.version")
     return (
         documents.select(F.struct("*").alias("document"))
-        .join(cuts.select(F.struct("*").alias("cut")), F.col("document.doc_id") == F.col("cut.doc_id"), "left")
+        .join(cuts.select(F.struct("*").alias("cut")), same_text, "left")
         .withColumn("repaired", F.make_valid_utf8("document.text"))
         .withColumn("masked", masked)
         .select(F.when(F.col("masked").isNull(), F.col("document")).otherwise(changed).alias("document"))
@@ -99,6 +106,7 @@ def _matches(rule: Rule, text: Column, context: int) -> Column:
                 F.lit(rule.kind).alias("kind"),
                 place.alias("place"),
                 (F.length(gap) + F.length(match)).alias("advance"),
+                F.length(match if rule.whole else value).alias("width"),
                 value.alias("value"),
                 rule.accepts(value).alias("valid"),
                 F.right(gap, F.lit(context)).alias("before"),
@@ -110,11 +118,6 @@ def _matches(rule: Rule, text: Column, context: int) -> Column:
     def take_apart(matches: Column) -> Column:
         values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
         parts = F.struct(matches.alias("matches"), values.alias("values"), F.split(text, rule.pattern).alias("gaps"))
-        return F.when(F.size(matches) > 0, _with(parts, describe))
-
-    return _with(F.regexp_extract_all(text, F.lit(rule.pattern), 0), take_apart)
-
+        return F.when(F.size(matches) > 0, once(parts, describe))
 
-def _with(value: Column, function: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly expression once, however often the function refers to it."""
-    return F.transform(F.array(value), function)[0]
+    return once(F.regexp_extract_all(text, F.lit(rule.pattern), 0), take_apart)

@@ -25,7 +25,7 @@ def meets(query, text):
 
 
 def by_brute_force(text):
-    assigned = [found.span(2) for found in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(found[2]) >= 8]
+    assigned = [found.span() for found in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(found[2]) >= 8]
     access = [found.span() for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 16]
     hexadecimal = [found.span() for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 32]
     kinds = {"assign": assigned, "access": access, "hex": hexadecimal}
@@ -69,6 +69,13 @@ def test_report_matches_plain_regular_expressions(spark, tmp_path):
     assert keyed(report, "doc_id") == {n: {"doc_id": n, **by_brute_force(text or "")} for n, text in enumerate(texts)}
 
 
+def test_each_text_of_an_id_is_scanned_and_masked_on_its_own(spark):
+    documents = corpus(spark, [(1, 'token = "abcdefgh"'), (1, "nothing to hide here"), (1, "my passwd:12345678.")])
+    assert sorted(map(tuple, find_secrets(documents).collect())) == [(1, "assign", 0, 17), (1, "assign", 3, 19)]
+    masked = sorted(row.text for row in mask_secrets(documents, mask="#").collect())
+    assert masked == ["my passwd:#", "nothing to hide here", 'token = "#"']
+
+
 def test_known_formats_are_found(spark):
     examples = {
         "github": "ghp_" + "X" * 36,
