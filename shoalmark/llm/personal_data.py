@@ -3,7 +3,9 @@
 Bootstrapping works on a graph. Its *instances* are the different identifier-like strings of the
 corpus, and its *patterns* the words that stand before or around them. Instances of a known format
 are the seeds. A pattern is as trustworthy as its instances are on average, and an instance as its best
-trusted pattern. Everything is done with DataFrame functions.
+trusted pattern. Words that stand everywhere, like "the", meet seeds by chance, so a pattern takes part
+only if it is *telling*: far likelier to stand at an identifier than words are in general.
+Everything is done with DataFrame functions.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from shoalmark.sources import Saver, materialize, working_tables
 DISCOVERED_KIND = "context"
 CONTEXT_CHARACTERS = 48
 
+# Letters and digits, with any punctuation between them that an identifier may have.
+WORD = r"[\p{L}\p{N}]++(?:[._%+@/-]++[\p{L}\p{N}]++)*+"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -58,11 +63,13 @@ IDENTIFIER = Rule(
 class Bootstrap:
     """A pattern is trusted from ``confidence`` on. Its score counts ``doubt`` unknown instances besides its own,
     so that a few lucky ones prove nothing. Discoveries lie at most ``steps`` patterns from a seed, against drift.
+    A pattern is telling if its rarest word has ``association`` times the usual odds of standing at an identifier.
     """
 
     confidence: float = 0.7
     doubt: float = 2.0
     steps: int = 4
+    association: float = 10.0
 
 
 def find_personal_data(
@@ -72,7 +79,8 @@ def find_personal_data(
 
     Matches of the rules have confidence 1. Discovered identifiers have the kind ``context`` and are
     reported wherever they occur, also outside the context that revealed them. Null and empty texts hold
-    nothing. Spans of different kinds may overlap. Repeated rows and copied texts add no evidence.
+    nothing. Spans of different kinds may overlap. Repeated rows and copied texts add no instances to a
+    pattern. An id with several texts has the spans of each.
     """
     everything = [*rules, IDENTIFIER]
     # The two costly patterns try every word, so texts without the characters that they need are spared.
@@ -81,8 +89,10 @@ def find_personal_data(
     mentions = spans.where(F.col("kind") == IDENTIFIER.kind).withColumnRenamed("value", "instance")
     is_seed = reduce(operator.or_, (rule.occurs_in(F.col("instance")) for rule in rules))
     with working_tables(documents.sparkSession) as save:
-        graph = mentions.select("instance", is_seed.alias("is_seed"), _patterns().alias("patterns"))
-        graph = save(graph.select("instance", "is_seed", F.explode("patterns").alias("pattern")).distinct())
+        contexts = mentions.select("instance", is_seed.alias("is_seed"), _patterns().alias("patterns"))
+        contexts = save(contexts.select("instance", "is_seed", F.explode("patterns").alias("pattern")))
+        telling = _telling(contexts, save(_word_counts(documents)), mentions.count(), bootstrap.association)
+        graph = save(contexts.distinct().join(splittable(telling), "pattern", "left_semi"))
         discovered = materialize(_discover(graph, bootstrap, save))
 
     known = spans.where(F.col("kind") != IDENTIFIER.kind).withColumn("confidence", F.lit(1.0))
@@ -104,6 +114,29 @@ def _patterns() -> Column:
     )
 
 
+def _words(text: str) -> Column:
+    return F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)).alias("word")
+
+
+def _word_counts(documents: DataFrame) -> DataFrame:
+    return texts_of(documents).select(_words("text")).groupBy("word").count()
+
+
+def _telling(contexts: DataFrame, word_counts: DataFrame, n_mentions: int, association: float) -> DataFrame:
+    """The telling patterns. One that is all punctuation has no word to be judged by, and is not among them."""
+    other_words = max((word_counts.agg(F.sum("count")).first()[0] or 0) - n_mentions, 1)
+    mentions, elsewhere = F.col("mentions"), F.col("rarest") - F.col("mentions")
+    return (
+        contexts.groupBy("pattern")
+        .agg(F.count("*").alias("mentions"))
+        .select("*", _words("pattern"))
+        .join(word_counts, "word")
+        .groupBy("pattern", "mentions")
+        .agg(F.min("count").alias("rarest"))
+        .where(mentions >= association * n_mentions / other_words * elsewhere)
+    )
+
+
 def _discover(graph: DataFrame, bootstrap: Bootstrap, save: Saver) -> DataFrame:
     """Score patterns and instances in turn until they settle, and return the ``confidence`` of each new ``instance``.
 

@@ -98,5 +98,39 @@ def test_scores_settle_however_many_passes_it_takes(spark):
     assert found == pytest.approx(expected, abs=2e-6)
 
 
+def test_a_word_that_stands_everywhere_is_no_pattern(spark):
+    texts = [f"{cue} user{n}@example.com" for cue in ("contact", "the", "|") for n in range(30)]
+    texts += ["contact AB-123456", "the 1234567890", "| 987654321"]
+    texts += [prose(seed, 100).replace(" ", " the ") for seed in range(20)]
+    documents = corpus(spark, list(enumerate(texts)))
+
+    def discovered(**settings):
+        spans = find_personal_data(documents, bootstrap=Bootstrap(**settings)).where("kind = 'context'")
+        return {texts[row["doc_id"]][row["start"] : row["end"]] for row in records(spans)}
+
+    assert discovered(association=0) == {"AB-123456", "1234567890"}
+    assert discovered() == {"AB-123456"}
+
+
+def test_scores_equal_a_plain_iteration_on_a_random_graph(spark):
+    generator = random.Random(2)
+    seeds, unknown = [f"user{n}@example.com" for n in range(40)], [f"id-{n:05}" for n in range(40)]
+    graph = {
+        f"cue{letter}": generator.sample(seeds, generator.randint(0, 35)) + generator.sample(unknown, 6)
+        for letter in "abcdefghijklmn"
+    }
+    known = dict.fromkeys(seeds, 1.0)
+    for _ in range(100):
+        for instances in graph.values():
+            score = sum(known.get(instance, 0) for instance in instances) / (len(instances) + 2)
+            known |= {instance: max(score, known.get(instance, 0)) for instance in instances if score >= 0.7}
+    expected = {instance: known[instance] for instance in unknown if instance in known}
+
+    texts = [f"{cue} {instance}" for cue, instances in graph.items() for instance in instances]
+    spans = records(find_personal_data(corpus(spark, list(enumerate(texts)))).where("kind = 'context'"))
+    found = {texts[row["doc_id"]][row["start"] : row["end"]]: row["confidence"] for row in spans}
+    assert 10 < len(expected) < 38 and found == pytest.approx(expected, abs=2e-6)
+
+
 def test_empty_table(spark):
     assert records(find_personal_data(corpus(spark, []))) == []
