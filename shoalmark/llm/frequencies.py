@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 from shoalmark.llm.batches import binary_column, flat_bytes, run_starts, scramble
 
-REQUEST_SCHEMA = "asker long, counter long, keys binary, counts binary"
+# A hash travels whole, in two parts. Its top bytes hardly change along a sorted list, and are packed like counts.
+LOW_BYTES = 6
+LOW_BITS = np.uint64(8 * LOW_BYTES)
+
+REQUEST_SCHEMA = "asker long, counter long, lows binary, tops binary, counts binary"
 ANSWER_SCHEMA = "asker long, counter long, totals binary"
 
 
@@ -31,11 +35,6 @@ class Census:
     askers: int
     fan_out: int = 16_384
 
-    @property
-    def key_bytes(self) -> int:
-        """Five bytes tell the million or so hashes of one counter apart; a relay needs them whole."""
-        return 5 if self.askers <= self.fan_out else 8
-
     def ask(self, asker: int, hashes: np.ndarray, counts: np.ndarray, within: int = 0) -> pa.Table:
         """The requests for an asker's ascending, different hashes. A relay asks ``within`` its own counter's range."""
         counters = min(self.askers, self.fan_out)
@@ -45,7 +44,8 @@ class Census:
             {
                 "asker": np.full(len(bounds) - 1, asker),
                 "counter": within * counters + counter[bounds[:-1]],
-                "keys": binary_column(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.key_bytes], bounds),
+                "lows": binary_column(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :LOW_BYTES], bounds),
+                "tops": _pack(hashes >> LOW_BITS, bounds),
                 "counts": _pack(counts, bounds),
             }
         )
@@ -76,14 +76,14 @@ class Census:
 
     def _merge(self, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The requests' different keys as fresh hashes, their summed counts, and each entry's place among them."""
-        keys = flat_bytes(asked["keys"])[0].reshape(-1, self.key_bytes)
-        padded = np.zeros((len(keys), 8), np.uint8)
-        padded[:, : self.key_bytes] = keys
-        hashes, places = np.unique(scramble(padded.view("<u8").ravel()), return_inverse=True)
+        tops = _unpack(asked["tops"]).astype(np.uint64) << LOW_BITS
+        lows = np.zeros((len(tops), 8), np.uint8)
+        lows[:, :LOW_BYTES] = flat_bytes(asked["lows"])[0].reshape(-1, LOW_BYTES)
+        hashes, places = np.unique(scramble(tops | lows.view("<u8").ravel()), return_inverse=True)
         return hashes, np.bincount(places, _unpack(asked["counts"])), places
 
     def _reply(self, asked: pa.Table, totals: np.ndarray) -> pa.Table:
-        bounds = flat_bytes(asked["keys"])[1] // self.key_bytes
+        bounds = flat_bytes(asked["lows"])[1] // LOW_BYTES
         return asked.select(["asker", "counter"]).append_column("totals", _pack(totals, bounds))
 
 

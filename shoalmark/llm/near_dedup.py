@@ -4,7 +4,8 @@ Documents that agree in a band of their signatures share a *bucket*. A bucket ca
 corpus, so its pairs are never listed. Instead, documents are dealt into *blocks* of bounded size,
 similar ones together. A task verifies a *tile*, a block with a bounded number of *visitors*, and returns
 a spanning forest. First every block is visited by the pivots of its buckets, which connects most families.
-Then the buckets that still span several classes are settled exactly, by visits of their outsiders.
+Then the buckets that still span several classes are settled exactly, by visits of their outsiders. Where
+those are many, as among pages of one template, they visit only the blocks that share one of their rare shingles.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from shoalmark.sources import Saver, materialize, release_shuffles, working_tabl
 # Keeps a pair that lies exactly on the threshold from being lost to rounding.
 ROUNDING = 1e-9
 
+# A bucket is crowded if visits of all its outsiders to all its blocks would come to more than this per member.
+VISITS_PER_MEMBER = 2
+
 
 @dataclass(frozen=True)
 class NearSearch:
@@ -61,7 +65,7 @@ def find_near_copies(documents: DataFrame, search: NearSearch = NearSearch()) ->
         originals = vectors.groupBy("digest").agg(F.min("doc_id").alias("node"))
         nodes = save(vectors.join(splittable(originals), "digest").select("doc_id", "node"))
         signed = save(_signatures(vectors, search).join(nodes.where("doc_id = node"), "doc_id", "left_semi"))
-        roots = _link(signed, vectors.select("digest", "shingles", "weights").dropDuplicates(["digest"]), search, save)
+        roots = _link(signed, vectors, search, save)
         classes = nodes.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("class_id"))
         classes = materialize(classes)
     release_shuffles(spark)
@@ -115,8 +119,7 @@ def _link(signed: DataFrame, vectors: DataFrame, search: NearSearch, save: Saver
     tiles = save(_tiles(unlinked, pivot_visits, search.block_bytes, visited_only=False))
     roots = connected_components(_verify(tiles, vectors, search), save)
 
-    outsiders = save(_outsiders(save(_labelled(members, roots))))
-    other_visits = save(_visits(outsiders, members).subtract(pivot_visits))
+    other_visits = save(_settling_visits(save(_labelled(members, roots)), vectors, search, save).subtract(pivot_visits))
     if not other_visits.count():
         return roots
     tiles = save(_tiles(_labelled(blocked, roots), other_visits, search.block_bytes, visited_only=True))
@@ -124,6 +127,35 @@ def _link(signed: DataFrame, vectors: DataFrame, search: NearSearch, save: Saver
     return connected_components(roots.unionByName(links), save) if links.count() else roots
 
 
+def _settling_visits(members: DataFrame, vectors: DataFrame, search: NearSearch, save: Saver) -> DataFrame:
+    """Visits by which all similar members of a bucket meet that are still in different classes."""
+    outsiders = save(_outsiders(members))
+    spans = members.groupBy("bucket").agg(F.count("*").alias("members"), F.count_distinct("block").alias("blocks"))
+    costs = outsiders.groupBy("bucket").count().join(spans, "bucket")
+    crowded = save(costs.where(F.col("count") > VISITS_PER_MEMBER * F.col("members") / F.col("blocks")))
+    visits = _visits(outsiders.join(crowded, "bucket", "left_anti"), members)
+    if not crowded.count():
+        return visits
+    crowd = members.join(crowded, "bucket", "left_semi").select("doc_id", "block", "label").distinct()
+    holders = save(_by_rare_shingle(crowd.join(vectors, "doc_id"), search.threshold - ROUNDING))
+    return visits.union(_visits(_outsiders(holders), holders))
+
+
+def _by_rare_shingle(documents: DataFrame, threshold: float) -> DataFrame:
+    """List each document under every shingle that can be the rarest which it shares with a similar one.
+
+    Two documents have at most the ``onward`` weight of that shingle in common, and need a share
+    threshold / (1 + threshold) of both their totals. So even the lightest holder may be too heavy.
+    """
+    entries = documents.select("doc_id", "block", "label", "total", F.inline("rare"))
+    lightest = entries.groupBy("shingle").agg(F.min("total").alias("lightest"))
+    return (
+        entries.join(splittable(lightest), "shingle")
+        .where(F.col("onward") >= threshold / (1 + threshold) * (F.col("total") + F.col("lightest")))
+        .select(F.col("shingle").alias("bucket"), "doc_id", "block", "label")
+    )
+
+
 def _deal_into_blocks(signed: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
     """Put the documents with the same best pivot into one block, or into as many as their size needs."""
     families = members.groupBy("doc_id").agg(F.min("pivot")["doc_id"].alias("family"))
@@ -172,7 +204,8 @@ def _verify(tiles: DataFrame, vectors: DataFrame, search: NearSearch) -> DataFra
         nodes, roots = links[:, links[0] != links[1]]
         return pa.table({"node": nodes, "root": roots})
 
-    return tiles.join(vectors, "digest").groupBy("block", "part").applyInArrow(verify, "node long, root long")
+    different = vectors.select("digest", "shingles", "weights").dropDuplicates(["digest"])
+    return tiles.join(different, "digest").groupBy("block", "part").applyInArrow(verify, "node long, root long")
 
 
 def _merge_similar(tile: pa.Table, search: NearSearch) -> np.ndarray:

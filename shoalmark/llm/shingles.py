@@ -15,12 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.llm.batches import binary_column, flat_bytes, offsets_of, ranges, run_starts, scramble
+from shoalmark.llm.batches import binary_column, flat_bytes, list_column, offsets_of, ranges, run_starts, scramble
 from shoalmark.llm.frequencies import REQUEST_SCHEMA, Census, totals_of
 
 # What a document weighs in a chunk besides its text, so that empty ones are spread out too.
 ROW_BYTES = 64
-VECTOR_SCHEMA = "doc_id long, shingles binary, weights binary, shared double"
+VECTOR_SCHEMA = """
+    doc_id long, shingles binary, weights binary, total double, shared double,
+    rare array<struct<shingle: long, onward: float>>
+"""
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,9 @@ def shingle_vectors(texts: DataFrame, words: int, chunk_bytes: int, least_shared
     a common shingle at half the weight of a unique one at least: a large family of near copies makes its
     own shingles common, and a steeper scale would hide just those families.
 
-    ``shared`` is the part of the weight that other documents hold too. Rows below ``least_shared`` drop.
+    ``shared`` is the part of the ``total`` weight that other documents hold too. Rows below ``least_shared``
+    drop. ``rare`` lists the shared shingles from the rarest on, each with the weight of it and all
+    commoner ones, for as long as that ``onward`` weight is ``least_shared`` of the total.
     """
     total, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + ROW_BYTES)).first()
     census = Census(askers=max(1, math.ceil((size or 0) / chunk_bytes)))
@@ -52,7 +57,7 @@ def shingle_vectors(texts: DataFrame, words: int, chunk_bytes: int, least_shared
         return census.ask(chunk["chunk"][0].as_py(), shingles[starts], np.diff(starts, append=len(shingles)))
 
     def weigh(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        vectors = _weigh(_occurrences(chunk, words), answered, total)
+        vectors = _weigh(_occurrences(chunk, words), answered, total, least_shared)
         return vectors.filter(pc.greater_equal(vectors["shared"], least_shared))
 
     # Both passes over the chunks read this one shuffle.
@@ -62,22 +67,37 @@ def shingle_vectors(texts: DataFrame, words: int, chunk_bytes: int, least_shared
     return chunks.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(weigh, VECTOR_SCHEMA)
 
 
-def _weigh(found: Occurrences, answered: pa.Table, total: int) -> pa.Table:
+def _weigh(found: Occurrences, answered: pa.Table, total: int, least_shared: float) -> pa.Table:
     holders = np.diff(run_starts(found.shingles), append=len(found.shingles))
     frequencies = np.repeat(totals_of(answered), holders)
     weights = (found.counts * (2 - np.log(frequencies) / math.log(max(total, 2)))).astype(np.float32)
     by_document = np.argsort(found.rows.astype(np.min_scalar_type(len(found.doc_ids))), kind="stable")
-    offsets = offsets_of(np.bincount(found.rows))
+    offsets, totals = offsets_of(np.bincount(found.rows)), np.bincount(found.rows, weights)
     return pa.table(
         {
             "doc_id": found.doc_ids,
             "shingles": binary_column(found.shingles[by_document], offsets),
             "weights": binary_column(weights[by_document], offsets),
-            "shared": np.bincount(found.rows, weights * (frequencies > 1)) / np.bincount(found.rows, weights),
+            "total": totals,
+            "shared": np.bincount(found.rows, weights * (frequencies > 1)) / totals,
+            "rare": _rare_shingles(found, frequencies, weights, least_shared * totals),
         }
     )
 
 
+def _rare_shingles(found: Occurrences, frequencies: np.ndarray, weights: np.ndarray, least: np.ndarray) -> pa.Array:
+    # The sort is stable, so equally rare shingles stay in the order of their hashes in every document.
+    shared = np.flatnonzero(frequencies > 1)
+    order = shared[np.lexsort((frequencies[shared], found.rows[shared]))]
+    rows, through = found.rows[order], np.cumsum(weights[order], dtype=np.float64)
+    onward = through[np.cumsum(np.bincount(rows))[rows] - 1] - through + weights[order]
+    listed = onward >= least[rows]
+    rounded_up = np.nextafter(onward[listed].astype(np.float32), np.float32(np.inf))
+    shingles = found.shingles[order[listed]].view(np.int64)
+    entries = pa.StructArray.from_arrays([shingles, rounded_up], ["shingle", "onward"])
+    return list_column(entries, offsets_of(np.bincount(rows[listed], minlength=len(least))))
+
+
 def _occurrences(chunk: pa.Table, words: int) -> Occurrences:
     # Both passes must see the same text for an id, in whatever order the rows arrive.
     order = pc.sort_indices(chunk, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()

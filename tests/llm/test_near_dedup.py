@@ -9,10 +9,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from shoalmark.llm import near_dedup
 from shoalmark.llm.batches import texts_of
 from shoalmark.llm.components import connected_components
 from shoalmark.llm.frequencies import Census
 from shoalmark.llm.near_dedup import NearSearch, drop_near_copies, find_near_copies
+from shoalmark.llm.queries import near_duplicates
 from shoalmark.llm.shingles import shingle_vectors
 from shoalmark.llm.weighted_sampling import WeightedSampler
 from shoalmark.sources import working_tables
@@ -79,6 +81,34 @@ def test_classes_match_brute_force_when_families_span_many_blocks(spark):
     assert all(row["kept"] == (doc_id == row["class_id"]) for doc_id, row in found.items())
 
 
+def templated_pages(count):
+    """Pages that have 150 words in common, some more with one other page, and one of their own."""
+    own = [f"{prose(1000 + n // 2, 12 + n // 2 % 2 * 13)} page{n}" for n in range(count)]
+    return list(enumerate(f"{prose(7, 150)} {words}" for words in own))
+
+
+def test_pages_of_one_template_find_their_partners_in_few_visits(spark, monkeypatch):
+    rows, seats, verify = templated_pages(600), [], near_dedup._verify
+    monkeypatch.setattr(near_dedup, "_verify", lambda tiles, *rest: seats.append(tiles.count()) or verify(tiles, *rest))
+    found = keyed(find_near_copies(corpus(spark, rows), NearSearch(block_bytes=30_000)), "doc_id", value="class_id")
+    assert found == {doc_id: doc_id - doc_id % 2 for doc_id, _ in rows}
+    # There are over 40 blocks, and nearly every page shares a bucket with a member of each.
+    assert seats[-1] < 4 * len(rows)
+
+
+def test_report_finds_nearly_all_pairs_at_the_threshold_and_no_others(spark, tmp_path):
+    originals = [prose(seed, 130 + seed % 30) for seed in range(300)]
+    rows = list(enumerate([*originals, *(edited(text, seed, 3) for seed, text in enumerate(originals))]))
+    vectors = tf_idf(rows)
+    pairs = [(vectors[n], vectors[300 + n]) for n in range(300)]
+    similarity = {n: (a & b).total() / (a | b).total() for n, (a, b) in enumerate(pairs)}
+    linked = {n for n, value in similarity.items() if value >= 0.8}
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row["class_id"] for row in records(near_duplicates(spark, str(tmp_path))) if not row["kept"]}
+    assert sum(similarity[n] < 0.82 for n in linked) > 100 and len(linked) < 280
+    assert found <= linked and len(found) >= 0.99 * len(linked)
+
+
 def test_long_texts_are_compared_whole_and_repeated_rows_stay_once(spark):
     long = prose(5, 30_000)
     rows = [(1, long), (2, edited(long, 1, 100)), (3, long[:100_000] + prose(6, 15_000))]
