@@ -47,11 +47,8 @@ class CosineSearch:
 
     @property
     def visitor_margin(self) -> float:
-        """The same for the borders within a visited cell, where the bound is a whole link.
-
-        A link is seldom far from two borders at once, so the reach applies a second time.
-        """
-        return 2 * self.reach * self.margin
+        """The same reach for the borders within a visited cell, where the bound is a whole link."""
+        return 2 * self.margin
 
     def is_central(self, vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
         """Whether each vector lies within half a link of its centroid, and so is linked to all others that do."""

@@ -1,31 +1,31 @@
 """Pack tokenised documents into training sequences with little padding.
 
 ``cut_documents`` makes pieces, ``place_pieces`` assigns them to sequences by a plan fitted to the
-histogram of their lengths, and ``assemble_sequences`` joins their ids. Ids are stored as
+histogram of their exact lengths, and ``assemble_sequences`` joins their ids. Ids are stored as
 little-endian unsigned 32-bit integers in a binary column.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmark.llm.batches import binary_column, offsets_of, ranges, sliced, texts_of
 from shoalmark.llm.packing_plan import Combination, plan_packs
 from shoalmark.llm.tokens import TextEncoder
+from shoalmark.operators.joins import broadcast_if_small
 from shoalmark.operators.ordering import number_rows
 from shoalmark.sources import materialize
 
 BATCH_BYTES = 6 << 20
-SLOT_SCHEMA = pa.schema(
-    [(name, pa.int64()) for name in ("length_class", "first_rank", "last_rank", "first_sequence", "place")]
-)
+ID_BYTES = 4
+SLOT_COLUMNS = ("length", "first_rank", "last_rank", "per_pack", "first_position", "pack_tokens")
 
 
 def cut_documents(documents: DataFrame, vocabulary: str | Path, window: int, end_id: int) -> DataFrame:
@@ -60,35 +60,45 @@ def cut_documents(documents: DataFrame, vocabulary: str | Path, window: int, end
     return texts_of(documents).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def place_pieces(pieces: DataFrame, window: int, depth: int = 3, classes: int = 256) -> DataFrame:
-    """Add the ``sequence_id`` of each piece, counted from 0, and its gapless ``offset`` there.
+def place_pieces(
+    pieces: DataFrame, window: int, depth: int = 3, digest: Callable[[Column], Column] = lambda ids: ids
+) -> DataFrame:
+    """Add to the pieces of ``cut_documents`` a ``sequence_id``, counted from 0, and their gapless ``offset`` there.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``; other columns are carried
-    along. Lengths are rounded up into ``classes`` even steps, and the plan combines up to ``depth`` of
-    them. Pieces of one class take its slots in the order of their ids, so the result is repeatable.
+    The plan combines up to ``depth`` lengths into *packs*; beyond a window of 8,192 a depth of 2 keeps it
+    small. The few packs that fall short of a window are laid end to end, and a piece that then crosses
+    into the next sequence is cut there. So only the last sequence has any padding.
+
+    Pieces of one length take its places in the order of their ids, which makes the result repeatable.
+    Other columns are carried along. A ``digest`` of the ids, such as a checksum, travels in their stead.
     """
-    classes = min(classes, window)
-    rows = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("piece"),
-            F.expr(f"(CAST(length AS bigint) * {classes:d} + {window - 1:d}) div {window:d}").alias("length_class"),
-        )
-    )
-    histogram = np.zeros(classes + 1, np.int64)
-    for length_class, count in rows.groupBy("length_class").count().limit(classes + 1).collect():
-        if length_class not in range(1, classes + 1):
+    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id()))
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in stored.groupBy("length").count().limit(window + 1).collect():
+        if length not in range(1, window + 1):
             raise ValueError(f"Every piece must have a length from 1 to {window}")
-        histogram[length_class] = count
-
-    # Every combination of the plan uses up a class or is one of the fitted ones, so the slots are bounded.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_packs(histogram, depth))))
-    ranked = number_rows(rows, ["length_class"], ["piece.doc_id", "piece.start"], "rank")
-    offset = F.expr("sum(piece.length) OVER (PARTITION BY sequence_id ORDER BY place) - piece.length")
-    return (
-        ranked.join(slots, "length_class")
+        histogram[length] = count
+
+    plan = plan_packs(histogram, depth)
+    # Every combination of the plan is a fitted one or helps to use up a length, so the slots are bounded.
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
+    ranked = number_rows(stored.select("_piece", "doc_id", "start", "length"), ["length"], ["doc_id", "start"], "rank")
+    position = F.expr("first_position + turn div per_pack * pack_tokens + turn % per_pack * length")
+    places = materialize(
+        ranked.join(slots, "length")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-        .withColumn("sequence_id", F.col("first_sequence") + F.col("rank") - F.col("first_rank"))
-        .select("piece.*", "sequence_id", offset.alias("offset"))
+        .withColumn("turn", F.col("rank") - F.col("first_rank"))
+        .withColumn("_position", position)
+        .select("_piece", "_position", (F.col("_position") % window + F.col("length") > window).alias("_crosses"))
+    )
+    whole = stored.withColumn("ids", digest(F.col("ids"))).join(places.where("NOT _crosses"), "_piece")
+    loose = [length for combination in plan if sum(combination) < window for length in combination] or [0]
+    may_cross = stored.where(F.col("length").between(min(loose), max(loose)))
+    crossing = may_cross.join(broadcast_if_small(materialize(places.where("_crosses"))), "_piece")
+    return (
+        whole.unionByName(_halves(crossing, window).withColumn("ids", digest(F.col("ids"))))
+        .withColumns({"sequence_id": F.expr(f"_position div {window:d}"), "offset": F.col("_position") % window})
+        .drop("_piece", "_position", "_crosses")
     )
 
 
@@ -100,17 +110,29 @@ def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("filled"))
     missing = F.when(F.bit_count("filled") == 1, 0).otherwise(window - F.col("filled")).cast("int")
-    padding = F.substring(F.lit(np.full(window, pad_id, "<u4").tobytes()), F.lit(1), 4 * missing)
+    padding = F.substring(F.lit(np.full(window, pad_id, "<u4").tobytes()), F.lit(1), ID_BYTES * missing)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     return sequences.select("sequence_id", F.col("pieces.length").alias("lengths"), F.concat(ids, padding).alias("ids"))
 
 
 def _slots(plan: dict[Combination, int]) -> pa.Table:
-    """For each place in each combination, the ranks of the pieces that take it in consecutive sequences."""
-    slots, used, first_sequence = [], Counter(), 0
+    """For each length of each combination: the ranks of its pieces, and where they lie with all packs end to end."""
+    slots, used, laid = [], Counter(), 0
     for combination, repeats in plan.items():
-        for place, length_class in enumerate(combination):
-            slots.append((length_class, used[length_class] + 1, used[length_class] + repeats, first_sequence, place))
-            used[length_class] += repeats
-        first_sequence += repeats
-    return pa.Table.from_pylist([dict(zip(SLOT_SCHEMA.names, slot)) for slot in slots], SLOT_SCHEMA)
+        position = laid
+        for length, count in Counter(combination).items():
+            slots.append((length, used[length] + 1, used[length] + repeats * count, count, position, sum(combination)))
+            used[length] += repeats * count
+            position += length * count
+        laid += repeats * sum(combination)
+    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(SLOT_COLUMNS)).T), SLOT_COLUMNS)
+
+
+def _halves(crossing: DataFrame, window: int) -> DataFrame:
+    """The part of each piece that ends one sequence, and the part that starts the next."""
+    room, skipped = window - F.col("_position") % window, F.col("_skipped")
+    length = F.when(skipped == 0, room).otherwise(F.col("length") - room)
+    moved = {name: F.col(name) + skipped for name in ("start", "_position")}
+    ids = F.substring("ids", ID_BYTES * skipped + 1, ID_BYTES * length)
+    halves = crossing.withColumn("_skipped", F.explode(F.array(F.lit(0), room)))
+    return halves.withColumns({**moved, "length": length, "ids": ids}).drop("_skipped")

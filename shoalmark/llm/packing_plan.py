@@ -7,82 +7,91 @@ window, not on the number of documents. Lengths are whole numbers from 1 to the
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 
+from shoalmark.llm.batches import ranges
+
 Combination = tuple[int, ...]
 
+# The fit is done when no combination's lengths fall short by this share of the largest count,
+# or when a refit removes less than that share of the squared error.
+TOLERANCE = 1e-7
+NEGLIGIBLE_GAIN = 1e-3
+
+# A refit tries so many new combinations per length, and takes the more steps the fewer it has in all.
+TRIALS_PER_LENGTH = 2
+STEPS_BY_SIZE = 1 << 18
+
 
 def plan_packs(histogram: np.ndarray, depth: int) -> dict[Combination, int]:
     """Repeat counts of combinations that use every item exactly once; ``histogram[n]`` items have length n.
 
     The last index of the histogram is the capacity. Combinations of up to ``depth`` lengths that fill
     it exactly are fitted to the histogram and rounded, and the items left over are packed greedily.
+    The combinations that fill the capacity come first.
     """
     capacity = len(histogram) - 1
-    combinations = list(filling_combinations(capacity, depth))
-    lengths = np.array([combination + (0,) * (depth - len(combination)) for combination in combinations])
+    lengths = filling_combinations(np.flatnonzero(histogram), capacity, depth)
     repeats = fit_repeats(lengths, histogram)
 
     left, plan = histogram.copy(), Counter()
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats >= 0.5)]:
-        plan[combinations[index]] += _take(left, combinations[index], int(repeats[index] + 0.5))
+        combination = tuple(filter(None, lengths[index].tolist()))
+        plan[combination] += _take(left, combination, int(repeats[index] + 0.5))
     while left.any():
         combination = _greedy_combination(left)
         plan[combination] += _take(left, combination, int(left.max()))
-    return dict(+plan)
+    return dict(sorted((+plan).items(), key=lambda entry: sum(entry[0]) < capacity))
 
 
-def filling_combinations(total: int, depth: int, longest: int | None = None) -> Iterator[Combination]:
-    """Every way to write ``total`` as at most ``depth`` lengths in descending order."""
-    for length in range(min(total, longest or total), (total - 1) // depth, -1):
-        if length == total:
-            yield (length,)
-        else:
-            for rest in filling_combinations(total - length, depth - 1, length):
-                yield (length, *rest)
+def filling_combinations(lengths: np.ndarray, total: int, depth: int) -> np.ndarray:
+    """Every way to make ``total`` of at most ``depth`` of the ascending lengths: descending rows, padded with zeros."""
+    choices, rows = np.append(0, lengths), np.zeros((1, 0), np.int64)
+    room = latest = np.array([total])
+    for places in range(depth, 0, -1):
+        first = np.searchsorted(choices, room / places)
+        counts = np.maximum(np.searchsorted(choices, np.minimum(room, latest), "right") - first, 0)
+        latest = choices[ranges(first, counts)]
+        rows, room = np.column_stack([np.repeat(rows, counts, axis=0), latest]), np.repeat(room, counts) - latest
+    return rows
 
 
 def fit_repeats(lengths: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """The non-negative repeats of the combinations whose lengths come closest to the histogram in squares.
+    """The non-negative repeats of the ``filling_combinations`` whose lengths come closest to the histogram in squares.
 
-    Each row of ``lengths`` is a combination, padded with zeros. The method is Lawson and Hanson's
-    active set; the matrix is only built for the combinations in use, at most one per length.
+    Few of the combinations are ever needed. Those in use are joined by a spread of others whose lengths
+    are still short, and refitted, until none is worth adding.
     """
-    target = histogram[1:] / max(histogram.max(), 1)
-    active, values = np.zeros(0, np.int64), np.zeros(0)
-    columns, residual = np.zeros((len(target), 0)), target
-    while True:
-        gains = np.append(0, residual)[lengths].sum(axis=1)
-        best = gains.argmax()
-        if gains[best] < 1e-7:
-            break
-        column = np.bincount(lengths[best], minlength=len(histogram))[1:]
-        active, columns = np.append(active, best), np.column_stack([columns, column])
-        values = _feasible_fit(columns, target, np.append(values, 0))
-        active, columns, values = active[values > 0], columns[:, values > 0], values[values > 0]
-        before, residual = residual @ residual, target - columns @ values
-        if residual @ residual >= before:
+    scale, generator = max(histogram.max(), 1), np.random.default_rng(0)
+    repeats, shortfall, error = np.zeros(len(lengths)), np.append(0, histogram[1:]) / scale, np.inf
+    while shortfall @ shortfall < (1 - NEGLIGIBLE_GAIN) * error:
+        error, gains = shortfall @ shortfall, sum(shortfall[place] for place in lengths.T)
+        if not (np.where(repeats > 0, np.abs(gains), gains) > TOLERANCE).any():
             break
-    repeats = np.zeros(len(lengths))
-    repeats[active] = values * histogram.max()
-    return repeats
+        # The very best ones all lean on the same few lengths, so the trials are drawn from all that gain.
+        trials = generator.permutation(np.flatnonzero(gains > 0))[: TRIALS_PER_LENGTH * len(histogram)]
+        active = np.union1d(np.flatnonzero(repeats), np.append(trials, gains.argmax()))
+        repeats[active], shortfall = _refit(lengths[active].T.copy(), repeats[active], histogram / scale)
+    return repeats * scale
+
+
+def _refit(lengths: np.ndarray, repeats: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take accelerated projected gradient steps, and return the repeats with what each length is still short of."""
+
+    def uses(counts: np.ndarray) -> np.ndarray:
+        used = sum(np.bincount(place, counts, len(target)) for place in lengths)
+        used[0] = target[0]
+        return used
 
+    def summed(by_length: np.ndarray) -> np.ndarray:
+        return sum(by_length[place] for place in lengths)
 
-def _feasible_fit(columns: np.ndarray, target: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Move towards the unconstrained fit, giving up each column whose value reaches zero on the way."""
-    gram, moments = columns.T @ columns, columns.T @ target
-    free = np.ones(len(values), bool)
-    while True:
-        fit = np.zeros(len(values))
-        fit[free] = np.linalg.solve(gram[np.ix_(free, free)], moments[free])
-        negative = np.flatnonzero(fit < 0)
-        if not len(negative):
-            return fit
-        shares = values[negative] / (values[negative] - fit[negative])
-        values = np.maximum(values + shares.min() * (fit - values), 0)
-        free[negative[shares.argmin()]] = False
+    curvature, ahead = summed(uses(np.ones(len(repeats)))), repeats
+    for step in range(100 + STEPS_BY_SIZE // (100 + len(repeats))):
+        before, repeats = repeats, np.maximum(ahead + summed(target - uses(ahead)) / curvature, 0)
+        ahead = repeats + step / (step + 3) * (repeats - before)
+    return repeats, target - uses(repeats)
 
 
 def _take(left: np.ndarray, combination: Combination, wanted: int) -> int:

@@ -12,19 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmark.llm.batches import texts_of
+from shoalmark.llm.cells import CosineSearch
 from shoalmark.llm.embedding_dedup import find_similar_vectors
 from shoalmark.llm.exact_dedup import find_copies
 from shoalmark.llm.filter_audit import audit_orders, count_failures
 from shoalmark.llm.mixing import cycling_weights, measure_documents, schedule_mix, source_targets
 from shoalmark.llm.near_dedup import find_near_copies
-from shoalmark.llm.packing import cut_documents, place_pieces
+from shoalmark.llm.packing import assemble_sequences, cut_documents, place_pieces
 from shoalmark.llm.personal_data import DISCOVERED_KIND, SEED_RULES, find_personal_data
 from shoalmark.llm.piece_codec import encode_documents
 from shoalmark.llm.quality import score_quality
 from shoalmark.llm.repeated_spans import remove_repeats
 from shoalmark.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from shoalmark.llm.tokens import vocabulary_file
-from shoalmark.llm.url_filter import SiteRule, judge_urls, mine_rules, split_urls
+from shoalmark.llm.url_filter import SiteRule, confirm_rules, judge_urls, mine_rules, split_urls
 from shoalmark.llm.vector_codes import encode_vectors, integer_vectors, train_codebooks
 from shoalmark.operators.joins import broadcast_if_small, join_null_safe, splittable
 from shoalmark.sources import Workspace, load, materialize
@@ -41,7 +42,7 @@ SITE_RULES = (
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
-END_OF_DOCUMENT = 1
+PADDING, END_OF_DOCUMENT = 0, 1
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -49,7 +50,8 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Allow or block every page by its address.
 
     A page is labelled by the curated rule that fits it, or else by the labels of the document whose number
-    ends its path: blocked if that is of low quality or toxic.
+    ends its path: blocked if that is of low quality or toxic. A quarter of the labelled pages is held out
+    to confirm the mined rules.
     """
     urls = materialize(split_urls(load(spark, source, "pages"), SITE_RULES))
     unwanted = F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
@@ -61,7 +63,8 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
         .join(splittable(labels.dropna()), "doc_id")
         .withColumn("verdict", F.when(F.col("unwanted"), "block").otherwise("allow"))
     )
-    return judge_urls(urls, mine_rules(urls.unionByName(by_document.select(urls.columns))))
+    labelled, is_held_out = urls.unionByName(by_document.select(urls.columns)), F.pmod(F.xxhash64("page_id"), 4) == 0
+    return judge_urls(urls, confirm_rules(mine_rules(labelled.where(~is_held_out)), labelled.where(is_held_out)))
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
@@ -89,9 +92,12 @@ def dropout_encodings(spark: SparkSession, source: str, vocabularies: str | None
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
-def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    """Link the embeddings of one label at a cosine of 0.98 or more, and keep one of each group."""
-    return find_similar_vectors(load(spark, source, "embeddings"))
+def embedding_duplicates(spark: SparkSession, source: str, reach: float = CosineSearch.reach) -> DataFrame:
+    """Link the embeddings of one label at a cosine of 0.98 or more, and keep one of each group.
+
+    At a ``reach`` of 1 no link can be missed.
+    """
+    return find_similar_vectors(load(spark, source, "embeddings"), CosineSearch(reach=reach))
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
@@ -162,10 +168,18 @@ def training_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def packing_manifest(documents: DataFrame, vocabularies: str | None = None) -> DataFrame:
     """Pack documents, carrying a checksum of each piece's ids in place of the ids."""
-    vocabulary = vocabulary_file(PACKING_VOCABULARY, vocabularies)
-    pieces = cut_documents(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(checked, SEQUENCE_TOKENS)
+    placed = place_pieces(_pieces(documents, vocabularies), SEQUENCE_TOKENS, digest=F.crc32)
+    checksum = F.col("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def packed_sequences(documents: DataFrame, vocabularies: str | None = None) -> DataFrame:
+    """The padded sequences themselves, as the ``packing_manifest`` of the same documents describes them."""
+    return assemble_sequences(place_pieces(_pieces(documents, vocabularies), SEQUENCE_TOKENS), SEQUENCE_TOKENS, PADDING)
+
+
+def _pieces(documents: DataFrame, vocabularies: str | None) -> DataFrame:
+    return cut_documents(documents, vocabulary_file(PACKING_VOCABULARY, vocabularies), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def _is_held_out() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
@@ -18,6 +18,7 @@ from shoalmark.sources import Saver, materialize, working_tables
 VERDICTS = ("allow", "block")
 RULE_KEY = ["antecedent", "verdict"]
 RULE_SCHEMA = "antecedent array<string>, verdict string, confidence double, support double"
+ITEM_SCHEMA = "token string, item string, pages long"
 # FP-growth may list all 2^n combinations of n items. With longer baskets, a pruned search finds the same rules.
 FP_GROWTH_ITEMS = 12
 
@@ -43,6 +44,18 @@ class Mining:
     confidence: float = 0.8
 
 
+@dataclass(frozen=True)
+class MinedRules:
+    """``rules`` (antecedent, verdict, confidence, support) over the ``items`` (token, item, pages) of addresses.
+
+    Tokens that occur on just the same pages, as those of a template do, are one item and stand in for
+    each other. A rule fits an address that has any token of each item in its antecedent.
+    """
+
+    rules: DataFrame
+    items: DataFrame
+
+
 def split_urls(pages: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
     """The ``page_id``, ``host``, ``path`` and ``tokens`` of each page, with the curated ``rule`` and its ``verdict``.
 
@@ -61,23 +74,21 @@ def split_urls(pages: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFra
     return judged.select("page_id", "host", "path", "tokens", "fit.rule", "fit.verdict")
 
 
-def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Rules (``antecedent``, ``verdict``, ``confidence``, ``support``) from rows of ``tokens`` and ``verdict``.
+def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> MinedRules:
+    """The rules that hold in rows of ``page_id``, ``tokens`` and ``verdict``.
 
-    A rule is pruned if it is no surer than the verdict's overall share, or than the rule with one token
+    A rule is pruned if it is no surer than the verdict's overall share, or than the rule with one item
     less. A repeated row counts once. Rows without a verdict are ignored, and with none left there are no rules.
     """
     spark = labelled.sparkSession
     with working_tables(spark) as save:
-        known = labelled.where(F.col("verdict").isin(*VERDICTS))
-        known = known.select("page_id", F.array_distinct("tokens").alias("tokens"), "verdict").distinct()
-        examples = save(known.select(F.monotonically_increasing_id().alias("example"), "tokens", "verdict"))
+        examples = save(_examples(labelled))
         total, blocked = examples.agg(F.count("*"), _blocked_share()).first()
         least = math.ceil(max(mining.support * total, mining.least_pages))
         if total < least:
-            return spark.createDataFrame([], RULE_SCHEMA)
+            return MinedRules(spark.createDataFrame([], RULE_SCHEMA), spark.createDataFrame([], ITEM_SCHEMA))
 
-        items = save(_items(examples, least))
+        items = materialize(_items(examples, least, save))
         baskets = save(_baskets(examples, items))
         if _longest(baskets, "items") <= FP_GROWTH_ITEMS:
             proposed = save(_rules_by_fp_growth(baskets, least, total, mining.confidence))
@@ -86,18 +97,36 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
         usual = F.when(F.col("verdict") == "block", blocked).otherwise(1 - blocked)
         simplest = proposed.join(_redundant(proposed), RULE_KEY, "left_anti")
-        return materialize(_spell_out(save(simplest.where(F.col("confidence") > usual + 1e-12)), items))
+        return MinedRules(materialize(simplest.where(F.col("confidence") > usual + 1e-12)), items)
+
+
+def confirm_rules(mined: MinedRules, held_out: DataFrame, confidence: float = Mining.confidence) -> MinedRules:
+    """Keep the rules that reach the ``confidence`` again on labelled pages that the mining has not seen.
+
+    Among very many combinations some look sure by chance, and those seldom do so twice.
+    """
+    baskets = _baskets(_examples(held_out), mined.items).groupBy("items", "label").count()
+    right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count"))) / F.sum("count")
+    tried = _matches(baskets, mined).groupBy(*mined.rules.columns).agg(right.alias("right"))
+    return replace(mined, rules=materialize(tried.where(F.col("right") >= confidence).drop("right")))
 
 
-def judge_urls(urls: DataFrame, mined_rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(urls: DataFrame, mined: MinedRules, default: str = "allow") -> DataFrame:
     """Complete the ``verdict`` of each row of ``split_urls``, and add the best ``mined_rule`` and its ``confidence``.
 
     A curated verdict stands. Otherwise the surest mined rule decides, on a tie the better supported one and
     then a block; with no rule at all the ``default`` holds. A repeated row is judged again, alike.
     """
     surest = F.max(F.struct("confidence", "support", "verdict", "antecedent"))
-    best = _matches(urls.select("page_id", "tokens"), mined_rules).groupBy("page_id").agg(surest.alias("best"))
-    return urls.join(best, "page_id", "left").select(
+    baskets = materialize(
+        urls.select("page_id", F.explode("tokens").alias("token"))
+        .join(mined.items, "token")
+        .groupBy("page_id")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+    )
+    # Pages of one template have the same items, and are matched once.
+    best = _matches(baskets.select("items").distinct(), mined).groupBy("items").agg(surest.alias("best"))
+    return urls.join(baskets.join(splittable(best), "items"), "page_id", "left").select(
         "page_id",
         "host",
         "path",
@@ -108,15 +137,26 @@ def judge_urls(urls: DataFrame, mined_rules: DataFrame, default: str = "allow")
     )
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Join each address, without its tokens, to the rules for which it has them all.
+def _matches(baskets: DataFrame, mined: MinedRules) -> DataFrame:
+    """Join each basket to the rules for which it has all ``items``.
 
-    The inverted index lists a rule under each of its tokens, and an address must hit every listing.
+    The inverted index lists a rule under its rarest item only, and the others are checked on the row.
     """
-    index = rules.withColumn("token", F.explode("antecedent"))
-    tokens = urls.withColumn("token", F.explode("tokens")).drop("tokens").distinct()
-    hits = tokens.join(index, "token").groupBy(*tokens.drop("token").columns, *rules.columns).count()
-    return hits.where(F.col("count") == F.size("antecedent"))
+    index = (
+        mined.rules.withColumn("token", F.explode("antecedent"))
+        .join(mined.items, "token")
+        .groupBy(*mined.rules.columns)
+        .agg(F.min(F.struct("pages", "item"))["item"].alias("item"))
+    )
+    listed = baskets.withColumn("item", F.explode("items")).join(splittable(index), "item")
+    return listed.where(F.size(F.array_except("antecedent", "items")) == 0)
+
+
+def _examples(labelled: DataFrame) -> DataFrame:
+    """The different labelled rows, each named by its page and a hash of the rest."""
+    known = labelled.where(F.col("verdict").isin(*VERDICTS))
+    rows = known.select("page_id", F.array_distinct("tokens").alias("tokens"), "verdict").distinct()
+    return rows.select(F.struct("page_id", F.xxhash64("tokens", "verdict")).alias("example"), "tokens", "verdict")
 
 
 def _blocked_share() -> Column:
@@ -141,30 +181,28 @@ def _longest(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(F.size(column))).first()[0] or 0
 
 
-def _items(examples: DataFrame, least: int) -> DataFrame:
-    """Merge the frequent ``tokens`` that occur in the same examples into one ``item``, named after the first.
+def _items(examples: DataFrame, least: int, save: Saver) -> DataFrame:
+    """Merge the frequent tokens that occur in the same examples into one ``item``, named after the first.
 
-    Such tokens can stand in for each other, and a rule with two of them is redundant. Sets of examples are
-    compared by their size and a 128-bit fingerprint, so that none has to be gathered in one task.
+    A rule with two such tokens is redundant. Sets of examples are compared by their size and a 128-bit
+    fingerprint, so that none has to be gathered in one task.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(salt), "example")) for salt in range(2))
-    return (
+    tokens = save(
         examples.select("example", F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.count("*").alias("pages"), F.array(*halves).alias("fingerprint"))
         .where(F.col("pages") >= least)
-        .groupBy("pages", "fingerprint")
-        .agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
-        .select("item", "tokens")
     )
+    names = tokens.groupBy("pages", "fingerprint").agg(F.min("token").alias("item"))
+    return tokens.join(splittable(names), ["pages", "fingerprint"]).select("token", "item", "pages")
 
 
 def _baskets(examples: DataFrame, items: DataFrame) -> DataFrame:
     """The ``label`` and all the sorted ``items`` of each example, which may be none."""
-    members = items.select("item", F.explode("tokens").alias("token"))
     return (
         examples.select("example", F.col("verdict").alias("label"), F.explode_outer("tokens").alias("token"))
-        .join(members, "token", "left")
+        .join(items, "token", "left")
         .groupBy("example", "label")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .drop("example")
@@ -238,23 +276,8 @@ def _less_wrong(rules: DataFrame, shorter_rules: DataFrame) -> DataFrame:
     return gains.where(F.col("count") == F.size("antecedent")).drop("count")
 
 
-def _spell_out(rules: DataFrame, items: DataFrame) -> DataFrame:
-    """Turn each rule over items into a rule for every choice of one token from each item."""
-    spelled = (
-        rules.withColumn("item", F.explode("antecedent"))
-        .join(items, "item")
-        .groupBy(*rules.columns)
-        .agg(F.collect_list("tokens").alias("choices"))
-    )
-    chosen = [f"token_{place}" for place in range(_longest(rules, "antecedent"))]
-    for place, name in enumerate(chosen):
-        spelled = spelled.withColumn(name, F.explode_outer(F.get("choices", place)))
-    antecedent = F.sort_array(F.array_compact(F.array(*chosen).cast("array<string>")))
-    return spelled.select(antecedent.alias("antecedent"), "verdict", "confidence", "support")
-
-
 def _redundant(rules: DataFrame) -> DataFrame:
-    """The rules that one of their tokens makes no surer."""
+    """The rules that one of their items makes no surer."""
     shortened = rules.withColumn("token", F.explode("antecedent")).withColumn(
         "shorter", F.array_remove("antecedent", F.col("token"))
     )

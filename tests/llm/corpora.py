@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import string
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tests.support import table
+from shoalmark.llm.tokens import vocabulary_file
+from tests.support import grouped, table
 
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = ("id", "content", "start", "end", "kind", "kept", "score", "block", "chunk", "range", "ids", "cut")
@@ -35,3 +39,21 @@ def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents from (id, text) rows, in several partitions and with extra columns whose names clash."""
     documents = table(spark, "doc_id long, text string", rows).repartition(3)
     return documents.withColumns({name: F.lit("extra") for name in CLASHING_COLUMNS})
+
+
+def assert_manifest_covers(pieces: list[dict], texts: Mapping[int, str | None]) -> bytes:
+    """Require that the pieces hold every id of the texts once, with no gaps. Returns the ids as they are packed."""
+    tokenizer = Tokenizer.from_file(str(vocabulary_file("word_bpe_49k.json")))
+    by_document, packed = grouped(sorted(pieces, key=lambda piece: piece["start"]), "doc_id"), {}
+    assert set(by_document) == set(texts)
+    for doc_id, own in by_document.items():
+        ids, start = np.array([*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 1], "<u4"), 0
+        for piece in own:
+            part = packed[2048 * piece["sequence_id"] + piece["offset"]] = ids[start : start + piece["length"]]
+            assert (piece["start"], piece["doc_tokens"], piece["ids_crc32"]) == (start, len(ids), zlib.crc32(part))
+            assert 0 < piece["length"] <= 2048 - piece["offset"]
+            start += piece["length"]
+        assert start == len(ids)
+    parts = [packed[position] for position in sorted(packed)]
+    assert len(parts) == len(pieces) and sorted(packed) == np.cumsum([0, *map(len, parts[:-1])]).tolist()
+    return np.concatenate(parts).tobytes()

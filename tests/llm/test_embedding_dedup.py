@@ -9,6 +9,7 @@ import pytest
 from shoalmark.llm.cell_division import divide_full_cells
 from shoalmark.llm.cells import CosineSearch
 from shoalmark.llm.embedding_dedup import find_similar_vectors
+from shoalmark.llm.queries import embedding_duplicates
 from shoalmark.sources import materialize
 from tests.support import keyed, records, table
 
@@ -103,5 +104,13 @@ def test_odd_vectors_link_with_nothing(spark):
     assert found == alone | linked
 
 
+def test_report_links_a_pair_exactly_on_the_threshold_and_none_below(spark, tmp_path):
+    # The second vector has the length 50, so its cosine with the first is 49 / 50.
+    rows = [(1, [1, 0, 0, 0], 0), (2, [49, 9, 3, 3], 0), (3, [1, 0, 0, 0], 1), (4, [49 - 1e-9, 9, 3, 3], 1)]
+    table(spark, SCHEMA, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = keyed(embedding_duplicates(spark, str(tmp_path), reach=1), "vec_id", value="component_id")
+    assert found == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_empty_table(spark):
     assert records(find_similar_vectors(table(spark, SCHEMA, []))) == []

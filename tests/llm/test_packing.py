@@ -1,29 +1,35 @@
 """Least-squares packing plans, and packed sequences."""
 
+import math
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoalmark.llm.packing import assemble_sequences, cut_documents, place_pieces
 from shoalmark.llm.packing_plan import filling_combinations, fit_repeats, plan_packs
+from shoalmark.llm.queries import sequence_packing
 from shoalmark.llm.tokens import TextEncoder, vocabulary_file
-from tests.llm.corpora import corpus, prose
-from tests.support import grouped, keyed, records, table
+from tests.llm.corpora import assert_manifest_covers, corpus, prose
+from tests.support import data_folder, grouped, keyed, query, records, table
 
 ODD_TEXTS = ["", " \n", " It's ΟΔΟΣ é ́x y\x1cz ", "a \x01 b\x01", "x<|endoftext|> 12.5 世界🙂", "z" * 9000]
 
 
 def test_combinations_fill_the_window():
-    assert set(filling_combinations(6, 3)) == {(6,), (5, 1), (4, 2), (3, 3), (4, 1, 1), (3, 2, 1), (2, 2, 2)}
+    found = [tuple(row[row > 0]) for row in filling_combinations(np.arange(1, 7), 6, 3)]
+    assert sorted(found) == sorted([(6,), (5, 1), (4, 2), (3, 3), (4, 1, 1), (3, 2, 1), (2, 2, 2)])
+    assert filling_combinations(np.array([1, 3, 4]), 6, 3).tolist() == [[3, 3, 0], [4, 1, 1]]
 
 
 def test_fit_meets_the_conditions_of_a_least_squares_optimum():
-    lengths = np.array([found + (0,) * (3 - len(found)) for found in filling_combinations(24, 3)])
+    lengths = filling_combinations(np.arange(1, 25), 24, 3)
     histogram = np.append(0, np.random.default_rng(0).integers(0, 900, 24))
     matrix = np.array([np.bincount(row, minlength=25)[1:] for row in lengths]).T
     repeats = fit_repeats(lengths, histogram)
@@ -42,6 +48,27 @@ def test_plan_uses_every_item_once(counts):
     assert [used[length + 1] for length in range(len(counts))] == counts
 
 
+def fewest_packs(lengths, capacity):
+    """The least number of packs, by trying every order in which the items could be filled in."""
+
+    def packs(order):
+        count, room = 0, 0
+        for length in order:
+            count, room = (count, room - length) if length <= room else (count + 1, capacity - length)
+        return count
+
+    return min(map(packs, set(permutations(lengths))))
+
+
+def test_plan_needs_no_more_packs_than_an_exhaustive_search_repeated():
+    generator = np.random.default_rng(1)
+    for _ in range(15):
+        cuts = [sorted(generator.choice(np.arange(1, 30), count, replace=False)) for count in (1, 1, 2)]
+        lengths = [int(part) for places in cuts for part in np.diff([0, *places, 30])]
+        planned = sum(plan_packs(1000 * np.bincount(lengths, minlength=31), 3).values())
+        assert planned <= 1000 * fewest_packs(lengths, 30) + 1
+
+
 def test_plan_finds_a_perfect_packing():
     histogram = np.bincount([11, 5, 4, 7, 7, 6], minlength=21) * 1000
     assert sum(plan_packs(histogram, 3).values()) == 2000
@@ -62,14 +89,18 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
     texts = [None, *ODD_TEXTS, prose(0, 3000), *(prose(seed, 2 + seed % 37) for seed in range(400))]
     rows = [*enumerate(texts), (7, texts[7])]
     pieces = cut_documents(corpus(spark, [*rows, (None, "no id")]), vocabulary, window, end_id=1)
-    placed = place_pieces(pieces, window, classes=64)
+    placed = place_pieces(pieces, window)
     found, tokenizer = records(placed), Tokenizer.from_file(str(vocabulary))
 
     expected = Counter()
     for doc_id, text in rows:
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        expected.update((doc_id, at, len(ids), ids[at : at + window].tobytes()) for at in range(0, len(ids), window))
-    assert Counter((row["doc_id"], row["start"], row["doc_tokens"], row["ids"]) for row in found) == expected
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        expected.update((doc_id, len(ids), *entry) for entry in enumerate(ids))
+    assert expected == Counter(
+        (row["doc_id"], row["doc_tokens"], *entry)
+        for row in found
+        for entry in enumerate(np.frombuffer(row["ids"], "<u4").tolist(), row["start"])
+    )
 
     sequences = keyed(assemble_sequences(placed, window, pad_id=0), "sequence_id", value="ids")
     assert sorted(sequences) == list(range(len(sequences)))
@@ -80,7 +111,26 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
             filled += row["ids"]
         assert len(filled) <= 4 * window
         assert sequences[sequence_id] == (filled if len(filled).bit_count() == 1 else filled.ljust(4 * window, b"\0"))
-    assert sum(row["length"] for row in found) > 0.98 * window * len(sequences)
+    assert len(sequences) == math.ceil(sum(row["length"] for row in found) / window)
+
+
+@pytest.mark.parametrize(
+    "count, shortest, longest, most_cuts", [(30_000, 5, 30, 260), (600, 1100, 1300, 352), (5000, 1, 1200, 50)]
+)
+def test_only_the_last_sequence_is_ever_padded(spark, as_if_large, count, shortest, longest, most_cuts):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, count).tolist()
+    rows = [(doc_id, 0, length, bytes(4 * length)) for doc_id, length in enumerate(lengths)]
+    pieces = table(spark, "doc_id long, start long, length long, ids binary", rows)
+    placed = records(place_pieces(pieces, 2048, digest=F.length))
+    assert all(row["ids"] == 4 * row["length"] for row in placed) and count <= len(placed) <= count + most_cuts
+    filled = [sum(row["length"] for row in rows) for _, rows in sorted(grouped(placed, "sequence_id").items())]
+    assert filled == [2048] * (sum(lengths) // 2048) + [sum(lengths) % 2048]
+
+
+def test_report_holds_every_id_of_the_corpus(spark):
+    folder = data_folder("sf0.01")
+    texts = {row["doc_id"]: row["text"] for row in query(folder, "FROM documents")}
+    assert_manifest_covers(records(sequence_packing(spark, str(folder))), texts)
 
 
 def test_empty_table(spark):

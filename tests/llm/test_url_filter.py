@@ -2,14 +2,22 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoalmark.llm.queries import SITE_RULES, url_verdicts
-from shoalmark.llm.url_filter import judge_urls, mine_rules, split_urls
-from tests.support import data_folder, keyed, query, records, table
+from shoalmark.llm.url_filter import (
+    ITEM_SCHEMA,
+    RULE_SCHEMA,
+    MinedRules,
+    confirm_rules,
+    judge_urls,
+    mine_rules,
+    split_urls,
+)
+from tests.support import data_folder, grouped, keyed, query, records, table
 
 
 def pages(spark, urls):
@@ -17,6 +25,16 @@ def pages(spark, urls):
     return rows.selectExpr("*", "1 AS host", "2 AS verdict", "3 AS tokens")
 
 
+def spelled_out(mined):
+    """A rule for every choice of one token from each item."""
+    tokens = {item: [row["token"] for row in rows] for item, rows in grouped(records(mined.items), "item").items()}
+    return sorted(
+        (sorted(chosen), *measures)
+        for antecedent, *measures in mined.rules.collect()
+        for chosen in product(*map(tokens.get, antecedent))
+    )
+
+
 def by_brute_force(examples):
     matched, right = Counter(), Counter()
     for _, tokens, verdict in examples:
@@ -54,7 +72,7 @@ def test_a_combination_is_blocked_where_its_tokens_alone_are_not(spark):
     paths = ["free/chips", "free/recipes", "free/recipes", "potato/chips", "potato/chips", many_tokens]
     known = split_urls(pages(spark, [(n, f"http://s{n}.example/{paths[n % 6]}") for n in range(180)]))
     rules = mine_rules(known.withColumn("verdict", F.expr("if(page_id % 6 IN (0, 5), 'block', 'allow')")))
-    mined = {" & ".join(row["antecedent"]): row["verdict"] for row in records(rules)}
+    mined = {" & ".join(tokens): verdict for tokens, verdict, *_ in spelled_out(rules)}
     assert {name: verdict for name, verdict in mined.items() if "part" not in name} == {
         "path:chips & path:free": "block",
         "path:potato": "allow",
@@ -73,7 +91,7 @@ def test_a_combination_is_found_among_many_frequent_tokens(spark, further):
     tracking = ["&".join(f"p{place}" for place in range(10 + further * (n // 6))) for n in range(180)]
     known = split_urls(pages(spark, [(n, f"http://s{n}.example/{paths[n % 6]}?{tracking[n]}") for n in range(180)]))
     rules = mine_rules(known.withColumn("verdict", F.expr("if(page_id % 6 IN (0, 5), 'block', 'allow')")))
-    assert {" & ".join(row["antecedent"]): row["verdict"] for row in records(rules)} == {
+    assert {" & ".join(tokens): verdict for tokens, verdict, *_ in spelled_out(rules)} == {
         "path:casino": "block",
         "path:chips & path:free": "block",
         "path:potato": "allow",
@@ -95,12 +113,57 @@ def test_rules_match_a_count_of_all_combinations(spark, width):
     expected = by_brute_force(examples)
     assert (["t1", "t2", "twin_t0"], "block") in [rule[:2] for rule in expected]
     labelled = table(spark, "page_id long, tokens array<string>, verdict string", [*examples, *examples[:20]])
-    assert sorted(map(tuple, mine_rules(labelled).collect())) == expected
+    assert spelled_out(mine_rules(labelled)) == expected
+
+
+def test_three_templates_make_one_rule(spark):
+    def tokens(n):
+        return [f"{template}{place}" for bit, template in enumerate("abc") if n >> bit & 1 for place in range(40)]
+
+    examples = [(n, tokens(n), "block" if n % 8 == 7 else "allow") for n in range(400)]
+    mined = mine_rules(table(spark, "page_id long, tokens array<string>, verdict string", examples))
+    assert list(map(tuple, mined.rules.collect())) == [(["a0", "b0", "c0"], "block", 1, 1 / 8)]
+
+
+def test_the_surest_fitting_rule_decides_with_its_stated_ties(spark, as_if_large):
+    generator, items = random.Random(1), {f"path:t{n}": f"path:t{n % 6}" for n in range(9)}
+    rules = [
+        (list(antecedent), verdict, generator.choice([0.8, 0.9]), generator.choice([0.1, 0.2]))
+        for size in (2, 3)
+        for antecedent in combinations(sorted(set(items.values())), size)
+        for verdict in generator.sample(["allow", "block"], generator.randint(0, 2))
+    ]
+    listed = [(token, item, int(item[-1]) // 2) for token, item in items.items()]
+    mined = MinedRules(table(spark, RULE_SCHEMA, rules), table(spark, ITEM_SCHEMA, listed))
+    paths = [generator.sample(range(12), generator.randint(0, 7)) for _ in range(200)]
+    urls = split_urls(pages(spark, enumerate("http://a/" + "/".join(f"t{n}" for n in path) for path in paths)))
+    for page_id, row in keyed(judge_urls(urls, mined), "page_id").items():
+        own = {items.get(f"path:t{n}") for n in paths[page_id]}
+        fitting = [(sure, support, verdict, wanted) for wanted, verdict, sure, support in rules if own >= set(wanted)]
+        confidence, _, verdict, antecedent = max(fitting, default=(None, None, "allow", []))
+        assert (row["verdict"], row["confidence"]) == (verdict, confidence)
+        assert (row["mined_rule"] or "") == " & ".join(antecedent)
+
+
+def test_a_rule_must_hold_on_unseen_pages_too(spark):
+    rules = table(spark, RULE_SCHEMA, [([token], "block", 1.0, 0.1) for token in ("true", "lucky", "unseen")])
+    mined = MinedRules(rules, table(spark, ITEM_SCHEMA, [(token, token, 10) for token in ("true", "lucky", "unseen")]))
+    rows = [(n, ["true", *["lucky"] * (n < 4)], "block" if n else "allow") for n in range(5)]
+    held_out = table(spark, "page_id long, tokens array<string>, verdict string", [*rows, rows[0], (9, ["true"], None)])
+    assert [row.antecedent for row in confirm_rules(mined, held_out).rules.collect()] == [["true"]]
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None, None), (None, 0, 1)]], ids=["no_labels", "null_labels"])
+def test_without_usable_labels_only_curated_rules_block(spark, tmp_path, labels):
+    urls = [*((n, "http://a.net/1") for n in range(40)), (40, "http://a.com/de/1")]
+    pages(spark, urls).write.parquet(str(tmp_path / "pages.parquet"))
+    table(spark, "doc_id long, quality int, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
+    assert [row.page_id for row in url_verdicts(spark, str(tmp_path)).where("verdict != 'allow'").collect()] == [40]
 
 
 def test_rare_tokens_make_no_rules(spark):
     known = split_urls(pages(spark, [(n, f"http://s{n}") for n in range(20)]))
-    assert records(mine_rules(known.withColumn("verdict", F.lit("block")))) == []
+    assert records(mine_rules(known.withColumn("verdict", F.lit("block"))).rules) == []
 
 
 def test_empty_table(spark):
