@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoalmark.llm.exact_dedup import drop_copies
 from shoalmark.llm.near_dedup import drop_near_copies
 from shoalmark.llm.quality import drop_low_quality
-from shoalmark.llm.queries import packing_manifest, training_labels
+from shoalmark.llm.queries import packed_sequences, packing_manifest, training_labels
 from shoalmark.llm.secret_scan import mask_secrets
-from shoalmark.sources import load, materialize, release_shuffles, working_tables
+from shoalmark.sources import Saver, load, materialize, release_shuffles, working_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +52,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the source's documents, writing each result as Parquet and reading it back."""
-    *filters, (_, last_stage) = STAGES
-    docs = load(spark, sf_dir, "documents")
+    _, last_stage = STAGES[-1]
+    with working_tables(spark) as save:
+        return materialize(last_stage(spark, _cleaned(spark, sf_dir, save), sf_dir))
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, out: str) -> None:
+    """Write, to a new Parquet folder, the padded id sequences whose pieces ``run`` lists."""
     with working_tables(spark) as save:
-        for _, stage in filters:
-            docs = save(stage(spark, docs, sf_dir))
-            release_shuffles(spark)
-        return materialize(last_stage(spark, docs, sf_dir))
+        packed_sequences(_cleaned(spark, sf_dir, save)).write.parquet(out)
+
+
+def _cleaned(spark: SparkSession, sf_dir: str, save: Saver) -> DataFrame:
+    """The documents that reach the last stage."""
+    docs = load(spark, sf_dir, "documents")
+    for _, stage in STAGES[:-1]:
+        docs = save(stage(spark, docs, sf_dir))
+        release_shuffles(spark)
+    return docs
