@@ -90,7 +90,8 @@ def test_report_matches_brute_force_in_any_order_of_arrival(spark, tmp_path, as_
     generator = random.Random(0)
     texts = borderline_texts() * 3 + [prose(4, 70)] * 40
     generator.shuffle(texts)
-    rows = [(number - 5, generator.choice(["web", "web", "books", "", None]), text) for number, text in enumerate(texts)]
+    sources = ["web", "web", "books", "", None]
+    rows = [(number - 5, generator.choice(sources), text) for number, text in enumerate(texts)]
     rows += [*rows[:9], (rows[0][0], "other", rows[0][2]), (rows[1][0], "web", "a second text")]
     labels = [(generator.randrange(120), *generator.choices([0, 1, None], k=2)) for _ in range(90)] + [(None, 1, 1)]
     rows.sort(key=lambda row: -row[0] if arrival == "descending" else generator.random())

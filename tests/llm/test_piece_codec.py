@@ -1,5 +1,7 @@
 """SentencePiece encoding with merge dropout, and decoding."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,10 +10,12 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from shoalmark.llm import piece_codec, piece_merges
+from shoalmark.llm.batches import scramble
 from shoalmark.llm.piece_codec import SPACE_MARK, PieceCodec, decode_documents, encode_documents
+from shoalmark.llm.queries import dropout_encodings
 from shoalmark.llm.tokens import vocabulary_file
 from tests.llm.corpora import corpus, prose
-from tests.support import keyed, records, table
+from tests.support import data_folder, keyed, query, records, table
 
 VOCABULARY = vocabulary_file("piece_bpe_32k.model")
 TEXTS = ["", " ", " " * 41 + "x  ", "a\nb\t\0<s><0x41>", "naïve 世界 🙂𐍈", "a" * 3000, "thethe" * 200, prose(1, 2000)]
@@ -55,6 +59,37 @@ def test_a_merge_is_skipped_at_the_stated_rate(codec):
     assert len(encode(codec, [" ".join("a" * 5000)], 0.2)[0]) / 5000 == pytest.approx(1.2, abs=0.02)
 
 
+def merged_by_search(library, text, key, dropout):
+    """Look through all neighbours for the best piece that its hash does not skip, and merge it, until none is left."""
+    symbols = dict(enumerate((" " + text).replace(" ", SPACE_MARK), start=1))
+
+    def is_offered(place, piece):
+        at_place, of_piece = scramble(np.array([key + place, piece + 1], np.uint64)).tolist()
+        return not library.is_unknown(piece) and at_place * (of_piece | 1) % 2**64 >> 32 >= round(dropout * 2**32)
+
+    while True:
+        joined = [(library.piece_to_id(symbols[a] + symbols[b]), a, b) for a, b in pairwise(symbols)]
+        offers = [(-library.get_score(piece), left, right) for piece, left, right in joined if is_offered(left, piece)]
+        if not offers:
+            return [library.piece_to_id(symbol) for symbol in symbols.values()]
+        _, left, right = min(offers)
+        symbols[left] += symbols.pop(right)
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5])
+def test_dropout_equals_a_search_through_all_neighbours(codec, library, dropout):
+    texts = ["the  information about international organisations", prose(3, 25), "the" * 90]
+    expected = [merged_by_search(library, text, number << 40, dropout) for number, text in enumerate(texts)]
+    assert encode(codec, texts, dropout).to_pylist() == expected != library.encode(texts)
+
+
+def test_report_decodes_to_every_text_of_the_corpus(spark, library):
+    folder = data_folder("sf0.001")
+    found = keyed(dropout_encodings(spark, str(folder)), "doc_id", value="ids")
+    texts = {row["doc_id"]: row["text"] for row in query(folder, "FROM documents")}
+    assert {doc_id: library.decode(ids) for doc_id, ids in found.items()} == texts
+
+
 def test_heap_and_lockstep_agendas_agree(codec, monkeypatch):
     in_step = encode(codec, TEXTS, 0.25)
     monkeypatch.setattr(piece_merges, "LONGEST_IN_STEP", 1)

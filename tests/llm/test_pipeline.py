@@ -1,15 +1,10 @@
 """The whole pipeline. The junk texts and the credential are made up for the test."""
 
-import zlib
-
-import numpy as np
 import pytest
-from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shoalmark.llm.tokens import vocabulary_file
-from tests.llm.corpora import corpus, edited, prose
-from tests.support import keyed, records, table
+from tests.llm.corpora import assert_manifest_covers, corpus, edited, prose
+from tests.support import records, table
 
 
 def write_source(spark, folder, documents, labels):
@@ -26,11 +21,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     labels = [*((doc_id, int(doc_id in clean)) for doc_id in [*clean, *junk]), (202, 1), (None, None)]
     source = write_source(spark, tmp_path, [*clean.items(), *junk.items(), *copies, leak], labels)
 
-    tokenizer, expected = Tokenizer.from_file(str(vocabulary_file("word_bpe_49k.json"))), {}
-    for doc_id, text in (clean | {300: prose(300, 120) + " password=<SECRET>"}).items():
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        expected |= {(doc_id, start): zlib.crc32(ids[start : start + 2048]) for start in range(0, len(ids), 2048)}
-    assert keyed(corpus_pipeline.run(spark, source), "doc_id", "start", value="ids_crc32") == expected
+    kept = clean | {300: prose(300, 120) + " password=<SECRET>"}
+    packed = assert_manifest_covers(records(corpus_pipeline.run(spark, source)), kept)
+    corpus_pipeline.write_sequences(spark, source, str(tmp_path / "out"))
+    sequences = records(spark.read.parquet(str(tmp_path / "out")).orderBy("sequence_id"))
+    assert b"".join(row["ids"] for row in sequences) == packed.ljust(4 * 2048 * len(sequences), b"\0")
 
 
 ODD_ROWS = [

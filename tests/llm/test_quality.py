@@ -42,6 +42,34 @@ def test_fit_recovers_the_weights_behind_noisy_preferences(spark):
     assert weights == pytest.approx(truth, abs=0.08)
 
 
+def test_fit_reaches_the_least_penalised_loss_of_a_fine_grid(spark):
+    generator = np.random.default_rng(1)
+    features, sides = generator.normal(size=(30, 2)) * [1, 3], generator.integers(0, 30, (60, 2))
+    differences = features[sides[:, 0]] - features[sides[:, 1]]
+
+    def loss(weights):
+        ridge = np.square(weights) @ np.square(differences).mean(axis=0) / 2
+        return np.log1p(np.exp(-weights @ differences.T)).sum(axis=-1) + ridge
+
+    weights = fit_preferences(
+        table(spark, "doc_id long, features array<double>", enumerate(features.tolist())),
+        table(spark, "winner_id long, loser_id long", sides.tolist()),
+    )
+    grid = np.stack(np.meshgrid(*[np.linspace(-1, 1, 401)] * 2), axis=-1)
+    assert loss(np.array(weights)) <= loss(grid).min()
+
+
+def test_no_other_cut_costs_less_on_noisy_labels(spark):
+    known = [(doc_id, int((doc_id < 100) != (doc_id % 9 == 0))) for doc_id, _ in GOOD + BAD]
+    scores = keyed(score_quality(corpus(spark, GOOD + BAD), labels(spark, known)), "doc_id")
+
+    def cost(accepts):
+        return sum(7 * (not accepts(scores[doc_id])) if good else 3 * accepts(scores[doc_id]) for doc_id, good in known)
+
+    cuts = [np.floor(256 * row["strength"]) / 256 for row in scores.values()]
+    assert cost(lambda row: row["accepted"]) == min(cost(lambda row: row["strength"] >= cut) for cut in cuts)
+
+
 def test_filter_keeps_prose_with_all_columns(spark):
     extra = [(500, prose(500, 50_000)), GOOD[5]]
     documents = corpus(spark, [*GOOD, *BAD, *extra, (None, "no id")])

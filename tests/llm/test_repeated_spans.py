@@ -1,5 +1,6 @@
 """Suffix arrays, and the removal of repeated passages."""
 
+import hashlib
 import os
 from collections import Counter
 from itertools import groupby
@@ -9,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shoalmark.llm.queries import repeated_passages
 from shoalmark.llm.repeated_spans import RepeatSearch, remove_repeats
 from shoalmark.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from tests.llm.corpora import corpus, edited, prose
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, data_folder, query, records
 
 
 def assert_suffixes_sorted(text: bytes):
@@ -73,3 +75,13 @@ def test_removal_matches_brute_force(spark, search):
 
 def test_empty_table(spark):
     assert records(remove_repeats(corpus(spark, []))) == []
+
+
+def test_report_matches_brute_force_on_a_whole_corpus(spark):
+    folder = data_folder("sf0.001")
+    rows = [tuple(row.values()) for row in query(folder, "SELECT doc_id, text FROM documents")]
+    expected = [
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, n_bytes, spans, kept in map(dict.values, by_brute_force(rows, 400))
+    ]
+    assert sorted(map(tuple, repeated_passages(spark, str(folder)).collect())) == sorted(expected)
