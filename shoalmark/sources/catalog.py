@@ -90,9 +90,10 @@ class Catalog:
 
     def _restore(self) -> None:
         """Enter the newest version of each entry that this session does not know, a view after those that it uses."""
+        waiting = {name: next(self._store.versions(name), (None, None)) for name in self._store.root.names()}
 
         def restore(name: str) -> None:
-            version, manifest = next(self._store.versions(name), (None, None))
+            version, manifest = waiting.pop(name, (None, None))
             if manifest is None or self._kind(name):
                 return
             if "statement" in manifest:
@@ -102,7 +103,7 @@ class Catalog:
             else:
                 self._enter_table(name, version, manifest)
 
-        for name in self._store.root.names():
+        for name in list(waiting):
             restore(name)
 
     def _write_buckets(self, frame: DataFrame, buckets: Buckets, version: Folder) -> None:

@@ -7,7 +7,7 @@ import pytest
 from shoalmark.plans.fishery import catch_rates, effort, grounds, ratios
 from shoalmark.sources import Workspace
 from tests.rows import catch_row
-from tests.support import grouped, keyed, report_rows, table, write_source
+from tests.support import assert_same_rows, data_folder, grouped, keyed, records, report_rows, table, write_source
 
 START = datetime(2000, 6, 1, 8)
 
@@ -139,3 +139,15 @@ def test_ratios_by_fishing_year_without_zeros(spark):
     assert keyed(ratios.record_ratios(catch), "area", "year", value="n_rows") == {("05", 2001): 3, ("TOT", 2001): 3}
     strict = ratios.record_ratios(catch, start_month=4, keep_zeros=False)
     assert keyed(strict, "area", "year", "n_rows", value="ratio") == {("05", 2000, 1): 0.5, ("TOT", 2000, 1): 0.5}
+
+
+def test_the_whole_fleet_has_the_effects_of_a_dense_fit(spark, tmp_path):
+    power = keyed(catch_rates.vessel_fishing_power(spark, str(data_folder("sf0.01")), str(tmp_path)), "vessel_id")
+    workspace = Workspace(spark, str(tmp_path))
+    dense = records(catch_rates.standardised_index(workspace.saved("qualified_events")))
+    assert_same_rows(records(workspace.saved("cpue_effects")), dense)
+    vessels = {int(row["level"]): row for row in dense if row["factor"] == "vessel"}
+    assert len(power) == len(vessels) > 15
+    for vessel_id, row in vessels.items():
+        limits = [2 ** (row["effect"] + side * 1.959964 * row["se"]) for side in (0, -1, 1)]
+        assert list(power[vessel_id].values()) == pytest.approx([vessel_id, row["n"], *limits])
