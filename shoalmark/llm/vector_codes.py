@@ -61,7 +61,10 @@ def train_codebooks(vectors: DataFrame, training: Training = Training()) -> np.n
     Vectors of one id start in the order of their components. All are filled up with zeros to the longest
     one, and on to a whole number of parts. ``vectors`` is read once per round, so pass a saved table.
     """
-    seeds = vectors.select("vec_id", "components").orderBy("vec_id", "components").take(training.entries)
+    # The ids are found first, or every partition would send its own first vectors to the driver.
+    last_id = vectors.select("vec_id").orderBy("vec_id").limit(training.entries).agg(F.max("vec_id")).first()[0]
+    first = vectors.where(F.col("vec_id") <= last_id).select("vec_id", "components")
+    seeds = first.orderBy("vec_id", "components").take(training.entries)
     width = max(1, math.ceil(_checked_length(vectors) / training.parts))
     starts = _cut(pa.array([seed.components for seed in seeds], pa.list_(pa.int64())), training.parts, width)
     codebooks = np.array(starts)
