@@ -6,7 +6,7 @@ import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from shoalmark.sources.folders import Folder
 
 Saver = Callable[[DataFrame], DataFrame]
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -48,6 +50,43 @@ def working_tables(spark: SparkSession) -> Iterator[Saver]:
         yield partial(_save, folder)
 
 
+@contextmanager
+def bucketed_tables(spark: SparkSession, key: str) -> Iterator[Saver]:
+    """Like ``working_tables``, with the rows hashed by an identifier into a bucket per shuffle partition.
+
+    Such a table is joined on ``key`` without being shuffled, and so is saved again. A chain of steps that
+    drop or alter wide rows by their ids therefore moves those rows once, into the first table.
+    """
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    count = min(int(spark.conf.get(name)) for name in limits)
+
+    def save(frame: DataFrame) -> DataFrame:
+        # Spark knows of buckets only in a named table.
+        name = f"shoalmark_work_{uuid.uuid4().hex}"
+        writer = frame.repartition(count, key).write.bucketBy(count, key)
+        writer.saveAsTable(name, "parquet", path=(folder / name).path)
+        names.callback(spark.sql, f"DROP TABLE {name}")
+        return spark.table(name)
+
+    with shared_folder(spark).temporary("shoalmark-work") as folder, ExitStack() as names:
+        yield save
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, executors drop the shuffle files of each query as soon as it ends.
+
+    They would otherwise stay until the driver happens to collect garbage. Local disks then need room
+    for the largest step of a job, and not for all of its steps together.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let executors drop the shuffle files of finished jobs before the next large shuffle starts.
 
