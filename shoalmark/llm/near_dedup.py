@@ -23,7 +23,7 @@ from shoalmark.llm.components import connected_components
 from shoalmark.llm.shingles import shingle_vectors
 from shoalmark.llm.weighted_sampling import WeightedSampler, band_keys
 from shoalmark.operators.joins import splittable
-from shoalmark.sources import Saver, materialize, release_shuffles, working_tables
+from shoalmark.sources import Saver, materialize, shuffles_released, working_tables
 
 # Keeps a pair that lies exactly on the threshold from being lost to rounding.
 ROUNDING = 1e-9
@@ -56,11 +56,10 @@ def find_near_copies(documents: DataFrame, search: NearSearch = NearSearch()) ->
     kept. Null, empty and blank texts form one class. A repeated row is one document and has one result.
     """
     spark, texts = documents.sparkSession, texts_of(documents)
-    with working_tables(spark) as save:
+    with shuffles_released(spark), working_tables(spark) as save:
         # No similarity can exceed the part of a document's weight that it shares with anything at all.
         vectors = shingle_vectors(texts, search.words, search.chunk_bytes, search.threshold - ROUNDING)
         vectors = save(vectors.withColumn("digest", F.unhex(F.sha2(F.concat("shingles", "weights"), 256))))
-        release_shuffles(spark)
 
         originals = vectors.groupBy("digest").agg(F.min("doc_id").alias("node"))
         nodes = save(vectors.join(splittable(originals), "digest").select("doc_id", "node"))
@@ -68,7 +67,6 @@ def find_near_copies(documents: DataFrame, search: NearSearch = NearSearch()) ->
         roots = _link(signed, vectors, search, save)
         classes = nodes.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("class_id"))
         classes = materialize(classes)
-    release_shuffles(spark)
     class_id = F.coalesce("class_id", "doc_id")
     return (
         texts.select("doc_id")

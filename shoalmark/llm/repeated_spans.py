@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shoalmark.llm.batches import flat_bytes, offsets_of, ranges, run_starts, sliced, stretches, texts_of
 from shoalmark.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from shoalmark.operators.joins import splittable
-from shoalmark.sources import Saver, materialize, release_shuffles, working_tables
+from shoalmark.sources import Saver, materialize, shuffles_released, working_tables
 
 SHORTEST_ANCHOR = 48
 SCAN_BYTES = 1 << 16
@@ -54,21 +54,21 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets
     with exclusive ends, and the ``kept`` bytes, which may end or start within a character. All
     occurrences go, overlapping ones and those within one document too. Matches never cross documents.
-    Texts shorter than the window, null and empty ones among them, stay whole. Repeated rows are copies.
+    Texts shorter than the window, null and empty ones among them, stay whole. Repeated rows are copies,
+    and each different text of one id is a document of its own.
     """
     spark = documents.sparkSession
-    contents = texts_of(documents).select("doc_id", F.col("text").cast("binary").alias("content"))
-    passages = contents.select(F.col("doc_id").alias("id"), "content", F.lit(1).cast("long").alias("copies"))
-    with working_tables(spark) as save:
+    name = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    contents = texts_of(documents).select(name.alias("id"), F.col("text").cast("binary").alias("content"))
+    passages = contents.withColumn("copies", F.lit(1).cast("long"))
+    with shuffles_released(spark), working_tables(spark) as save:
         covered = _covered_spans(passages, search, search.anchor_lengths(), save)
-        spans = materialize(
-            covered.groupBy(F.col("id").alias("doc_id")).agg(
-                F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-            )
-        )
-    release_shuffles(spark)
-    return contents.join(spans, "doc_id", "left").mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+        in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+        spans = materialize(covered.groupBy("id").agg(in_order.alias("spans")))
+    return (
+        contents.join(spans, "id", "left")
+        .select("id.doc_id", "content", "spans")
+        .mapInArrow(_cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     )
 
 
@@ -77,7 +77,6 @@ def _covered_spans(passages: DataFrame, search: RepeatSearch, anchor_lengths: li
     anchor_length, *longer_anchors = anchor_lengths
     suspects = save(_suspect_segments(passages, search.window, anchor_length, save))
     variants = save(_distinct_segments(suspects, passages))
-    release_shuffles(passages.sparkSession)
 
     crowded = save(variants.groupBy("anchor").count().where(F.col("count") > search.crowd))
     if longer_anchors and crowded.count():

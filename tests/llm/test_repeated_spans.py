@@ -73,6 +73,12 @@ def test_removal_matches_brute_force(spark, search):
     assert_same_rows(found, list(by_brute_force(rows, search.window)))
 
 
+def test_each_text_of_one_id_is_cut_at_its_own_places(spark):
+    passage = prose(1, 90)
+    rows = [(1, passage + prose(2, 30)), (1, prose(3, 50) + passage), (1, prose(4, 200)), (2, prose(4, 70))]
+    assert_same_rows(records(remove_repeats(corpus(spark, rows))), list(by_brute_force(rows, 400)))
+
+
 def test_empty_table(spark):
     assert records(remove_repeats(corpus(spark, []))) == []
 
