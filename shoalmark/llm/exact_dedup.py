@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmark.llm.batches import texts_of
-from shoalmark.sources import materialize
+from shoalmark.llm.selection import keep_documents, one_row_per_id
+from shoalmark.sources import materialize, shuffles_released
 
 # The characters that do not count when texts are compared.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -71,9 +72,9 @@ def find_copies(documents: DataFrame, ignored: str = WHITE_SPACE, ranges: int |
 
 
 def drop_copies(documents: DataFrame, ignored: str = WHITE_SPACE) -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns."""
-    kept = find_copies(documents, ignored).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(documents.schema)
+    """The rows that ``find_copies`` keeps, with all their columns. An id with several texts keeps its longest."""
+    with shuffles_released(documents.sparkSession):
+        return one_row_per_id(keep_documents(documents, find_copies(documents, ignored)))
 
 
 def _normalised(texts: DataFrame, ignored: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.llm.batches import flat_bytes, list_column, offsets_of, ranges, texts_of
 from shoalmark.llm.components import connected_components
+from shoalmark.llm.selection import keep_documents, one_row_per_id
 from shoalmark.llm.shingles import shingle_vectors
 from shoalmark.llm.weighted_sampling import WeightedSampler, band_keys
 from shoalmark.operators.joins import splittable
@@ -77,9 +78,8 @@ def find_near_copies(documents: DataFrame, search: NearSearch = NearSearch()) ->
 
 
 def drop_near_copies(documents: DataFrame, search: NearSearch = NearSearch()) -> DataFrame:
-    """One row of each class, with all its columns."""
-    kept = find_near_copies(documents, search).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(documents.schema)
+    """One row of each class, with all its columns. An id with several texts keeps its longest."""
+    return one_row_per_id(keep_documents(documents, find_near_copies(documents, search)))
 
 
 def _signatures(vectors: DataFrame, search: NearSearch) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalmark.llm.selection import keep_documents
 from shoalmark.llm.text_features import FEATURES, text_features
 from shoalmark.operators.quantiles import exact_quantiles
 from shoalmark.sources import materialize
@@ -65,8 +66,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, ranking: Ranking = Ra
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
     """The rows that ``score_quality`` accepts, with all their columns."""
-    accepted = score_quality(documents, labels, ranking).where("accepted").select("doc_id")
-    return documents.join(accepted, "doc_id", "left_semi").to(documents.schema)
+    return keep_documents(documents, score_quality(documents, labels, ranking), "accepted")
 
 
 def preference_pairs(labelled: DataFrame, group_size: int = 1000) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.llm.batches import texts_of
 from shoalmark.llm.spans import Rule, locate, mask_spans
-from shoalmark.llm.trigrams import block_of_document, build_index, find_candidates, is_candidate, trigram_query
+from shoalmark.llm.trigrams import build_index, candidate_documents, find_candidates, trigram_query
 from shoalmark.sources import materialize
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -60,7 +60,7 @@ def mask_secrets(documents: DataFrame, rules: Sequence[Rule] = SECRET_RULES, mas
     The name to which a secret is assigned stays, as does a null text. Each text of an id is masked on its own.
     """
     values = _verified(documents, rules).select("doc_id", "version", F.col("value_start").alias("start"), "end")
-    return mask_spans(documents.where(F.col("doc_id").isNotNull()), materialize(values), mask)
+    return mask_spans(documents.where(F.col("doc_id").isNotNull()), values, mask)
 
 
 def _verified(documents: DataFrame, rules: Sequence[Rule], index: DataFrame | None = None) -> DataFrame:
@@ -69,6 +69,5 @@ def _verified(documents: DataFrame, rules: Sequence[Rule], index: DataFrame | No
     if queries:
         if index is None:
             index = build_index(texts, set().union(*(query.trigrams() for query in queries.values())))
-        candidates = materialize(find_candidates(index, queries))
-        texts = texts.withColumn("block", block_of_document()).join(candidates, "block", "left")
-    return locate(texts, rules, {kind: is_candidate(kind) for kind in queries})
+        texts = texts.join(materialize(candidate_documents(find_candidates(index, queries))), "doc_id", "left")
+    return locate(texts, rules, {kind: F.array_contains("meets", kind) for kind in queries})

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmark.functions.search import once
+from shoalmark.sources import materialize
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,9 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
         spans.select("doc_id", "version", "start", "end", reached.alias("reached"))
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("last_end"))
+        # A join on the id alone leaves texts that are bucketed by it in place.
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("version", F.struct("gaps", "last_end")))).alias("cuts"))
     )
     text = F.col("repaired")
     between = F.transform("cut.gaps", lambda gap: F.substr(text, gap["reached"] + 1, gap["start"] - gap["reached"]))
@@ -85,14 +89,16 @@ def mask_spans(documents: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
     changed = F.col("document").withField("text", F.col("masked"))
     if "n_chars" in documents.columns:
         changed = changed.withField("n_chars", F.length("masked").cast(documents.schema["n_chars"].dataType))
-    same_text = F.expr("document.doc_id = cut.doc_id AND xxhash64(make_valid_utf8(document.text)) = cut.version")
+    document = F.when(F.col("masked").isNull(), F.col("document")).otherwise(changed)
     return (
-        documents.select(F.struct("*").alias("document"))
-        .join(cuts.select(F.struct("*").alias("cut")), same_text, "left")
+        documents.select("doc_id", F.struct("*").dropFields("doc_id").alias("document"))
+        .join(materialize(cuts), "doc_id", "left")
         .withColumn("repaired", F.make_valid_utf8("document.text"))
+        .withColumn("cut", F.try_element_at("cuts", F.xxhash64(text)))
         .withColumn("masked", masked)
-        .select(F.when(F.col("masked").isNull(), F.col("document")).otherwise(changed).alias("document"))
-        .select("document.*")
+        .select("doc_id", document.alias("document"))
+        .select("doc_id", "document.*")
+        .to(documents.schema.toNullable())
     )
 
 

@@ -53,7 +53,7 @@ def build_index(texts: DataFrame, only: Collection[str] | None = None) -> DataFr
     trigrams = places.select("doc_id", F.substring("folded", F.col("col"), F.lit(3)).cast("string").alias("trigram"))
     if only is not None:
         trigrams = trigrams.where(F.col("trigram").isin(sorted(only)))
-    return trigrams.groupBy("trigram", block_of_document().alias("block")).agg(
+    return trigrams.groupBy("trigram", F.shiftright("doc_id", 6).alias("block")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(doc_id & 63 AS int))")).alias("bitmap")
     )
 
@@ -75,14 +75,15 @@ def find_candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame
     )
 
 
-def block_of_document() -> Column:
-    """The block that holds a row's ``doc_id``."""
-    return F.shiftright("doc_id", 6)
-
-
-def is_candidate(name: str) -> Column:
-    """Whether a document, joined to the candidates of its block, meets the named query."""
-    return F.getbit(F.col("candidates")[name], F.col("doc_id").bitwiseAND(63).cast("int")) == 1
+def candidate_documents(blocks: DataFrame) -> DataFrame:
+    """The bitmaps of ``find_candidates`` as a row per ``doc_id``, with the names of the queries that it ``meets``."""
+    place = F.col("place")
+    meets = F.map_keys(F.map_filter("candidates", lambda _, bitmap: F.getbit(bitmap, place) == 1))
+    return (
+        blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .select((F.shiftleft("block", 6) + place).alias("doc_id"), meets.alias("meets"))
+        .where(F.size("meets") > 0)
+    )
 
 
 class _Bitmap:

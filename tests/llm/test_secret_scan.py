@@ -12,7 +12,7 @@ from shoalmark.llm.batches import texts_of
 from shoalmark.llm.queries import secret_spans
 from shoalmark.llm.secret_scan import SECRET_RULES, find_secrets, mask_secrets
 from shoalmark.llm.spans import Rule
-from shoalmark.llm.trigrams import build_index, find_candidates, trigram_query
+from shoalmark.llm.trigrams import build_index, candidate_documents, find_candidates, trigram_query
 from tests.llm.corpora import corpus, prose
 from tests.support import keyed, physical_plan, records, table
 
@@ -57,6 +57,7 @@ def test_postings_leave_only_candidates(spark):
     texts = texts_of(corpus(spark, [(0, "AKIA"), (1, "aki"), (63, "kia aki"), (64, "none"), (-1, "makia"), (5, None)]))
     candidates = find_candidates(build_index(texts), {"key": trigram_query("AKIA")})
     assert keyed(candidates, "block", value="candidates") == {0: [("key", 1 - 2**63)], -1: [("key", -(2**63))]}
+    assert keyed(candidate_documents(candidates), "doc_id", value="meets") == dict.fromkeys([-1, 0, 63], ["key"])
 
 
 def test_report_matches_plain_regular_expressions(spark, tmp_path):
