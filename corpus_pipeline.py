@@ -13,7 +13,7 @@ from shoalmark.llm.near_dedup import drop_near_copies
 from shoalmark.llm.quality import drop_low_quality
 from shoalmark.llm.queries import packed_sequences, packing_manifest, training_labels
 from shoalmark.llm.secret_scan import mask_secrets
-from shoalmark.sources import Saver, load, materialize, release_shuffles, working_tables
+from shoalmark.sources import Saver, bucketed_tables, load, materialize, shuffles_released
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,15 +51,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the source's documents, writing each result as Parquet and reading it back."""
+    """Apply the stages to the source's documents, writing each result as Parquet and reading it back.
+
+    The files are bucketed by ``doc_id``, so that no later stage shuffles the texts to apply its decisions.
+    """
     _, last_stage = STAGES[-1]
-    with working_tables(spark) as save:
+    with shuffles_released(spark), bucketed_tables(spark, "doc_id") as save:
         return materialize(last_stage(spark, _cleaned(spark, sf_dir, save), sf_dir))
 
 
 def write_sequences(spark: SparkSession, sf_dir: str, out: str) -> None:
     """Write, to a new Parquet folder, the padded id sequences whose pieces ``run`` lists."""
-    with working_tables(spark) as save:
+    with shuffles_released(spark), bucketed_tables(spark, "doc_id") as save:
         packed_sequences(_cleaned(spark, sf_dir, save)).write.parquet(out)
 
 
@@ -68,5 +71,4 @@ def _cleaned(spark: SparkSession, sf_dir: str, save: Saver) -> DataFrame:
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = save(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
     return docs
