@@ -1,7 +1,7 @@
 """Reading source tables and writing results."""
 
 from shoalmark.sources.catalog import Buckets, Catalog, table_sizes
-from shoalmark.sources.scratch import Saver, bucketed_tables, materialize, release_shuffles, shuffles_released, working_tables
+from shoalmark.sources.scratch import Saver, bucketed_tables, materialize, shuffles_released, working_tables
 from shoalmark.sources.statements import StatementError, run_statement
 from shoalmark.sources.tables import MissingColumnsError, MissingTableError, load, load_all, require_columns
 from shoalmark.sources.workspace import Report, Workspace
@@ -19,7 +19,6 @@ __all__ = [
     "load",
     "load_all",
     "materialize",
-    "release_shuffles",
     "require_columns",
     "run_statement",
     "shuffles_released",

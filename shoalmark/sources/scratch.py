@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -87,17 +86,6 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let executors drop the shuffle files of finished jobs before the next large shuffle starts.
-
-    Spark does so once their plans are garbage collected, which by default it forces every half hour.
-    """
-    # Spark's listeners hold on to the latest plan until another query runs.
-    spark.range(1, numPartitions=1).collect()
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def _save(folder: Folder, frame: DataFrame) -> DataFrame:
     path = (folder / uuid.uuid4().hex).path
     frame.write.parquet(path)
