@@ -10,6 +10,7 @@ JOBS = (
     "caller_statement_runs",
     "catch_curve_mortality",
     "species_dendrogram",
+    "standardised_rate_map",
     "survey_design_simulation",
     "vessel_fishing_power",
 )
