@@ -19,7 +19,7 @@ VERDICTS = ("allow", "block")
 RULE_KEY = ["antecedent", "verdict"]
 RULE_SCHEMA = "antecedent array<string>, verdict string, confidence double, support double"
 ITEM_SCHEMA = "token string, item string, pages long"
-# FP-growth may list all 2^n combinations of n items. With longer baskets, a pruned search finds the same rules.
+# FP-growth may list all 2^n combinations of a basket's n items, so it is given no more than these.
 FP_GROWTH_ITEMS = 12
 
 
@@ -79,6 +79,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> MinedRules:
 
     A rule is pruned if it is no surer than the verdict's overall share, or than the rule with one item
     less. A repeated row counts once. Rows without a verdict are ignored, and with none left there are no rules.
+
+    FP-growth mines every row. The rarest items of an overlong basket *overflow*, and only the rules that hold
+    one of those are left to a pruned search, so that none is lost.
     """
     spark = labelled.sparkSession
     with working_tables(spark) as save:
@@ -89,11 +92,13 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> MinedRules:
             return MinedRules(spark.createDataFrame([], RULE_SCHEMA), spark.createDataFrame([], ITEM_SCHEMA))
 
         items = materialize(_items(examples, least, save))
-        baskets = save(_baskets(examples, items))
-        if _longest(baskets, "items") <= FP_GROWTH_ITEMS:
-            proposed = save(_rules_by_fp_growth(baskets, least, total, mining.confidence))
-        else:
-            proposed = save(_rules_by_level(baskets, least, total, mining.confidence, save))
+        overflow = save(_overflow(examples, items))
+        marked = F.struct(F.col("overflows").isNull().alias("fits"), F.col("item").alias("name"))
+        baskets = save(_baskets(examples, items.join(overflow, "item", "left").withColumn("item", marked)))
+        proposed = _rules_by_fp_growth(baskets, least, total, mining.confidence)
+        if not overflow.isEmpty():
+            proposed = proposed.unionByName(_rules_with_overflow(baskets, least, total, mining.confidence, save))
+        proposed = save(proposed)
 
         usual = F.when(F.col("verdict") == "block", blocked).otherwise(1 - blocked)
         simplest = proposed.join(_redundant(proposed), RULE_KEY, "left_anti")
@@ -177,10 +182,6 @@ def _best_fit(site_rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*reversed(fits))
 
 
-def _longest(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.max(F.size(column))).first()[0] or 0
-
-
 def _items(examples: DataFrame, least: int, save: Saver) -> DataFrame:
     """Merge the frequent tokens that occur in the same examples into one ``item``, named after the first.
 
@@ -209,28 +210,38 @@ def _baskets(examples: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _overflow(examples: DataFrame, items: DataFrame) -> DataFrame:
+    """The items that some basket holds besides ``FP_GROWTH_ITEMS`` commoner ones."""
+    commonest_first = items.withColumn("item", F.struct(-F.col("pages"), F.col("item").alias("name")))
+    baskets = _baskets(examples.where(F.size("tokens") > FP_GROWTH_ITEMS), commonest_first)
+    rarest = F.slice("items.name", FP_GROWTH_ITEMS + 1, F.size("items"))
+    return baskets.select(F.explode(rarest).alias("item"), F.lit(True).alias("overflows")).distinct()
+
+
 def _rules_by_fp_growth(baskets: DataFrame, least: int, total: int, confidence: float) -> DataFrame:
-    """All rules over items that are right for ``least`` baskets and reach the ``confidence``."""
+    """All rules without an overflowing item that are right for ``least`` baskets and reach the ``confidence``."""
     growth = FPGrowth(minSupport=least / total * (1 - 1e-12), minConfidence=confidence)
+    fitting = F.filter("items", lambda item: item["fits"])["name"]
     return (
-        growth.fit(baskets.select(F.array_append("items", F.col("label")).alias("items")))
+        growth.fit(baskets.select(F.array_append(fitting, F.col("label")).alias("items")))
         .associationRules.where(F.col("consequent")[0].isin(*VERDICTS))
         .withColumns({"antecedent": F.sort_array("antecedent"), "verdict": F.col("consequent")[0]})
         .select(*RULE_KEY, "confidence", "support")
     )
 
 
-def _rules_by_level(baskets: DataFrame, least: int, total: int, confidence: float, save: Saver) -> DataFrame:
-    """The rules of FP-growth without some redundant ones, grown an item at a time until none can grow.
+def _rules_with_overflow(baskets: DataFrame, least: int, total: int, confidence: float, save: Saver) -> DataFrame:
+    """The other rules, without some redundant ones, grown from an overflowing item until none can grow.
 
     An item makes a rule surer only by excluding a page that the rule gets wrong. If it excludes none, it
     excludes none from any longer rule either, so those need not be counted. A row of ``branches`` stands for
     the ``pages`` of equal baskets, with the ``items`` that can extend one of their combinations, the ``stem``.
+    Overflowing items sort first, so a basket without any drops out once the single items are counted.
     """
     branches = save(
         baskets.groupBy("items", "label")
         .agg(F.count("*").alias("pages"))
-        .withColumns({"basket": F.monotonically_increasing_id(), "stem": F.array().cast("array<string>")})
+        .withColumns({"basket": F.monotonically_increasing_id(), "stem": F.slice("items", 1, 0)})
         .withColumn("verdict", F.explode(F.lit(list(VERDICTS))))
     )
     owner = ["basket", "label", "pages", "verdict"]
@@ -243,7 +254,7 @@ def _rules_by_level(baskets: DataFrame, least: int, total: int, confidence: floa
             grown.join(levels[-1].where("wrong > 0"), RULE_KEY, "left_semi")
             .groupBy(*owner, "stem")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
-            .where(F.size("items") > 1)
+            .where((F.size("items") > 1) & (_overflows("stem") | _overflows("items")))
         )
         if forks.isEmpty():
             break
@@ -252,12 +263,18 @@ def _rules_by_level(baskets: DataFrame, least: int, total: int, confidence: floa
             F.array_append("stem", F.col("item")).alias("stem"),
             F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
         )
+        branches = branches.where(_overflows("stem"))
 
     right = F.col("right")
     rules = reduce(DataFrame.unionByName, levels[1:]).select(
         *RULE_KEY, (right / (right + F.col("wrong"))).alias("confidence"), (right / total).alias("support")
     )
-    return rules.where(F.col("confidence") >= confidence)
+    sure = rules.where(_overflows("antecedent") & (F.col("confidence") >= confidence))
+    return sure.withColumn("antecedent", F.sort_array("antecedent.name"))
+
+
+def _overflows(items: str) -> Column:
+    return F.array_contains(f"{items}.fits", False)
 
 
 def _tally(matches: DataFrame) -> DataFrame:
@@ -267,13 +284,17 @@ def _tally(matches: DataFrame) -> DataFrame:
 
 
 def _less_wrong(rules: DataFrame, shorter_rules: DataFrame) -> DataFrame:
-    """The rules that, whichever item is left out, become one of ``shorter_rules`` that is wrong more often."""
+    """The rules that, whichever item is left out, become one of ``shorter_rules`` that is wrong more often.
+
+    A shorter rule that was left to FP-growth has no tally, and is given the benefit of the doubt.
+    """
     shortened = rules.withColumn("item", F.explode("antecedent")).withColumn(
         "shorter", F.array_remove("antecedent", F.col("item"))
     )
     simpler = shorter_rules.select(F.col("antecedent").alias("shorter"), "verdict", F.col("wrong").alias("was_wrong"))
-    gains = shortened.join(simpler, ["shorter", "verdict"]).where("wrong < was_wrong").groupBy(*rules.columns).count()
-    return gains.where(F.col("count") == F.size("antecedent")).drop("count")
+    gains = F.coalesce(F.col("wrong") < F.col("was_wrong"), ~_overflows("shorter"))
+    compared = shortened.join(simpler, ["shorter", "verdict"], "left").groupBy(*rules.columns)
+    return compared.agg(F.every(gains).alias("gains")).where("gains").drop("gains")
 
 
 def _redundant(rules: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from shoalmark.llm import url_filter
 from shoalmark.llm.queries import SITE_RULES, url_verdicts
 from shoalmark.llm.url_filter import (
     ITEM_SCHEMA,
@@ -101,8 +102,9 @@ def test_a_combination_is_found_among_many_frequent_tokens(spark, further):
     assert keyed(judge_urls(unseen, rules), "page_id", value="verdict") == {0: "block"}
 
 
-@pytest.mark.parametrize("width", [11, 14], ids=["short_baskets", "long_baskets"])
-def test_rules_match_a_count_of_all_combinations(spark, width):
+@pytest.mark.parametrize("width, room", [(11, 12), (14, 12), (9, 4)], ids=["short_baskets", "long_baskets", "half_fit"])
+def test_rules_match_a_count_of_all_combinations(spark, monkeypatch, width, room):
+    monkeypatch.setattr(url_filter, "FP_GROWTH_ITEMS", room)
     generator = random.Random(0)
     examples = [(0, [], "allow")]
     for n in range(1, 200):
@@ -116,6 +118,23 @@ def test_rules_match_a_count_of_all_combinations(spark, width):
     assert spelled_out(mine_rules(labelled)) == expected
 
 
+def test_one_long_address_takes_only_its_rarest_item_from_fp_growth(spark, monkeypatch):
+    examples = [(0, [f"t{place}" for place in range(13)], "allow")]
+    for place in range(13):
+        examples += [(100 * place + n + 1, [f"t{place}"], "allow" if place % 2 else "block") for n in range(20 + place)]
+    mined, grow = [], url_filter._rules_by_fp_growth
+
+    def watched(*arguments):
+        rules = grow(*arguments)
+        mined.extend(row["antecedent"] for row in records(rules))
+        return rules
+
+    monkeypatch.setattr(url_filter, "_rules_by_fp_growth", watched)
+    rules = mine_rules(table(spark, "page_id long, tokens array<string>, verdict string", examples))
+    assert sorted(mined) == sorted([f"t{place}"] for place in range(1, 13))
+    assert spelled_out(rules) == by_brute_force(examples) and rules.rules.count() == 13
+
+
 def test_three_templates_make_one_rule(spark):
     def tokens(n):
         return [f"{template}{place}" for bit, template in enumerate("abc") if n >> bit & 1 for place in range(40)]
