@@ -132,5 +132,12 @@ def test_scores_equal_a_plain_iteration_on_a_random_graph(spark):
     assert 10 < len(expected) < 38 and found == pytest.approx(expected, abs=2e-6)
 
 
+def test_an_id_with_two_texts_has_the_spans_of_each(spark):
+    rows = [(1, "mail a@example.com"), (1, "the host is 10.0.0.1"), (1, None)]
+    spans = records(find_personal_data(corpus(spark, rows)))
+    found = sorted((row["doc_id"], row["kind"], row["start"], row["end"]) for row in spans)
+    assert found == [(1, "email", 5, 18), (1, "ip", 12, 20)]
+
+
 def test_empty_table(spark):
     assert records(find_personal_data(corpus(spark, []))) == []
