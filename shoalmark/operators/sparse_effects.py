@@ -4,6 +4,7 @@ The normal equations are solved by conjugate gradients without ever being formed
 with a row per *term*, which is a level of a factor. To multiply by the matrix, that table is joined to the
 *cells*, the combinations of levels that occur, and the products are summed by term. Only a few sums per
 step reach the driver. The recurrences are those of Chronopoulos and Gear (1989), which need one pass a step.
+Each join takes the terms of one factor, so the cells are shuffled only for factors too wide to be broadcast.
 
 Sparse data may not tell two levels apart, as when a vessel is alone on its only ground. A second system,
 the *probe*, finds such levels in the same passes: its responses are made from planted effects, and
@@ -23,7 +24,8 @@ from shoalmark.functions.numbers import finite
 from shoalmark.sources import Saver, materialize, shuffles_released, working_tables
 
 FIT, PROBE = "fit", "probe"
-UNKNOWN = ["system", "term"]
+UNKNOWN = ["system", "place", "term"]
+VECTORS = ("solution", "direction", "direction_product")
 
 
 class ConvergenceError(ArithmeticError):
@@ -76,32 +78,41 @@ def _cells(rows: DataFrame, response: str, terms: Mapping[str, str]) -> DataFram
 
 def _solved(cells: DataFrame, terms: Sequence[str], tolerance: float, most_steps: int, save: Saver) -> DataFrame:
     """One ``solution`` of each system, by term. A system that is solved stands still while the other goes on."""
-    unknowns = _sum_by_term(cells, terms, n=F.col("n"), residual=F.col("total"))
-    unknowns = unknowns.withColumns(dict.fromkeys(("solution", "direction", "direction_product"), F.lit(0.0)))
+    totals = F.sum("n").alias("n"), F.sum("total").alias("residual")
+    unknowns = save(_by_term(cells, terms, "n", "total").groupBy(*UNKNOWN).agg(*totals))
+    widths = dict(unknowns.groupBy("place").count().collect())
+    widest_first = sorted(range(len(terms)), key=lambda place: -widths.get(place, 0))
+    unknowns = unknowns.withColumns(dict.fromkeys(VECTORS, F.lit(0.0)))
     sums = F.max(F.abs(_mean_residual())), *(F.sum(_mean_residual() * F.col(name)) for name in ("residual", "product"))
     steps = dict.fromkeys((FIT, PROBE), _Step())
     for _ in range(most_steps + 1):
-        unknowns = save(unknowns.drop("product").join(_products(unknowns, cells, terms), UNKNOWN))
+        unknowns = save(_with_products(unknowns, cells, terms, widest_first))
         for system, worst, norm, curvature in unknowns.groupBy("system").agg(*sums).collect():
             steps[system] = steps[system].following(norm, curvature) if worst > tolerance else _Step()
         if not any(step.length for step in steps.values()):
             return unknowns
-        unknowns = _advanced(unknowns, steps[FIT], steps[PROBE])
+        unknowns = _advanced(unknowns, steps)
     raise ConvergenceError(f"Mean residuals are still above {tolerance} after {most_steps} steps")
 
 
-def _products(unknowns: DataFrame, cells: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The ``product`` of the normal matrix and the mean residuals."""
-    for term in terms:
-        values = unknowns.select("system", F.col("term").alias(term), _mean_residual().alias(f"{term}_value"))
-        cells = cells.join(values, ["system", term])
-    return _sum_by_term(cells, terms, product=F.col("n") * sum(F.col(f"{term}_value") for term in terms))
+def _with_products(unknowns: DataFrame, cells: DataFrame, terms: Sequence[str], order: Sequence[int]) -> DataFrame:
+    """Set the ``product`` of the normal matrix and the mean residuals. One aggregation sums it and attaches it."""
+    values = unknowns.select(*UNKNOWN, _mean_residual())
+    for place in order:
+        own = values.where(f"place = {place}").drop("place").toDF("system", terms[place], f"value_{place}")
+        cells = cells.join(own, ["system", terms[place]])
+    product = F.col("n") * sum(F.col(f"value_{place}") for place in order)
+    parts = _by_term(cells, terms, product.alias("product"))
+    return (
+        parts.unionByName(unknowns.drop("product"), allowMissingColumns=True)
+        .groupBy(*UNKNOWN)
+        .agg(*(F.sum(name).alias(name) for name in ("n", "residual", "product", *VECTORS)))
+    )
 
 
-def _advanced(unknowns: DataFrame, fit: _Step, probe: _Step) -> DataFrame:
-    is_fit = F.col("system") == FIT
-    length = F.when(is_fit, fit.length).otherwise(probe.length)
-    momentum = F.when(is_fit, fit.momentum).otherwise(probe.momentum)
+def _advanced(unknowns: DataFrame, steps: Mapping[str, _Step]) -> DataFrame:
+    length = _of_system({system: step.length for system, step in steps.items()})
+    momentum = _of_system({system: step.momentum for system, step in steps.items()})
     direction = _mean_residual() + momentum * F.col("direction")
     direction_product = F.col("product") + momentum * F.col("direction_product")
     return unknowns.withColumns(
@@ -129,9 +140,14 @@ def _centred(unknowns: DataFrame, slack: float) -> DataFrame:
     return levels.join(F.broadcast(centres), "factor").select("factor", "level", "n", *estimates)
 
 
-def _sum_by_term(cells: DataFrame, terms: Sequence[str], **values: Column) -> DataFrame:
-    by_term = cells.withColumn("term", F.explode(F.array(*terms))).groupBy(*UNKNOWN)
-    return by_term.agg(*(F.sum(value).alias(name) for name, value in values.items()))
+def _by_term(cells: DataFrame, terms: Sequence[str], *values: Column | str) -> DataFrame:
+    """A cell's values once for each of its terms, with the ``place`` of the term's factor."""
+    return cells.select("system", *values, F.posexplode(F.array(*terms)).alias("place", "term"))
+
+
+def _of_system(numbers: Mapping[str, float]) -> Column:
+    """The row's own number. Bare numbers would enter the generated code, to be compiled again at every step."""
+    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.col("system")]
 
 
 def _mean_residual() -> Column:

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoalmark.operators import sparse_effects as solver
 from shoalmark.operators.sparse_effects import ConvergenceError, sparse_effects
-from tests.support import keyed, table
+from tests.support import keyed, physical_plan, table
 
 TOWS = "vessel int, ground string, y double"
 CROSSED = [(1, "a", 1.0), (1, "a", 1.0), (1, "b=c", 3.0), (2, "a", 5.0), (2, "b=c", 7.0)]
@@ -51,6 +52,23 @@ def test_a_vessel_alone_on_its_ground_has_no_effect_and_spoils_no_other(spark, a
     assert effects.first().intercept == pytest.approx(4)
 
 
+def test_cells_are_shuffled_for_the_wide_factor_only(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "64KB"})
+    plans, multiply = [], solver._with_products
+
+    def watched(*arguments):
+        step = multiply(*arguments)
+        step.collect()
+        plans.append(physical_plan(step).split("Initial Plan")[0])
+        return step
+
+    monkeypatch.setattr(solver, "_with_products", watched)
+    rows = spark.range(30_000).selectExpr("id % 12 AS month", "id % 5003 AS vessel", "id % 7 AS year", "id % 2 AS y")
+    with pytest.raises(ConvergenceError):
+        sparse_effects(rows, "y", ["month", "vessel", "year"], most_steps=0)
+    assert [(plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) for plan in plans] == [(1, 2)]
+
+
 def test_an_unfinished_search_is_refused(spark):
     with pytest.raises(ConvergenceError):
         sparse_effects(table(spark, TOWS, CROSSED), "y", ["vessel", "ground"], most_steps=1)
