@@ -16,7 +16,7 @@ from shoalmark.sources import Buckets, Catalog, Workspace, load_all, table_sizes
 
 VIEWS = {
     "catch_positive": "SELECT * FROM catch_events WHERE catch_kg > 0",
-    "bio_aged": "SELECT specimen_id, species_code, age FROM bio_fish JOIN bio_samples USING (sample_id) WHERE age > 0",
+    "bio_aged": "SELECT specimen_id, species_code, age FROM ({sampled_fish}) WHERE age > 0",
 }
 
 # Each listing's arguments to ``table_sizes``.
@@ -39,7 +39,7 @@ def publish_working_tables(
     """Publish a source's fishing events, samples and fish, with views of the successful events and the aged fish.
 
     Samples and fish share ``buckets`` by sample, by default one per shuffle partition, so that they are
-    shuffled here once and never again for a join.
+    shuffled here once and never again for a join. The view of the aged fish spreads a very large sample over tasks.
     """
     spark, catalog = workspace.spark, Catalog(workspace, database)
     catch, samples, fish = load_all(spark, source, "merged_catch", "bio_samples", "specimens")
@@ -52,8 +52,9 @@ def publish_working_tables(
             partial(save, "bio_fish", fish, by_sample),
         ]
     )
+    sampled_fish = catalog.join_statement("bio_fish", "bio_samples")
     for name, statement in VIEWS.items():
-        catalog.define_view(name, statement)
+        catalog.define_view(name, statement.format(sampled_fish=sampled_fish))
     return catalog
 
 

@@ -36,19 +36,22 @@ log = logging.getLogger(__name__)
 
 LISTING_SCHEMA = "table_name string, table_type string, n_columns int, n_rows bigint"
 
+# The most, measured as JSON, that the partners of a join's hot keys may hold to be broadcast.
+HOT_PARTNER_BYTES = 10 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Buckets:
     """Rows hashed by ``key`` into ``count`` sorted buckets.
 
     Tables with equal buckets are joined and grouped on the key without a shuffle, each bucket by one
-    task. Choose the count so that a bucket of the largest table is a few hundred megabytes. A key that
-    holds much of a table is written by many tasks but read by one: set
-    ``spark.sql.sources.bucketing.enabled`` to false where a join should split it instead.
+    task. Choose the count so that a bucket of the largest table is a few hundred megabytes. A key is *hot*
+    if it has more rows than the average bucket and than ``hot_rows``; ``Catalog.join_statement`` spreads those.
     """
 
     key: str
     count: int
+    hot_rows: int = 100_000
 
 
 class Catalog:
@@ -71,11 +74,12 @@ class Catalog:
         """Write a table, publish it with its statistics, and return it as read by name."""
         self._require_replaceable(name)
         version = self._store.new_version(name)
+        layout = {"schema": frame.schema.jsonValue(), "buckets": buckets and asdict(buckets)}
         if buckets is None:
             frame.write.parquet(version.path)
         else:
             self._write_buckets(frame, buckets, version)
-        layout = {"schema": frame.schema.jsonValue(), "buckets": buckets and asdict(buckets)}
+            layout["hot_keys"] = _hot_keys(self.spark.read.schema(frame.schema).parquet(version.path), buckets)
         version.write_json(MANIFEST, {**layout, "settings": dict(settings or {})})
         self._enter_table(name, version, layout)
         return load(self.spark, self.source, name)
@@ -88,6 +92,31 @@ class Catalog:
         self._store.new_version(name).write_json(MANIFEST, {"statement": statement, "uses": uses, "settings": {}})
         return load(self.spark, self.source, name)
 
+    def join_statement(self, many: str, one: str) -> str:
+        """The inner join of two tables on the key of the first one's buckets, as SQL for a view or a statement.
+
+        With equal buckets neither table is shuffled. The rows of hot keys in ``many`` bypass their bucket's
+        task: they are read in ordinary splits, and meet their partners in ``one`` by a broadcast if those are
+        few enough. The SQL stays right when a table is published again, but make it anew for the new sizes.
+        """
+        _, layout = next(self._store.versions(_checked(many)), (None, {}))
+        if not layout.get("buckets"):
+            raise ValueError(f"{self.database}.{many} is not a published table with buckets")
+        key, partners = f"`{layout['buckets']['key']}`", load(self.spark, self.source, _checked(one))
+        joined = f"* FROM `{many}` JOIN `{one}` USING ({key})"
+        if not layout.get("hot_keys"):
+            return f"SELECT {joined}"
+
+        ((_, key_type),) = load(self.spark, self.source, many).select(key).dtypes
+        # A view has no parameters. Written in hexadecimal, a value cannot alter the statement.
+        values = (f"CAST(string(X'{value.encode().hex()}') AS {key_type})" for value in layout["hot_keys"])
+        is_hot = f"{key} IN ({', '.join(values)})"
+        (size,) = partners.where(is_hot).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        if (size or 0) > HOT_PARTNER_BYTES:
+            log.warning("The hot keys of %s are common in %s too, so each is joined by one task", many, one)
+            return f"SELECT {joined}"
+        return f"SELECT {joined} WHERE NOT {is_hot} UNION ALL SELECT /*+ BROADCAST(`{one}`) */ {joined} WHERE {is_hot}"
+
     def _restore(self) -> None:
         """Enter the newest version of each entry that this session does not know, a view after those that it uses."""
         waiting = {name: next(self._store.versions(name), (None, None)) for name in self._store.root.names()}
@@ -168,6 +197,16 @@ def table_sizes(spark: SparkSession, source: str, pattern: str = "", types: Coll
     return sizes
 
 
+def _hot_keys(rows: DataFrame, buckets: Buckets) -> list[str]:
+    """The hot keys as text. Each has more than a bucket's share of the rows, so they are fewer than the buckets."""
+    key, n_rows = F.col(f"`{buckets.key}`"), rows.count()
+    if n_rows <= buckets.hot_rows:
+        return []
+    sizes = rows.where(key.isNotNull()).groupBy(key.alias("key")).count()
+    hot = sizes.where(F.col("count") > max(n_rows / buckets.count, buckets.hot_rows))
+    return sorted(value for (value,) in hot.select(F.col("key").cast("string")).collect())
+
+
 def _recorded_rows(spark: SparkSession, source: str, name: str) -> int | None:
     if not str(source).startswith(CATALOG_PREFIX):
         return None

@@ -5,12 +5,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoalmark.plans.catch.publication import publish_working_tables, saved_table_catalog, table_listing
-from shoalmark.sources import Catalog, Workspace, load_all, table_sizes
+from shoalmark.sources import Buckets, Catalog, Workspace, load_all, run_statement, table_sizes
 from shoalmark.sources.tables import EmptySourceError
 from tests.rows import catch_row, fish_row, sample_row
-from tests.support import assert_same_rows, keyed, physical_plan, records, write_source
+from tests.support import assert_same_rows, keyed, physical_plan, records, table, write_source
 
 
 @pytest.fixture
@@ -58,6 +59,47 @@ def test_fish_meet_their_samples_without_a_shuffle_also_after_the_catalog_is_los
     assert "SelectedBucketsCount: 1 out of 4" in physical_plan(by_sample(fish, samples).where("sample_id = 7"))
 
 
+def test_a_hot_sample_is_joined_by_many_tasks_and_nothing_is_shuffled(spark, tmp_path, as_if_large, configure):
+    configure({"parquet.block.size": "20000", "spark.sql.files.maxPartitionBytes": "50000"})
+    catalog, buckets, n_fish = Catalog(Workspace(spark, str(tmp_path))), Buckets("sample_id", 16, 1000), 120_000
+    fish = spark.range(n_fish).selectExpr("if(id % 3 = 0, -7, id % 1000) AS sample_id", "xxhash64(id) AS tag")
+    catalog.save_table("fish", fish, buckets)
+    catalog.save_table("samples", spark.range(-9, 1000).selectExpr("id AS sample_id", "2 * id AS twice"), buckets)
+
+    def largest_task(statement):
+        rows = catalog.define_view("joined", statement).withColumn("task", F.spark_partition_id())
+        assert "Exchange hashpartitioning" not in physical_plan(rows)
+        found = rows.toPandas()
+        assert len(found) == found["tag"].nunique() == n_fish and (found["twice"] == 2 * found["sample_id"]).all()
+        return found["task"].value_counts().max()
+
+    assert largest_task("SELECT * FROM fish JOIN samples USING (sample_id)") > n_fish / 3
+    assert largest_task(catalog.join_statement("fish", "samples")) < n_fish / 10
+
+
+@pytest.mark.parametrize("room", [1000, 10], ids=["few_partners", "too_many_to_broadcast"])
+def test_odd_hot_keys_join_like_any_other(spark, tmp_path, monkeypatch, room):
+    monkeypatch.setattr("shoalmark.sources.catalog.HOT_PARTNER_BYTES", room)
+    quoted = "x') OR ('é' = '${a}\\"
+    fish = list(enumerate([quoted, "orphan", None] * 10 + ["rare"]))
+    trays = list(enumerate([quoted, quoted, None, "rare", "empty"]))
+    catalog, buckets = Catalog(Workspace(spark, str(tmp_path))), Buckets("tray", 8, hot_rows=0)
+    catalog.save_table("fish", table(spark, "fish_no int, tray string", fish), buckets)
+    catalog.save_table("trays", table(spark, "shelf int, tray string", trays), buckets)
+    statement = catalog.join_statement("fish", "trays")
+    assert ("BROADCAST" in statement) == (room == 1000)
+    expected = sorted((own, n, shelf) for n, own in fish for shelf, tray in trays if own and own == tray)
+    assert sizes(run_statement(spark, catalog.source, statement).rows) == expected
+
+
+def test_only_a_bucketed_table_has_a_join_statement(spark, tmp_path):
+    catalog = Catalog(Workspace(spark, str(tmp_path)))
+    catalog.save_table("plain", spark.range(1))
+    for name in ("plain", "unknown"):
+        with pytest.raises(ValueError, match="with buckets"):
+            catalog.join_statement(name, "plain")
+
+
 def test_a_name_moves_on_and_its_old_files_stay(spark, tmp_path):
     catalog = Catalog(Workspace(spark, str(tmp_path)))
     old_files = catalog.save_table("numbers", spark.range(5)).inputFiles()
