@@ -51,7 +51,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
     A page is labelled by the curated rule that fits it, or else by the labels of the document whose number
     ends its path: blocked if that is of low quality or toxic. A quarter of the labelled pages is held out
-    to confirm the mined rules.
+    to confirm the mined rules. Only those without a curated rule count there, as a mined rule decides no others.
     """
     urls = materialize(split_urls(load(spark, source, "pages"), SITE_RULES))
     unwanted = F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
@@ -64,7 +64,8 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("verdict", F.when(F.col("unwanted"), "block").otherwise("allow"))
     )
     labelled, is_held_out = urls.unionByName(by_document.select(urls.columns)), F.pmod(F.xxhash64("page_id"), 4) == 0
-    return judge_urls(urls, confirm_rules(mine_rules(labelled.where(~is_held_out)), labelled.where(is_held_out)))
+    mined = mine_rules(labelled.where(~is_held_out))
+    return judge_urls(urls, confirm_rules(mined, by_document.where(is_held_out)))
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:

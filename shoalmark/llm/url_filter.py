@@ -105,15 +105,19 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> MinedRules:
         return MinedRules(materialize(simplest.where(F.col("confidence") > usual + 1e-12)), items)
 
 
-def confirm_rules(mined: MinedRules, held_out: DataFrame, confidence: float = Mining.confidence) -> MinedRules:
+def confirm_rules(
+    mined: MinedRules, held_out: DataFrame, confidence: float = Mining.confidence, least_pages: int = 3
+) -> MinedRules:
     """Keep the rules that reach the ``confidence`` again on labelled pages that the mining has not seen.
 
-    Among very many combinations some look sure by chance, and those seldom do so twice.
+    Among very many combinations some look sure by chance, and those seldom do so twice. A rule must be
+    right for ``least_pages`` of the unseen pages, since a single one agrees too easily.
     """
     baskets = _baskets(_examples(held_out), mined.items).groupBy("items", "label").count()
-    right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count"))) / F.sum("count")
-    tried = _matches(baskets, mined).groupBy(*mined.rules.columns).agg(right.alias("right"))
-    return replace(mined, rules=materialize(tried.where(F.col("right") >= confidence).drop("right")))
+    right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
+    holds = (right >= least_pages) & (right / F.sum("count") >= confidence)
+    tried = _matches(baskets, mined).groupBy(*mined.rules.columns).agg(holds.alias("holds"))
+    return replace(mined, rules=materialize(tried.where("holds").drop("holds")))
 
 
 def judge_urls(urls: DataFrame, mined: MinedRules, default: str = "allow") -> DataFrame:

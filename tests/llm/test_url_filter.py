@@ -170,6 +170,17 @@ def test_a_rule_must_hold_on_unseen_pages_too(spark):
     rows = [(n, ["true", *["lucky"] * (n < 4)], "block" if n else "allow") for n in range(5)]
     held_out = table(spark, "page_id long, tokens array<string>, verdict string", [*rows, rows[0], (9, ["true"], None)])
     assert [row.antecedent for row in confirm_rules(mined, held_out).rules.collect()] == [["true"]]
+    assert confirm_rules(mined, held_out.where("page_id IN (1, 2)")).rules.isEmpty()
+
+
+def test_a_curated_block_does_not_spread_to_other_sites_but_a_learned_one_does(spark, tmp_path):
+    sites = ["blog.a.com/de"] * 200 + ["shop.a.org/en"] * 400 + ["casino.b.net/en"] * 80
+    urls = [(n, f"http://{site}/{n}") for n, site in enumerate([*sites, "blog.c.edu/de", "casino.c.edu/it"])]
+    pages(spark, urls).write.parquet(str(tmp_path / "pages.parquet"))
+    labels = table(spark, "doc_id long, quality int, toxic int", [(n, 0, 1) for n in range(600, 680)])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    unlabelled = url_verdicts(spark, str(tmp_path)).where("page_id >= 680")
+    assert keyed(unlabelled, "host", value="verdict") == {"blog.c.edu": "allow", "casino.c.edu": "block"}
 
 
 @pytest.mark.parametrize("labels", [[], [(1, None, None), (None, 0, 1)]], ids=["no_labels", "null_labels"])
