@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,8 +15,8 @@ from shoalmark.operators.shapes import convex_hull, signed_area
 COORDINATES = ["east_km", "north_km", "x", "y"]
 HULL = "n_points bigint, area_km2 double, " + ", ".join(f"{name} array<double>" for name in COORDINATES)
 
-# How many Arrow batches a task holds in memory and reduces together.
-BATCHES_PER_HULL = 100
+# A task reduces this many new points at a time, and hands on its hulls once they have as many corners.
+POINTS_HELD = 100_000
 
 
 def convex_hulls(points: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
@@ -25,24 +24,45 @@ def convex_hulls(points: DataFrame, keys: Sequence[str], x: str = "x", y: str =
 
     The result has the keys, ``n_points``, ``area_km2`` and the corners, anticlockwise, as the arrays
     ``x`` and ``y`` (degrees) and ``east_km`` and ``north_km``. Every partition reduces its points to
-    their hull where they lie, so only corners are shuffled.
+    their hull where they lie, so only corners are shuffled. It folds them into running hulls as they
+    arrive, so its memory does not depend on the number of its points or groups.
     """
     keys = list(keys)
     schema = keyed_schema(points, keys, HULL)
 
-    def hull_row(key: tuple, count: int, coordinates: np.ndarray) -> list:
-        corners = convex_hull(coordinates)
-        return [*key, count, signed_area(corners), *corners.T]
+    def hull_rows(hulls: dict[tuple, tuple[int, np.ndarray]]) -> pd.DataFrame:
+        rows = [[*key, count, signed_area(corners), *corners.T] for key, (count, corners) in hulls.items()]
+        return pd.DataFrame(rows, columns=schema.names)
 
     def partial_hulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, BATCHES_PER_HULL)):
-            groups = pd.concat(chunk).groupby(keys, dropna=False, sort=False)
-            rows = [hull_row(key, len(group), group[COORDINATES].to_numpy()) for key, group in groups]
-            yield pd.DataFrame(rows, columns=schema.names)
+        hulls, empty = {}, (0, np.empty((0, len(COORDINATES))))
+        for chunk in _chunks(batches, POINTS_HELD):
+            for key, group in chunk[COORDINATES].groupby([chunk[name] for name in keys], dropna=False, sort=False):
+                count, corners = hulls.get(key, empty)
+                # A lone corner is a view, which would keep all of its group's points alive.
+                hulls[key] = count + len(group), convex_hull(np.vstack([corners, group.to_numpy()])).copy()
+            if sum(len(corners) for _, corners in hulls.values()) >= POINTS_HELD:
+                yield hull_rows(hulls)
+                hulls = {}
+        if hulls:
+            yield hull_rows(hulls)
 
     def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         corners = np.column_stack([np.concatenate(parts[name].to_numpy()) for name in COORDINATES])
-        return pd.DataFrame([hull_row(key, parts["n_points"].sum(), corners)], columns=schema.names)
+        return hull_rows({key: (parts["n_points"].sum(), convex_hull(corners))})
 
     mapped = points.dropna(subset=[x, y]).select(*keys, easting_km(x), northing_km(y), x, y).toDF(*keys, *COORDINATES)
     return mapped.mapInPandas(partial_hulls, schema).groupBy(*keys).applyInPandas(merge, schema)
+
+
+def _chunks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """Join consecutive batches until they reach so many rows. The last frame may have fewer."""
+    pending, held = [], 0
+    for batch in batches:
+        pending.append(batch)
+        held += len(batch)
+        if held >= rows:
+            yield pd.concat(pending, ignore_index=True)
+            pending, held = [], 0
+    if held:
+        yield pd.concat(pending, ignore_index=True)

@@ -1,7 +1,10 @@
 import math
+import tracemalloc
 from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoalmark.operators import shapes
 from shoalmark.operators.contours import band_pieces, outer_edges, within_band
-from shoalmark.operators.hulls import convex_hulls
+from shoalmark.operators.hulls import COORDINATES, convex_hulls
 from shoalmark.operators.overlay import cut_edges, link_rings, region_borders
 from shoalmark.operators.polygons import locate, ring_edges, ring_measures
 from shoalmark.sources import materialize
@@ -95,6 +98,43 @@ def test_hulls_merge_across_partitions_and_batches(spark, configure):
         assert hulls[key]["area_km2"] == pytest.approx(hull_area(map(equal_area, members)), abs=1e-6)
 
 
+@pytest.fixture
+def reduce_partition(spark):
+    """The function that ``convex_hulls`` has every task apply to its points."""
+    points = table(spark, "k bigint, x double, y double", [(0, 0.0, 0.0)])
+    with patch.object(type(points), "mapInPandas") as mapped:
+        convex_hulls(points, ["k"])
+    return mapped.call_args.args[0]
+
+
+def test_a_task_reduces_more_points_in_the_same_memory(reduce_partition):
+    def batches(count):
+        for seed in range(count):
+            places = np.tile(np.random.default_rng(seed).normal(size=(10_000, 2)), 2)
+            yield pd.DataFrame(places, columns=COORDINATES).assign(k=np.arange(10_000) % 4)
+
+    def reduced(count):
+        tracemalloc.start()
+        try:
+            return pd.concat(reduce_partition(batches(count))), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (_, small_peak), (hulls, large_peak) = reduced(25), reduced(125)
+    assert large_peak < 1.2 * small_peak
+    assert hulls[["k", "n_points"]].to_numpy().tolist() == [[key, 312_500] for key in range(4)]
+    for hull, (_, points) in zip(hulls.itertuples(), pd.concat(batches(125)).groupby("k")):
+        assert np.array_equal([hull.x, hull.y], shapes.convex_hull(points[["x", "y"]].to_numpy()).T)
+
+
+def test_a_task_hands_on_its_hulls_when_their_corners_pile_up(reduce_partition, monkeypatch):
+    monkeypatch.setattr("shoalmark.operators.hulls.POINTS_HELD", 8)
+    square = pd.DataFrame(np.tile(box(0.0, 0.0, 2.0, 2.0), 2), columns=COORDINATES)
+    parts = list(reduce_partition(square.assign(k=key) for key in (0, 0, 1, 2, 0)))
+    found = [part[["k", "n_points", "area_km2"]].to_numpy().tolist() for part in parts]
+    assert found == [[[0, 8, 4], [1, 4, 4], [2, 4, 4]], [[0, 4, 4]]]
+
+
 def surface(spark, height, columns, rows, missing=()):
     nodes = [(x, y, float(height(x, y))) for x, y in product(columns, rows) if (x, y) not in missing]
     return table(spark, "cell_x bigint, cell_y bigint, z double", nodes)
