@@ -22,7 +22,7 @@ from shoalmark.llm.packing import assemble_sequences, cut_documents, place_piece
 from shoalmark.llm.personal_data import DISCOVERED_KIND, SEED_RULES, find_personal_data
 from shoalmark.llm.piece_codec import encode_documents
 from shoalmark.llm.quality import score_quality
-from shoalmark.llm.repeated_spans import remove_repeats
+from shoalmark.llm.repeated_spans import WordRepeatSearch, remove_repeats
 from shoalmark.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from shoalmark.llm.tokens import vocabulary_file
 from shoalmark.llm.url_filter import SiteRule, confirm_rules, judge_urls, mine_rules, split_urls
@@ -69,13 +69,19 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """What remains of each document without the passages of 400 bytes or more that the corpus repeats."""
-    return remove_repeats(load(spark, source, "documents")).select(
+    """What remains of each document without the passages of 400 bytes or more that the corpus repeats.
+
+    A repeated passage of over 50 words may be shorter than that, and then stays. ``n_marked`` counts the
+    input's bytes in all repeated passages of over 50 words, whether they were removed or not.
+    """
+    marked_bytes = F.aggregate("marked", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(load(spark, source, "documents"), mark=WordRepeatSearch()).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        marked_bytes.alias("n_marked"),
     )
 
 

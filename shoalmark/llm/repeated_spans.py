@@ -4,7 +4,8 @@ Equal windows of text must meet in one shard. Each window is therefore routed by
 smallest hash among its substrings of a fixed length, which depends on the window's bytes alone.
 Consecutive windows with one anchor form a *segment*. A segment whose anchor occurs nowhere else
 cannot hold a repeat and never leaves its task; identical segments travel once, with their count.
-Hashes only route: whether two windows are equal is read from the shard's common prefixes.
+Hashes only route and rule out: whether two windows are equal is read from the shard's common prefixes.
+A search by words takes the same steps with whole words in place of bytes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalmark.llm.batches import flat_bytes, offsets_of, ranges, run_starts, sliced, stretches, texts_of
+from shoalmark.llm.batches import offsets_of, ranges, run_starts, sliced, stretches, texts_of
 from shoalmark.llm.suffix_arrays import permuted_common_prefixes, suffix_array
+from shoalmark.llm.text_units import ByteUnits, WordUnits
 from shoalmark.operators.joins import splittable
 from shoalmark.sources import Saver, materialize, shuffles_released, working_tables
 
-SHORTEST_ANCHOR = 48
 SCAN_BYTES = 1 << 16
 HASH_BASE = 0x9E3779B97F4A7C15
 SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+SPAN_DDL = "array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -43,12 +46,35 @@ class RepeatSearch:
     shard_bytes: int = 1 << 19
     crowd: int = 2048
 
+    units: ClassVar[type[ByteUnits]] = ByteUnits
+    shortest_anchor: ClassVar[int] = 48
+
     def anchor_lengths(self) -> list[int]:
         """The anchor length of each successive split."""
-        return sorted({min(SHORTEST_ANCHOR, (self.window + 1) // 2), self.window - self.window // 16, self.window})
+        shortest = min(self.shortest_anchor, (self.window + 1) // 2)
+        return sorted({shortest, self.window - self.window // 16, self.window})
+
+
+@dataclass(frozen=True)
+class WordRepeatSearch(RepeatSearch):
+    """A search whose ``window`` counts words. Windows of the same words are equal, whatever white space parts them.
+
+    A window covers the bytes from the start of its first word to the end of its last.
+    """
+
+    window: int = 51
 
+    units = WordUnits
+    shortest_anchor = 8
 
-def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    def __post_init__(self) -> None:
+        if self.window < 2:
+            raise ValueError(f"A passage has two words or more, not {self.window}")
+
+
+def remove_repeats(
+    documents: DataFrame, search: RepeatSearch = RepeatSearch(), mark: RepeatSearch | None = None
+) -> DataFrame:
     """Cut out every byte covered by a window of UTF-8 text that also starts anywhere else in the corpus.
 
     Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets
@@ -56,26 +82,33 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
     occurrences go, overlapping ones and those within one document too. Matches never cross documents.
     Texts shorter than the window, null and empty ones among them, stay whole. Repeated rows are copies,
     and each different text of one id is a document of its own.
+
+    A second search, ``mark``, cuts nothing: the maximal spans that it finds in the input follow as ``marked``.
     """
-    spark = documents.sparkSession
     name = F.struct("doc_id", F.xxhash64("text").alias("version"))
     contents = texts_of(documents).select(name.alias("id"), F.col("text").cast("binary").alias("content"))
+    found = contents.join(_document_spans(contents, search), "id", "left")
+    schema = f"doc_id long, n_bytes long, spans {SPAN_DDL}, kept binary"
+    if mark:
+        found = found.join(_document_spans(contents, mark).withColumnRenamed("spans", "marked"), "id", "left")
+        schema += f", marked {SPAN_DDL}"
+    return found.withColumn("doc_id", F.col("id.doc_id")).drop("id").mapInArrow(_cut_out, schema)
+
+
+def _document_spans(contents: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The sorted ``spans`` of repeated windows, which may overlap, for each ``id`` that has any."""
+    spark = contents.sparkSession
     passages = contents.withColumn("copies", F.lit(1).cast("long"))
     with shuffles_released(spark), working_tables(spark) as save:
         covered = _covered_spans(passages, search, search.anchor_lengths(), save)
         in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-        spans = materialize(covered.groupBy("id").agg(in_order.alias("spans")))
-    return (
-        contents.join(spans, "id", "left")
-        .select("id.doc_id", "content", "spans")
-        .mapInArrow(_cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
-    )
+        return materialize(covered.groupBy("id").agg(in_order.alias("spans")))
 
 
 def _covered_spans(passages: DataFrame, search: RepeatSearch, anchor_lengths: list[int], save: Saver) -> DataFrame:
     """The spans (``id``, ``start``, ``end``) of repeated windows in passages that occur ``copies`` times each."""
     anchor_length, *longer_anchors = anchor_lengths
-    suspects = save(_suspect_segments(passages, search.window, anchor_length, save))
+    suspects = save(_suspect_segments(passages, search, anchor_length, save))
     variants = save(_distinct_segments(suspects, passages))
 
     crowded = save(variants.groupBy("anchor").count().where(F.col("count") > search.crowd))
@@ -91,12 +124,12 @@ def _covered_spans(passages: DataFrame, search: RepeatSearch, anchor_lengths: li
     )
 
 
-def _suspect_segments(passages: DataFrame, window: int, anchor_length: int, save: Saver) -> DataFrame:
+def _suspect_segments(passages: DataFrame, search: RepeatSearch, anchor_length: int, save: Saver) -> DataFrame:
     """The places of the segments whose anchor occurs more than once."""
     id_type = passages.schema["id"].dataType.simpleString()
     segments = save(
         passages.mapInArrow(
-            partial(_cut_segments, window=window, anchor_length=anchor_length),
+            partial(_cut_segments, search=search, anchor_length=anchor_length),
             f"id {id_type}, offset int, size int, anchor long, occurrences long, digest binary, copies long",
         )
     )
@@ -124,7 +157,7 @@ def _distinct_segments(suspects: DataFrame, passages: DataFrame) -> DataFrame:
 def _search_shards(variants: DataFrame, search: RepeatSearch) -> DataFrame:
     def search_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, search.shard_bytes):
-            yield _repeats_in_shard(shard, search.window)
+            yield _repeats_in_shard(shard, search)
 
     # Sorting suffixes costs far more per byte than a shuffle, so the partitions must not be merged by size.
     partitions = int(variants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -132,21 +165,25 @@ def _search_shards(variants: DataFrame, search: RepeatSearch) -> DataFrame:
     return by_anchor.mapInArrow(search_partition, "id binary, start long, end long")
 
 
-def _cut_segments(batches: Iterable[pa.RecordBatch], window: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+def _cut_segments(
+    batches: Iterable[pa.RecordBatch], search: RepeatSearch, anchor_length: int
+) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "content", 64 * SCAN_BYTES):
-        data, offsets = flat_bytes(batch["content"])
+        units = search.units(batch["content"])
+        hashes, offsets = units.hashes(), units.offsets
         found = [
-            _segments_between(data, offsets[first : end + 1], window, anchor_length)
-            for first, end in stretches(np.diff(offsets), SCAN_BYTES)
+            _segments_between(hashes, units.bounds[first : end + 1], search.window, anchor_length)
+            for first, end in stretches(np.diff(units.bounds), SCAN_BYTES)
         ]
-        starts, sizes, anchors, occurrences = np.concatenate(found, axis=1)
-        rows, view = np.searchsorted(offsets, starts, "right") - 1, data.data
-        digests = [xxhash.xxh3_128_digest(view[at : at + size]) for at, size in zip(starts.tolist(), sizes.tolist())]
+        firsts, lengths, anchors, occurrences = np.concatenate(found, axis=1)
+        starts, ends = units.in_bytes(firsts, firsts + lengths)
+        rows, view = np.searchsorted(offsets, starts, "right") - 1, units.data.data
+        digests = [xxhash.xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         yield pa.record_batch(
             {
                 "id": batch["id"].take(rows),
                 "offset": (starts - offsets[rows]).astype(np.int32),
-                "size": sizes.astype(np.int32),
+                "size": (ends - starts).astype(np.int32),
                 "anchor": anchors,
                 "occurrences": occurrences * batch["copies"].to_numpy()[rows],
                 "digest": pa.array(digests, pa.binary()),
@@ -182,7 +219,7 @@ def _segments_between(data: np.ndarray, bounds: np.ndarray, window: int, anchor_
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each position, built by doubling the length."""
+    """A hash of the ``length`` units at each position, built by doubling the length."""
     hashes, covered = data.astype(np.uint64), 1
     while covered < length:
         step = min(covered, length - covered)
@@ -213,32 +250,48 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield pa.concat_batches(pending)
 
 
-def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _repeats_in_shard(shard: pa.RecordBatch, search: RepeatSearch) -> pa.RecordBatch:
     """The spans that repeated windows cover in each segment.
 
-    Equal windows are the runs of the suffix array whose common prefixes reach the window's length.
-    A window that crosses into the next segment weighs nothing, and any other its segment's copies.
+    Every window of a segment with copies is repeated, and any other only if a second window has its hash.
+    Sorting suffixes is the costly step, so it is spent on the windows that this leaves in doubt.
     """
-    text, offsets = flat_bytes(shard["content"])
-    windows = np.maximum(np.diff(offsets) - window + 1, 0)
-    weights = np.zeros(len(text), np.int8)
-    weights[ranges(offsets[:-1], windows)] = np.repeat(np.minimum(shard["copies"].to_numpy(), 2), windows)
+    units, window = search.units(shard["content"]), search.window
+    text, bounds, offsets = units.symbols(), units.bounds, units.offsets
+    windows = np.maximum(np.diff(bounds) - window + 1, 0)
+    places, copied = ranges(bounds[:-1], windows), np.repeat(shard["copies"].to_numpy() > 1, windows)
+    _, groups, sizes = np.unique(_substring_hashes(text, window)[places], return_inverse=True, return_counts=True)
+    in_doubt = (sizes > 1) & (np.bincount(groups[~copied], minlength=len(sizes)) > 0)
 
-    order = suffix_array(text)
-    group_starts = np.flatnonzero((permuted_common_prefixes(text, order) < window)[order])
-    group_bounds = np.append(group_starts, len(text))
-    group_weights = np.diff(offsets_of(weights[order])[group_bounds])
     repeated = np.zeros(len(text), bool)
-    repeated[order] = np.repeat(group_weights > 1, np.diff(group_bounds))
-    repeated &= weights > 0
+    repeated[places[copied]] = True
+    repeated[_equal_windows(text, places[in_doubt[groups]], window)] = True
 
-    edges = np.union1d(run_starts(repeated), offsets)
+    edges = np.union1d(run_starts(repeated), bounds)
     chosen = repeated[edges[:-1]]
-    starts, ends = edges[:-1][chosen], edges[1:][chosen] + window - 1
+    starts, ends = units.in_bytes(edges[:-1][chosen], edges[1:][chosen] + window - 1)
     rows = np.searchsorted(offsets, starts, "right") - 1
     return pa.record_batch({"id": shard["id"].take(rows), "start": starts - offsets[rows], "end": ends - offsets[rows]})
 
 
+def _equal_windows(text: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+    """Those of the places whose window equals the window at another of them.
+
+    Equal windows are the runs of the suffix array whose common prefixes reach the window's length.
+    The array covers the text under the given windows, and a suffix that starts elsewhere weighs nothing.
+    """
+    weights = np.zeros(len(text), np.int8)
+    weights[places] = 1
+    covered = ranges(places, np.minimum(np.diff(places, append=len(text)), window))
+    symbols = text[covered]
+
+    order = suffix_array(symbols)
+    starts = covered[order]
+    group_bounds = np.append(np.flatnonzero((permuted_common_prefixes(symbols, order) < window)[order]), len(order))
+    group_weights = np.diff(offsets_of(weights[starts])[group_bounds])
+    return starts[np.repeat(group_weights > 1, np.diff(group_bounds)) & (weights[starts] > 0)]
+
+
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "content", 64 * SCAN_BYTES):
         contents = batch["content"].to_pylist()
@@ -247,14 +300,15 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             b"".join(content[end:start] for (_, end), (start, _) in pairwise([(0, 0), *cuts, (len(content), 0)]))
             for content, cuts in zip(contents, spans)
         ]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": pa.array(map(len, contents), pa.int64()),
-                "spans": pa.array(spans, SPAN_TYPE),
-                "kept": pa.array(kept, pa.binary()),
-            }
-        )
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_bytes": pa.array(map(len, contents), pa.int64()),
+            "spans": pa.array(spans, SPAN_TYPE),
+            "kept": pa.array(kept, pa.binary()),
+        }
+        if "marked" in batch.column_names:
+            columns["marked"] = pa.array([_merged(found or []) for found in batch["marked"].to_pylist()], SPAN_TYPE)
+        yield pa.record_batch(columns)
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:

@@ -15,7 +15,7 @@ SMALLEST_WAVE = 64
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The start positions of the suffixes of an array of bytes, in ascending order of the suffixes."""
+    """The start positions of the suffixes of an array of bytes or small natural numbers, in their ascending order."""
     if not len(text):
         return np.zeros(0, np.int64)
     symbols = np.zeros(len(text) + 1, np.int32)
@@ -27,7 +27,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position, the length of the prefix that its suffix shares with the one before it in ``order``.
 
-    Where both suffixes follow equal bytes, the length is one less than at the previous position.
+    Where both suffixes follow equal symbols, the length is one less than at the previous position.
     Only the other, irreducible lengths are found by comparing text, eight bytes at a time.
     """
     size = len(text)
@@ -35,18 +35,18 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     preceding = np.append(np.int16(-1), text)[order]
     irreducible = run_starts(preceding)[1:]
-    padded = np.append(text, np.zeros(8, np.uint8))
-    words = np.ndarray(size + 1, "<u8", padded, strides=(1,))
+    padded = np.append(text, np.zeros(8, text.dtype))
+    words = np.ndarray(size + 1, "<u8", padded, strides=(text.itemsize,))
 
     match_end = np.zeros(size, np.int64)
     match_end[order[0]] = order[0]
     own, other, matched = order[irreducible], order[irreducible - 1], 0
     while len(own):
         difference = words[own + matched] ^ words[other + matched]
-        equal_bytes = np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-        shared = np.minimum(equal_bytes.astype(np.int64) + matched, size - np.maximum(own, other))
+        equal_symbols = np.bitwise_count(~difference & (difference - np.uint64(1))) // (8 * text.itemsize)
+        shared = np.minimum(equal_symbols.astype(np.int64) + matched, size - np.maximum(own, other))
         match_end[own] = own + shared
-        matched += 8
+        matched += 8 // text.itemsize
         undecided = np.flatnonzero(shared == matched)
         own, other = own[undecided], other[undecided]
     return np.maximum.accumulate(match_end) - np.arange(size)

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoalmark.llm.queries import repeated_passages
-from shoalmark.llm.repeated_spans import RepeatSearch, remove_repeats
+from shoalmark.llm.repeated_spans import RepeatSearch, WordRepeatSearch, _equal_windows, remove_repeats
 from shoalmark.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from tests.llm.corpora import corpus, edited, prose
 from tests.support import assert_same_rows, data_folder, query, records
@@ -34,6 +35,24 @@ def test_suffix_array_of_a_text_long_enough_for_waves():
     assert_suffixes_sorted((prose(1, 900) + "ab" * 300 + prose(1, 100) + "z" * 200).encode())
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 256, 65_536]), max_size=60), st.integers(1, 5))
+def test_suffix_array_of_symbols_wider_than_a_byte(unit, repeats):
+    text = unit * repeats
+    order = suffix_array(np.array(text, np.int32))
+    assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip([len(text), *order], order)]
+    assert permuted_common_prefixes(np.array(text, np.int32), order)[order].tolist() == shared
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 1]), min_size=60, max_size=60).map(bytes), st.sets(st.integers(0, 56)).map(sorted))
+def test_only_the_given_places_count_as_equal_windows(text, places):
+    counts = Counter(text[at : at + 4] for at in places)
+    found = _equal_windows(np.frombuffer(text, np.uint8), np.array(places, np.int64), 4)
+    assert sorted(found) == [at for at in places if counts[text[at : at + 4]] > 1]
+
+
 def by_brute_force(rows, window):
     contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     counts = Counter(data[at : at + window] for _, data in contents for at in range(len(data) - window + 1))
@@ -51,6 +70,28 @@ def by_brute_force(rows, window):
         }
 
 
+def words_by_brute_force(rows, window):
+    def windows_of(data):
+        places, words = [match.span() for match in re.finditer(rb"[^\x20\x09-\x0D]+", data)], data.split()
+        for at in range(len(words) - window + 1):
+            yield b" ".join(words[at : at + window]), places[at][0], places[at + window - 1][1]
+
+    contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    counts = Counter(words for _, data in contents for words, _, _ in windows_of(data))
+    for doc_id, data in contents:
+        removed = np.zeros(len(data), bool)
+        for words, start, end in windows_of(data):
+            if counts[words] > 1:
+                removed[start:end] = True
+        edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
+        yield {
+            "doc_id": doc_id,
+            "n_bytes": len(data),
+            "spans": [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])],
+            "kept": np.frombuffer(data, np.uint8)[~removed].tobytes(),
+        }
+
+
 def awkward_rows():
     passage, base = prose(1, 300).encode("ascii", "ignore").decode(), prose(2, 400)
     texts = [
@@ -73,6 +114,52 @@ def test_removal_matches_brute_force(spark, search):
     assert_same_rows(found, list(by_brute_force(rows, search.window)))
 
 
+def awkward_word_rows():
+    words = prose(6, 400).split()
+    texts = [
+        *(" \t\n", "a " * 51, "b " * 52, "\0 \0\0\u00a0" * 60),
+        *(" ".join(words[:51]), " \r\n".join(["before", *words[:51], "after"]), "\v\f".join(words[:51]) + "\t"),
+        *(" ".join(["one", *words[60:110], "two"]), " ".join(["three", *words[60:110], "four"])),
+        *(" ".join(words[120:171]), " ".join(words[120:171]) + "s", "un" + " ".join(words[120:171])),
+        *(" ".join(words[200:230]), " ".join(words[230:260]), " ".join(words[200:260])),
+        *(" ".join([*words[300:330], "w" * 40 + middle + "w" * 40, *words[330:360]]) for middle in "xyy"),
+        prose(7, 140_000),
+        " ".join(prose(7, 140_000).split()[131_000:131_200]),
+    ]
+    return [*awkward_rows(), *enumerate(texts, 1000), (1000, " ".join(words[:70]))]
+
+
+@pytest.mark.parametrize(
+    "search", [WordRepeatSearch(), WordRepeatSearch(shard_bytes=3000, crowd=2), WordRepeatSearch(window=2)], ids=str
+)
+def test_removal_by_words_matches_brute_force(spark, search):
+    rows = awkward_word_rows()
+    found = records(remove_repeats(corpus(spark, rows), search))
+    assert_same_rows(found, list(words_by_brute_force(rows, search.window)))
+
+
+def test_one_word_is_no_passage():
+    with pytest.raises(ValueError, match="two words or more"):
+        WordRepeatSearch(window=1)
+
+
+@pytest.mark.parametrize("make_rows", [awkward_word_rows, lambda: [(1, None), (2, " ")]], ids=["awkward", "wordless"])
+def test_marking_cuts_nothing_more(spark, make_rows):
+    rows = make_rows()
+    pairs = zip(by_brute_force(rows, 400), words_by_brute_force(rows, 51))
+    found = records(remove_repeats(corpus(spark, rows), mark=WordRepeatSearch()))
+    assert_same_rows(found, [{**cut, "marked": marked["spans"]} for cut, marked in pairs])
+
+
+def test_report_marks_a_passage_of_over_50_words_that_is_too_short_to_remove(spark, tmp_path):
+    passage, shorter = (" ".join(f"{letter}{at}" for at in range(words)) for letter, words in [("p", 51), ("s", 50)])
+    texts = [f"né {passage} two", f"{passage}\nthree", f"four {shorter}", f"{shorter} five", prose(1, 200), None]
+    corpus(spark, list(enumerate(texts))).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    report = records(repeated_passages(spark, str(tmp_path)).orderBy("doc_id"))
+    assert [row["n_removed"] for row in report] == [0] * 6
+    assert [row["n_marked"] for row in report] == [len(passage), len(passage), 0, 0, 0, 0]
+
+
 def test_each_text_of_one_id_is_cut_at_its_own_places(spark):
     passage = prose(1, 90)
     rows = [(1, passage + prose(2, 30)), (1, prose(3, 50) + passage), (1, prose(4, 200)), (2, prose(4, 70))]
@@ -86,8 +173,9 @@ def test_empty_table(spark):
 def test_report_matches_brute_force_on_a_whole_corpus(spark):
     folder = data_folder("sf0.001")
     rows = [tuple(row.values()) for row in query(folder, "SELECT doc_id, text FROM documents")]
+    marked = [row["n_bytes"] - len(row["kept"]) for row in words_by_brute_force(rows, 51)]
     expected = [
-        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in map(dict.values, by_brute_force(rows, 400))
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_marked)
+        for (doc_id, n_bytes, spans, kept), n_marked in zip(map(dict.values, by_brute_force(rows, 400)), marked)
     ]
     assert sorted(map(tuple, repeated_passages(spark, str(folder)).collect())) == sorted(expected)
