repeated_catch_keys: sort only the rows whose key repeats

Symptom: Every catch row was sorted with all its columns, before the shuffle and again after it, so tasks outgrew their memory and spilled, although few keys repeat.
Evidence: On 3.9 M rows the first sort aggregate removed only 2% of the rows and held 168 MB in a task; the second held 126 MB.
Fix: Count the keys in a narrow hash aggregate, send the rows of repeated keys through keep_first and stream the rest past it. Nothing is broadcast.
Effect: at 1 GB of input CPU 763 -> 586 s, shuffle 4.64 -> 2.14 GB, spill 1.02 -> 0.00 GB, read 1.08 -> 0.59 GB, longest task 48 -> 12 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 3143 -> 2451 s, shuffle 29.14 -> 13.29 GB, spill 4.37 -> 0.00 GB, read 6.53 -> 3.61 GB, longest task 61 -> 14 s, peak JVM execution memory of a task 1476 -> 570 MB; with hot keys, at 1 GB of input CPU 657 -> 576 s, shuffle 3.90 -> 2.36 GB, spill 1.44 -> 0.00 GB, read 1.00 -> 0.64 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 872 -> 302 MB.

@@ -14,7 +14,7 @@ from shoalmark.operators.filters import keep_first
 from shoalmark.operators.reshape import MISSING_TEXT, stack
 from shoalmark.plans.catch.events import EVENT_KEY, MINUTES_PER_DAY
 from shoalmark.registry import job
-from shoalmark.sources import Workspace, load
+from shoalmark.sources import Workspace, load, materialize
 from shoalmark.sources.tables import list_tables
 
 COMMERCIAL_TABLES = ("merged_catch", "catch_history", "landing_slips", "fishing_trips", "species_codes")
@@ -47,11 +47,14 @@ def overlong(catch: DataFrame, limit_min: int = MINUTES_PER_DAY) -> DataFrame:
 def without_repeats(catch: DataFrame) -> DataFrame:
     """The catch table with one row per event and species: the first loaded, and of those the heaviest.
 
-    Each row also says, in ``n_removed`` and ``removed_kg``, what it replaced.
+    Each row also says, in ``n_removed`` and ``removed_kg``, what it replaced. Choosing among whole rows
+    means sorting them, so only the keys that repeat go through the choice.
     """
     keyed = catch.drop("n_removed", "removed_kg").withColumn("species_code", or_else("species_code", MISSING_TEXT))
     summaries = (F.count("*") - 1).alias("n_removed"), F.sum(caught_kg()).alias("all_kg")
-    kept = keep_first(keyed, CATCH_KEY, ["loaded_at", -caught_kg()], *summaries)
+    single, repeated = _split_by_repetition(keyed)
+    chosen = keep_first(repeated, CATCH_KEY, ["loaded_at", -caught_kg()], *summaries)
+    kept = chosen.unionByName(single.withColumns({"n_removed": F.lit(0), "all_kg": caught_kg()}))
     return kept.withColumn("removed_kg", F.col("all_kg") - caught_kg()).drop("all_kg")
 
 
@@ -83,3 +86,19 @@ def repeated_catch_keys(spark: SparkSession, source: str, out: str | None = None
     """Save the catch table with one row per event and species, and report the keys that had more."""
     cleaned = without_repeats(load(spark, source, "merged_catch"))
     return repeats(Workspace(spark, out).save("cleaned_catch", cleaned, {"source": source}))
+
+
+def _split_by_repetition(catch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone under their key, and the others. No species code may be null.
+
+    Events are counted under a hash of their key, which is narrow and never null. Should two events share
+    one, some single rows come out among the others, where they are their key's first row.
+    """
+    event = F.xxhash64(*EVENT_KEY)
+    counts = catch.groupBy(event.alias("_event"), "species_code").count()
+    listed = counts.where("count > 1").groupBy("_event").agg(F.collect_list("species_code").alias("_species"))
+    # A hash join streams the catch rows and holds only its partition's events with repeats.
+    with_repeats = materialize(listed).hint("shuffle_hash")
+    # Joining by event keeps an event's rows together, and they compress well since most of their fields agree.
+    is_repeated = (event == F.col("_event")) & F.array_contains("_species", F.col("species_code"))
+    return catch.join(with_repeats, is_repeated, "left_anti"), catch.join(with_repeats, is_repeated, "left_semi")

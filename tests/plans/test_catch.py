@@ -106,6 +106,41 @@ def test_the_cleaned_catch_has_no_repeats_left(spark, tmp_path):
     assert audits.repeats(audits.without_repeats(cleaned)).isEmpty()
 
 
+def test_only_repeated_catch_rows_are_sorted(spark, tmp_path):
+    catch = load(spark, write_source(tmp_path, merged_catch=[catch_row()]), "merged_catch")
+    plan = physical_plan(audits.without_repeats(catch))
+    assert plan.count("ShuffledHashJoin") == 2
+    assert "SortMergeJoin" not in plan and "Broadcast" not in plan
+    assert plan.rindex("Sort ") < plan.index("LeftSemi") < plan.index("LeftAnti")
+
+
+def test_single_and_repeated_rows_are_cleaned_alike_under_null_keys(spark, as_if_large):
+    key = ("database_name", "trip_id", "event_id", "species_code")
+    copies = {
+        ("A", 1, 1, "396"): 3,
+        ("A", 1, 1, "440"): 1,
+        ("A", 1, 1, None): 1,
+        ("A", 1, 1, "NA"): 1,
+        (None, None, None, ""): 2,
+        # These two events have the same hash, which skips nulls.
+        ("A", None, 7, "396"): 1,
+        ("A", 7, None, "396"): 1,
+    }
+    rows = [{**dict(zip(key, values)), "landed_kg": 2.0} for values, n in copies.items() for _ in range(n)]
+    catch = table(spark, "merged_catch", rows).repartition(3)
+    cleaned = audits.without_repeats(catch)
+    assert cleaned.dtypes == [*catch.dtypes, ("n_removed", "bigint"), ("removed_kg", "double")]
+    assert sorted(map(tuple, cleaned.select(*key, "n_removed", "removed_kg").collect()), key=str) == [
+        ("A", 1, 1, "396", 2, 4),
+        ("A", 1, 1, "440", 0, 0),
+        ("A", 1, 1, "NA", 1, 2),
+        ("A", 7, None, "396", 0, 0),
+        ("A", None, 7, "396", 0, 0),
+        (None, None, None, "", 1, 2),
+    ]
+    assert audits.without_repeats(catch.limit(0)).isEmpty()
+
+
 def test_slips_survive_a_trip_through_text(spark, tmp_path):
     # Made up for the test: remarks that are hard on a CSV reader.
     remarks = ['a, "b"', "ends in \\", '\\"', " padded ", "a\nb", "a\r\nb", "a\rb", "\n", "é 🐟", "#x", None]
